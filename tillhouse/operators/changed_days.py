@@ -1,0 +1,31 @@
+"""Which days of a dated table differ between two of its versions."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.periods import day_of
+from tillhouse.sources.table import Snapshot
+
+
+def changed_days(old: Snapshot, new: Snapshot) -> set[date | None]:
+    """The days that gained, lost or changed a row; None stands for undated rows.
+
+    Only folders written or dropped in between are read. A rewritten folder mostly repeats its old
+    rows, so each day is compared by a sum of row hashes, which shuffles next to nothing.
+    """
+    day = day_of(new.table.dated_by).alias("day")
+    added = new.read(set(new.folders) - set(old.folders))
+    days = added.select(day).distinct()
+    if dropped := set(old.folders) - set(new.folders):
+        before, after = _hashed(new.read(dropped), -1), _hashed(added, 1)
+        sums = before.union(after).groupBy(day).agg(F.sum("signed_hash").alias("difference"))
+        days = sums.where(F.col("difference") != 0)
+    return {row.day for row in days.collect()}
+
+
+def _hashed(rows: DataFrame, sign: int) -> DataFrame:
+    # The hash passes over nulls, so it has to be told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.withColumn("signed_hash", row_hash.cast("decimal(20,0)") * sign)
