@@ -1,27 +1,35 @@
-"""JSON documents as Spark variants: strict parsing and typed access by path.
+"""Strict parsing of JSON documents, by way of Spark's variant type.
 
 Spark's JSON functions stop at the end of the first value and ignore whatever follows it. To accept
 only text that is one whole value, the parsers here put the text into an array in front of a seal,
 its own hash, and check that the seal comes back as the second element.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import round_to_integer
-from tillhouse.functions.parsing import to_number
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(text: Column) -> Column:
-    """The variant that `text` spells, or null unless it is exactly one valid JSON value."""
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last value count when a member comes twice. Spark would call such JSON invalid, and
+    has only this session-wide switch for it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_document(text: Column, shape: str) -> Column:
+    """`text` as the type `shape`, or null unless it is exactly one valid JSON value.
+
+    Members bind by exact name. A part that is missing or of another kind is null, and the rest is
+    still read; a string takes any value as text.
+    """
+    seal = F.hex(F.xxhash64(text))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
 
     def unseal(pair: Column) -> Column:
-        return F.when(text_at(pair, "$[1]") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+        return F.when(text_at(pair, "$[1]") == seal, F.try_variant_get(pair, "$[0]", shape))
 
+    # Passing through a lambda has the text parsed once, however often the result is named.
     return F.transform(F.array(sealed), unseal)[0]
 
 
@@ -31,11 +39,11 @@ def parse_documents(text: Column) -> Column:
     Null unless the file is exactly one valid JSON value. Each document is a variant of its own,
     so the size limit of variants applies to a document and not to the file.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal = F.hex(F.xxhash64(text))
     is_array = text.rlike(r"\A\s*\[")
     array_text = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     sealed = F.from_json(
-        F.concat(F.lit("["), array_text, F.lit(",["), seal, F.lit("]]")),
+        F.concat(F.lit("["), array_text, F.lit(',["'), seal, F.lit('"]]')),
         "array<array<variant>>",
         _STRICT_JSON,
     )
@@ -49,25 +57,5 @@ def parse_documents(text: Column) -> Column:
 
 
 def text_at(document: Column | str, path: str) -> Column:
-    """The value at a case-sensitive path as text; null if it is missing or null."""
+    """The value at a case-sensitive path of a variant, as text; null if it is missing or null."""
     return F.try_variant_get(document, path, "string")
-
-
-def number_at(document: Column | str, path: str) -> Column:
-    """A finite number, or text spelling one; anything else is null."""
-    return to_number(text_at(document, path))
-
-
-def integer_at(document: Column | str, path: str) -> Column:
-    """`number_at`, rounded half away from zero."""
-    return round_to_integer(number_at(document, path))
-
-
-def elements_at(document: Column | str, path: str) -> Column:
-    """The elements of the array at a path; null if there is no array."""
-    return F.try_variant_get(document, path, "array<variant>")
-
-
-def members_at(document: Column | str, path: str) -> Column:
-    """The members of the object at a path; null if there is no object."""
-    return F.try_variant_get(document, path, "map<string,variant>")

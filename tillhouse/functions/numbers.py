@@ -11,10 +11,6 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
-def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
-
-
 def round_to_integer(value: Column) -> Column:
     """Round half away from zero; null if the result does not fit 32 bits."""
     return F.round(value).try_cast("int")

@@ -7,7 +7,7 @@ have the expected form first, and whatever cannot be read becomes null instead o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import finite_or_null
+from tillhouse.functions.numbers import is_finite
 
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
@@ -18,8 +18,12 @@ _ZONE_OFFSET = r"[+-]\d\d?(?::?\d\d){0,2}"
 _ZONE = rf" ?(?=\S)(?:{_ZONE_NAME})?(?:{_ZONE_OFFSET})?(?:\[[^\]]+\])?"
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
 def _shaped(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"\A{pattern}\z"), text)
+    return F.when(_matches(text, pattern), text)
 
 
 def to_integer(text: Column) -> Column:
@@ -29,7 +33,8 @@ def to_integer(text: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """A finite decimal number."""
-    return finite_or_null(_shaped(text, _DECIMAL).try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(_matches(text, _DECIMAL) & is_finite(number), number)
 
 
 def to_date(text: Column) -> Column:
@@ -55,4 +60,6 @@ def to_wall_clock(text: Column) -> Column:
 
 def combine_date_and_time(date: Column, time: Column) -> Column:
     """The instant of a date and an HH:mm:ss text; null if either is missing or unreadable."""
-    return F.concat(date.cast("string"), F.lit(" "), to_time_of_day(time)).try_cast("timestamp_ntz")
+    hours, minutes, seconds = (F.substring(time, start, 2).try_cast("int") for start in (1, 4, 7))
+    since_midnight = F.make_dt_interval(hours=hours, mins=minutes, secs=seconds)
+    return F.when(_matches(time, _TIME), date.cast("timestamp_ntz") + since_midnight)

@@ -16,10 +16,14 @@ from tillhouse.schemas import ERP, POS
 
 
 def sales_by_day(sales: DataFrame) -> DataFrame:
-    return (
-        with_cost_keys(sales.where(present("store_id", "category")))
-        .groupBy(F.col("transaction_date").alias("day"), *COST_KEYS)
-        .agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
+    names = {"transaction_date": "day", "line_total": "revenue", "quantity": "units"}
+    keyed = with_cost_keys(sales.where(present("store_id", "category")))
+    return _summed_by_day(keyed.withColumnsRenamed(names))
+
+
+def _summed_by_day(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("day", *COST_KEYS).agg(
+        F.sum("revenue").alias("revenue"), F.sum("units").alias("units")
     )
 
 
@@ -47,6 +51,8 @@ def current_margin(daily_sales: DataFrame, daily_costs: DataFrame) -> DataFrame:
     )
 
 
-SALES_BY_DAY = Mart("margin_sales_by_day", (POS,), sales_by_day, dated_by="day")
+SALES_BY_DAY = Mart(
+    "margin_sales_by_day", (POS,), sales_by_day, dated_by="day", combine=_summed_by_day
+)
 COSTS_BY_DAY = Mart("margin_costs_by_day", (ERP,), costs_by_day, dated_by="day")
 CURRENT_MARGIN = Mart("current_margin", (SALES_BY_DAY, COSTS_BY_DAY), current_margin)

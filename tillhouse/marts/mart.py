@@ -1,17 +1,18 @@
-"""What a mart is, and the two ways to bring one up to date."""
+"""What a mart is, and the ways to bring one up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.changed_days import changed_days
+from tillhouse.operators.changed_days import changed_days, days_in
+from tillhouse.runtime import cached
 from tillhouse.schemas import Feed
-from tillhouse.sources.table import Snapshot, Table
+from tillhouse.sources.table import Marks, Snapshot, Table
 from tillhouse.warehouse import WEEK, Warehouse
 
 _INPUT_VERSIONS = "input_versions"
@@ -22,7 +23,9 @@ class Mart:
     """A Gold table that `build` makes from Silver feeds or other marts.
 
     A mart that is `dated_by` a column promises that its rows for a day depend only on the input
-    rows of that day and the `reach_days` after it. It can then be refreshed day by day.
+    rows of that day and the `reach_days` after it. It can then be refreshed day by day. If it also
+    has a single input and can `combine` its own rows of one group, appended input rows are folded
+    in without reading any older ones.
     """
 
     name: str
@@ -32,6 +35,7 @@ class Mart:
     dated_by: str | None = None
     period_days: int = WEEK
     reach_days: int = 0
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def feeds(self) -> set[Feed]:
@@ -66,10 +70,21 @@ class Mart:
             stored.replace(self.build(*(snapshot.read() for snapshot in inputs)), marks)
             return
 
-        changed: set[date | None] = set()
-        for snapshot, version in zip(inputs, reflected, strict=True):
-            if snapshot.version != version:
-                changed |= changed_days(snapshot.table.snapshot(version), snapshot)
+        before = [new.table.snapshot(old) for new, old in zip(inputs, reflected, strict=True)]
+        if self.combine and not before[0].folders_not_in(inputs[0]):
+            self._fold_in(stored, inputs[0].read(inputs[0].folders_not_in(before[0])), marks)
+        else:
+            self._recompute(stored, set().union(*map(changed_days, before, inputs)), inputs, marks)
+
+    def _fold_in(self, stored: Snapshot, appended: DataFrame, marks: Marks) -> None:
+        with cached(self.build(appended)) as increments:
+            days = days_in(increments, self.dated_by)
+            rows = self.combine(stored.read_days(days).unionByName(increments))
+            stored.replace_days(days, rows, marks)
+
+    def _recompute(
+        self, stored: Snapshot, changed: set[date | None], inputs: Sequence[Snapshot], marks: Marks
+    ) -> None:
         stale = _shifted(changed, range(-self.reach_days, 1))
         needed = _shifted(stale, range(self.reach_days + 1))
         rows = self.build(*(snapshot.read_days(needed) for snapshot in inputs))

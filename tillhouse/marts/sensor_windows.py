@@ -15,33 +15,38 @@ SLIDES_PER_WINDOW = 4
 def sensor_windows(readings: DataFrame) -> DataFrame:
     """Count, mean and range of the values in each window; a window starts every six hours.
 
-    Readings are summed per six hours first, so only those sums are copied into four windows each.
+    Readings are summarised per six hours first, and only the summaries go into four windows each.
     """
     slide = period_number(F.col("events_ts"), SLIDE_SECONDS).alias("slide")
-    slides = (
+    first_slides = F.sequence(F.col("slide") - (SLIDES_PER_WINDOW - 1), F.col("slide"))
+    return _combine(
         readings.where(present("events_ts", "sensor", "sensor_value"))
         .groupBy(slide, "store_id", "sensor")
         .agg(
             F.count("*").alias("readings"),
-            F.sum("sensor_value").alias("summed"),
+            F.avg("sensor_value").alias("avg_value"),
             F.min("sensor_value").alias("min_value"),
             F.max("sensor_value").alias("max_value"),
         )
+        .withColumn("first_slide", F.explode(first_slides))
+        .withColumn("window_start", period_start(F.col("first_slide"), SLIDE_SECONDS))
     )
-    first_slides = F.sequence(F.col("slide") - (SLIDES_PER_WINDOW - 1), F.col("slide"))
-    window_start = period_start(F.col("first_slide"), SLIDE_SECONDS).alias("window_start")
-    return (
-        slides.withColumn("first_slide", F.explode(first_slides))
-        .groupBy(window_start, "store_id", "sensor")
-        .agg(
-            F.sum("readings").alias("readings"),
-            (F.sum("summed") / F.sum("readings")).alias("avg_value"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-        )
+
+
+def _combine(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "store_id", "sensor").agg(
+        F.sum("readings").alias("readings"),
+        (F.sum(F.col("avg_value") * F.col("readings")) / F.sum("readings")).alias("avg_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
     )
 
 
 SENSOR_WINDOWS = Mart(
-    "sensor_windows", (IOT,), sensor_windows, dated_by="window_start", reach_days=1
+    "sensor_windows",
+    (IOT,),
+    sensor_windows,
+    dated_by="window_start",
+    reach_days=1,
+    combine=_combine,
 )

@@ -6,22 +6,26 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_per_key
 
 
-def redelivered_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that occur under more than one `batch_no`, each with its `first_batch`."""
+def first_batch_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Every row of each key's lowest `batch_no`, repeats included, and all rows without a key.
+
+    A window over the key would sort all rows and put a hot key into one task. This aggregates the
+    key column instead, and joins back only the few keys that came more than once.
+    """
+    return without_later_batches(rows, batch_spans(rows, key), key)
+
+
+def batch_spans(rows: DataFrame, key: str) -> DataFrame:
+    """Each non-null key with its `first_batch` and its `last_batch`."""
     return (
         rows.where(F.isnotnull(key))
         .groupBy(key)
         .agg(F.min("batch_no").alias("first_batch"), F.max("batch_no").alias("last_batch"))
-        .where(F.col("first_batch") < F.col("last_batch"))
-        .drop("last_batch")
     )
 
 
-def first_batch_rows(rows: DataFrame, key: str) -> DataFrame:
-    """Every row of each key's lowest `batch_no`, repeats included, and all rows without a key.
-
-    A window over the key would sort all rows and put a hot key into one task. This aggregates the
-    key column instead, and joins back only the few keys that came more than once.
-    """
+def without_later_batches(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """Leave out the rows that come after the `first_batch` that `spans` gives for their key."""
+    redelivered = spans.where(F.col("first_batch") < F.col("last_batch"))
     later = F.col("batch_no") > F.col("first_batch")
-    return join_per_key(rows, redelivered_keys(rows, key), [key], "left_anti", later)
+    return join_per_key(rows, redelivered, [key], "left_anti", later)

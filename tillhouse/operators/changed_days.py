@@ -9,20 +9,29 @@ from tillhouse.functions.periods import day_of
 from tillhouse.sources.table import Snapshot
 
 
+def days_in(rows: DataFrame, dated_by: str) -> set[date | None]:
+    """The days on which there are rows; None stands for undated rows."""
+    return {day for (day,) in rows.select(day_of(dated_by)).distinct().collect()}
+
+
 def changed_days(old: Snapshot, new: Snapshot) -> set[date | None]:
-    """The days that gained, lost or changed a row; None stands for undated rows.
+    """The days that gained, lost or changed a row.
 
     Only folders written or dropped in between are read. A rewritten folder mostly repeats its old
     rows, so each day is compared by a sum of row hashes, which shuffles next to nothing.
     """
-    day = day_of(new.table.dated_by).alias("day")
-    added = new.read(set(new.folders) - set(old.folders))
-    days = added.select(day).distinct()
-    if dropped := set(old.folders) - set(new.folders):
-        before, after = _hashed(new.read(dropped), -1), _hashed(added, 1)
-        sums = before.union(after).groupBy(day).agg(F.sum("signed_hash").alias("difference"))
-        days = sums.where(F.col("difference") != 0)
-    return {row.day for row in days.collect()}
+    dated_by = new.table.dated_by
+    added, dropped = new.folders_not_in(old), old.folders_not_in(new)
+    if not dropped:
+        return days_in(new.read(added), dated_by) if added else set()
+    differing = (
+        _hashed(new.read(dropped), -1)
+        .union(_hashed(new.read(added), 1))
+        .groupBy(day_of(dated_by).alias("day"))
+        .agg(F.sum("signed_hash").alias("difference"))
+        .where(F.col("difference") != 0)
+    )
+    return days_in(differing, "day")
 
 
 def _hashed(rows: DataFrame, sign: int) -> DataFrame:

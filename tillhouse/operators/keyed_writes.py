@@ -5,19 +5,16 @@ statistics turn into skipped row groups. Nothing but folder names comes back fro
 and only folders that hold an affected key are written again.
 """
 
-from collections.abc import Callable, Mapping
-from typing import Any
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.batches import first_batch_rows
+from tillhouse.operators.batches import batch_spans, first_batch_rows, without_later_batches
 from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.merge import unmatched
 from tillhouse.runtime import cached
-from tillhouse.sources.table import Snapshot
-
-Marks = Mapping[str, Any] | None
+from tillhouse.sources.table import Marks, Snapshot
 
 
 def insert_absent(snapshot: Snapshot, rows: DataFrame, key: str, marks: Marks = None) -> None:
@@ -37,22 +34,15 @@ def insert_first_batches(
     Rows of a later batch than the stored one are ignored and more rows of the same batch are added,
     so this normally only appends. If an earlier batch turns up late, it replaces the stored rows.
     """
-    arrivals = first_batch_rows(rows, key)
     if not snapshot.folders:
-        snapshot.commit(arrivals, marks=marks)
+        snapshot.commit(first_batch_rows(rows, key), marks=marks)
         return
-
-    offers = rows.where(F.isnotnull(key)).groupBy(key).agg(F.min("batch_no").alias("offered"))
-    with cached(offers):
-        contests = (
-            _stored_matches(snapshot, offers, key)
-            .where(F.col("batch_no") != F.col("offered"))
-            .select(key, "folder", (F.col("offered") < F.col("batch_no")).alias("overtaken"))
-            .distinct()
-        )
-        with cached(contests):
-            overtaken = contests.where("overtaken")
-            written = unmatched(arrivals, contests.where("NOT overtaken"), [key])
+    with cached(batch_spans(rows, key)) as spans:
+        matches = _stored_matches(snapshot, spans, key).select(*spans.columns, "batch_no", "folder")
+        with cached(matches.distinct()) as known:
+            stored_spans = known.select(key, F.col("batch_no").alias("first_batch"), "last_batch")
+            written = without_later_batches(rows, spans.unionByName(stored_spans), key)
+            overtaken = known.where(F.col("first_batch") < F.col("batch_no"))
             if folders := _folders(overtaken):
                 written = written.unionByName(unmatched(snapshot.read(folders), overtaken, [key]))
             snapshot.commit(written, dropping=folders, marks=marks)

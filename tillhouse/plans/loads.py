@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import elements_at, text_at
+from tillhouse.functions.documents import text_at
 from tillhouse.plans.inputs import open_warehouse, per_feed, warehouse_over
 from tillhouse.quality.loads import backfill_report, till_load_report
 from tillhouse.runtime import side_by_side
@@ -48,10 +48,11 @@ def iot_documents_load(
     """Store the landed sensor documents without a schema, and return them as JSON text."""
     warehouse = _load(spark, landing_dir, warehouse_dir, DOCUMENTS_LOAD)
     documents = warehouse.bronze(DOCUMENTS).read()
+    readings = F.try_variant_get("raw_col", "$.readings", "array<variant>")
     return documents.select(
         F.to_json("raw_col").alias("raw_col"),
         text_at("raw_col", "$.event_id").alias("event_id"),
-        F.array_size(elements_at("raw_col", "$.readings")).alias("reading_count"),
+        F.array_size(readings).alias("reading_count"),
     )
 
 

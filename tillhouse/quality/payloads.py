@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import spread
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -72,7 +74,7 @@ def field_profile(events: DataFrame) -> DataFrame:
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=_FIELDS)
 
     return (
-        events.select("raw_payload", "loaded_at")
+        spread(events.select("raw_payload", "loaded_at"))
         .mapInArrow(profile, _COLUMNS)
         .groupBy("field_path", "json_type")
         .agg(

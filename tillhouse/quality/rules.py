@@ -6,24 +6,34 @@ A rule is the condition under which a row fails it. A condition that comes out n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import elements_at, members_at, text_at
 from tillhouse.functions.logic import any_of, present
 from tillhouse.functions.numbers import or_zero, total
 from tillhouse.functions.parsing import to_number, to_time_of_day
 from tillhouse.functions.periods import day_of
+from tillhouse.runtime import spread
 from tillhouse.schemas import ORDER_STATUSES, SENSOR_COLUMNS
 from tillhouse.silver.readings import with_document
 
+Rules = dict[str, Column]
 
-def check(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+
+def check(rows: DataFrame, rules: Rules) -> DataFrame:
     """Count the failures of all rules in one pass."""
-    counts = rows.agg(
-        F.count("*").alias("rows_checked"),
-        *(F.count_if(fails).alias(name) for name, fails in rules.items()),
-    )
-    return counts.unpivot("rows_checked", list(rules), "rule_name", "rows_failed").select(
-        "rule_name", "rows_checked", "rows_failed"
-    )
+    return check_by_scope(rows, (F.lit(True), rules))
+
+
+def check_by_scope(rows: DataFrame, *scoped_rules: tuple[Column, Rules]) -> DataFrame:
+    """Like `check`, with each set of rules applying only to the rows that meet its condition."""
+    results = [
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            F.count_if(in_scope).alias("rows_checked"),
+            F.count_if(in_scope & fails).alias("rows_failed"),
+        )
+        for in_scope, rules in scoped_rules
+        for name, fails in rules.items()
+    ]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def check_repeated_ids(rows: DataFrame, key: str) -> DataFrame:
@@ -59,28 +69,25 @@ def validate_sales(bronze: DataFrame) -> DataFrame:
 
 def validate_events(bronze: DataFrame) -> DataFrame:
     """What the Silver merge would drop or turn into null, per event and per reading."""
-    events = with_document(bronze)
-    elements = elements_at("document", "$.readings")
+    # Every event gives at least one row, so one pass over the payloads serves both kinds of rule.
+    elements = F.posexplode_outer("document.readings").alias("reading_no", "reading")
+    rows = with_document(spread(bronze)).select("*", elements)
     event_rules = {
         "missing_id": F.isnull("event_id"),
         "missing_timestamp": F.isnull("events_ts"),
-        "missing_metadata": members_at("document", "$.metadata").isNull(),
-        "no_readings": or_zero(F.array_size(elements)) == 0,
+        "missing_metadata": F.isnull("document.metadata"),
+        "no_readings": F.isnull("reading_no"),
     }
-    readings = events.select(F.explode(elements).alias("reading")).select(
-        text_at("reading", "$.sensor").alias("sensor"), text_at("reading", "$.value").alias("value")
-    )
+    sensor, value = F.col("reading.sensor"), F.col("reading.value")
     reading_rules = {
-        "missing_sensor": F.isnull("sensor"),
-        "unlisted_sensor": ~F.col("sensor").isin(*SENSOR_COLUMNS),
-        "missing_value": F.isnull("value"),
-        "bad_value": present("value") & to_number(F.col("value")).isNull(),
+        "missing_sensor": sensor.isNull(),
+        "unlisted_sensor": ~sensor.isin(*SENSOR_COLUMNS),
+        "missing_value": value.isNull(),
+        "bad_value": value.isNotNull() & to_number(value).isNull(),
     }
-    return (
-        check(events, event_rules)
-        .union(check_repeated_ids(bronze, "event_id"))
-        .union(check(readings, reading_rules))
-    )
+    return check_by_scope(
+        rows, (or_zero("reading_no") == 0, event_rules), (present("reading_no"), reading_rules)
+    ).union(check_repeated_ids(bronze, "event_id"))
 
 
 def validate_orders(bronze: DataFrame) -> DataFrame:

@@ -44,6 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out freshly read rows to all cores, ahead of costly work per row.
+
+    Compressed files hold many rows in few splits. A scan with enough splits is left unshuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for one block. Lineage is kept, so lost partitions are computed again."""

@@ -12,10 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON allows a member to come twice; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Micro-batches plan the same few hundred stages over and over.
+    # A small mart with many dates is still written by several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Micro-batches plan the same few hundred stages over and over, and can share their code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

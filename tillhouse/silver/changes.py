@@ -23,6 +23,10 @@ def is_new_image() -> Column:
     return (F.col("change_action") == INSERT) & F.col("is_update")
 
 
+def is_old_image() -> Column:
+    return (F.col("change_action") == DELETE) & F.col("is_update")
+
+
 def as_inserts(rows: DataFrame) -> DataFrame:
     """Rows of an append-only table as changes: all of them are plain inserts."""
     return rows.withColumns({"change_action": F.lit(INSERT), "is_update": F.lit(False)})

@@ -9,16 +9,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.periods import MANUAL_BATCH, batch_number
-from tillhouse.operators.keyed_writes import (
-    Marks,
-    insert_absent,
-    insert_first_batches,
-    rewrite_keys,
-)
+from tillhouse.operators.keyed_writes import insert_absent, insert_first_batches, rewrite_keys
+from tillhouse.runtime import spread
 from tillhouse.schemas import ERP, IOT, POS, Feed
 from tillhouse.silver import orders, readings, sales
 from tillhouse.silver.changes import as_inserts
-from tillhouse.sources.table import Snapshot, Table
+from tillhouse.sources.table import Marks, Snapshot, Table
 
 _LAST_CHANGE = "last_change_id"
 
@@ -38,7 +34,7 @@ RULES = {
     POS: Rules(schemas.SALES, sales.clean_sales, sales.settle_sales, sales.apply_sale_changes),
     IOT: Rules(
         schemas.READINGS,
-        readings.flatten_events,
+        lambda events: readings.flatten_events(spread(events)),
         readings.settle_readings,
         readings.apply_reading_changes,
     ),

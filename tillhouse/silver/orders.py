@@ -1,17 +1,28 @@
 """Silver purchase orders: each order as first delivered, with its latest delivery state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import batch_number
 from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.merge import Delete, Update, merge
-from tillhouse.schemas import ORDER_VERSION
+from tillhouse.schemas import OPEN_STATUSES, ORDER_VERSION
 from tillhouse.silver.changes import is_plain_delete, is_plain_insert
 
 # The only fields that a later version of a known order changes.
 DELIVERY_FIELDS = ("order_status", "quantity_received", "actual_delivery", "is_late")
 
+_UPDATED = (*DELIVERY_FIELDS, "processing_time")
+
+
+def plain_status() -> Column:
+    """An order's status in lower case, without outer spaces."""
+    return F.lower(F.trim("order_status"))
+
+
+def is_open() -> Column:
+    return plain_status().isin(*OPEN_STATUSES)
+
 
 def with_version(bronze: DataFrame) -> DataFrame:
     """Add `version`, by which the rows of one order sort from oldest to newest."""
@@ -24,7 +35,7 @@ def settle_orders(versions: DataFrame) -> DataFrame:
     An updated row remembers the `version` that updated it. Settling settled rows together with more
     versions therefore gives the same as settling everything at once, in any order of arrival.
     """
-    revised = ("version", *DELIVERY_FIELDS)
+    revised = ("version", *_UPDATED)
     updates = (
         versions.where(F.isnotnull("order_id"))
         .groupBy("order_id")
@@ -49,7 +60,7 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
         orders,
         changes,
         keys=["order_id"],
-        matched=[Delete(when=is_plain_delete()), Update([*DELIVERY_FIELDS, "processing_time"])],
+        matched=[Delete(when=is_plain_delete()), Update(_UPDATED)],
         insert_when=is_plain_insert(),
         latest_by=["change_id", "version"],
     )

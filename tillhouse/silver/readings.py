@@ -3,29 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import (
-    elements_at,
-    integer_at,
-    number_at,
-    parse_document,
-    text_at,
-)
+from tillhouse.functions.documents import allow_repeated_members, parse_document
+from tillhouse.functions.numbers import round_to_integer
+from tillhouse.functions.parsing import to_number
 from tillhouse.operators.batches import first_batch_rows
 from tillhouse.operators.merge import Delete, Update, apply_matched, unmatched
 from tillhouse.silver.changes import is_new_image, is_plain_delete, is_plain_insert
 
+# The parts of a payload that Silver uses. Devices send numbers as text too, so all are read as text.
+_DOCUMENT = """struct<
+    metadata: struct<firmware: string, battery_pct: string, store_floor: string>,
+    readings: array<struct<sensor: string, value: string, unit: string>>
+>"""
+
 
 def with_document(events: DataFrame) -> DataFrame:
-    """Add `document`, the parsed payload; null if the payload is not valid JSON."""
-    return events.withColumn("document", parse_document(F.col("raw_payload")))
+    """Add `document`, the parsed payload; null unless the payload is a valid JSON object."""
+    allow_repeated_members(events.sparkSession)
+    return events.withColumn("document", parse_document(F.col("raw_payload"), _DOCUMENT))
 
 
 def device_metadata() -> dict[str, Column]:
     """What a `document` says about the device that sent it."""
+    metadata = F.col("document.metadata")
     return {
-        "firmware": text_at("document", "$.metadata.firmware"),
-        "battery_pct": integer_at("document", "$.metadata.battery_pct"),
-        "store_floor_sensor": integer_at("document", "$.metadata.store_floor"),
+        "firmware": metadata["firmware"],
+        "battery_pct": round_to_integer(to_number(metadata["battery_pct"])),
+        "store_floor_sensor": round_to_integer(to_number(metadata["store_floor"])),
     }
 
 
@@ -34,15 +38,22 @@ def flatten_events(events: DataFrame) -> DataFrame:
 
     Events without readings give no row, so they do not block a later delivery that has some.
     """
-    elements = F.posexplode(elements_at("document", "$.readings")).alias("reading_no", "reading")
-    readings = with_document(events).withColumns(device_metadata()).select("*", elements)
-    return readings.withColumns(
-        {
-            "sensor": text_at("reading", "$.sensor"),
-            "sensor_value": number_at("reading", "$.value"),
-            "sensor_unit": text_at("reading", "$.unit"),
-        }
-    ).drop("raw_payload", "document", "reading")
+    # In front of a plain explode, Spark would put a filter that parses every payload twice more.
+    elements = F.posexplode_outer("document.readings").alias("reading_no", "reading")
+    return (
+        with_document(events)
+        .withColumns(device_metadata())
+        .select("*", elements)
+        .where(F.isnotnull("reading_no"))
+        .withColumns(
+            {
+                "sensor": F.col("reading.sensor"),
+                "sensor_value": to_number(F.col("reading.value")),
+                "sensor_unit": F.col("reading.unit"),
+            }
+        )
+        .drop("raw_payload", "document", "reading")
+    )
 
 
 def settle_readings(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ beginning is not loaded, because the sender will deliver the whole file again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import parse_documents, text_at
+from tillhouse.functions.documents import allow_repeated_members, parse_documents, text_at
 from tillhouse.functions.parsing import to_wall_clock
 from tillhouse.sources import records
 
@@ -16,6 +16,7 @@ _TEXT_MEMBERS = ("event_id", "event_type", "store_id", "store_name", "device_id"
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Records that hold each document whole, as the variant `raw_col`."""
+    allow_repeated_members(files.sparkSession)
     parsed = files.withColumn("documents", parse_documents(F.col("file_text")))
     outcome = (
         F.when(F.isnull("documents"), records.BAD_JSON)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date, timedelta
 from functools import reduce
@@ -35,6 +36,9 @@ _EPOCH = date(1970, 1, 1)
 # Spark's file streams silently pass over files a week older than the newest one unless told not to.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
+# How far a writer has got, as JSON values by name. A mark stays until it is written again.
+Marks = Mapping[str, Any] | None
+
 
 class Table:
     """A stored table. With `dated_by`, rows are partitioned into periods of `period_days` days."""
@@ -65,9 +69,12 @@ class Table:
         return Snapshot(self, version, schema, tuple(note["folders"]), note["marks"])
 
     def create(self, existing_rows: str | None = None) -> None:
-        """Create the table unless it exists, optionally on top of a Parquet table left in place."""
+        """Create the table unless it exists, optionally on top of a Parquet table left in place.
+
+        A table without a declared schema is only created by its first write.
+        """
         snapshot = self.snapshot()
-        if snapshot.version == 0:
+        if snapshot.version == 0 and snapshot.schema is not None:
             adopted = (Folder(self.spark, existing_rows).path,) if existing_rows else ()
             dataclasses.replace(snapshot, folders=adopted).commit()
 
@@ -102,6 +109,16 @@ class Table:
         if missing:
             dataclasses.replace(snapshot, schema=StructType([*snapshot.schema, *missing])).commit()
 
+    def compact(self) -> None:
+        """Rewrite as one each period that is scattered over several writes.
+
+        Not for tables that a stream reads, which would take the rewritten rows for new ones.
+        """
+        snapshot = self.snapshot()
+        writes = Counter(map(_period_of, snapshot.folders))
+        if scattered := [each for each in snapshot.folders if writes[_period_of(each)] > 1]:
+            snapshot.commit(snapshot.read(scattered), dropping=scattered)
+
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
@@ -118,6 +135,9 @@ class Snapshot:
         """The Parquet tables, stored elsewhere, on top of which this one was created."""
         return [folder for folder in self.folders if _is_absolute(folder)]
 
+    def folders_not_in(self, other: Snapshot) -> set[str]:
+        return set(self.folders).difference(other.folders)
+
     def emptied(self) -> Snapshot:
         """This version without its rows: whatever is committed on it replaces the whole table."""
         return dataclasses.replace(self, folders=())
@@ -145,11 +165,7 @@ class Snapshot:
         return self.read(self._folders_of(days)).where(self._falls_on(days))
 
     def commit(
-        self,
-        rows: DataFrame | None = None,
-        *,
-        dropping: Collection[str] = (),
-        marks: Mapping[str, Any] | None = None,
+        self, rows: DataFrame | None = None, *, dropping: Collection[str] = (), marks: Marks = None
     ) -> None:
         """Publish the next version: this one plus `rows`, less the folders in `dropping`.
 
@@ -170,12 +186,12 @@ class Snapshot:
         self.table.folder.write_text(f"{draft}/{_NOTE}", json.dumps(note))
         self.table.folder.rename(draft, name)
 
-    def replace(self, rows: DataFrame | None, marks: Mapping[str, Any] | None = None) -> None:
+    def replace(self, rows: DataFrame | None, marks: Marks = None) -> None:
         """Publish a version that holds only `rows`."""
         self.emptied().commit(rows, marks=marks)
 
     def replace_days(
-        self, days: Collection[date | None], rows: DataFrame, marks: Mapping[str, Any] | None = None
+        self, days: Collection[date | None], rows: DataFrame, marks: Marks = None
     ) -> None:
         """Publish a version whose rows for `days` come from `rows`; a day without any is emptied."""
         folders = self._folders_of(days)
@@ -195,8 +211,9 @@ class Snapshot:
         day = day_of(table.dated_by)
         period = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(table.period_days)))
         # Rebalancing gives few files per period, and splits a busy period over many tasks.
+        # The sort lets a reader of single days skip the other days' row groups.
         by_period = rows.withColumn("period", period).hint("rebalance", "period")
-        by_period.write.partitionBy("period").parquet(path)
+        by_period.sortWithinPartitions("period", day).write.partitionBy("period").parquet(path)
         return [f"/{name}" for name in table.folder.names(f"{draft}/period=*")]
 
     def _falls_on(self, days: Collection[date | None]) -> Column:
@@ -210,12 +227,16 @@ class Snapshot:
             str(day - timedelta((day - _EPOCH).days % span)) if day else _NULL_PARTITION
             for day in days
         }
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in periods]
+        return [folder for folder in self.folders if _period_of(folder) in periods]
 
 
 def _version_name(version: int) -> str:
     return f"v{version:010d}"
 
 
+def _period_of(folder: str) -> str:
+    return folder.partition("/period=")[2]
+
+
 def _is_absolute(folder: str) -> bool:
     return ":/" in folder

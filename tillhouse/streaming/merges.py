@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.marts.mart import Mart
-from tillhouse.operators.keyed_writes import Marks
 from tillhouse.schemas import Feed
 from tillhouse.silver.merges import merge_backlog, merge_scheduled
-from tillhouse.sources.table import Snapshot
+from tillhouse.sources.table import Marks, Snapshot
 from tillhouse.streaming.positions import advance_past
 from tillhouse.streaming.runner import (
     EVERY_TWO_MINUTES,
