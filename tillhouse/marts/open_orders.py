@@ -3,26 +3,22 @@
 It is summed per order day first, so that an order that closes recomputes only its own day.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.functions.periods import day_of
 from tillhouse.marts.mart import Mart
-from tillhouse.schemas import ERP, OPEN_STATUSES
+from tillhouse.schemas import ERP
+from tillhouse.silver.orders import is_open, plain_status
 
 _KEYS = ("warehouse_id", "supplier_id")
 _SUMS = ("open_orders", "delayed_orders", "open_units", "open_cost")
 
 
-def plain_status() -> Column:
-    """An order's status in lower case, without outer spaces."""
-    return F.lower(F.trim("order_status"))
-
-
 def open_orders_by_day(orders: DataFrame) -> DataFrame:
     return (
-        orders.where(plain_status().isin(*OPEN_STATUSES))
+        orders.where(is_open())
         .groupBy(day_of("order_date").alias("day"), *_KEYS)
         .agg(
             F.count("*").alias("open_orders"),

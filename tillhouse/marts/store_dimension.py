@@ -1,0 +1,51 @@
+"""The store dimension. No feed describes the stores, so their history is read off their sales."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.logic import present
+from tillhouse.marts.mart import Mart
+from tillhouse.schemas import POS
+
+_DESCRIPTION = ("store_name", "store_city", "store_region")
+
+
+def conformed_store_id() -> Column:
+    """A store's id as all three feeds can agree on it: in upper case, without outer spaces."""
+    return F.upper(F.trim("store_id")).alias("store_id")
+
+
+def store_dimension(sales: DataFrame) -> DataFrame:
+    """One row per period in which a store kept its name, city and region.
+
+    Each day goes by the description on most of its sales, so a stray row starts no period.
+    `valid_to` is the first day of the next period, and null for the current one.
+    """
+    most_used = F.min(F.struct(-F.col("count"), "description"))["description"]
+    days = (
+        sales.where(present("store_id", "transaction_date", *_DESCRIPTION))
+        .groupBy(
+            conformed_store_id(),
+            F.col("transaction_date").alias("valid_from"),
+            F.struct(*_DESCRIPTION).alias("description"),
+        )
+        .count()
+        .groupBy("store_id", "valid_from")
+        .agg(most_used.alias("description"))
+    )
+    calendar = Window.partitionBy("store_id").orderBy("valid_from")
+    return (
+        days.withColumn("before", F.lag("description").over(calendar))
+        .where(~F.col("description").eqNullSafe(F.col("before")))
+        .select(
+            "store_id",
+            F.row_number().over(calendar).alias("version_no"),
+            "description.*",
+            "valid_from",
+            F.lead("valid_from").over(calendar).alias("valid_to"),
+        )
+        .withColumn("is_current", F.isnull("valid_to"))
+    )
+
+
+STORE_DIMENSION = Mart("store_dimension", (POS,), store_dimension)

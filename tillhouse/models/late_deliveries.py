@@ -1,9 +1,12 @@
 """The chance that a purchase order arrives late, from what is known when it is placed."""
 
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import present
@@ -11,6 +14,7 @@ from tillhouse.functions.numbers import positive_or_zero
 from tillhouse.functions.periods import day_of
 from tillhouse.runtime import materialize
 from tillhouse.schemas import ORDER_VERSION
+from tillhouse.silver.orders import is_open
 
 # Hashing keeps the model's size fixed, and gives unseen or null values no weight at all.
 HASHED_FEATURES = 1 << 15
@@ -19,40 +23,69 @@ HASHED_FEATURES = 1 << 15
 PRIOR_PRECISION = 3.0
 
 _CATEGORICAL = ["supplier_id", "warehouse_id", "category"]
+_PLACED = [*_CATEGORICAL, "quantity_ordered", "order_date", "expected_delivery"]
+_OUTCOME = ["order_status", "actual_delivery", "is_late"]
 
 
-def late_delivery_chances(bronze: DataFrame, test_days: int = 28) -> DataFrame:
-    """Score the delivered orders of the last `test_days` order dates with a logistic regression
-    fitted on the earlier ones. An order is taken in its last Bronze version."""
-    columns = [*_CATEGORICAL, "quantity_ordered", "order_date", "actual_delivery", "is_late"]
-    orders = materialize(
-        bronze.where(present("order_id"))
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct(*columns), F.struct(*ORDER_VERSION.names)).alias("last"))
-        .select("order_id", "last.*")
-        .where(present("order_date", "actual_delivery", "is_late"))
-    )
-    last_day = orders.agg(F.max(day_of("order_date"))).first()[0]
-    is_test = F.datediff(F.lit(last_day), day_of("order_date")) < test_days
+@dataclass(frozen=True)
+class LatenessModel:
+    """A logistic regression, or only the share of late orders if nothing told orders apart."""
+
+    base_rate: float
+    regression: PipelineModel | None = None
+
+    def score(self, orders: DataFrame) -> DataFrame:
+        """Add `late_probability`."""
+        if self.regression is None:
+            return orders.withColumn("late_probability", F.lit(self.base_rate))
+        chance = vector_to_array(F.col("probability"))[1].alias("late_probability")
+        return self.regression.transform(_with_size(orders)).select(*orders.columns, chance)
 
+
+def fit_lateness(delivered: DataFrame) -> LatenessModel:
+    """Learn `is_late` from the supplier, warehouse, category and size of delivered orders."""
+    count, late = delivered.agg(F.count("*"), F.count_if("is_late")).first()
+    base_rate = (late + 1) / (count + 2)
+    if late in (0, count):
+        return LatenessModel(base_rate)
     hasher = FeatureHasher(
         inputCols=[*_CATEGORICAL, "size"], outputCol="features", numFeatures=HASHED_FEATURES
     )
-    size = F.log1p(positive_or_zero(F.col("quantity_ordered")))
-    examples = hasher.transform(
-        orders.withColumns({"size": size, "label": F.col("is_late").cast("double")})
+    regression = LogisticRegression(
+        regParam=PRIOR_PRECISION / count, standardization=False, maxIter=100, tol=1e-4
     )
-    scored = _score(examples.where(~is_test), examples.where(is_test))
+    examples = _with_size(delivered).withColumn("label", F.col("is_late").cast("double"))
+    return LatenessModel(base_rate, Pipeline(stages=[hasher, regression]).fit(examples))
+
+
+def backtest(bronze: DataFrame, test_days: int = 28) -> DataFrame:
+    """Score the delivered orders of the last `test_days` order dates, learning from earlier ones."""
+    orders = materialize(_last_versions(bronze).where(_has_outcome()))
+    last_day = orders.agg(F.max(day_of("order_date"))).first()[0]
+    is_test = F.datediff(F.lit(last_day), day_of("order_date")) < test_days
+    scored = fit_lateness(orders.where(~is_test)).score(orders.where(is_test))
     return scored.select("order_id", "is_late", "late_probability")
 
 
-def _score(training: DataFrame, test: DataFrame) -> DataFrame:
-    count, late = training.agg(F.count("*"), F.count_if("is_late")).first()
-    if late in (0, count):
-        # Nothing tells orders apart, so all get the smoothed share of late ones.
-        return test.withColumn("late_probability", F.lit((late + 1) / (count + 2)))
-    regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / count, standardization=False, maxIter=100, tol=1e-4
+def open_order_risks(bronze: DataFrame) -> DataFrame:
+    """Score the orders that are still on their way, learning from all delivered ones."""
+    orders = materialize(_last_versions(bronze))
+    awaited = orders.where(is_open() & F.isnull("actual_delivery"))
+    scored = fit_lateness(orders.where(_has_outcome())).score(awaited)
+    return scored.select(
+        "order_id", "supplier_id", "warehouse_id", "expected_delivery", "late_probability"
     )
-    scored = regression.fit(training).transform(test)
-    return scored.withColumn("late_probability", vector_to_array(F.col("probability"))[1])
+
+
+def _last_versions(bronze: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*_PLACED, *_OUTCOME), F.struct(*ORDER_VERSION.names)).alias("last")
+    orders = bronze.where(present("order_id")).groupBy("order_id").agg(last)
+    return orders.select("order_id", "last.*")
+
+
+def _has_outcome() -> Column:
+    return present("order_date", "actual_delivery", "is_late")
+
+
+def _with_size(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("size", F.log1p(positive_or_zero(F.col("quantity_ordered"))))

@@ -6,6 +6,8 @@ with those of the sensor before it in the event. Two values that are each plausi
 together, therefore stand out as well. An event's surprises add up to a chi-squared distance.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,42 +28,60 @@ MIN_VALUES = 12
 # Values further from their expectation than this many deviations do not teach correlations.
 _ORDINARY = 4.0
 
+# What a value may depend on, each with its number of levels.
+_FACTORS = {"part_of_day": PARTS_OF_DAY, "weekday": 7}
+
 _EVENT = ["device_id", "events_ts", "event_id"]
 _SERIES = ["device_id", "sensor"]
-_SLOT = [*_SERIES, "part_of_day", "weekday"]
 _LINK = [*_SERIES, "neighbour"]
 
 
-def score_events(readings: DataFrame, threshold: float = 4.5) -> DataFrame:
-    """One row per event with a numeric reading, flagged `is_fault` if its score passes `threshold`.
+@dataclass(frozen=True)
+class Patterns:
+    """The learned model, as two plain tables that can be stored and used on later events.
 
-    `fault_score` is on the scale of a standard normal deviate, whatever the number of sensors, and
-    null if none of them has a known pattern. `suspect_sensor` is the one that surprised most.
+    `series` has the level, effects and deviation of each device's sensors, and `links` the
+    correlation of each sensor with its neighbour.
     """
-    values = materialize(
+
+    series: DataFrame
+    links: DataFrame
+
+
+def find_faults(readings: DataFrame) -> DataFrame:
+    """Judge Silver readings by their own patterns, in which spikes are given no say."""
+    values = materialize(event_values(readings))
+    return score_events(values, learn_patterns(values))
+
+
+def event_values(readings: DataFrame) -> DataFrame:
+    """The model's input: one `value` per event and sensor, whatever the case of its name."""
+    part = period_number(F.col("events_ts"), 86_400 // PARTS_OF_DAY) % PARTS_OF_DAY
+    return (
         readings.where(present("device_id", "events_ts", "sensor", "sensor_value"))
-        .groupBy(*_EVENT, "sensor")
+        .groupBy(*_EVENT, F.lower("sensor").alias("sensor"))
         .agg(F.avg("sensor_value").alias("value"))
-    ).withColumns(
-        {
-            "part_of_day": period_number(F.col("events_ts"), 86_400 // PARTS_OF_DAY) % PARTS_OF_DAY,
-            "weekday": F.weekday("events_ts"),
-        }
-    )
-    in_event = Window.partitionBy(*_EVENT).orderBy("sensor")
-    surprises = materialize(
-        join_per_key(values, _expectations(values), _SLOT)
-        .withColumn("surprise", (F.col("value") - F.col("expected")) / F.col("deviation"))
-        .withColumn("neighbour", F.lag("sensor").over(in_event))
-        .withColumn("neighbour_surprise", F.lag("surprise").over(in_event))
+        .withColumns({"part_of_day": part.cast("int"), "weekday": F.weekday("events_ts")})
     )
 
+
+def learn_patterns(values: DataFrame) -> Patterns:
+    series = materialize(_fit_series(_sums_per_slot(values)))
+    return Patterns(series, materialize(_correlations(_surprises(values, series))))
+
+
+def score_events(values: DataFrame, patterns: Patterns, threshold: float = 4.5) -> DataFrame:
+    """One row per event, flagged `is_fault` if its score passes `threshold`.
+
+    `fault_score` is on the scale of a standard normal deviate, whatever the number of sensors, and
+    null if none of them has a known pattern. `suspect_sensor` is the one that surprised most.
+    """
     # What is left of a surprise once the neighbour's is known. A wild neighbour explains nothing.
     rho = or_zero(F.when(F.abs("neighbour_surprise") <= _ORDINARY, F.col("correlation")))
     unexplained = F.col("surprise") - rho * or_zero("neighbour_surprise")
     worst = F.max(F.struct("distance", "sensor", "value", "expected"))
     return (
-        join_per_key(surprises, _correlations(surprises), _LINK)
+        join_per_key(_surprises(values, patterns.series), patterns.links, _LINK)
         .withColumn("distance", unexplained**2 / (1 - rho**2))
         .groupBy(*_EVENT)
         .agg(
@@ -74,8 +94,8 @@ def score_events(readings: DataFrame, threshold: float = 4.5) -> DataFrame:
     )
 
 
-def _expectations(values: DataFrame) -> DataFrame:
-    """The `expected` value and its `deviation` per device, sensor, part of day and weekday."""
+def _sums_per_slot(values: DataFrame) -> DataFrame:
+    """Per series, part of day and weekday: the usable values' offsets from the series' median."""
     bulk = values.groupBy(*_SERIES).agg(
         F.percentile_approx("value", [0.1, 0.5, 0.9], 1000).alias("bulk")
     )
@@ -83,41 +103,67 @@ def _expectations(values: DataFrame) -> DataFrame:
     # Spikes would otherwise become part of what is normal.
     is_usable = F.col("value").between(low - 2 * (high - low), high + 2 * (high - low))
     offset = F.when(is_usable, F.col("value") - middle)
-    slots = (
+    return (
         join_per_key(values, bulk, _SERIES)
-        .groupBy(*_SLOT, middle.alias("middle"))
-        .agg(F.count(offset).alias("n"), total(offset).alias("sum"), total(offset**2).alias("squares"))
+        .groupBy(*_SERIES, *_FACTORS, middle.alias("middle"))
+        .agg(
+            F.count(offset).alias("n"),
+            total(offset).alias("offsets"),
+            total(offset**2).alias("squares"),
+        )
     )
 
-    # From here on a series has at most one row per slot of the week.
-    n, offsets, fitted = F.col("n"), F.col("sum"), F.col("fitted")
+
+def _fit_series(slots: DataFrame) -> DataFrame:
+    """Fit each factor to what the ones before left over. A window holds one week of slots."""
+    n, offsets, fitted = F.col("n"), F.col("offsets"), F.col("fitted")
     series = Window.partitionBy(*_SERIES)
-    count = F.sum(n).over(series)
-    slots = slots.withColumn("fitted", F.sum(offsets).over(series) / count)
-    for factor in ("part_of_day", "weekday"):
+    mean = F.sum(offsets).over(series) / F.sum(n).over(series)
+    slots = slots.withColumns({"fitted": mean, "level": F.col("middle") + mean})
+    for factor in _FACTORS:
         alike = Window.partitionBy(*_SERIES, factor)
         effect = F.sum(offsets - n * fitted).over(alike) / (F.sum(n).over(alike) + PRIOR_VALUES)
-        slots = slots.withColumn("fitted", fitted + effect)
+        slots = slots.withColumns({f"{factor}_effect": effect, "fitted": fitted + effect})
 
-    errors = F.sum(F.col("squares") - 2 * fitted * offsets + n * fitted**2).over(series)
+    count = F.sum(n)
+    errors = F.sum(F.col("squares") - 2 * fitted * offsets + n * fitted**2)
     # Fitted effects hide part of the noise, and a sensor that never moves still needs a scale.
-    freedom = count - F.least(count / 2, F.lit(PARTS_OF_DAY + 7))
-    least = 1e-3 * F.abs("middle") + 1e-9
-    deviation = F.greatest(F.sqrt(F.abs(errors) / freedom), least)
-    return slots.select(
-        *_SLOT,
-        (F.col("middle") + fitted).alias("expected"),
+    freedom = count - F.least(count / 2, F.lit(sum(_FACTORS.values())))
+    deviation = F.greatest(F.sqrt(F.abs(errors) / freedom), 1e-3 * F.abs("level") + 1e-9)
+    return slots.groupBy(*_SERIES, "level").agg(
+        *(_effects_by_level(factor) for factor in _FACTORS),
         F.when(count >= MIN_VALUES, deviation).alias("deviation"),
     )
 
 
+def _effects_by_level(factor: str) -> Column:
+    effects = (
+        or_zero(F.max(F.when(F.col(factor) == level, F.col(f"{factor}_effect"))))
+        for level in range(_FACTORS[factor])
+    )
+    return F.array(*effects).alias(f"{factor}_effects")
+
+
+def _surprises(values: DataFrame, series: DataFrame) -> DataFrame:
+    """Each value's distance from what was `expected`, in deviations, and that of its neighbour."""
+    effects = sum(F.get(f"{factor}_effects", F.col(factor)) for factor in _FACTORS)
+    in_event = Window.partitionBy(*_EVENT).orderBy("sensor")
+    return (
+        join_per_key(values, series, _SERIES)
+        .withColumn("expected", F.col("level") + effects)
+        .withColumn("surprise", (F.col("value") - F.col("expected")) / F.col("deviation"))
+        .withColumn("neighbour", F.lag("sensor").over(in_event))
+        .withColumn("neighbour_surprise", F.lag("surprise").over(in_event))
+    )
+
+
 def _correlations(surprises: DataFrame) -> DataFrame:
     own, other = F.col("surprise"), F.col("neighbour_surprise")
-    spread = F.sqrt((F.sum(own**2) + PRIOR_VALUES) * (F.sum(other**2) + PRIOR_VALUES))
+    scale = F.sqrt((F.sum(own**2) + PRIOR_VALUES) * (F.sum(other**2) + PRIOR_VALUES))
     return (
         surprises.where((F.abs(own) <= _ORDINARY) & (F.abs(other) <= _ORDINARY))
         .groupBy(*_LINK)
-        .agg((F.sum(own * other) / spread).alias("correlation"))
+        .agg((F.sum(own * other) / scale).alias("correlation"))
     )
 
 

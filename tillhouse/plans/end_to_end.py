@@ -4,26 +4,17 @@ They replay the landing area: a file's landing time stands for its load time, so
 of loads and merges that were never behind, whenever and however often the job is run.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.marts.daily_sales import DAILY_SALES
 from tillhouse.marts.gross_margin import GROSS_MARGIN
 from tillhouse.marts.mart import Mart
 from tillhouse.marts.sensor_pivot import SENSOR_PIVOT
+from tillhouse.pipeline import Pipeline
 from tillhouse.plans.inputs import open_warehouse
-from tillhouse.runtime import side_by_side
-from tillhouse.schemas import FEEDS
+from tillhouse.quality.layers import control_totals
 from tillhouse.sources.landing import open_landing
-from tillhouse.sources.table import Table
-from tillhouse.streaming.loads import ALL_LOADS, FEED_LOADS, Load, Loader
-from tillhouse.streaming.merges import run_merges
-from tillhouse.warehouse import Warehouse
-
-MAIN_MARTS = (DAILY_SALES, GROSS_MARGIN, SENSOR_PIVOT)
+from tillhouse.streaming.loads import FEED_LOADS, Loader
 
 
 def pos_files_to_daily_sales(
@@ -51,42 +42,28 @@ def warehouse_full_run(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Create missing tables, run every load, merge and main mart, and count each table's rows."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    tables = _layer_tables(warehouse)
-    for table in tables.values():
-        table.create()
-    _run(warehouse, landing_dir, ALL_LOADS, MAIN_MARTS)
-    counts = (
-        table.read().agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-        )
-        for (layer, name), table in tables.items()
-    )
-    return reduce(DataFrame.union, counts)
-
-
-def _layer_tables(warehouse: Warehouse) -> dict[tuple[str, str], Table]:
-    return {
-        **{("bronze", load.table): warehouse.bronze(load.table) for load in ALL_LOADS},
-        **{("silver", feed.name): warehouse.silver(feed) for feed in FEEDS},
-        **{("gold", mart.name): mart.table(warehouse) for mart in MAIN_MARTS},
-    }
+    pipeline = Pipeline(_replaying_loader(spark, landing_dir, warehouse_dir))
+    pipeline.run()
+    return pipeline.row_counts()
+
+
+def layer_control_totals(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run everything, then check that no layer has lost or gained rows against the one before."""
+    pipeline = Pipeline(_replaying_loader(spark, landing_dir, warehouse_dir))
+    pipeline.run()
+    return control_totals(pipeline.warehouse)
 
 
 def _files_to_mart(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None, mart: Mart
 ) -> DataFrame:
-    warehouse = open_warehouse(spark, warehouse_dir)
-    _run(warehouse, landing_dir, [FEED_LOADS[feed] for feed in mart.feeds], [mart])
-    return mart.read(warehouse)
+    loader = _replaying_loader(spark, landing_dir, warehouse_dir)
+    Pipeline(loader, [mart], [FEED_LOADS[feed] for feed in mart.feeds]).run()
+    return mart.read(loader.warehouse)
 
 
-def _run(
-    warehouse: Warehouse, landing_dir: str, loads: Sequence[Load], marts: Sequence[Mart]
-) -> None:
-    spark = warehouse.spark
-    Loader(open_landing(spark, landing_dir), warehouse, replay=True).run(loads)
-    run_merges(warehouse, {load.feed for load in loads})
-    side_by_side(spark, lambda mart: mart.refresh(warehouse, in_full=True), marts)
+def _replaying_loader(spark: SparkSession, landing_dir: str, warehouse_dir: str | None) -> Loader:
+    warehouse = open_warehouse(spark, warehouse_dir)
+    return Loader(open_landing(spark, landing_dir), warehouse, replay=True)

@@ -7,6 +7,7 @@ from tillhouse.marts.daily_sales import DAILY_SALES, daily_sales, export_in_repo
 from tillhouse.marts.gross_margin import GROSS_MARGIN, gross_margin_at_listed_cost
 from tillhouse.marts.mart import Mart
 from tillhouse.marts.sensor_pivot import SENSOR_PIVOT
+from tillhouse.marts.store_dimension import STORE_DIMENSION
 from tillhouse.plans.inputs import silver, warehouse_over
 from tillhouse.runtime import scratch_path
 from tillhouse.schemas import ERP, POS
@@ -36,6 +37,13 @@ def sensor_daily_pivot(
     return _rebuilt(spark, data_dir, warehouse_dir, SENSOR_PIVOT)
 
 
+def store_dimension(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the store dimension: each store's names and places, with the dates they held."""
+    return _rebuilt(spark, data_dir, warehouse_dir, STORE_DIMENSION)
+
+
 def gross_margin_listed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross margin at listed unit costs, forgiving padded store ids and categories."""
     return gross_margin_at_listed_cost(silver(spark, data_dir, POS), silver(spark, data_dir, ERP))

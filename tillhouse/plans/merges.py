@@ -95,8 +95,10 @@ def pending_changes(
 def pos_dedup_latest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Reduce Bronze sales to each transaction's latest delivery; sales without an id are set aside
-    in the quarantine table `pos_without_id`."""
+    """Reduce Bronze sales to each transaction's latest delivery.
+
+    Sales without an id are set aside in the quarantine table `pos_without_id`.
+    """
     sales = bronze(spark, data_dir, POS)
     set_aside = warehouse_over(spark, data_dir, warehouse_dir).table("quarantine", "pos_without_id")
     set_aside.replace(sales.where(F.isnull(POS.key)))

@@ -31,7 +31,12 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order of the last four weeks its chance of arriving late, next to the outcome."""
-    return late_deliveries.late_delivery_chances(bronze(spark, data_dir, ERP))
+    return late_deliveries.backtest(bronze(spark, data_dir, ERP))
+
+
+def open_order_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each order that is still on its way its chance of arriving late."""
+    return late_deliveries.open_order_risks(bronze(spark, data_dir, ERP))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +46,4 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sensor event against its device's normal pattern, and flag likely faults."""
-    return sensor_faults.score_events(silver(spark, data_dir, IOT))
+    return sensor_faults.find_faults(silver(spark, data_dir, IOT))

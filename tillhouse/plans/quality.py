@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.inputs import bronze, per_feed, silver
 from tillhouse.quality import loads, marts, merges, payloads, rules
 from tillhouse.schemas import ERP, FEEDS, IOT, POS
+from tillhouse.sources.extracts import read_changes
 from tillhouse.sources.landing import open_landing
 
 
@@ -23,6 +24,11 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days for which a store has delivered no sales at all."""
+    return loads.store_feed_gaps(bronze(spark, data_dir, POS))
+
+
 def pos_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the Bronze sales that fail each validation rule."""
     return rules.validate_sales(bronze(spark, data_dir, POS))
@@ -63,6 +69,14 @@ def pos_ignored_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.ignored_sales(bronze(spark, data_dir, POS))
 
 
+def pos_change_preview(
+    spark: SparkSession, data_dir: str, changes_dir: str | None = None
+) -> DataFrame:
+    """Show what each row of the sales change feed would do, without applying it."""
+    changes = read_changes(spark, changes_dir or data_dir, POS)
+    return merges.preview_sale_changes(silver(spark, data_dir, POS), changes)
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the amounts that tills charged against the computed line totals."""
     return marts.revenue_reconciliation(silver(spark, data_dir, POS))

@@ -22,6 +22,11 @@ def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_analysis(silver(spark, data_dir, POS))
 
 
+def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units, refunds and the return rate per store and category."""
+    return sales.returns_by_category(bronze(spark, data_dir, POS))
+
+
 def approx_cart_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of sale amounts per region and category."""
     return sales.cart_quantiles(silver(spark, data_dir, POS))

@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import present
 from tillhouse.functions.numbers import total
 from tillhouse.functions.periods import day_of
+from tillhouse.marts.store_dimension import conformed_store_id
 from tillhouse.schemas import Feed
 
 
@@ -97,3 +99,31 @@ def lateness(feed: Feed, bronze: DataFrame) -> DataFrame:
             F.min(F.when(F.col("covers_99"), delay)).alias("p99_delay_days"),
         )
     )
+
+
+def store_feed_gaps(bronze: DataFrame) -> DataFrame:
+    """The runs of days without any Bronze sale from a store that has sold before.
+
+    A lost file shows up nowhere else. `expected_rows`, the store's daily mean over the gap, tells
+    it from a quiet day, and a gap `is_ongoing` if it lasts until the chain's latest sales date.
+    """
+    dated = bronze.where(present("store_id", "transaction_date"))
+    store = Window.partitionBy("store_id")
+    chain_last_day = dated.agg(F.max("transaction_date")).scalar()
+    return (
+        dated.groupBy(conformed_store_id(), F.col("transaction_date").alias("day"))
+        .count()
+        .withColumn("next_day", F.lead("day").over(store.orderBy("day")))
+        .withColumn("daily_rows", F.avg("count").over(store))
+        .withColumn("last_missing", F.coalesce(F.date_sub("next_day", 1), chain_last_day))
+        .withColumn("missing_days", F.datediff("last_missing", "day"))
+        .where(F.col("missing_days") > 0)
+        .select(
+            "store_id",
+            F.date_add("day", 1).alias("first_missing"),
+            "last_missing",
+            "missing_days",
+            (F.col("missing_days") * F.col("daily_rows")).alias("expected_rows"),
+            F.isnull("next_day").alias("is_ongoing"),
+        )
+    )

@@ -9,6 +9,7 @@ from tillhouse.functions.periods import batch_number, batch_start
 from tillhouse.operators.joins import join_per_key
 from tillhouse.runtime import materialize
 from tillhouse.schemas import POS_FIELDS, Feed
+from tillhouse.silver.changes import is_new_image, is_old_image, is_plain_delete, is_plain_insert
 from tillhouse.silver.merges import source_rows
 from tillhouse.silver.orders import DELIVERY_FIELDS
 
@@ -103,6 +104,37 @@ def ignored_sales(bronze: DataFrame) -> DataFrame:
     )
 
 
+def preview_sale_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each change would do to Silver sales, or why nothing, and to how many rows."""
+    key = "transaction_id"
+    can_decide = is_new_image() | is_plain_delete()
+    last_word = F.max(F.when(can_decide, F.col("change_id"))).alias("deciding_id")
+    deciding = changes.where(present(key)).groupBy(key).agg(last_word)
+    matches = join_per_key(sales, deciding, [key], "inner").groupBy(key, "deciding_id").count()
+
+    is_known = F.isnotnull("count")
+    decides = F.col("change_id") == F.col("deciding_id")
+    inserts = is_plain_insert() & ~is_known
+    outcome = (
+        F.when(inserts, "inserted")
+        .when(decides & is_new_image(), "updated")
+        .when(decides, "deleted")
+        .when(can_decide & is_known, "superseded")
+        .when(can_decide, "no_target")
+        .when(is_plain_insert(), "already_known")
+        .when(is_old_image(), "old_image")
+        .otherwise("unknown_action")
+    )
+    return join_per_key(changes, matches, [key]).select(
+        "change_id",
+        key,
+        "change_action",
+        "is_update",
+        outcome.alias("outcome"),
+        F.when(decides, F.col("count")).otherwise(inserts.cast("bigint")).alias("rows_affected"),
+    )
+
+
 def _is_first_batch(key: str) -> Column:
     """For rows that were reduced to one per key and batch, which bounds the window by the clock."""
     return F.col("batch_no") == F.min("batch_no").over(Window.partitionBy(key))

@@ -9,10 +9,10 @@ from tillhouse.functions.logic import present
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.functions.periods import batch_number, batch_start, day_of, wall_clock
 from tillhouse.marts.gross_margin import paid_unit_cost
-from tillhouse.marts.open_orders import plain_status
 from tillhouse.operators.sequences import Sequences
 from tillhouse.schemas import ERP, ORDER_VERSION
 from tillhouse.silver.merges import silver_view
+from tillhouse.silver.orders import plain_status
 
 
 def unit_cost_comparison(orders: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import present
 from tillhouse.functions.numbers import is_finite, money_total, ratio, total
-from tillhouse.functions.periods import month_of
+from tillhouse.functions.periods import batch_number, month_of
+from tillhouse.marts.store_dimension import conformed_store_id
+from tillhouse.silver.sales import settle_sales
 
 _PLACE = ["store_region", "store_city", "store_id"]
 _CART_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -80,6 +82,26 @@ def category_analysis(sales: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_category(bronze: DataFrame) -> DataFrame:
+    """Units sold and returned per store and category, and the amount refunded.
+
+    This needs Bronze, since cleaning turns the negative quantity of a return into 0.
+    """
+    quantity = F.col("quantity").cast("bigint")
+    is_return = quantity < 0
+    return (
+        settle_sales(bronze.withColumn("batch_no", batch_number("load_ts")))
+        .groupBy(conformed_store_id(), F.upper("category").alias("category"))
+        .agg(
+            total(F.when(~is_return, quantity)).alias("units_sold"),
+            total(F.when(is_return, -quantity)).alias("units_returned"),
+            F.count_if(is_return).alias("return_rows"),
+            total(F.when(is_return, -F.col("total_amount"))).alias("refunded"),
+        )
+        .withColumn("return_rate", ratio("units_returned", "units_sold"))
+    )
+
+
 def cart_quantiles(sales: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median and upper percentiles of sale amounts per region and category.
 

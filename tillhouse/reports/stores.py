@@ -9,6 +9,7 @@ from tillhouse.functions.logic import present
 from tillhouse.functions.numbers import money_total, ratio, total
 from tillhouse.functions.periods import day_of, month_of
 from tillhouse.marts.sensor_pivot import value_of
+from tillhouse.marts.store_dimension import conformed_store_id
 from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.sequences import standings
 from tillhouse.runtime import materialize
@@ -130,9 +131,8 @@ def stock_movement(sales: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _by_store_day(rows: DataFrame, dated_by: str, *columns: Column | str) -> DataFrame:
     """Rows under a `day` and a `store_id` that is spelled alike in all feeds."""
-    store_id = F.upper(F.trim("store_id")).alias("store_id")
     placed = rows.where(present("store_id", dated_by))
-    return placed.select(store_id, day_of(dated_by).alias("day"), *columns)
+    return placed.select(conformed_store_id(), day_of(dated_by).alias("day"), *columns)
 
 
 def _stacked(*feeds: DataFrame) -> DataFrame:

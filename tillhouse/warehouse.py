@@ -17,6 +17,8 @@ BRONZE_SCHEMAS = {feed.name: feed.bronze for feed in FEEDS} | {DOCUMENTS: schema
 # Corrections and late rows reach back weeks, so shorter periods would add files and save little.
 WEEK = 7
 
+_AREAS = ("bronze", "quarantine", "load_history", "silver", "gold")
+
 
 class Warehouse:
     """A folder with the layers `bronze`, `silver` and `gold`, and the jobs' own records."""
@@ -34,6 +36,22 @@ class Warehouse:
         for feed in feeds:
             self.bronze(feed.name).create(existing_rows=bronze_path(extract_dir, feed))
 
+    def create_views(self) -> list[str]:
+        """Make every table, as it is now, available to SQL under a name like `gold_daily_sales`."""
+        views = []
+        for area in _AREAS:
+            for name in self.folder.names(f"{area}/*"):
+                snapshot = self.table(area, name).snapshot()
+                if snapshot.version:
+                    views.append(f"{area}_{name}")
+                    snapshot.read().createOrReplaceTempView(views[-1])
+        return views
+
+    def compact(self) -> None:
+        """Fold together the many small writes of micro-batches. Suspend the streams first."""
+        for table in (*map(self.silver, FEEDS), *map(self.load_history, BRONZE_SCHEMAS)):
+            table.compact()
+
     def bronze(self, name: str) -> Table:
         return self.table("bronze", name, BRONZE_SCHEMAS[name])
 
