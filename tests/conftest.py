@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import OddRows, write_tables
 from tillhouse.session import build_session
 from tillhouse.warehouse import Warehouse
 
@@ -10,13 +11,16 @@ from tillhouse.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Tests are many short jobs, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -27,6 +31,31 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def data_sets(data_root, tmp_path_factory) -> dict[str, Path]:
+    """Three complete sets of input tables: realistic, awkward, and without any rows."""
+    return {
+        "sample": data_root / "sf0.001",
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), OddRows(seed=1).tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def apply(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        spark.conf.set(name, value)
