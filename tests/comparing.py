@@ -23,13 +23,14 @@ def run_sql(sql: str, data_dir: Path | str) -> list[dict]:
 
 
 def rows_of(result: DataFrame | list[dict]) -> list[dict]:
-    return [row.asDict() for row in result.collect()] if isinstance(result, DataFrame) else result
+    """The rows as dictionaries. Unlike `collect`, an Arrow transfer fails if it is cut short."""
+    return result.toArrow().to_pylist() if isinstance(result, DataFrame) else result
 
 
 def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    rows = (result.select(*columns) if columns else result).collect()
-    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+    rows = (tuple(row.values()) for row in rows_of(result.select(*columns) if columns else result))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:

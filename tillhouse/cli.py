@@ -3,6 +3,7 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from tillhouse.sources.landing import open_landing
 from tillhouse.streaming.loads import Loader
 from tillhouse.streaming.merges import catch_up, rebuild_silver
 from tillhouse.streaming.runner import Schedule, await_all
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import HISTORY, Warehouse
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _JOB_FOLDERS = sorted({option for name in JOBS for option in folder_options(name)})
@@ -36,6 +37,8 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail at a bad record, do not quarantine it"},
     "--every": {"type": float, "default": BATCH_SECONDS, "help": "seconds between micro-batches"},
     "--max-files": {"type": int, "help": "the most files that one micro-batch takes"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "query the tables as they were then"},
+    "--keep-days": {"type": float, "default": HISTORY.days, "help": "days of history to keep"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "rows to show when there is no --output"},
     **{f"--{name.replace('_', '-')}": {"help": "for jobs that take it"} for name in _JOB_FOLDERS},
@@ -76,6 +79,12 @@ def compact(args: Namespace) -> None:
     _warehouse(args).compact()
 
 
+def unused(args: Namespace) -> None:
+    """List the folders of replaced rows and abandoned writes that can be deleted."""
+    for path in _warehouse(args).unused_folders(timedelta(days=args.keep_days)):
+        print(path)
+
+
 def check(args: Namespace) -> None:
     """Compare the layers' control totals, and fail if any differ."""
     with cached(control_totals(_warehouse(args))) as totals:
@@ -102,7 +111,7 @@ def job(args: Namespace) -> None:
 def sql(args: Namespace) -> None:
     """Query the stored tables."""
     warehouse = _warehouse(args)
-    warehouse.create_views()
+    warehouse.create_views(args.as_of)
     _deliver(warehouse.spark.sql(args.query), args)
 
 
@@ -115,10 +124,11 @@ _COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     rebuild: ("warehouse_dir", "feed"),
     apply_changes: ("warehouse_dir", "feed", "changes_dir"),
     compact: ("warehouse_dir",),
+    unused: ("warehouse_dir", "--keep-days"),
     check: ("warehouse_dir",),
     jobs: (),
     job: ("job", "data_dir", *(f"--{name.replace('_', '-')}" for name in _JOB_FOLDERS), *_RESULT),
-    sql: ("warehouse_dir", "query", *_RESULT),
+    sql: ("warehouse_dir", "query", "--as-of", *_RESULT),
 }
 
 

@@ -9,6 +9,7 @@ from tillhouse import schemas
 from tillhouse.marts.mart import Mart
 from tillhouse.operators.sequences import Sequences
 
+_STORE = ("store_region", "store_city", "store_name", "store_id")
 _REPORT_ORDER = ("report_date", "store_id", "category", "store_name", "store_city", "store_region")
 
 
@@ -17,9 +18,8 @@ def daily_sales(sales: DataFrame, run_date: date | None = None) -> DataFrame:
 
     `date_update` is the day on which a row was computed, today unless `run_date` says otherwise.
     """
-    report_date = F.col("transaction_date").alias("report_date")
     return (
-        sales.groupBy(report_date, "store_region", "store_city", "store_name", "store_id", "category")
+        sales.groupBy(F.col("transaction_date").alias("report_date"), *_STORE, "category")
         .agg(
             F.sum("total_amount").alias("total_revenue_generated"),
             F.sum("quantity").alias("total_units_sold"),
@@ -38,6 +38,7 @@ DAILY_SALES = Mart(
     schemas.GOLD_DAILY_SALES,
     dated_by="report_date",
     period_days=1,
+    grouped_by=("store_id", "category"),
 )
 
 

@@ -9,7 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.changed_days import changed_days, days_in
+from tillhouse.functions.periods import day_of
+from tillhouse.operators.differences import changed_days, changed_groups, days_in
+from tillhouse.operators.joins import join_per_key
 from tillhouse.runtime import cached
 from tillhouse.schemas import Feed
 from tillhouse.sources.table import Marks, Snapshot, Table
@@ -23,9 +25,11 @@ class Mart:
     """A Gold table that `build` makes from Silver feeds or other marts.
 
     A mart that is `dated_by` a column promises that its rows for a day depend only on the input
-    rows of that day and the `reach_days` after it. It can then be refreshed day by day. If it also
-    has a single input and can `combine` its own rows of one group, appended input rows are folded
-    in without reading any older ones.
+    rows of that day and the `reach_days` after it. It can then be refreshed day by day. Late rows
+    touch a little of many days, so a mart with a single input can narrow the work further:
+
+    * if it can `combine` its own rows, appended rows are folded in without reading older ones;
+    * if it is `grouped_by` some input columns, only the changed groups of a day are computed again.
     """
 
     name: str
@@ -36,6 +40,7 @@ class Mart:
     period_days: int = WEEK
     reach_days: int = 0
     combine: Callable[[DataFrame], DataFrame] | None = None
+    grouped_by: tuple[str, ...] = ()
 
     @property
     def feeds(self) -> set[Feed]:
@@ -73,8 +78,10 @@ class Mart:
         before = [new.table.snapshot(old) for new, old in zip(inputs, reflected, strict=True)]
         if self.combine and not before[0].folders_not_in(inputs[0]):
             self._fold_in(stored, inputs[0].read(inputs[0].folders_not_in(before[0])), marks)
+        elif self.grouped_by:
+            self._redo_groups(stored, before[0], inputs[0], marks)
         else:
-            self._recompute(stored, set().union(*map(changed_days, before, inputs)), inputs, marks)
+            self._redo_days(stored, set().union(*map(changed_days, before, inputs)), inputs, marks)
 
     def _fold_in(self, stored: Snapshot, appended: DataFrame, marks: Marks) -> None:
         with cached(self.build(appended)) as increments:
@@ -82,7 +89,16 @@ class Mart:
             rows = self.combine(stored.read_days(days).unionByName(increments))
             stored.replace_days(days, rows, marks)
 
-    def _recompute(
+    def _redo_groups(self, stored: Snapshot, old: Snapshot, new: Snapshot, marks: Marks) -> None:
+        group = [self.dated_by, *self.grouped_by]
+        with cached(changed_groups(old, new, self.grouped_by).toDF(*group)) as stale:
+            days = days_in(stale, self.dated_by)
+            source = new.read_days(days).withColumn(self.dated_by, day_of(new.table.dated_by))
+            redone = self.build(join_per_key(source, stale, group, "left_semi"))
+            untouched = join_per_key(stored.read_days(days), stale, group, "left_anti")
+            stored.replace_days(days, untouched.unionByName(redone), marks)
+
+    def _redo_days(
         self, stored: Snapshot, changed: set[date | None], inputs: Sequence[Snapshot], marks: Marks
     ) -> None:
         stale = _shifted(changed, range(-self.reach_days, 1))

@@ -24,5 +24,10 @@ def sensor_pivot(readings: DataFrame) -> DataFrame:
 
 
 SENSOR_PIVOT = Mart(
-    "sensor_pivot", (schemas.IOT,), sensor_pivot, schemas.GOLD_SENSOR_PIVOT, dated_by="event_date"
+    "sensor_pivot",
+    (schemas.IOT,),
+    sensor_pivot,
+    schemas.GOLD_SENSOR_PIVOT,
+    dated_by="event_date",
+    grouped_by=("store_id",),
 )

@@ -1,93 +1,144 @@
 """Exact counts of the baskets that two items share, for baskets of any size.
 
 Pairs are only ever formed within blocks of about `block` items and are counted before they are
-shuffled. An ordinary basket is one block. An oversized basket would give a quadratic number of
-pairs, so it is thinned out first by a prefix filter, as in set-similarity joins:
+shuffled. An ordinary basket is one block. A large basket would give a quadratic number of pairs, so
+it is thinned out first by a prefix filter, as in set-similarity joins:
 
-a pair that must share `m` baskets still meets in the smallest of them if each item is taken out of
-its `m - 1` largest baskets. Pairs are found without those entries, and the baskets left out are then
-looked up for the pairs found. What remains of an oversized basket is paired block by block, over
-many tasks.
+a pair that must share `m` baskets still meets in one of them if each item is taken out of up to
+`m - 1` of its largest baskets. Pairs are found without those entries, and the baskets left out are
+then looked up for the pairs that can still reach `m`. What remains of a large basket is paired
+block by block, over many tasks.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import join_per_key
 from tillhouse.runtime import materialize
 
 PAIR = ["item_a", "item_b"]
+BLOCK = 64
 
 
-def shared_baskets(
-    entries: DataFrame, basket: Sequence[str], at_least: int, block: int = 64
-) -> DataFrame:
-    """The pairs `item_a` < `item_b` that are `together` in `at_least` baskets or more.
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets in the form that their size allows.
 
-    `entries` has one row per basket and `item`, without repeats, and should be cheap to read again.
+    `ordinary` has a row of sorted `contents` per basket of two to `block` items. `large` has a row
+    per `key` and `item` of the larger baskets, with their `size`; it is None if there are none.
     """
-    sizes = entries.groupBy(*basket).agg(F.count("*").alias("size"))
-    oversized = sizes.where(F.col("size") > block)
-    if oversized.isEmpty():
-        counts = _count(_pairs_in_one_block(entries, basket))
-    else:
-        ordinary = _pairs_in_one_block(join_per_key(entries, oversized, basket, "left_anti"), basket)
-        large = materialize(join_per_key(entries, oversized, basket, "inner"))
-        left_out = materialize(_largest_baskets(large, basket, at_least - 1))
-        thinned = large.join(left_out, [*basket, "item"], "left_anti")
-        found = materialize(_count(ordinary.union(_pairs_by_blocks(thinned, basket, block))))
-        missed = _count(_meetings_left_out(found, large, left_out, basket))
-        counts = found.union(missed).groupBy(*PAIR).agg(F.sum("together").alias("together"))
-    return counts.where(F.col("together") >= at_least)
+
+    ordinary: DataFrame
+    large: DataFrame | None
+    key: Sequence[str]
+    block: int
+
+
+def gather_baskets(entries: DataFrame, key: Sequence[str], block: int = BLOCK) -> Baskets:
+    """`entries` has one row per basket and `item`, without repeats, and is cheap to read again."""
+    sizes = entries.groupBy(*key).agg(F.count("*").alias("size"))
+    too_large = sizes.where(F.col("size") > block)
+    large = None
+    if not too_large.isEmpty():
+        large = materialize(join_per_key(entries, too_large, key, "inner"))
+        entries = join_per_key(entries, too_large, key, "left_anti")
+    gathered = entries.groupBy(*key).agg(F.sort_array(F.collect_list("item")).alias("contents"))
+    return Baskets(gathered.select("contents").where(F.size("contents") > 1), large, key, block)
+
+
+def shared_baskets(baskets: Baskets, at_least: int) -> DataFrame:
+    """The pairs `item_a` < `item_b` that are `together` in `at_least` baskets or more."""
+    meetings = _pairs_in_one_block(baskets.ordinary)
+    if baskets.large is not None:
+        cuts = materialize(_cuts(baskets.large, at_least - 1))
+        thinned = join_per_key(baskets.large, cuts, ["item"], "left_anti", _is_cut())
+        found = _count(meetings.union(_pairs_by_blocks(thinned, baskets)))
+        meetings = _with_missed_meetings(found, cuts, baskets, at_least)
+    return _count(meetings).where(F.col("together") >= at_least)
+
+
+def _met_once(first: Column | str, second: Column | str, rows: DataFrame) -> DataFrame:
+    return rows.select(first, second, F.lit(1)).toDF(*PAIR, "together")
 
 
 def _count(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*PAIR).agg(F.count("*").alias("together"))
+    return meetings.groupBy(*PAIR).agg(F.sum("together").alias("together"))
 
 
-def _pairs_in_one_block(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
-    blocks = entries.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    firsts = blocks.select("items", F.posexplode("items").alias("index", "item_a"))
-    return firsts.select("item_a", F.explode(later_items).alias("item_b"))
+def _pairs_in_one_block(ordinary: DataFrame) -> DataFrame:
+    firsts = ordinary.select("contents", F.posexplode("contents").alias("index", "first"))
+    later_items = F.slice("contents", F.col("index") + 2, F.size("contents"))
+    return _met_once("first", F.explode(later_items), firsts)
 
 
-def _largest_baskets(large: DataFrame, basket: Sequence[str], count: int) -> DataFrame:
-    """Each item's entries in its `count` largest baskets. Spark limits these before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *basket))
-    return large.withColumn("rank", rank).where(F.col("rank") <= count).select(*basket, "item")
+def _cuts(large: DataFrame, spare: int) -> DataFrame:
+    """Per item, the least basket size `cut` from which on it has at most `spare` baskets.
 
+    `left_out` counts these. The window runs over distinct sizes, which even a hot item has few of.
+    """
+    from_largest = Window.partitionBy("item").orderBy(F.desc("size"))
+    return (
+        large.groupBy("item", "size")
+        .count()
+        .withColumn("left_out", F.sum("count").over(from_largest))
+        .where(F.col("left_out") <= spare)
+        .groupBy("item")
+        .agg(F.min("size").alias("cut"), F.max("left_out").alias("left_out"))
+    )
+
+
+def _is_cut() -> Column:
+    return F.col("size") >= F.col("cut")
 
-def _pairs_by_blocks(entries: DataFrame, basket: Sequence[str], block: int) -> DataFrame:
+
+def _pairs_by_blocks(entries: DataFrame, baskets: Baskets) -> DataFrame:
     """Hash a basket's items into blocks; any two blocks meet under a join key of their own."""
-    block_count = F.ceil(F.col("size") / block)
+    key, block_count = baskets.key, F.ceil(F.col("size") / baskets.block)
     blocks = entries.groupBy(
-        *basket, block_count.alias("blocks"), F.pmod(F.xxhash64("item"), block_count).alias("own")
+        *key, block_count.alias("blocks"), F.pmod(F.xxhash64("item"), block_count).alias("own")
     ).agg(F.collect_list("item").alias("items"))
     own, items = F.col("own"), F.col("items")
     later = F.explode(F.sequence(own, F.col("blocks") - 1))
     earlier = F.explode(F.sequence(F.lit(0), own))
-    lefts = blocks.select(*basket, own.alias("i"), later.alias("j"), items.alias("lefts"))
-    rights = blocks.select(*basket, earlier.alias("i"), own.alias("j"), items.alias("rights"))
-    return (
-        lefts.join(rights.hint("merge"), [*basket, "i", "j"])
+    lefts = blocks.select(*key, own.alias("i"), later.alias("j"), items.alias("lefts"))
+    rights = blocks.select(*key, earlier.alias("i"), own.alias("j"), items.alias("rights"))
+    pairs = (
+        lefts.join(rights.hint("merge"), [*key, "i", "j"])
         .withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
         .where((F.col("i") < F.col("j")) | (F.col("left") < F.col("right")))
-        .select(F.least("left", "right"), F.greatest("left", "right"))
     )
+    return _met_once(F.least("left", "right"), F.greatest("left", "right"), pairs)
 
 
-def _meetings_left_out(
-    found: DataFrame, large: DataFrame, left_out: DataFrame, basket: Sequence[str]
+def _with_missed_meetings(
+    found: DataFrame, cuts: DataFrame, baskets: Baskets, at_least: int
 ) -> DataFrame:
-    """A row per found pair and basket that holds both items but was left out for either."""
+    """The found pairs that can reach `at_least`, and their meetings in the baskets left out.
 
-    def left_out_for(item: str, partner: str) -> DataFrame:
-        baskets = found.join(left_out.withColumnRenamed("item", item), item)
-        partners = large.withColumnRenamed("item", partner)
-        return baskets.join(partners, [*basket, partner], "left_semi").select(*PAIR, *basket)
+    Of a pair, the item with the lower cut was taken out of every basket in which they did not meet.
+    """
 
-    return left_out_for("item_a", "item_b").union(left_out_for("item_b", "item_a")).distinct()
+    def lookup(item: str, partner: str) -> Column:
+        own = F.col(f"cut_of_{item}")
+        return own.withField("item", F.col(item)).withField("partner", F.col(partner))
+
+    for item in PAIR:
+        per_item = cuts.select("item", F.struct("cut", "left_out")).toDF(item, f"cut_of_{item}")
+        found = join_per_key(found, per_item, [item])
+    lower = F.least(lookup("item_a", "item_b"), lookup("item_b", "item_a")).alias("lower")
+    can_reach = F.col("together") + or_zero("lower.left_out") >= at_least
+    hopeful = materialize(found.select(*PAIR, "together", lower).where(can_reach))
+
+    left_out = join_per_key(baskets.large, cuts, ["item"], "left_semi", _is_cut())
+    partners = baskets.large.withColumnRenamed("item", "partner")
+    missed = (
+        hopeful.select(*PAIR, "lower.item", "lower.partner")
+        .join(left_out, "item")
+        .join(partners, [*baskets.key, "partner"], "left_semi")
+    )
+    return hopeful.drop("lower").union(_met_once(*PAIR, missed))

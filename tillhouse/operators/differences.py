@@ -1,5 +1,6 @@
-"""Which days of a dated table differ between two of its versions."""
+"""Where a dated table differs between two of its versions."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,24 +15,28 @@ def days_in(rows: DataFrame, dated_by: str) -> set[date | None]:
     return {day for (day,) in rows.select(day_of(dated_by)).distinct().collect()}
 
 
-def changed_days(old: Snapshot, new: Snapshot) -> set[date | None]:
-    """The days that gained, lost or changed a row.
+def changed_groups(old: Snapshot, new: Snapshot, columns: Sequence[str] = ()) -> DataFrame:
+    """The combinations of `day` and `columns` that gained, lost or changed a row.
 
     Only folders written or dropped in between are read. A rewritten folder mostly repeats its old
-    rows, so each day is compared by a sum of row hashes, which shuffles next to nothing.
+    rows, so each group is compared by a sum of row hashes, which shuffles next to nothing.
     """
-    dated_by = new.table.dated_by
+    group = [day_of(new.table.dated_by).alias("day"), *columns]
     added, dropped = new.folders_not_in(old), old.folders_not_in(new)
     if not dropped:
-        return days_in(new.read(added), dated_by) if added else set()
-    differing = (
+        return new.read(added).select(*group).distinct()
+    return (
         _hashed(new.read(dropped), -1)
         .union(_hashed(new.read(added), 1))
-        .groupBy(day_of(dated_by).alias("day"))
+        .groupBy(*group)
         .agg(F.sum("signed_hash").alias("difference"))
         .where(F.col("difference") != 0)
+        .drop("difference")
     )
-    return days_in(differing, "day")
+
+
+def changed_days(old: Snapshot, new: Snapshot) -> set[date | None]:
+    return days_in(changed_groups(old, new), "day") if old.folders != new.folders else set()
 
 
 def _hashed(rows: DataFrame, sign: int) -> DataFrame:

@@ -16,6 +16,8 @@ from tillhouse.operators.merge import unmatched
 from tillhouse.runtime import cached
 from tillhouse.sources.table import Marks, Snapshot
 
+Rewrite = Callable[[DataFrame], DataFrame]
+
 
 def insert_absent(snapshot: Snapshot, rows: DataFrame, key: str, marks: Marks = None) -> None:
     """Append the rows whose key is null or not in the table yet."""
@@ -49,13 +51,12 @@ def insert_first_batches(
 
 
 def rewrite_keys(
-    snapshot: Snapshot,
-    batch: DataFrame,
-    key: str,
-    rewrite: Callable[[DataFrame], DataFrame],
-    marks: Marks = None,
+    snapshot: Snapshot, batch: DataFrame, key: str, rewrite: Rewrite, marks: Marks = None
 ) -> None:
-    """Replace the stored rows that share a key with `batch` by `rewrite(those rows)`."""
+    """Replace the stored rows that share a key with `batch` by `rewrite(those rows)`.
+
+    For rewrites that aggregate: the other rows of the same folders are copied past the shuffle.
+    """
     if not snapshot.folders:
         snapshot.commit(rewrite(snapshot.read()), marks=marks)
         return
@@ -68,6 +69,21 @@ def rewrite_keys(
         snapshot.commit(written, dropping=folders, marks=marks)
 
 
+def rewrite_folders(
+    snapshot: Snapshot, batch: DataFrame, key: str, rewrite: Rewrite, marks: Marks = None
+) -> None:
+    """Replace the folders that share a key with `batch` by `rewrite(all their rows)`.
+
+    For rewrites that join, and leave other rows alone anyway. Picking out the matches first would
+    put a second join on the same key in front, and Spark could split a hot key in neither.
+    """
+    folders = []
+    if snapshot.folders:
+        with cached(_distinct_keys(batch, key)) as keys:
+            folders = _folders(_stored_matches(snapshot, keys, key))
+    snapshot.commit(rewrite(snapshot.read(folders)), dropping=folders, marks=marks)
+
+
 def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).where(F.isnotnull(key)).distinct()
 

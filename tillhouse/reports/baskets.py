@@ -6,14 +6,14 @@ A basket is the set of products that one customer bought in one store on one day
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import present
-from tillhouse.functions.numbers import or_zero
+from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import PAIR, shared_baskets
+from tillhouse.operators.cooccurrence import PAIR, gather_baskets, shared_baskets
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import join_per_key
 from tillhouse.runtime import materialize
 
@@ -40,30 +40,15 @@ def product_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
 def frequent_product_sets(
     sales: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction(5, 10_000)
 ) -> DataFrame:
-    """All sets of products, of any size, that enough baskets contain. Found with FP-growth."""
+    """All sets of products, of any size, that enough baskets contain."""
     entries = _basket_entries(sales)
     all_baskets = entries.agg(F.count_distinct(*BASKET)).first()[0]
     needed = max(min_baskets, math.ceil(min_support * all_baskets))
-
-    # No more products are frequent than the mean basket size divided by `min_support`, which
-    # bounds the arrays however large a basket or the catalogue is.
-    frequent = _baskets_per_item(entries).where(F.col("baskets") >= needed)
-    baskets = materialize(
-        join_per_key(entries, frequent, ["item"], "left_semi")
-        .groupBy(*BASKET)
-        .agg(F.collect_list("item").alias("items"))
-        .select("items")
-    )
-    # FP-growth takes a share and rounds up; half a basket less makes it land on `needed` exactly.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / max(baskets.count(), needed),
-        numPartitions=int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    return miner.fit(baskets).freqItemsets.select(
-        F.sort_array("items").alias("product_skus"),
+    return frequent_sets(entries, BASKET, needed).select(
+        F.col("items").alias("product_skus"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / max(all_baskets, 1)).alias("support"),
+        "baskets",
+        ratio("baskets", F.lit(all_baskets)).alias("support"),
     )
 
 
@@ -107,6 +92,6 @@ def _baskets_per_item(entries: DataFrame) -> DataFrame:
 def _pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     """Pairs with the baskets they are in `together`, and each item's own baskets."""
     per_item = _baskets_per_item(entries)
-    pairs = shared_baskets(entries, BASKET, min_baskets)
+    pairs = shared_baskets(gather_baskets(entries, BASKET), min_baskets)
     pairs = join_per_key(pairs, per_item.toDF("item_a", "baskets_a"), ["item_a"])
     return join_per_key(pairs, per_item.toDF("item_b", "baskets_b"), ["item_b"])

@@ -1,6 +1,7 @@
 """The merges that fill the Silver tables: scheduled, by hand, and from a change feed."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.periods import MANUAL_BATCH, batch_number
-from tillhouse.operators.keyed_writes import insert_absent, insert_first_batches, rewrite_keys
-from tillhouse.runtime import spread
+from tillhouse.operators.keyed_writes import (
+    insert_absent,
+    insert_first_batches,
+    rewrite_folders,
+    rewrite_keys,
+)
+from tillhouse.runtime import cached, spread
 from tillhouse.schemas import ERP, IOT, POS, Feed
 from tillhouse.silver import orders, readings, sales
 from tillhouse.silver.changes import as_inserts
@@ -21,13 +27,18 @@ _LAST_CHANGE = "last_change_id"
 
 @dataclass(frozen=True)
 class Rules:
-    """How a feed's Bronze rows become Silver rows."""
+    """How a feed's Bronze rows become Silver rows with `columns`.
+
+    `prepare` works row by row, `settle` decides among the deliveries of one key, and
+    `apply_changes` takes Silver rows and prepared changes.
+    """
 
     columns: StructType
     prepare: Callable[[DataFrame], DataFrame]
     settle: Callable[[DataFrame], DataFrame]
     apply_changes: Callable[[DataFrame, DataFrame], DataFrame]
     redelivery_updates: bool = False
+    costly_to_prepare: bool = False
 
 
 RULES = {
@@ -37,6 +48,7 @@ RULES = {
         lambda events: readings.flatten_events(spread(events)),
         readings.settle_readings,
         readings.apply_reading_changes,
+        costly_to_prepare=True,
     ),
     ERP: Rules(
         schemas.ORDERS,
@@ -70,10 +82,12 @@ def merge_scheduled(silver: Snapshot, feed: Feed, bronze: DataFrame, marks: Mark
     """
     rules = RULES[feed]
     rows = source_rows(feed, bronze).select(feed.silver.names)
-    if rules.redelivery_updates:
-        rewrite_keys(silver, rows, feed.key, lambda old: rules.settle(old.union(rows)), marks)
-    else:
-        insert_first_batches(silver, rows, feed.key, marks)
+    # A merge reads its rows twice: once for their keys, and once to write them.
+    with cached(rows) if rules.costly_to_prepare else nullcontext():
+        if rules.redelivery_updates:
+            rewrite_keys(silver, rows, feed.key, lambda old: rules.settle(old.union(rows)), marks)
+        else:
+            insert_first_batches(silver, rows, feed.key, marks)
 
 
 def merge_backlog(silver: Snapshot, feed: Feed, bronze: DataFrame, marks: Marks = None) -> None:
@@ -98,8 +112,8 @@ def merge_changes(silver: Table, feed: Feed, changes: DataFrame) -> None:
 
 
 def _apply_changes(silver: Snapshot, feed: Feed, changes: DataFrame, marks: Marks) -> None:
-    rows = _prepare(feed, changes, F.lit(MANUAL_BATCH))
-    rewrite_keys(silver, changes, feed.key, lambda old: RULES[feed].apply_changes(old, rows), marks)
+    rules, rows = RULES[feed], _prepare(feed, changes, F.lit(MANUAL_BATCH))
+    rewrite_folders(silver, changes, feed.key, lambda old: rules.apply_changes(old, rows), marks)
 
 
 def _prepare(feed: Feed, bronze: DataFrame, batch_no: Column) -> DataFrame:

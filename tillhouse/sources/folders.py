@@ -23,14 +23,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries whose names match a glob pattern."""
-        return len(self._fs.globStatus(self._child(pattern)) or ())
-
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern."""
+    def glob(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, as paths below this folder."""
         entries = self._fs.globStatus(self._child(pattern)) or ()
-        return [entry.getPath().getName() for entry in entries]
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

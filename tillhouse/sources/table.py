@@ -8,17 +8,19 @@ goes to a hidden folder and is then renamed to the table's next version::
 
 The note lists the folders that make up the table from then on, and carries the writer's progress
 marks, so rows and progress are published together. Like Spark's streaming checkpoints, this needs
-a file system with atomic renames.
+a file system with atomic renames. Nothing is ever deleted; `unused_folders` says what can be.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
+import time
 import uuid
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 from typing import Any
 
@@ -30,6 +32,7 @@ from tillhouse.functions.periods import day_of
 from tillhouse.sources.folders import Folder
 
 _NOTE = "_version.json"
+_DRAFT = "_draft-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EPOCH = date(1970, 1, 1)
 
@@ -61,13 +64,31 @@ class Table:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The table as of a version, by default the latest. Version 0 is before the first write."""
         if version is None:
-            version = self.folder.count("v*")
+            version = self._latest_version()
         if version == 0:
             return Snapshot(self, 0, self.declared_schema, (), {})
-        note = json.loads(self.folder.read_text(f"{_version_name(version)}/{_NOTE}"))
+        note = self._note(version)
         schema = StructType.fromJson(note["schema"])
         return Snapshot(self, version, schema, tuple(note["folders"]), note["marks"])
 
+    def snapshot_at(self, instant: datetime) -> Snapshot:
+        """The table as readers saw it at an earlier time."""
+        versions = range(1, self._latest_version() + 1)
+        published = bisect_right(
+            versions, instant.timestamp(), key=lambda version: self._note(version)["published_at"]
+        )
+        return self.snapshot(published)
+
+    def unused_folders(self, since: datetime) -> list[str]:
+        """The paths of replaced rows and abandoned writes that no version `since` then reads."""
+        oldest = self.snapshot_at(since)
+        needed, next_version = set(oldest.folders), _version_name(oldest.version + 1)
+        return sorted(
+            f"{self.path}/{folder}"
+            for folder in (*self.folder.glob("v*/[^_.]*"), *self.folder.glob(f"{_DRAFT}*"))
+            if folder.removeprefix(_DRAFT) < next_version and folder not in needed
+        )
+
     def create(self, existing_rows: str | None = None) -> None:
         """Create the table unless it exists, optionally on top of a Parquet table left in place.
 
@@ -119,6 +140,20 @@ class Table:
         if scattered := [each for each in snapshot.folders if writes[_period_of(each)] > 1]:
             snapshot.commit(snapshot.read(scattered), dropping=scattered)
 
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so years of them need not be listed."""
+
+        def is_missing(version: int) -> bool:
+            return not self.folder.has(_version_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
+    def _note(self, version: int) -> dict[str, Any]:
+        return json.loads(self.folder.read_text(f"{_version_name(version)}/{_NOTE}"))
+
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
@@ -157,7 +192,7 @@ class Snapshot:
 
     def read_with_folder(self) -> DataFrame:
         """All rows of a table that has some, each with the `folder` that holds it."""
-        folder = F.regexp_extract("_metadata.file_path", r"/(v\d+(?:/period=[^/]+)?)/[^/]+$", 1)
+        folder = F.regexp_extract("_metadata.file_path", r"/(v\d+/[^/]+)/[^/]+$", 1)
         return self.read().withColumn("folder", folder)
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
@@ -173,14 +208,15 @@ class Snapshot:
         """
         schema = rows.schema.toNullable() if self.schema is None else self.schema
         name = _version_name(self.version + 1)
-        draft = f"_draft-{uuid.uuid4().hex}"
-        folders = sorted(set(self.folders).difference(dropping))
+        draft = f"{_DRAFT}{name}-{uuid.uuid4().hex}"
+        folders = set(self.folders).difference(dropping)
         if rows is not None:
-            parts = self._write(rows.select(schema.names).to(schema), draft)
-            folders += [name + part for part in parts]
+            parts = self._write(rows.select(schema.names).to(schema), f"{self.table.path}/{draft}")
+            folders.update(f"{name}/{part}" for part in parts)
         note = {
+            "published_at": time.time(),
             "schema": schema.jsonValue(),
-            "folders": folders,
+            "folders": sorted(folders),
             "marks": {**self.marks, **(marks or {})},
         }
         self.table.folder.write_text(f"{draft}/{_NOTE}", json.dumps(note))
@@ -193,7 +229,7 @@ class Snapshot:
     def replace_days(
         self, days: Collection[date | None], rows: DataFrame, marks: Marks = None
     ) -> None:
-        """Publish a version whose rows for `days` come from `rows`; a day without any is emptied."""
+        """Publish a version whose rows for `days` come from `rows`; a day with none is emptied."""
         folders = self._folders_of(days)
         chosen = self._falls_on(days)
         rows = rows.where(chosen)
@@ -201,20 +237,19 @@ class Snapshot:
             rows = rows.unionByName(self.read(folders).where(~F.coalesce(chosen, F.lit(False))))
         self.commit(rows, dropping=folders, marks=marks)
 
-    def _write(self, rows: DataFrame, draft: str) -> list[str]:
-        """Write rows into the draft folder and name the parts of it that they went to."""
+    def _write(self, rows: DataFrame, path: str) -> list[str]:
+        """Write rows below `path` and name the subfolders that they went to."""
         table = self.table
-        path = f"{table.path}/{draft}"
         if not table.dated_by:
-            rows.write.parquet(path)
-            return [""]
+            rows.write.parquet(f"{path}/rows")
+            return ["rows"]
         day = day_of(table.dated_by)
         period = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(table.period_days)))
         # Rebalancing gives few files per period, and splits a busy period over many tasks.
         # The sort lets a reader of single days skip the other days' row groups.
         by_period = rows.withColumn("period", period).hint("rebalance", "period")
         by_period.sortWithinPartitions("period", day).write.partitionBy("period").parquet(path)
-        return [f"/{name}" for name in table.folder.names(f"{draft}/period=*")]
+        return Folder(table.spark, path).glob("period=*")
 
     def _falls_on(self, days: Collection[date | None]) -> Column:
         day = day_of(self.table.dated_by)

@@ -34,20 +34,21 @@ _CONVERTERS = {"transaction_time": parsing.to_time_of_day} | {
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One record per line. Fields bind by position; first and blank lines are skipped."""
     line = F.col("line")
+    # Tidying the fields in a loop keeps the generated code small enough for the JVM to compile.
+    fields = F.transform(_split_fields(line), _field_text)
     # One huge file must not leave one task with all the parsing.
-    split = lines.hint("rebalance").withColumn("fields", _split_fields(line))
-    texts = {name: _field_text(F.get("fields", i)) for i, name in enumerate(POS_FIELDS.names)}
-    as_text = split.withColumns({f"{name}_text": text for name, text in texts.items()})
-    typed = as_text.withColumns({name: _typed(name) for name in POS_FIELDS.names})
+    split = lines.hint("rebalance").withColumn("fields", fields)
+    texts = {name: F.get("fields", index) for index, name in enumerate(POS_FIELDS.names)}
+    converted = {name: convert(texts[name]) for name, convert in _CONVERTERS.items()}
 
-    unreadable = any_of(F.isnull(name) & F.isnotnull(f"{name}_text") for name in _CONVERTERS)
+    unreadable = any_of(F.isnull(name) & texts[name].isNotNull() for name in converted)
     outcome = (
         F.when((F.col("record_no") == 1) | (F.trim(line) == ""), records.SKIPPED)
         .when(F.size("fields") != len(POS_FIELDS), records.FIELD_COUNT)
         .when(unreadable, records.BAD_VALUE)
         .otherwise(records.ACCEPTED)
     )
-    return records.with_outcome(typed, outcome, line).select(
+    return records.with_outcome(split.withColumns(texts | converted), outcome, line).select(
         "source_file", "landed_at", "record_no", "outcome", "raw_record", *POS_FIELDS.names
     )
 
@@ -67,8 +68,3 @@ def _unquote(field: Column) -> Column:
 def _field_text(field: Column) -> Column:
     text = F.trim(field)
     return F.when(~text.isin(*NULL_TOKENS), text)
-
-
-def _typed(name: str) -> Column:
-    text = F.col(f"{name}_text")
-    return _CONVERTERS[name](text) if name in _CONVERTERS else text

@@ -108,7 +108,8 @@ class Loader:
                 "loaded_at", load.feed.load_time
             )
             batch.append_once(self.warehouse.bronze(load.table), accepted)
-            batch.append_once(self.warehouse.quarantine(load.table), rejected)
+            # Without rebalancing, every task would write a file for its handful of rejects.
+            batch.append_once(self.warehouse.quarantine(load.table), rejected.hint("rebalance"))
             # Last, because a file in the history is never looked at again.
             batch.append_once(history, _history_entries(records))
 
@@ -117,13 +118,11 @@ class Loader:
 
     def _unseen(self, load: Load, landed: DataFrame) -> DataFrame:
         """Leave out files whose name is known, whatever they hold now."""
-        known = self.known_files(load).select(
-            F.col("source_file").alias("known_file"), F.col("landed_at").alias("known_since")
-        )
-        is_known = F.col("source_file") == F.col("known_file")
+        known = self.known_files(load)
         if self.landing.splits_files(load.feed):
-            is_known &= ~F.col("landed_at").eqNullSafe(F.col("known_since"))
-        return landed.join(known, is_known, "left_anti")
+            # More rows of a file from this stream are its rest. Only adopted files are complete.
+            known = known.where(F.isnull("landed_at"))
+        return landed.join(known.select("source_file"), "source_file", "left_anti")
 
 
 def _history_entries(records: DataFrame) -> DataFrame:

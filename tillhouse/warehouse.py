@@ -1,5 +1,7 @@
 """Where each table of a warehouse lives."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,9 @@ BRONZE_SCHEMAS = {feed.name: feed.bronze for feed in FEEDS} | {DOCUMENTS: schema
 # Corrections and late rows reach back weeks, so shorter periods would add files and save little.
 WEEK = 7
 
+# How long the earlier states of a table stay readable, unless the caller says otherwise.
+HISTORY = timedelta(days=10)
+
 _AREAS = ("bronze", "quarantine", "load_history", "silver", "gold")
 
 
@@ -36,17 +41,28 @@ class Warehouse:
         for feed in feeds:
             self.bronze(feed.name).create(existing_rows=bronze_path(extract_dir, feed))
 
-    def create_views(self) -> list[str]:
-        """Make every table, as it is now, available to SQL under a name like `gold_daily_sales`."""
+    def create_views(self, as_of: datetime | None = None) -> list[str]:
+        """Make every table available to SQL, under a name like `gold_daily_sales`.
+
+        A view shows the table as it is now, or as it was at the time `as_of`.
+        """
         views = []
-        for area in _AREAS:
-            for name in self.folder.names(f"{area}/*"):
-                snapshot = self.table(area, name).snapshot()
-                if snapshot.version:
-                    views.append(f"{area}_{name}")
-                    snapshot.read().createOrReplaceTempView(views[-1])
+        for name, table in self._stored_tables().items():
+            snapshot = table.snapshot_at(as_of) if as_of else table.snapshot()
+            if snapshot.version:
+                snapshot.read().createOrReplaceTempView(name)
+                views.append(name)
         return views
 
+    def unused_folders(self, history: timedelta = HISTORY) -> list[str]:
+        """The folders that can be deleted if earlier states are wanted no further back than that.
+
+        A mart that has not been refreshed for longer must be rebuilt in full afterwards.
+        """
+        since = datetime.now().astimezone() - history
+        tables = self._stored_tables().values()
+        return [path for table in tables for path in table.unused_folders(since)]
+
     def compact(self) -> None:
         """Fold together the many small writes of micro-batches. Suspend the streams first."""
         for table in (*map(self.silver, FEEDS), *map(self.load_history, BRONZE_SCHEMAS)):
@@ -76,3 +92,7 @@ class Warehouse:
         period_days: int = 1,
     ) -> Table:
         return Table(self.spark, f"{self.path}/{area}/{name}", schema, dated_by, period_days)
+
+    def _stored_tables(self) -> dict[str, Table]:
+        found = (path.split("/") for area in _AREAS for path in self.folder.glob(f"{area}/*"))
+        return {f"{area}_{name}": self.table(area, name) for area, name in found}
