@@ -1,19 +1,7 @@
-WITH days AS (
-    SELECT upper(trim(store_id)) AS store, transaction_date AS day, store_name, store_city, store_region
+WITH facts AS (
+    SELECT upper(trim(store_id)) AS id, transaction_date AS day,
+        struct_pack(store_name, store_city, store_region) AS described
     FROM {pos_silver_merge}
-    WHERE store_id IS NOT NULL AND transaction_date IS NOT NULL
-        AND store_name || store_city || store_region IS NOT NULL
-    GROUP BY store, day, store_name, store_city, store_region
-    QUALIFY row_number() OVER (
-        PARTITION BY store, day ORDER BY count(*) DESC, store_name, store_city, store_region
-    ) = 1
-), starts AS (
-    SELECT * FROM days
-    QUALIFY [store_name, store_city, store_region] IS DISTINCT FROM
-        lag([store_name, store_city, store_region]) OVER (PARTITION BY store ORDER BY day)
+    WHERE transaction_date || store_name || store_city || store_region IS NOT NULL
 )
-SELECT store AS store_id, (row_number() OVER calendar)::INT AS version_no,
-    store_name, store_city, store_region, day AS valid_from, lead(day) OVER calendar AS valid_to,
-    lead(day) OVER calendar IS NULL AS is_current
-FROM starts
-WINDOW calendar AS (PARTITION BY store ORDER BY day)
+SELECT * RENAME (id AS store_id) FROM {attribute_history}

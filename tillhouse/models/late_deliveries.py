@@ -59,7 +59,7 @@ def fit_lateness(delivered: DataFrame) -> LatenessModel:
 
 
 def backtest(bronze: DataFrame, test_days: int = 28) -> DataFrame:
-    """Score the delivered orders of the last `test_days` order dates, learning from earlier ones."""
+    """Score the delivered orders of the last `test_days` order dates, learning from the rest."""
     orders = materialize(_last_versions(bronze).where(_has_outcome()))
     last_day = orders.agg(F.max(day_of("order_date"))).first()[0]
     is_test = F.datediff(F.lit(last_day), day_of("order_date")) < test_days

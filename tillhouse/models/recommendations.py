@@ -24,7 +24,7 @@ _SHELF = ["whole_range", "category"]
 def recommend(sales: DataFrame, offers: int = 10, held_out_days: int = 0) -> DataFrame:
     """Up to `offers` products per customer that others have bought and the customer has not.
 
-    With `held_out_days`, that many of the latest days are ignored, so that they can test the offers.
+    With `held_out_days`, that many of the latest days are ignored, to test the offers on.
     """
     bought = sales.where(
         present("customer_id", "product_sku", "transaction_date") & (F.col("quantity") > 0)

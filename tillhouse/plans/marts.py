@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.customer_sketches import CUSTOMER_SKETCHES, unique_customers
 from tillhouse.marts.daily_sales import DAILY_SALES, daily_sales, export_in_report_order
+from tillhouse.marts.dimensions import DEVICE_DIMENSION, PRODUCT_DIMENSION, STORE_DIMENSION
 from tillhouse.marts.gross_margin import GROSS_MARGIN, gross_margin_at_listed_cost
 from tillhouse.marts.mart import Mart
 from tillhouse.marts.sensor_pivot import SENSOR_PIVOT
-from tillhouse.marts.store_dimension import STORE_DIMENSION
 from tillhouse.plans.inputs import silver, warehouse_over
 from tillhouse.runtime import scratch_path
 from tillhouse.schemas import ERP, POS
@@ -44,6 +44,20 @@ def store_dimension(
     return _rebuilt(spark, data_dir, warehouse_dir, STORE_DIMENSION)
 
 
+def product_dimension(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the product dimension: names, categories and prices, with the dates they held."""
+    return _rebuilt(spark, data_dir, warehouse_dir, PRODUCT_DIMENSION)
+
+
+def device_dimension(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the device dimension: places and firmware versions, with the dates they held."""
+    return _rebuilt(spark, data_dir, warehouse_dir, DEVICE_DIMENSION)
+
+
 def gross_margin_listed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross margin at listed unit costs, forgiving padded store ids and categories."""
     return gross_margin_at_listed_cost(silver(spark, data_dir, POS), silver(spark, data_dir, ERP))

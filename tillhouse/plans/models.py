@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import (
+    batteries,
     demand,
     discounts,
     late_deliveries,
@@ -44,6 +45,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend(silver(spark, data_dir, POS), held_out_days=14)
 
 
+def device_battery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many days each sensor device's battery has left."""
+    return batteries.battery_forecast(silver(spark, data_dir, IOT))
+
+
 def sensor_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sensor event against its device's normal pattern, and flag likely faults."""
     return sensor_faults.find_faults(silver(spark, data_dir, IOT))

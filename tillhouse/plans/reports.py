@@ -42,6 +42,11 @@ def store_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.store_sales_trend(silver(spark, data_dir, POS))
 
 
+def store_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each store usually is in each hour of the week, for planning the tills."""
+    return stores.store_hourly_profile(silver(spark, data_dir, POS))
+
+
 def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each store and month."""
     return stores.top_products_per_store(silver(spark, data_dir, POS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.logic import present
 from tillhouse.functions.numbers import total
 from tillhouse.functions.periods import day_of
-from tillhouse.marts.store_dimension import conformed_store_id
+from tillhouse.marts.dimensions import conformed_store_id
 from tillhouse.schemas import Feed
 
 
@@ -32,7 +32,7 @@ def till_load_report(files: DataFrame, bronze: DataFrame, quarantine: DataFrame)
 
 
 def backfill_report(waiting: DataFrame, known_before: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Whether a refresh loaded or skipped each waiting file, and the file's Bronze rows after it."""
+    """Whether a refresh loaded or skipped each waiting file, and its Bronze rows afterwards."""
     known = known_before.select("source_file", F.lit(True).alias("was_known")).distinct()
     counts = bronze.groupBy("source_file").agg(F.count("*").alias("bronze_rows"))
     return (

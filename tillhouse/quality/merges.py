@@ -44,7 +44,7 @@ def batch_log(feed: Feed, bronze: DataFrame) -> DataFrame:
 
 
 def order_conflicts(bronze: DataFrame) -> DataFrame:
-    """Orders with several rows in one batch: inserted twice if new, updated ambiguously if known."""
+    """Orders with several rows in one batch: inserted twice if new, else updated ambiguously."""
     kind = F.when(_is_first_batch("order_id"), "duplicate_insert").otherwise("ambiguous_update")
     return (
         bronze.where(present("order_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.logic import present
 from tillhouse.functions.numbers import is_finite, money_total, ratio, total
 from tillhouse.functions.periods import batch_number, month_of
-from tillhouse.marts.store_dimension import conformed_store_id
+from tillhouse.marts.dimensions import conformed_store_id
 from tillhouse.silver.sales import settle_sales
 
 _PLACE = ["store_region", "store_city", "store_id"]

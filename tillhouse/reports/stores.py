@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.logic import present
 from tillhouse.functions.numbers import money_total, ratio, total
 from tillhouse.functions.periods import day_of, month_of
+from tillhouse.marts.dimensions import conformed_store_id
 from tillhouse.marts.sensor_pivot import value_of
-from tillhouse.marts.store_dimension import conformed_store_id
 from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.sequences import standings
 from tillhouse.runtime import materialize
@@ -67,6 +67,24 @@ def store_sales_trend(sales: DataFrame) -> DataFrame:
     )
 
 
+def store_hourly_profile(sales: DataFrame) -> DataFrame:
+    """Mean sales in each hour of each weekday, Monday being 1, over a store's trading days."""
+    hours = (
+        sales.where(present("store_id", "transactions_ts"))
+        .groupBy(conformed_store_id(), "transaction_date", F.hour("transactions_ts").alias("hour"))
+        .agg(F.count("*").alias("sale_rows"), F.sum("total_amount").alias("revenue"))
+        .withColumn("weekday", F.weekday("transaction_date") + 1)
+    )
+    alike = Window.partitionBy("store_id", "weekday")
+    days = F.col("trading_days")
+    return (
+        hours.withColumn("day_no", F.dense_rank().over(alike.orderBy("transaction_date")))
+        .withColumn("trading_days", F.max("day_no").over(alike).cast("bigint"))
+        .groupBy("store_id", "weekday", "hour", days)
+        .agg(*((total(name) / days).alias(f"{name}_per_day") for name in ("sale_rows", "revenue")))
+    )
+
+
 def top_products_per_store(sales: DataFrame, places: int = 5) -> DataFrame:
     """The products with the most units sold in each store and month."""
     ranking = Window.partitionBy("store_id", "month_start").orderBy(F.desc("units"), "product_sku")

@@ -10,7 +10,7 @@ from tillhouse.operators.batches import first_batch_rows
 from tillhouse.operators.merge import Delete, Update, apply_matched, unmatched
 from tillhouse.silver.changes import is_new_image, is_plain_delete, is_plain_insert
 
-# The parts of a payload that Silver uses. Devices send numbers as text too, so all are read as text.
+# The parts of a payload that Silver uses. Numbers can come as text, so all are read as text.
 _DOCUMENT = """struct<
     metadata: struct<firmware: string, battery_pct: string, store_floor: string>,
     readings: array<struct<sensor: string, value: string, unit: string>>

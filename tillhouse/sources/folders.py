@@ -20,6 +20,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop.Path(self._path, name)
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -32,11 +32,14 @@ _SCHEME_AND_HOST = r"^[^:]+:(?://[^/]*)?"
 
 
 class Landing(ABC):
-    """A landing area in either form."""
+    """A landing area in either form. It must exist, but a feed need not have delivered yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = Folder(spark, path).path
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no landing area at {self.path}")
 
     def read(self, feed: Feed) -> DataFrame:
         """Everything that has landed for a feed so far."""
@@ -69,6 +72,12 @@ class Landing(ABC):
     def _number_lines(self, rows: DataFrame) -> DataFrame:
         """Turn stored till rows into lines, numbered from 1 within each file."""
 
+    def _load(self, reader: Reader, entry: str) -> DataFrame:
+        if isinstance(reader, DataFrameReader) and not self.folder.has(entry):
+            return reader.load([])
+        # Unless its path is a pattern, a stream refuses a single file or a folder yet to come.
+        return reader.load(f"{self.path}/{{{entry}}}")
+
 
 class FolderLanding(Landing):
     """Files under `pos/`, `iot/` and `parquet/`.
@@ -94,7 +103,7 @@ class FolderLanding(Landing):
         )
 
     def _open(self, feed: Feed, reader: Reader) -> DataFrame:
-        path = f"{self.path}/{self._SUBFOLDERS[feed.name]}"
+        subfolder = self._SUBFOLDERS[feed.name]
         reader = reader.options(pathGlobFilter=self._PATTERNS[feed.name], recursiveFileLookup=True)
         provenance = [
             self._relative("_metadata.file_path").alias("source_file"),
@@ -102,12 +111,14 @@ class FolderLanding(Landing):
         ]
         if feed == POS:
             split = F.col("_metadata.file_block_start").alias("split")
-            return reader.text(path).select(*provenance, split, F.col("value").alias("line"))
+            lines = self._load(reader.format("text"), subfolder)
+            return lines.select(*provenance, split, F.col("value").alias("line"))
         if feed == IOT:
-            files = reader.text(path, wholetext=True)
+            files = self._load(reader.format("text").option("wholetext", True), subfolder)
             return files.select(*provenance, F.col("value").alias("file_text"))
         row_no = (F.col("_metadata.row_index") + 1).cast("int").alias("row_no")
-        return reader.schema(schemas.ORDER_EXPORT).parquet(path).select(*provenance, row_no, "*")
+        orders = self._load(reader.format("parquet").schema(schemas.ORDER_EXPORT), subfolder)
+        return orders.select(*provenance, row_no, "*")
 
     def _number_lines(self, rows: DataFrame) -> DataFrame:
         # A large file is read in splits by many tasks. Within a split the ids are consecutive, so
@@ -148,8 +159,8 @@ class PackedLanding(Landing):
 
     def _open(self, feed: Feed, reader: Reader) -> DataFrame:
         schema = schemas.PACKED_ORDER if feed == ERP else schemas.PACKED_TEXT_FILE
-        # The braces make the path a pattern, without which a stream refuses a single file.
-        return reader.schema(schema).parquet(f"{self.path}/{{{self.TABLES[feed.name]}.parquet}}")
+        table = f"{self.TABLES[feed.name]}.parquet"
+        return self._load(reader.format("parquet").schema(schema), table)
 
     def _number_lines(self, rows: DataFrame) -> DataFrame:
         lines = F.posexplode(F.split("file_text", r"\r\n|\r|\n")).alias("index", "line")

@@ -57,7 +57,7 @@ def start_device_state(warehouse: Warehouse, schedule: Schedule = ONCE) -> Strea
 
 
 def _overlaid(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    """Updated rows in place of stored ones. This reads `updated` once, as a stateful batch needs."""
+    """Updated rows in place of stored ones. Reads `updated` once, as a stateful batch needs."""
     both = stored.withColumn("age", F.lit(1)).unionByName(updated.withColumn("age", F.lit(0)))
     newest = F.min_by(F.struct(*stored.columns), "age").alias("newest")
     return both.groupBy("device_id").agg(newest).select("newest.*")
