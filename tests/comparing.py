@@ -7,6 +7,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillhouse.sql_definitions import SqlDefinitions
+
+DEFINITIONS = SqlDefinitions()
+
 # Columns of JSON text, of which only the content counts.
 JSON_COLUMNS = {"raw_col", "raw_payload"}
 
@@ -22,6 +26,11 @@ def run_sql(sql: str, data_dir: Path | str) -> list[dict]:
         return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
 
 
+def defined_rows(name: str, data_dir: Path | str) -> list[dict]:
+    """What the SQL definition of that name gives for the tables of a folder."""
+    return run_sql(DEFINITIONS.query(name), data_dir)
+
+
 def rows_of(result: DataFrame | list[dict]) -> list[dict]:
     """The rows as dictionaries. Unlike `collect`, an Arrow transfer fails if it is cut short."""
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else result

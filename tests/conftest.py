@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import OddRows, write_tables
 from tillhouse.session import build_session
+from tillhouse.sources.folders import Folder
 from tillhouse.warehouse import Warehouse
 
 
@@ -41,11 +44,48 @@ def data_sets(data_root, tmp_path_factory) -> dict[str, Path]:
     }
 
 
+@pytest.fixture(scope="module")
+def ahead(request):
+    """Start `run` for the parameters of every selected test that uses a fixture, a few at a time.
+
+    A small job leaves most cores idle. The result is a function that waits for one of the runs.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(fixture: str, run):
+        tests = [test for test in request.session.items if fixture in test.fixturenames]
+        cases = [test.callspec.params for test in tests]
+        runs = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+        return lambda **case: runs[frozenset(case.items())].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stop_before_write(monkeypatch):
+    """Have a job die when its rows for some table are written, but not yet published."""
+    rename = Folder.rename
+
+    @contextmanager
+    def stopping(table: str):
+        def rename_or_stop(folder: Folder, draft: str, name: str) -> None:
+            if folder.path.endswith(table) and folder.glob(f"{draft}/*/*.parquet"):
+                raise RuntimeError("stopped on purpose")
+            rename(folder, draft, name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Folder, "rename", rename_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

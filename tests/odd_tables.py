@@ -166,7 +166,8 @@ class OddRows:
             device_id=["D1", "D1", "d1", "D2"],
         )
         payload = self.random.choice(_NOT_DOCUMENTS) if broken else json.dumps(content)
-        return {"event_id": content["event_id"], "raw_payload": payload} | fields | self._provenance(IOT)
+        identity = {"event_id": content["event_id"], "raw_payload": payload}
+        return identity | fields | self._provenance(IOT)
 
     def _order(self) -> dict:
         fields = self._picks(
@@ -200,10 +201,11 @@ class OddRows:
 
     def _csv(self) -> str:
         readable = {"transaction_time": "10:00:00"}
-        lines = [csv_line(**self._sale() | readable | self._spoiled(_TILL_TEXTS)) for _ in range(25)]
+        sales = [self._sale() | readable | self._spoiled(_TILL_TEXTS) for _ in range(25)]
+        lines = [csv_line(**fields) for fields in sales]
         lines += ["", "   ", HEADER, lines[0], lines[1][:20], "," * 18]
         self.random.shuffle(lines)
-        return self.random.choice(["\n", "\r\n", "\r"]).join(["﻿id,shop", *lines])
+        return self.random.choice(["\n", "\r\n", "\r"]).join(["\ufeffid,shop", *lines])
 
     def _json(self) -> str:
         documents = [self._document() for _ in range(20)]

@@ -21,7 +21,7 @@ def segment_quality(customers: pd.DataFrame) -> tuple[float, float]:
 
 
 def forecast_errors(forecast: pd.DataFrame, sales: pd.DataFrame) -> dict[str, float]:
-    """The root mean squared error of the `model`, of the `last_week` repeated, and of the `mean`."""
+    """The root mean squared error of the `model`, the `last_week` repeated, and the `mean`."""
     sales = sales.dropna(subset=["store_id", "category", "transaction_date"])
     start = forecast.forecast_date.min()
     history = sales[sales.transaction_date < start]

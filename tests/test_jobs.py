@@ -1,14 +1,9 @@
 """Every ready-made job on realistic, awkward and empty tables, against its SQL definition."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import DEFINITIONS, assert_same_rows, defined_rows, rows_of
 from tillhouse.plans.catalogue import JOBS
-from tillhouse.sql_definitions import SqlDefinitions
-
-DEFINITIONS = SqlDefinitions()
 
 # Estimates and models have no single right answer. Here only their keys are checked.
 KEYS_OF_OPEN_JOBS = {
@@ -27,20 +22,11 @@ every_data_set = pytest.mark.parametrize("data_set", ["sample", "odd", "empty"])
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_sets):
-    """The rows of each selected case, computed ahead a few at a time to keep all cores busy."""
-
+def job_rows(spark, data_sets, ahead):
     def run(job: str, data_set: str) -> list[dict]:
         return rows_of(JOBS[job](spark, str(data_sets[data_set])))
 
-    cases = [
-        (test.callspec.params["job"], test.callspec.params["data_set"])
-        for test in request.session.items
-        if test.module is request.module and "results" in test.fixturenames
-    ]
-    pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return ahead("job_rows", run)
 
 
 def test_every_job_has_a_definition_or_is_known_to_be_open():
@@ -49,15 +35,15 @@ def test_every_job_has_a_definition_or_is_known_to_be_open():
 
 @every_data_set
 @pytest.mark.parametrize("job", [job for job in JOBS if job in DEFINITIONS])
-def test_job_equals_its_definition(results, data_sets, job, data_set):
-    expected = run_sql(DEFINITIONS.query(job), data_sets[data_set])
+def test_job_equals_its_definition(job_rows, data_sets, job, data_set):
+    expected = defined_rows(job, data_sets[data_set])
     assert expected or data_set != "odd", "the awkward tables give this job nothing to do"
-    assert_same_rows(results[job, data_set].result(), expected)
+    assert_same_rows(job_rows(job=job, data_set=data_set), expected)
 
 
 @every_data_set
 @pytest.mark.parametrize("job", KEYS_OF_OPEN_JOBS)
-def test_open_job_gives_one_row_per_key(results, job, data_set):
-    rows = results[job, data_set].result()
+def test_open_job_gives_one_row_per_key(job_rows, job, data_set):
+    rows = job_rows(job=job, data_set=data_set)
     assert bool(rows) == (data_set != "empty")
     assert len({tuple(row[name] for name in KEYS_OF_OPEN_JOBS[job]) for row in rows}) == len(rows)
