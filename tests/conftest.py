@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -50,7 +50,7 @@ def ahead(request):
 
     A small job leaves most cores idle. The result is a function that waits for one of the runs.
     """
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(8)
 
     def start(fixture: str, run):
         tests = [test for test in request.session.items if fixture in test.fixturenames]

@@ -9,6 +9,8 @@ from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql.types import StructType
+
 from tests.builders import (
     HEADER,
     change_schema,
@@ -29,7 +31,9 @@ SCHEMAS = {
     "erp_exports": schemas.PACKED_ORDER,
     "landing_listing": schemas.LANDING_LISTING,
     **{f"{feed.name}_raw": feed.bronze for feed in FEEDS},
-    **{f"{feed.name}_changes": change_schema(feed) for feed in FEEDS},
+    "pos_changes": change_schema(POS),
+    "iot_changes": change_schema(IOT),
+    "erp_changes": StructType([field for field in change_schema(ERP) if field.name != "row_no"]),
 }
 
 _STORES = ["S1", "S1", "s1", " S1 ", "S2", ""]

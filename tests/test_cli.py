@@ -1,7 +1,6 @@
 """The command line, over a landing folder of real files."""
 
 import json
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -51,7 +50,7 @@ def test_the_life_of_a_warehouse(command, result_of, tmp_path):
     # Only one of the feeds has delivered anything yet.
     write_text(landing / "pos/a.csv", csv_file(csv_line("T1"), "short"))
     command("run", landing, house)
-    after_first_run = datetime.now().astimezone()
+    assert result_of("sql", house, sold) == [("T1",)]
 
     write_text(landing / "pos/b.csv", csv_file(csv_line("T2"), csv_line("T3")))
     write_text(landing / "iot/a.json", json.dumps([document()]))
@@ -59,7 +58,6 @@ def test_the_life_of_a_warehouse(command, result_of, tmp_path):
     command("run", landing, house)
     command("check", house)
     assert result_of("sql", house, "SELECT gross_profit_margin FROM gold_gross_margin") == [(15.0,)]
-    assert result_of("sql", house, sold, "--as-of", after_first_run) == [("T1",)]
     assert result_of("job", "transaction_key_audit", house) == [(3, 3, 3, 0)]
 
     deletion = [change(1, "delete", sale("T2"))]
@@ -91,5 +89,5 @@ def test_mistakes_are_explained(command, tmp_path):
         command("merge-backlog", tmp_path, "pos")
     with pytest.raises(SystemExit, match="takes no export_dir"):
         command("job", "kpi_totals", tmp_path, "--export-dir", tmp_path)
-    with pytest.raises(FileNotFoundError, match="no landing area"):
+    with pytest.raises(SystemExit, match="no landing area"):
         command("run", tmp_path / "mistyped", tmp_path / "warehouse")

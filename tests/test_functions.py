@@ -76,7 +76,7 @@ def test_batches_begin_on_even_minutes(spark):
 
 def test_a_document_must_be_one_whole_json_value(spark):
     def member(text):
-        return documents.parse_document(text, "struct<a: string>")["a"]
+        return documents.parse_document(text, "a: string")["a"]
 
     expected = {'{"a": 1}': "1", ' {"a": "x", "b": []} ': "x", '{"a": [1]}': "[1]"}
     invalid = ['{"a": 1', '{"a": 1} x', '{"a": 1}, 2', '{"a": 1}]', "{'a': 1}", ""]
@@ -84,6 +84,20 @@ def test_a_document_must_be_one_whole_json_value(spark):
     assert results(spark, member, expected) == expected
 
 
+def test_an_odd_part_of_a_document_costs_only_itself(spark):
+    def values(text):
+        members = "a: struct<v: string>, b: array<struct<v: string>>"
+        return documents.parse_document(text, members)["b"]["v"]
+
+    expected = {
+        '{"b": [{"v": 1}, null]}': ["1", None],
+        '{"b": [7, {"v": 1}, []]}': [None, "1", None],
+        '{"a": "odd", "b": [{"v": 1}]}': ["1"],
+        '{"b": {"v": 1}}': None,
+    }
+    assert results(spark, values, expected) == expected
+
+
 def test_a_file_gives_the_elements_of_its_outer_array_or_its_one_value(spark):
     def count(text):
         return F.array_size(documents.parse_documents(text))

@@ -1,5 +1,6 @@
 """What the marts hold, and how little a refresh rewrites."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,8 @@ from tests.comparing import assert_same_rows, tuples_of
 from tests.odd_tables import OddRows
 from tillhouse.marts.daily_sales import DAILY_SALES, daily_sales
 from tillhouse.marts.gross_margin import gross_margin, gross_margin_at_listed_cost
-from tillhouse.marts.sensor_pivot import sensor_pivot
+from tillhouse.marts.sensor_pivot import SENSOR_PIVOT, sensor_pivot
+from tillhouse.marts.sensor_windows import SENSOR_WINDOWS
 from tillhouse.pipeline import LIVE_MARTS
 from tillhouse.plans.marts import daily_sales_ordered_export
 from tillhouse.runtime import side_by_side
@@ -112,6 +114,23 @@ def test_refreshing_after_corrections_equals_rebuilding(spark, warehouse):
     side_by_side(spark, compare, LIVE_MARTS)
 
 
+def test_unset_clocks_at_the_ends_of_the_calendar_stop_no_refresh(spark, warehouse):
+    silver = warehouse.silver(IOT)
+
+    def refreshed_sizes() -> list[int]:
+        for mart in (SENSOR_PIVOT, SENSOR_WINDOWS):
+            mart.refresh(warehouse)
+        return [mart.read(warehouse).count() for mart in (SENSOR_PIVOT, SENSOR_WINDOWS)]
+
+    events = [event("first", events_ts=datetime.min), event("last", events_ts=datetime.max)]
+    assert refreshed_sizes() == [0, 0]
+    merge_scheduled(silver.snapshot(), IOT, frame(spark, IOT.bronze, events))
+    assert refreshed_sizes() == [2, 8]
+    withdrawals = [change(number, "delete", row) for number, row in enumerate(events)]
+    merge_changes(silver, IOT, frame(spark, change_schema(IOT), withdrawals))
+    assert refreshed_sizes() == [0, 0]
+
+
 def test_export_files_in_name_order_give_the_report_order(spark, data_sets, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     export = daily_sales_ordered_export(spark, str(data_sets["odd"]), str(tmp_path / "export"))

@@ -19,7 +19,7 @@ from tillhouse.streaming.distinct_events import distinct_events_table, start_dis
 from tillhouse.streaming.frequent_products import counters_table, start_product_counters
 from tillhouse.streaming.loads import POS_LOAD, Loader
 from tillhouse.streaming.merges import run_merges, start_merges
-from tillhouse.streaming.runner import EVERY_TWO_MINUTES, ONCE, Schedule, await_all
+from tillhouse.streaming.runner import EVERY_TWO_MINUTES, ONCE, Schedule, await_all, start_all
 
 STREAMING_JOBS = [
     "pos_silver_merge",
@@ -104,6 +104,19 @@ def test_a_stream_without_its_checkpoint_refuses_to_repeat_rows(spark, warehouse
     assert warehouse.silver(POS).read().count() == 1
 
 
+def test_no_stream_is_left_running_when_another_fails_to_start(warehouse):
+    started = []
+
+    def starting():
+        started.extend(start_merges(warehouse, [POS]))
+        yield from started
+        raise OSError("the next source is unreachable")
+
+    with pytest.raises(OSError, match="unreachable"):
+        start_all(starting())
+    assert [query.isActive for query in started] == [False]
+
+
 def test_a_scheduled_pipeline_follows_the_landing_area_across_a_pause(spark, warehouse, tmp_path):
     assert EVERY_TWO_MINUTES.trigger == {"processingTime": "120 seconds"}
     (tmp_path / "landing").mkdir()

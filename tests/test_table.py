@@ -1,6 +1,6 @@
 """Stored tables: whole writes or none, and no more rewriting than needed."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -35,6 +35,10 @@ def ids(source) -> list[int]:
     return [number for (number,) in tuples_of(source.read(), "id")]
 
 
+def days(*offsets: int) -> set[int]:
+    return {(day(offset) - date(1970, 1, 1)).days for offset in offsets}
+
+
 def test_append_replace_and_truncate(table, rows):
     assert ids(table) == []
     table.append(rows((1, None)))
@@ -83,10 +87,10 @@ def test_added_columns_rewrite_nothing(table, rows):
 
 def test_replacing_days_keeps_the_other_days(weekly, rows):
     weekly.append(rows((1, day(0)), (2, day(1)), (3, day(2)), (4, day(30)), (5, None)))
-    distant = weekly.snapshot().read_days([day(30)]).inputFiles()
-    weekly.snapshot().replace_days({day(0), day(1), None}, rows((6, day(0)), (7, day(2))))
+    distant = weekly.snapshot().read_days(days(30)).inputFiles()
+    weekly.snapshot().replace_days(days(0, 1) | {None}, rows((6, day(0)), (7, day(2))))
     assert ids(weekly) == [3, 4, 6]
-    assert weekly.snapshot().read_days([day(30)]).inputFiles() == distant
+    assert weekly.snapshot().read_days(days(30)).inputFiles() == distant
 
 
 def test_compacting_leaves_one_folder_per_period(weekly, rows):
@@ -108,13 +112,11 @@ def test_adopted_rows_are_read_in_place_and_never_touched(table, rows, tmp_path)
     assert all(path.startswith(table.path) for path in table.unused_folders(datetime.now()))
 
 
-def test_earlier_states_stay_readable(table, rows):
-    at_first = datetime.now()
+def test_a_reader_keeps_its_rows_while_they_are_replaced(table, rows):
     table.append(rows((1, None)))
-    in_between = datetime.now()
+    opened = table.snapshot()
     table.replace(rows((2, None)))
-    seen = [ids(table.snapshot_at(instant)) for instant in (at_first, in_between, datetime.now())]
-    assert seen == [[], [1], [2]]
+    assert (ids(opened), ids(table)) == ([1], [2])
 
 
 def test_a_folder_is_unused_once_no_wanted_version_reads_it(weekly, rows):
@@ -124,7 +126,7 @@ def test_a_folder_is_unused_once_no_wanted_version_reads_it(weekly, rows):
     stale = weekly.snapshot()
     weekly.append(rows((1, day(3)), (2, day(30))))
     in_between = datetime.now()
-    weekly.snapshot().replace_days([day(3)], rows((3, day(3))))
+    weekly.snapshot().replace_days(days(3), rows((3, day(3))))
     assert unused(in_between) == []
 
     with pytest.raises(Py4JJavaError):

@@ -1,9 +1,10 @@
 """Load, merge and report on a retail warehouse."""
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from tillhouse.sources.landing import open_landing
 from tillhouse.streaming.loads import Loader
 from tillhouse.streaming.merges import catch_up, rebuild_silver
 from tillhouse.streaming.runner import Schedule, await_all
-from tillhouse.warehouse import HISTORY, Warehouse
+from tillhouse.warehouse import RETENTION, Warehouse
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _JOB_FOLDERS = sorted({option for name in JOBS for option in folder_options(name)})
@@ -36,9 +37,8 @@ _ARGUMENTS = {
     "--replay": {"action": "store_true", "help": "stamp rows with the time their file landed"},
     "--strict": {"action": "store_true", "help": "fail at a bad record, do not quarantine it"},
     "--every": {"type": float, "default": BATCH_SECONDS, "help": "seconds between micro-batches"},
-    "--max-files": {"type": int, "help": "the most files that one micro-batch takes"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "query the tables as they were then"},
-    "--keep-days": {"type": float, "default": HISTORY.days, "help": "days of history to keep"},
+    "--max-files": {"type": int, "help": "the most landed files that one micro-batch loads"},
+    "--keep-days": {"type": float, "default": RETENTION.days, "help": "keep newer replaced rows"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "rows to show when there is no --output"},
     **{f"--{name.replace('_', '-')}": {"help": "for jobs that take it"} for name in _JOB_FOLDERS},
@@ -111,7 +111,7 @@ def job(args: Namespace) -> None:
 def sql(args: Namespace) -> None:
     """Query the stored tables."""
     warehouse = _warehouse(args)
-    warehouse.create_views(args.as_of)
+    warehouse.create_views()
     _deliver(warehouse.spark.sql(args.query), args)
 
 
@@ -128,7 +128,7 @@ _COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     check: ("warehouse_dir",),
     jobs: (),
     job: ("job", "data_dir", *(f"--{name.replace('_', '-')}" for name in _JOB_FOLDERS), *_RESULT),
-    sql: ("warehouse_dir", "query", "--as-of", *_RESULT),
+    sql: ("warehouse_dir", "query", *_RESULT),
 }
 
 
@@ -143,7 +143,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    args.command(args)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        args.command(args)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
 
 
 def _session(args: Namespace) -> SparkSession:
@@ -159,7 +164,7 @@ def _loader(args: Namespace) -> Loader:
 def _warehouse(args: Namespace) -> Warehouse:
     warehouse = Warehouse(_session(args), args.warehouse_dir)
     if not warehouse.exists():
-        raise SystemExit(f"there is no warehouse at {warehouse.path}")
+        raise FileNotFoundError(f"there is no warehouse at {warehouse.path}")
     return warehouse
 
 

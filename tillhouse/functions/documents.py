@@ -1,10 +1,12 @@
-"""Strict parsing of JSON documents, by way of Spark's variant type.
+"""Strict parsing of JSON documents.
 
 Spark's JSON functions stop at the end of the first value and ignore whatever follows it. To accept
 only text that is one whole value, the parsers here put the text into an array in front of a seal,
 its own hash, and check that the seal comes back as the second element.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +19,38 @@ def allow_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column, shape: str) -> Column:
-    """`text` as the type `shape`, or null unless it is exactly one valid JSON value.
+def parse_document(text: Column, members: str) -> Column:
+    """`text` as a struct of `members`, or null unless it is exactly one valid JSON object.
 
     Members bind by exact name. A part that is missing or of another kind is null, and the rest is
     still read; a string takes any value as text.
     """
-    seal = F.hex(F.xxhash64(text))
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.coalesce(_parse_if_fitting(text, members), _parse_forgivingly(text, members))
+
+
+def _parse_if_fitting(text: Column, members: str) -> Column:
+    """The quicker parser. It would lose a whole array for one odd element, so then it gives up."""
+    parsed = F.from_json(
+        F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}')),
+        f"pair array<struct<{members}, _seal: string>>, misfit string",
+        _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"},
+    )
+
+    def unseal(sealed: Column) -> Column:
+        intact = sealed["misfit"].isNull() & (F.get(sealed["pair"], 1)["_seal"] == _seal(text))
+        return F.when(intact, F.get(sealed["pair"], 0).dropFields("_seal"))
+
+    return _computed_once(parsed, unseal)
+
+
+def _parse_forgivingly(text: Column, members: str) -> Column:
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
 
     def unseal(pair: Column) -> Column:
-        return F.when(text_at(pair, "$[1]") == seal, F.try_variant_get(pair, "$[0]", shape))
+        document = F.try_variant_get(pair, "$[0]", f"struct<{members}>")
+        return F.when(text_at(pair, "$[1]") == _seal(text), document)
 
-    # Passing through a lambda has the text parsed once, however often the result is named.
-    return F.transform(F.array(sealed), unseal)[0]
+    return _computed_once(parsed, unseal)
 
 
 def parse_documents(text: Column) -> Column:
@@ -39,7 +59,7 @@ def parse_documents(text: Column) -> Column:
     Null unless the file is exactly one valid JSON value. Each document is a variant of its own,
     so the size limit of variants applies to a document and not to the file.
     """
-    seal = F.hex(F.xxhash64(text))
+    seal = _seal(text)
     is_array = text.rlike(r"\A\s*\[")
     array_text = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     sealed = F.from_json(
@@ -53,9 +73,18 @@ def parse_documents(text: Column) -> Column:
         intact = text_at(F.get(F.get(pair, 1), 0), "$") == seal
         return F.when(intact & (is_array | (F.size(documents) == 1)), documents)
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return _computed_once(sealed, unseal)
 
 
 def text_at(document: Column | str, path: str) -> Column:
     """The value at a case-sensitive path of a variant, as text; null if it is missing or null."""
     return F.try_variant_get(document, path, "string")
+
+
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. A lambda's argument is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,7 +13,7 @@ from tillhouse.operators.differences import changed_days, changed_groups, days_i
 from tillhouse.operators.joins import join_per_key
 from tillhouse.runtime import cached
 from tillhouse.schemas import Feed
-from tillhouse.sources.table import Marks, Snapshot, Table
+from tillhouse.sources.table import Day, Marks, Snapshot, Table
 from tillhouse.warehouse import WEEK, Warehouse
 
 _INPUT_VERSIONS = "input_versions"
@@ -99,7 +98,7 @@ class Mart:
             stored.replace_days(days, untouched.unionByName(redone), marks)
 
     def _redo_days(
-        self, stored: Snapshot, changed: set[date | None], inputs: Sequence[Snapshot], marks: Marks
+        self, stored: Snapshot, changed: set[Day], inputs: Sequence[Snapshot], marks: Marks
     ) -> None:
         stale = _shifted(changed, range(-self.reach_days, 1))
         needed = _shifted(stale, range(self.reach_days + 1))
@@ -114,5 +113,5 @@ def _current(warehouse: Warehouse, source: Feed | Mart, in_full: bool) -> Snapsh
     return source.table(warehouse).snapshot()
 
 
-def _shifted(days: set[date | None], offsets: range) -> set[date | None]:
-    return {day and day + timedelta(offset) for day in days for offset in offsets}
+def _shifted(days: set[Day], offsets: range) -> set[Day]:
+    return {None if day is None else day + offset for day in days for offset in offsets}

@@ -1,18 +1,17 @@
 """Where a dated table differs between two of its versions."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import day_of
-from tillhouse.sources.table import Snapshot
+from tillhouse.sources.table import Day, Snapshot
 
 
-def days_in(rows: DataFrame, dated_by: str) -> set[date | None]:
-    """The days on which there are rows; None stands for undated rows."""
-    return {day for (day,) in rows.select(day_of(dated_by)).distinct().collect()}
+def days_in(rows: DataFrame, dated_by: str) -> set[Day]:
+    """The days on which there are rows. The calendar bounds them, not the number of rows."""
+    return {day for (day,) in rows.select(F.unix_date(day_of(dated_by))).distinct().collect()}
 
 
 def changed_groups(old: Snapshot, new: Snapshot, columns: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +34,7 @@ def changed_groups(old: Snapshot, new: Snapshot, columns: Sequence[str] = ()) ->
     )
 
 
-def changed_days(old: Snapshot, new: Snapshot) -> set[date | None]:
+def changed_days(old: Snapshot, new: Snapshot) -> set[Day]:
     return days_in(changed_groups(old, new), "day") if old.folders != new.folders else set()
 
 

@@ -21,6 +21,7 @@ def join_per_key(
     only if both sides of the join come straight from a shuffle, and a plain equi-join would reuse
     the aggregation's partitioning instead. Null-safe equality hashes differently, so the small side
     is shuffled once more: Spark learns its true size, and either broadcasts it or splits the key.
+    Two such joins in a row on the same keys share one partitioning, and then neither is split.
     """
     aliases = {key: f"_other_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

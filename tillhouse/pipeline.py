@@ -1,6 +1,6 @@
 """The whole way from landed files to the marts: run once, or kept running on a schedule."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +22,7 @@ from tillhouse.schemas import Feed
 from tillhouse.sources.table import Table
 from tillhouse.streaming.loads import ALL_LOADS, Load, Loader
 from tillhouse.streaming.merges import run_merges, start_merges
-from tillhouse.streaming.runner import EVERY_TWO_MINUTES, Schedule
+from tillhouse.streaming.runner import EVERY_TWO_MINUTES, Schedule, start_all
 from tillhouse.warehouse import Warehouse
 
 MAIN_MARTS = (DAILY_SALES, GROSS_MARGIN, SENSOR_PIVOT)
@@ -68,9 +68,16 @@ class Pipeline:
 
     def start(self, schedule: Schedule = EVERY_TWO_MINUTES) -> list[StreamingQuery]:
         """Start the loads and merges as streams; the marts follow each merged micro-batch."""
+
+        def starting() -> Iterator[StreamingQuery]:
+            for load in self.loads:
+                yield self.loader.start(load, schedule)
+            # A merge takes whole loads, so that its position in time is exact.
+            unlimited = Schedule(schedule.every_seconds)
+            yield from start_merges(self.warehouse, self.feeds, unlimited, self.marts)
+
         self._create_tables()
-        loads = [self.loader.start(load, schedule) for load in self.loads]
-        return loads + start_merges(self.warehouse, self.feeds, schedule, self.marts)
+        return start_all(starting())
 
     def row_counts(self) -> DataFrame:
         """The number of rows in each table, by `layer` and `table_name`."""

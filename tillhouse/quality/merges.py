@@ -110,7 +110,7 @@ def preview_sale_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     can_decide = is_new_image() | is_plain_delete()
     last_word = F.max(F.when(can_decide, F.col("change_id"))).alias("deciding_id")
     deciding = changes.where(present(key)).groupBy(key).agg(last_word)
-    matches = join_per_key(sales, deciding, [key], "inner").groupBy(key, "deciding_id").count()
+    matches = sales.groupBy(key).count().join(deciding, key)
 
     is_known = F.isnotnull("count")
     decides = F.col("change_id") == F.col("deciding_id")

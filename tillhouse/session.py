@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join is not sorted if its small side measures at most this in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A small mart with many dates is still written by several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Micro-batches plan the same few hundred stages over and over, and can share their code.

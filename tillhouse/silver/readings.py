@@ -11,16 +11,16 @@ from tillhouse.operators.merge import Delete, Update, apply_matched, unmatched
 from tillhouse.silver.changes import is_new_image, is_plain_delete, is_plain_insert
 
 # The parts of a payload that Silver uses. Numbers can come as text, so all are read as text.
-_DOCUMENT = """struct<
+_MEMBERS = """
     metadata: struct<firmware: string, battery_pct: string, store_floor: string>,
     readings: array<struct<sensor: string, value: string, unit: string>>
->"""
+"""
 
 
 def with_document(events: DataFrame) -> DataFrame:
     """Add `document`, the parsed payload; null unless the payload is a valid JSON object."""
     allow_repeated_members(events.sparkSession)
-    return events.withColumn("document", parse_document(F.col("raw_payload"), _DOCUMENT))
+    return events.withColumn("document", parse_document(F.col("raw_payload"), _MEMBERS))
 
 
 def device_metadata() -> dict[str, Column]:

@@ -15,15 +15,17 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import time
 import uuid
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from functools import reduce
 from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,10 +33,11 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.periods import day_of
 from tillhouse.sources.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 _NOTE = "_version.json"
 _DRAFT = "_draft-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_EPOCH = date(1970, 1, 1)
 
 # Spark's file streams silently pass over files a week older than the newest one unless told not to.
 EVERY_FILE = {"maxFileAge": "36500d"}
@@ -42,6 +45,10 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 # How far a writer has got, as JSON values by name. A mark stays until it is written again.
 Marks = Mapping[str, Any] | None
 
+# A day, counted from 1970-01-01, or None for undated rows. Python's dates would overflow next to
+# the first and last day of the calendar, which unset clocks like to report.
+Day = int | None
+
 
 class Table:
     """A stored table. With `dated_by`, rows are partitioned into periods of `period_days` days."""
@@ -71,24 +78,6 @@ class Table:
         schema = StructType.fromJson(note["schema"])
         return Snapshot(self, version, schema, tuple(note["folders"]), note["marks"])
 
-    def snapshot_at(self, instant: datetime) -> Snapshot:
-        """The table as readers saw it at an earlier time."""
-        versions = range(1, self._latest_version() + 1)
-        published = bisect_right(
-            versions, instant.timestamp(), key=lambda version: self._note(version)["published_at"]
-        )
-        return self.snapshot(published)
-
-    def unused_folders(self, since: datetime) -> list[str]:
-        """The paths of replaced rows and abandoned writes that no version `since` then reads."""
-        oldest = self.snapshot_at(since)
-        needed, next_version = set(oldest.folders), _version_name(oldest.version + 1)
-        return sorted(
-            f"{self.path}/{folder}"
-            for folder in (*self.folder.glob("v*/[^_.]*"), *self.folder.glob(f"{_DRAFT}*"))
-            if folder.removeprefix(_DRAFT) < next_version and folder not in needed
-        )
-
     def create(self, existing_rows: str | None = None) -> None:
         """Create the table unless it exists, optionally on top of a Parquet table left in place.
 
@@ -140,6 +129,19 @@ class Table:
         if scattered := [each for each in snapshot.folders if writes[_period_of(each)] > 1]:
             snapshot.commit(snapshot.read(scattered), dropping=scattered)
 
+    def unused_folders(self, since: datetime) -> list[str]:
+        """The paths of replaced rows and abandoned writes that no version `since` then reads."""
+        versions = range(1, self._latest_version() + 1)
+        current_then = bisect_right(
+            versions, since.timestamp(), key=lambda version: self._note(version)["published_at"]
+        )
+        needed, newer = set(self.snapshot(current_then).folders), _version_name(current_then + 1)
+        return sorted(
+            f"{self.path}/{folder}"
+            for folder in (*self.folder.glob("v*/[^_.]*"), *self.folder.glob(f"{_DRAFT}*"))
+            if folder.removeprefix(_DRAFT) < newer and folder not in needed
+        )
+
     def _latest_version(self) -> int:
         """Versions are numbered without gaps, so years of them need not be listed."""
 
@@ -195,8 +197,8 @@ class Snapshot:
         folder = F.regexp_extract("_metadata.file_path", r"/(v\d+/[^/]+)/[^/]+$", 1)
         return self.read().withColumn("folder", folder)
 
-    def read_days(self, days: Collection[date | None]) -> DataFrame:
-        """The rows of some days, None standing for undated rows. No other period is opened."""
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        """The rows of some days. No other period is opened."""
         return self.read(self._folders_of(days)).where(self._falls_on(days))
 
     def commit(
@@ -221,14 +223,13 @@ class Snapshot:
         }
         self.table.folder.write_text(f"{draft}/{_NOTE}", json.dumps(note))
         self.table.folder.rename(draft, name)
+        _log.info("published %s/%s %s", self.table.path, name, marks or "")
 
     def replace(self, rows: DataFrame | None, marks: Marks = None) -> None:
         """Publish a version that holds only `rows`."""
         self.emptied().commit(rows, marks=marks)
 
-    def replace_days(
-        self, days: Collection[date | None], rows: DataFrame, marks: Marks = None
-    ) -> None:
+    def replace_days(self, days: Collection[Day], rows: DataFrame, marks: Marks = None) -> None:
         """Publish a version whose rows for `days` come from `rows`; a day with none is emptied."""
         folders = self._folders_of(days)
         chosen = self._falls_on(days)
@@ -251,17 +252,14 @@ class Snapshot:
         by_period.sortWithinPartitions("period", day).write.partitionBy("period").parquet(path)
         return Folder(table.spark, path).glob("period=*")
 
-    def _falls_on(self, days: Collection[date | None]) -> Column:
-        day = day_of(self.table.dated_by)
-        listed = day.isin([each for each in days if each is not None])
-        return listed | day.isNull() if None in days else listed
+    def _falls_on(self, days: Collection[Day]) -> Column:
+        dated_by = self.table.dated_by
+        dates = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
+        listed = F.expr(f"date({dated_by}) IN ({dates})") if dates else F.lit(False)
+        return listed | F.isnull(dated_by) if None in days else listed
 
-    def _folders_of(self, days: Collection[date | None]) -> list[str]:
-        span = self.table.period_days
-        periods = {
-            str(day - timedelta((day - _EPOCH).days % span)) if day else _NULL_PARTITION
-            for day in days
-        }
+    def _folders_of(self, days: Collection[Day]) -> list[str]:
+        periods = {_period_name(day, self.table.period_days) for day in days}
         return [folder for folder in self.folders if _period_of(folder) in periods]
 
 
@@ -269,6 +267,10 @@ def _version_name(version: int) -> str:
     return f"v{version:010d}"
 
 
+def _period_name(day: Day, period_days: int) -> str:
+    return _NULL_PARTITION if day is None else str(np.datetime64(day - day % period_days, "D"))
+
+
 def _period_of(folder: str) -> str:
     return folder.partition("/period=")[2]
 

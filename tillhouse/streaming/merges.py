@@ -20,6 +20,7 @@ from tillhouse.streaming.runner import (
     MicroBatch,
     Schedule,
     await_all,
+    start_all,
     start_stream,
 )
 from tillhouse.warehouse import Warehouse
@@ -39,7 +40,9 @@ def start_merges(
             for mart in marts:
                 mart.refresh(warehouse)
 
-    return [_start(warehouse, feed, merge_scheduled, schedule, refresh_marts) for feed in feeds]
+    return start_all(
+        _start(warehouse, feed, merge_scheduled, schedule, refresh_marts) for feed in feeds
+    )
 
 
 def run_merges(warehouse: Warehouse, feeds: Iterable[Feed], marts: Sequence[Mart] = ()) -> None:

@@ -1,6 +1,7 @@
 """Starting, stopping and safely repeating the micro-batches of a stream."""
 
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -90,11 +91,21 @@ def start_stream(
     )
 
 
+def start_all(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
+    """Take the streams that a generator starts. If one fails to start, stop those before it."""
+    with ExitStack() as on_failure:
+        started = []
+        for query in starting:
+            on_failure.callback(query.stop)
+            started.append(query)
+        on_failure.pop_all()
+    return started
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails or the wait is interrupted, stop the rest."""
-    running = []
+    running = start_all(queries)
     try:
-        running.extend(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:

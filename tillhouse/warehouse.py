@@ -19,8 +19,8 @@ BRONZE_SCHEMAS = {feed.name: feed.bronze for feed in FEEDS} | {DOCUMENTS: schema
 # Corrections and late rows reach back weeks, so shorter periods would add files and save little.
 WEEK = 7
 
-# How long the earlier states of a table stay readable, unless the caller says otherwise.
-HISTORY = timedelta(days=10)
+# How long replaced rows are kept for running readers, and for marts that have yet to catch up.
+RETENTION = timedelta(days=10)
 
 _AREAS = ("bronze", "quarantine", "load_history", "silver", "gold")
 
@@ -41,25 +41,22 @@ class Warehouse:
         for feed in feeds:
             self.bronze(feed.name).create(existing_rows=bronze_path(extract_dir, feed))
 
-    def create_views(self, as_of: datetime | None = None) -> list[str]:
-        """Make every table available to SQL, under a name like `gold_daily_sales`.
-
-        A view shows the table as it is now, or as it was at the time `as_of`.
-        """
+    def create_views(self) -> list[str]:
+        """Make every table, as it is now, available to SQL under a name like `gold_daily_sales`."""
         views = []
         for name, table in self._stored_tables().items():
-            snapshot = table.snapshot_at(as_of) if as_of else table.snapshot()
+            snapshot = table.snapshot()
             if snapshot.version:
                 snapshot.read().createOrReplaceTempView(name)
                 views.append(name)
         return views
 
-    def unused_folders(self, history: timedelta = HISTORY) -> list[str]:
-        """The folders that can be deleted if earlier states are wanted no further back than that.
+    def unused_folders(self, retention: timedelta = RETENTION) -> list[str]:
+        """The folders that no table has needed for as long as `retention`, and can be deleted.
 
         A mart that has not been refreshed for longer must be rebuilt in full afterwards.
         """
-        since = datetime.now().astimezone() - history
+        since = datetime.now().astimezone() - retention
         tables = self._stored_tables().values()
         return [path for table in tables for path in table.unused_folders(since)]
 
