@@ -36,10 +36,12 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def data_sets(data_root, tmp_path_factory) -> dict[str, Path]:
-    """Three complete sets of input tables: realistic, awkward, and without any rows."""
+    """Complete sets of input tables: realistic, awkward, with extreme values, and without rows."""
+    extreme_rows = OddRows(seed=5, extreme_share=0.015)
     return {
         "sample": data_root / "sf0.001",
         "odd": write_tables(tmp_path_factory.mktemp("odd"), OddRows(seed=1).tables()),
+        "extreme": write_tables(tmp_path_factory.mktemp("extreme"), extreme_rows.tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 

@@ -4,8 +4,9 @@ Values come from small pools, so keys repeat, ties are common and every column i
 """
 
 import json
+import math
 import random
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -62,13 +63,20 @@ _EXPORT_VALUES = {
     "quantity_received": [2.5, -2.5, 0.0, 3e9, float("nan")],
     "unit_cost": [Decimal("0.10"), None],
 }
+_EXTREMES = {
+    int: [2**31 - 1, -(2**31)],
+    float: [math.nan, math.inf, -math.inf, -0.0],
+    date: [date(1, 2, 1), date(1582, 10, 10), date(1970, 1, 1), date.max],
+    datetime: [datetime(1, 2, 1), datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max],
+}
 
 
 class OddRows:
     """Draws awkward rows of every kind; the same seed gives the same rows."""
 
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, extreme_share: float = 0):
         self.random = random.Random(seed)
+        self.extreme_share = extreme_share
 
     def bronze(self, feed: Feed, count: int) -> list[dict]:
         draw = {POS: self._sale, IOT: self._event, ERP: self._order}[feed]
@@ -109,6 +117,14 @@ class OddRows:
     def _picks(self, **pools) -> dict:
         return {name: self._pick(values) for name, values in pools.items()}
 
+    def _fields(self, **pools) -> dict:
+        """Values from the pools, and now and then an extreme one of the same type."""
+        fields = self._picks(**pools)
+        for name, value in fields.items():
+            if self.extreme_share and self.random.random() < self.extreme_share:
+                fields[name] = self.random.choice(_EXTREMES.get(type(value), [value]))
+        return fields
+
     def _id(self, prefix: str) -> str | None:
         """Mostly one of many ids, but often the same hot one or a look-alike of it."""
         return self._pick([f"{prefix}{self.random.randrange(300)}"] * 9 + ["X", "X", "x", "X ", ""])
@@ -121,7 +137,7 @@ class OddRows:
         return {feed.load_time: self._load_time(), "source_file": name}
 
     def _sale(self) -> dict:
-        fields = self._picks(
+        fields = self._fields(
             store_id=_STORES,
             store_name=["Harbour", "Hafen Süd"],
             store_city=["Port"],
@@ -162,7 +178,7 @@ class OddRows:
     def _event(self) -> dict:
         content = self._document()
         broken = self.random.random() < 0.1
-        fields = self._picks(
+        fields = self._fields(
             event_type=["cold_case"],
             store_id=_STORES,
             store_name=["Harbour"],
@@ -174,7 +190,7 @@ class OddRows:
         return identity | fields | self._provenance(IOT)
 
     def _order(self) -> dict:
-        fields = self._picks(
+        fields = self._fields(
             order_date=[minute(offset * 1440 + 90) for offset in (-5, 0, 0, 3)],
             store_id=_STORES,
             supplier_id=["V1", "V2", "v1"],

@@ -1,4 +1,4 @@
-"""Every ready-made job on realistic, awkward and empty tables, against its SQL definition."""
+"""Every ready-made job on each set of input tables, against its SQL definition."""
 
 import pytest
 
@@ -18,7 +18,7 @@ KEYS_OF_OPEN_JOBS = {
     "sensor_fault_model": ["device_id", "events_ts", "event_id"],
 }
 
-every_data_set = pytest.mark.parametrize("data_set", ["sample", "odd", "empty"])
+every_data_set = pytest.mark.parametrize("data_set", ["sample", "odd", "extreme", "empty"])
 
 
 @pytest.fixture(scope="module")

@@ -35,8 +35,8 @@ def ids(source) -> list[int]:
     return [number for (number,) in tuples_of(source.read(), "id")]
 
 
-def days(*offsets: int) -> set[int]:
-    return {(day(offset) - date(1970, 1, 1)).days for offset in offsets}
+def days(*dates: date) -> set[int]:
+    return {(each - date(1970, 1, 1)).days for each in dates}
 
 
 def test_append_replace_and_truncate(table, rows):
@@ -87,10 +87,17 @@ def test_added_columns_rewrite_nothing(table, rows):
 
 def test_replacing_days_keeps_the_other_days(weekly, rows):
     weekly.append(rows((1, day(0)), (2, day(1)), (3, day(2)), (4, day(30)), (5, None)))
-    distant = weekly.snapshot().read_days(days(30)).inputFiles()
-    weekly.snapshot().replace_days(days(0, 1) | {None}, rows((6, day(0)), (7, day(2))))
+    distant = weekly.snapshot().read_days(days(day(30))).inputFiles()
+    weekly.snapshot().replace_days(days(day(0), day(1)) | {None}, rows((6, day(0)), (7, day(2))))
     assert ids(weekly) == [3, 4, 6]
-    assert weekly.snapshot().read_days(days(30)).inputFiles() == distant
+    assert weekly.snapshot().read_days(days(day(30))).inputFiles() == distant
+
+
+def test_unlikely_days_are_found_again(weekly, rows):
+    dates = [date.min, date(1582, 10, 5), date(1582, 10, 14), date(1970, 1, 1), date.max]
+    weekly.append(rows(*enumerate(dates)))
+    for each in dates:
+        assert tuples_of(weekly.snapshot().read_days(days(each)), "day") == [(each,)]
 
 
 def test_compacting_leaves_one_folder_per_period(weekly, rows):
@@ -126,7 +133,7 @@ def test_a_folder_is_unused_once_no_wanted_version_reads_it(weekly, rows):
     stale = weekly.snapshot()
     weekly.append(rows((1, day(3)), (2, day(30))))
     in_between = datetime.now()
-    weekly.snapshot().replace_days(days(3), rows((3, day(3))))
+    weekly.snapshot().replace_days(days(day(3)), rows((3, day(3))))
     assert unused(in_between) == []
 
     with pytest.raises(Py4JJavaError):

@@ -44,5 +44,9 @@ def unique_customers(sketches: DataFrame) -> DataFrame:
 
 
 CUSTOMER_SKETCHES = Mart(
-    "customer_sketches", (POS,), customer_sketches, dated_by="transaction_date"
+    "customer_sketches",
+    (POS,),
+    customer_sketches,
+    dated_by="transaction_date",
+    grouped_by=("store_id",),
 )

@@ -34,5 +34,9 @@ def _by_store_day(rows: DataFrame, dated_by: str) -> GroupedData:
 
 
 FOOTFALL_CONVERSION = Mart(
-    "footfall_conversion", (IOT, POS), footfall_conversion, dated_by="report_date"
+    "footfall_conversion",
+    (IOT, POS),
+    footfall_conversion,
+    dated_by="report_date",
+    grouped_by=("upper(store_id)",),
 )

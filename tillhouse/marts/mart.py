@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.periods import day_of
-from tillhouse.operators.differences import changed_days, changed_groups, days_in
+from tillhouse.operators.differences import GROUP, GROUP_DAY, changed_groups, days_in, with_group
 from tillhouse.operators.joins import join_per_key
 from tillhouse.runtime import cached
 from tillhouse.schemas import Feed
@@ -25,10 +25,12 @@ class Mart:
 
     A mart that is `dated_by` a column promises that its rows for a day depend only on the input
     rows of that day and the `reach_days` after it. It can then be refreshed day by day. Late rows
-    touch a little of many days, so a mart with a single input can narrow the work further:
+    touch a little of many days, so there are two ways to narrow the work further:
 
-    * if it can `combine` its own rows, appended rows are folded in without reading older ones;
-    * if it is `grouped_by` some input columns, only the changed groups of a day are computed again.
+    * If the mart has one input and can `combine` its own rows of a group, appended rows are folded
+      in without reading older ones.
+    * If it has no reach and is `grouped_by` SQL expressions that come out the same for its rows and
+      for their input rows, only the changed groups of a day are computed again.
     """
 
     name: str
@@ -77,10 +79,10 @@ class Mart:
         before = [new.table.snapshot(old) for new, old in zip(inputs, reflected, strict=True)]
         if self.combine and not before[0].folders_not_in(inputs[0]):
             self._fold_in(stored, inputs[0].read(inputs[0].folders_not_in(before[0])), marks)
-        elif self.grouped_by:
-            self._redo_groups(stored, before[0], inputs[0], marks)
-        else:
-            self._redo_days(stored, set().union(*map(changed_days, before, inputs)), inputs, marks)
+            return
+        changes = map(partial(changed_groups, grouped_by=self.grouped_by), before, inputs)
+        redo = self._redo_groups if self.grouped_by else self._redo_days
+        redo(stored, reduce(DataFrame.union, changes), inputs, marks)
 
     def _fold_in(self, stored: Snapshot, appended: DataFrame, marks: Marks) -> None:
         with cached(self.build(appended)) as increments:
@@ -88,19 +90,23 @@ class Mart:
             rows = self.combine(stored.read_days(days).unionByName(increments))
             stored.replace_days(days, rows, marks)
 
-    def _redo_groups(self, stored: Snapshot, old: Snapshot, new: Snapshot, marks: Marks) -> None:
-        group = [self.dated_by, *self.grouped_by]
-        with cached(changed_groups(old, new, self.grouped_by).toDF(*group)) as stale:
-            days = days_in(stale, self.dated_by)
-            source = new.read_days(days).withColumn(self.dated_by, day_of(new.table.dated_by))
-            redone = self.build(join_per_key(source, stale, group, "left_semi"))
-            untouched = join_per_key(stored.read_days(days), stale, group, "left_anti")
-            stored.replace_days(days, untouched.unionByName(redone), marks)
+    def _redo_groups(
+        self, stored: Snapshot, changed: DataFrame, inputs: Sequence[Snapshot], marks: Marks
+    ) -> None:
+        with cached(changed):
+            days = days_in(changed, GROUP_DAY)
+
+            def rows_of(snapshot: Snapshot, how: str) -> DataFrame:
+                rows = with_group(snapshot, snapshot.read_days(days), self.grouped_by)
+                return join_per_key(rows, changed, GROUP, how).drop(*GROUP)
+
+            redone = self.build(*(rows_of(snapshot, "left_semi") for snapshot in inputs))
+            stored.replace_days(days, rows_of(stored, "left_anti").unionByName(redone), marks)
 
     def _redo_days(
-        self, stored: Snapshot, changed: set[Day], inputs: Sequence[Snapshot], marks: Marks
+        self, stored: Snapshot, changed: DataFrame, inputs: Sequence[Snapshot], marks: Marks
     ) -> None:
-        stale = _shifted(changed, range(-self.reach_days, 1))
+        stale = _shifted(days_in(changed, GROUP_DAY), range(-self.reach_days, 1))
         needed = _shifted(stale, range(self.reach_days + 1))
         rows = self.build(*(snapshot.read_days(needed) for snapshot in inputs))
         stored.replace_days(stale, rows, marks)

@@ -24,8 +24,12 @@ def batch_spans(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def redelivered(spans: DataFrame) -> DataFrame:
+    """The spans of the keys that came in more than one batch."""
+    return spans.where(F.col("first_batch") < F.col("last_batch"))
+
+
 def without_later_batches(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
     """Leave out the rows that come after the `first_batch` that `spans` gives for their key."""
-    redelivered = spans.where(F.col("first_batch") < F.col("last_batch"))
     later = F.col("batch_no") > F.col("first_batch")
-    return join_per_key(rows, redelivered, [key], "left_anti", later)
+    return join_per_key(rows, redelivered(spans), [key], "left_anti", later)

@@ -8,36 +8,43 @@ from pyspark.sql import functions as F
 from tillhouse.functions.periods import day_of
 from tillhouse.sources.table import Day, Snapshot
 
+GROUP_DAY = "_group_day"
+GROUP = [GROUP_DAY, "_group_hash"]
+
 
 def days_in(rows: DataFrame, dated_by: str) -> set[Day]:
     """The days on which there are rows. The calendar bounds them, not the number of rows."""
     return {day for (day,) in rows.select(F.unix_date(day_of(dated_by))).distinct().collect()}
 
 
-def changed_groups(old: Snapshot, new: Snapshot, columns: Sequence[str] = ()) -> DataFrame:
-    """The combinations of `day` and `columns` that gained, lost or changed a row.
+def with_group(snapshot: Snapshot, rows: DataFrame, grouped_by: Sequence[str]) -> DataFrame:
+    """Add the `GROUP` of a table's rows: their day, and a hash of some SQL expressions.
+
+    Should two groups share a hash, they only count as changed together.
+    """
+    values = (day_of(snapshot.table.dated_by), F.xxhash64(F.lit(0), *map(F.expr, grouped_by)))
+    return rows.withColumns(dict(zip(GROUP, values, strict=True)))
+
+
+def changed_groups(old: Snapshot, new: Snapshot, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """Each `GROUP` that gained, lost or changed a row.
 
     Only folders written or dropped in between are read. A rewritten folder mostly repeats its old
     rows, so each group is compared by a sum of row hashes, which shuffles next to nothing.
     """
-    group = [day_of(new.table.dated_by).alias("day"), *columns]
     added, dropped = new.folders_not_in(old), old.folders_not_in(new)
     if not dropped:
-        return new.read(added).select(*group).distinct()
+        return with_group(new, new.read(added), grouped_by).select(GROUP).distinct()
+    signed = _hashed(new.read(dropped), -1).union(_hashed(new.read(added), 1))
     return (
-        _hashed(new.read(dropped), -1)
-        .union(_hashed(new.read(added), 1))
-        .groupBy(*group)
+        with_group(new, signed, grouped_by)
+        .groupBy(GROUP)
         .agg(F.sum("signed_hash").alias("difference"))
         .where(F.col("difference") != 0)
-        .drop("difference")
+        .select(GROUP)
     )
 
 
-def changed_days(old: Snapshot, new: Snapshot) -> set[Day]:
-    return days_in(changed_groups(old, new), "day") if old.folders != new.folders else set()
-
-
 def _hashed(rows: DataFrame, sign: int) -> DataFrame:
     # The hash passes over nulls, so it has to be told where they are.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))

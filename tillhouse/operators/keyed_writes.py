@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.batches import batch_spans, first_batch_rows, without_later_batches
+from tillhouse.operators.batches import batch_spans, redelivered, without_later_batches
 from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.merge import unmatched
 from tillhouse.runtime import cached
@@ -37,7 +37,10 @@ def insert_first_batches(
     so this normally only appends. If an earlier batch turns up late, it replaces the stored rows.
     """
     if not snapshot.folders:
-        snapshot.commit(first_batch_rows(rows, key), marks=marks)
+        with cached(redelivered(batch_spans(rows, key))) as spans:
+            # Once Spark knows how few these are, it need not shuffle whole rows to join them.
+            spans.count()
+            snapshot.commit(without_later_batches(rows, spans, key), marks=marks)
         return
     with cached(batch_spans(rows, key)) as spans:
         matches = _stored_matches(snapshot, spans, key).select(*spans.columns, "batch_no", "folder")

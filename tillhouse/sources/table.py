@@ -39,6 +39,9 @@ _NOTE = "_version.json"
 _DRAFT = "_draft-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Filters that Spark pushes down to Parquet never match the days that the calendar reform left out.
+_SKIPPED_IN_1582 = range(-141_437, -141_427)
+
 # Spark's file streams silently pass over files a week older than the newest one unless told not to.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
@@ -253,10 +256,13 @@ class Snapshot:
         return Folder(table.spark, path).glob("period=*")
 
     def _falls_on(self, days: Collection[Day]) -> Column:
-        dated_by = self.table.dated_by
-        dates = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
-        listed = F.expr(f"date({dated_by}) IN ({dates})") if dates else F.lit(False)
-        return listed | F.isnull(dated_by) if None in days else listed
+        """A condition on the date itself, so that Parquet skips the other days' row groups."""
+        date = f"date({self.table.dated_by})"
+        conditions = [f"{date} IS NULL" if None in days else "false"]
+        if listed := [f"date_from_unix_date({day})" for day in days if day is not None]:
+            conditions.append(f"{date} IN ({', '.join(listed)})")
+        conditions += [f"unix_date({date}) = {day}" for day in _SKIPPED_IN_1582 if day in days]
+        return F.expr(" OR ".join(conditions))
 
     def _folders_of(self, days: Collection[Day]) -> list[str]:
         periods = {_period_name(day, self.table.period_days) for day in days}
