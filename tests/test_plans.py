@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.batches import first_batch_rows
 from tillhouse.operators.merge import Update, merge
 from tillhouse.plans.catalogue import JOBS
-from tillhouse.schemas import ERP
+from tillhouse.schemas import ERP, IOT
 from tillhouse.silver.orders import settle_orders
+from tillhouse.silver.readings import flatten_events
+from tillhouse.sources.extracts import read_bronze
 from tillhouse.sources.landing import open_landing
 from tillhouse.streaming.loads import ALL_LOADS
 
@@ -80,6 +82,12 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, data_sets, explain):
     assert re.search(r"PushedFilters: .*IsNotNull\(store_id\)", plan)
 
 
+def test_filters_on_readings_do_not_parse_the_payload_again(spark, data_sets, explain):
+    readings = flatten_events(read_bronze(spark, str(data_sets["sample"]), IOT))
+    chosen = readings.where("battery_pct < 10 AND firmware IS NOT NULL AND sensor_value > 8")
+    assert explain(chosen).count("from_json(") == 1
+
+
 @pytest.mark.parametrize("load", ALL_LOADS, ids=lambda load: load.table)
 def test_parsers_generate_code_that_gets_compiled(spark, data_sets, configure, explain, load):
     configure({"spark.sql.adaptive.enabled": False})

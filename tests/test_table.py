@@ -4,13 +4,13 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.builders import day, frame, write_parquet
 from tests.comparing import tuples_of
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.table import Table
 
 COLUMNS = StructType().add("id", "integer").add("day", "date")
@@ -63,7 +63,18 @@ def test_a_failed_write_changes_neither_rows_nor_marks(spark, table, rows):
 def test_of_two_writers_the_second_fails(table, rows):
     first, second = table.snapshot(), table.snapshot()
     first.commit(rows((1, None)))
-    with pytest.raises(Py4JJavaError, match="FileAlreadyExists"):
+    with pytest.raises(FileExistsError):
+        second.commit(rows((2, None)))
+    assert ids(table) == [1]
+
+
+def test_a_writer_overtaken_at_the_last_moment_fails_too(table, rows, monkeypatch):
+    first, second = table.snapshot(), table.snapshot()
+    first.commit(rows((1, None)))
+    has = Folder.has
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError):
+        # The second writer looks just before the first one's version appears.
+        patch.setattr(Folder, "has", lambda folder, name: "/" in name and has(folder, name))
         second.commit(rows((2, None)))
     assert ids(table) == [1]
 
@@ -136,7 +147,7 @@ def test_a_folder_is_unused_once_no_wanted_version_reads_it(weekly, rows):
     weekly.snapshot().replace_days(days(day(3)), rows((3, day(3))))
     assert unused(in_between) == []
 
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(FileExistsError):
         stale.commit()
     assert unused(datetime.now()) == ["_draft-v000000000", "period=2025-03-06"]
     assert "v0000000001/" in weekly.unused_folders(datetime.now())[1]

@@ -20,7 +20,9 @@ _MEMBERS = """
 def with_document(events: DataFrame) -> DataFrame:
     """Add `document`, the parsed payload; null unless the payload is a valid JSON object."""
     allow_repeated_members(events.sparkSession)
-    return events.withColumn("document", parse_document(F.col("raw_payload"), _MEMBERS))
+    document = parse_document(F.col("raw_payload"), _MEMBERS)
+    # Spark would copy a plain column's expression into every later filter, and parse for each.
+    return events.withColumn("document", F.explode_outer(F.array(document)))
 
 
 def device_metadata() -> dict[str, Column]:
@@ -38,13 +40,10 @@ def flatten_events(events: DataFrame) -> DataFrame:
 
     Events without readings give no row, so they do not block a later delivery that has some.
     """
-    # In front of a plain explode, Spark would put a filter that parses every payload twice more.
-    elements = F.posexplode_outer("document.readings").alias("reading_no", "reading")
     return (
         with_document(events)
         .withColumns(device_metadata())
-        .select("*", elements)
-        .where(F.isnotnull("reading_no"))
+        .select("*", F.posexplode("document.readings").alias("reading_no", "reading"))
         .withColumns(
             {
                 "sensor": F.col("reading.sensor"),

@@ -10,15 +10,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._settings = spark._jsc.hadoopConfiguration()
-        unqualified = self._hadoop.Path(str(path))
-        self._fs = unqualified.getFileSystem(self._settings)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        unqualified = self._hadoop_path(str(path))
+        self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(unqualified)
         self.path: str = self._path.toString()
 
     def _child(self, name: str):
-        return self._hadoop.Path(self._path, name)
+        return self._hadoop_path(self._path, name)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -48,10 +47,13 @@ class Folder:
             stream.close()
 
     def rename(self, old_name: str, new_name: str) -> None:
-        """Rename an entry in one step; an existing entry of the new name is an error."""
-        context = self._hadoop.FileContext.getFileContext(self._path.toUri(), self._settings)
-        no_options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
-        context.rename(self._child(old_name), self._child(new_name), no_options)
+        """Rename a subfolder in one step; an existing one of the new name is an error."""
+        is_taken = self.has(new_name)
+        if not is_taken and not self._fs.rename(self._child(old_name), self._child(new_name)):
+            raise OSError(f"could not rename {self.path}/{old_name} to {new_name}")
+        # If someone took the name in between, Hadoop has moved the folder into theirs.
+        if is_taken or self.has(f"{new_name}/{old_name}"):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def make_temporary(self, name: str) -> Folder:
         """Make a new subfolder that is removed when the application ends."""
