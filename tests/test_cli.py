@@ -62,7 +62,10 @@ def test_the_life_of_a_warehouse(command, result_of, tmp_path):
 
     deletion = [change(1, "delete", sale("T2"))]
     write_parquet(tmp_path / "pos_changes.parquet", change_schema(POS), deletion)
+    preview = result_of("job", "pos_change_preview", house, "--changes-dir", tmp_path)
+    assert preview == [(1, "T2", "DELETE", False, "deleted", 1)]
     command("apply-changes", house, "pos", tmp_path)
+    assert len(result_of("job", "pos_change_merge", house, "--changes-dir", tmp_path)) == 2
     with pytest.raises(SystemExit, match="control totals differ"):
         command("check", house)
 

@@ -1,6 +1,7 @@
 """The cleaning and merge rules of the three feeds, case by case."""
 
 import json
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,8 +9,9 @@ from tests.builders import change, change_schema, day, event, frame, minute, ord
 from tests.comparing import rows_of, tuples_of
 from tillhouse.schemas import ERP, IOT, POS
 from tillhouse.silver.merges import merge_changes, merge_scheduled, silver_view
-from tillhouse.streaming.merges import catch_up, rebuild_silver, run_merges
+from tillhouse.streaming.merges import catch_up, rebuild_silver, run_merges, start_merges
 from tillhouse.streaming.positions import pending_rows
+from tillhouse.streaming.runner import Schedule, await_all
 
 # Bronze fields, and what cleaning must make of a sale that has them.
 CLEANING = [
@@ -166,3 +168,17 @@ def test_only_merging_moves_the_position(warehouse, deliver):
     assert pending() == pending() == [("T2", "INSERT", False)]
     run_merges(warehouse, [POS])
     assert pending() == []
+
+
+def test_a_backlog_is_merged_in_pieces_and_the_position_follows_exactly(warehouse, deliver):
+    deliver(POS, sale("T1"), sale("T2"), sale("T3"))
+    deliver(POS, sale("T4", 10))
+    merged_and_pending = []
+
+    def look(_warehouse) -> None:
+        tables = (warehouse.silver(POS).read(), pending_rows(warehouse, POS))
+        merged_and_pending.append(tuple(table.count() for table in tables))
+
+    file_by_file = Schedule(bytes_per_core=1)
+    await_all(start_merges(warehouse, [POS], file_by_file, [SimpleNamespace(refresh=look)]))
+    assert merged_and_pending == [(1, 3), (2, 2), (3, 1), (4, 0)]

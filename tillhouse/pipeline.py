@@ -1,7 +1,7 @@
 """The whole way from landed files to the marts: run once, or kept running on a schedule."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -72,9 +72,9 @@ class Pipeline:
         def starting() -> Iterator[StreamingQuery]:
             for load in self.loads:
                 yield self.loader.start(load, schedule)
-            # A merge takes whole loads, so that its position in time is exact.
-            unlimited = Schedule(schedule.every_seconds)
-            yield from start_merges(self.warehouse, self.feeds, unlimited, self.marts)
+            # One landed file can become many Bronze files, so a merge must not go by their number.
+            by_size = replace(schedule, max_files=None)
+            yield from start_merges(self.warehouse, self.feeds, by_size, self.marts)
 
         self._create_tables()
         return start_all(starting())

@@ -2,4 +2,6 @@
 
 Jobs that store tables also take a `warehouse_dir`. Given the same one again, they go on from where
 they stopped. Without one they work in scratch space that lasts as long as the application.
+Change feeds and landed files are looked for in the folder that is read, unless a `changes_dir` or
+`landing_dir` is given.
 """

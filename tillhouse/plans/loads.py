@@ -82,14 +82,14 @@ def load_rejects(
 
 
 def landing_backfill(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Add to existing Bronze tables the landed files whose names they lack, and report per file.
-
-    `data_dir` holds both the landing area and the Bronze extracts.
-    """
+    """Add to existing Bronze tables the landed files whose names they lack, and report per file."""
     warehouse = warehouse_over(spark, data_dir, warehouse_dir, *FEEDS)
-    loader = Loader(open_landing(spark, data_dir), warehouse)
+    loader = Loader(open_landing(spark, landing_dir or data_dir), warehouse)
 
     def backfill(load: Load) -> DataFrame:
         known_before = loader.known_files(load)

@@ -72,12 +72,15 @@ def daily_sales_ordered_export(
 
 
 def daily_sales_incremental_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    changes_dir: str | None = None,
 ) -> DataFrame:
     """Apply the sales change feed, then rewrite only the dates of the mart that it touched."""
     warehouse = warehouse_over(spark, data_dir, warehouse_dir, POS)
     run_merges(warehouse, [POS], [DAILY_SALES])
-    merge_changes(warehouse.silver(POS), POS, read_changes(spark, data_dir, POS))
+    merge_changes(warehouse.silver(POS), POS, read_changes(spark, changes_dir or data_dir, POS))
     DAILY_SALES.refresh(warehouse)
     return DAILY_SALES.read(warehouse).drop("date_update")
 

@@ -38,24 +38,33 @@ def erp_silver_merge(
 
 
 def pos_change_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    changes_dir: str | None = None,
 ) -> DataFrame:
     """Apply the sales change feed to Silver, after all Bronze rows, and return Silver."""
-    return _changed(spark, data_dir, warehouse_dir, POS)
+    return _changed(_merged(spark, data_dir, warehouse_dir, POS), POS, changes_dir or data_dir)
 
 
 def sensor_change_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    changes_dir: str | None = None,
 ) -> DataFrame:
     """Apply the sensor change feed to Silver, after all Bronze rows, and return Silver."""
-    return _changed(spark, data_dir, warehouse_dir, IOT)
+    return _changed(_merged(spark, data_dir, warehouse_dir, IOT), IOT, changes_dir or data_dir)
 
 
 def erp_change_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    changes_dir: str | None = None,
 ) -> DataFrame:
     """Apply the order change feed to Silver, after all Bronze rows, and return Silver."""
-    return _changed(spark, data_dir, warehouse_dir, ERP)
+    return _changed(_merged(spark, data_dir, warehouse_dir, ERP), ERP, changes_dir or data_dir)
 
 
 def pos_silver_rebuild(
@@ -78,7 +87,8 @@ def pending_changes(
     warehouse = warehouse_over(spark, data_dir, warehouse_dir, *FEEDS)
 
     def pending(feed: Feed) -> DataFrame:
-        if is_extract and positions.position(warehouse, feed) is None:
+        consumed_before, _ = positions.position(warehouse, feed)
+        if is_extract and consumed_before is None:
             rows = warehouse.bronze(feed.name).read()
             positions.advance(warehouse, feed, positions.days_back(feed, rows, backlog_days))
         return positions.pending_rows(warehouse, feed).select(
@@ -120,9 +130,6 @@ def _merged(spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed:
     return warehouse
 
 
-def _changed(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed
-) -> DataFrame:
-    warehouse = _merged(spark, data_dir, warehouse_dir, feed)
-    merge_changes(warehouse.silver(feed), feed, read_changes(spark, data_dir, feed))
+def _changed(warehouse: Warehouse, feed: Feed, changes_dir: str) -> DataFrame:
+    merge_changes(warehouse.silver(feed), feed, read_changes(warehouse.spark, changes_dir, feed))
     return stored_silver(warehouse, feed)

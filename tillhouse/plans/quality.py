@@ -12,7 +12,7 @@ from tillhouse.sources.landing import open_landing
 def landing_load_audit(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
-    """Compare Bronze with the landing area, by default in `data_dir` too, file by file."""
+    """Find landed files that are unloaded, loaded twice, overwritten or gone."""
     listing = open_landing(spark, landing_dir or data_dir).listing()
     return loads.landing_audit(listing, {feed: bronze(spark, data_dir, feed) for feed in FEEDS})
 

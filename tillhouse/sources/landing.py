@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse import schemas
 from tillhouse.operators.joins import join_per_key
+from tillhouse.runtime import spread
 from tillhouse.schemas import ERP, IOT, POS, Feed
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.table import EVERY_FILE
@@ -50,7 +51,8 @@ class Landing(ABC):
         return self._open(feed, self.spark.readStream.options(**EVERY_FILE, **options))
 
     def unpack(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        return self._number_lines(rows) if feed == POS else rows
+        """Stored rows in the form that the feed's parser takes."""
+        return self._number_lines(rows) if feed == POS else spread(rows)
 
     def splits_files(self, feed: Feed) -> bool:
         """Whether the rows of one file can arrive in more than one micro-batch."""

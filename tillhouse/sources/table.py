@@ -94,16 +94,20 @@ class Table:
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
-    def stream(self, options: Mapping[str, Any] | None = None) -> DataFrame:
-        """Every row ever appended, once. Only meaningful for tables that are never rewritten."""
+    def stream(self, options: Mapping[str, Any], *file_metadata: Column) -> DataFrame:
+        """Every row ever appended, once, with any columns made from its file's `_metadata`.
+
+        Only meaningful for tables that are never rewritten.
+        """
         self.create()
         snapshot = self.snapshot()
         reader = self.spark.readStream.schema(snapshot.schema).options(
-            recursiveFileLookup=True, **EVERY_FILE, **(options or {})
+            recursiveFileLookup=True, **EVERY_FILE, **options
         )
         # A stream takes a single file only if its path is a pattern.
         adopted = ["{}/{{{}}}".format(*path.rsplit("/", 1)) for path in snapshot.adopted_folders]
-        return reduce(DataFrame.union, map(reader.parquet, [*adopted, self.path]))
+        streams = map(reader.parquet, [*adopted, self.path])
+        return reduce(DataFrame.union, (each.select("*", *file_metadata) for each in streams))
 
     def append(self, rows: DataFrame) -> None:
         self.snapshot().commit(rows)
@@ -226,7 +230,7 @@ class Snapshot:
         }
         self.table.folder.write_text(f"{draft}/{_NOTE}", json.dumps(note))
         self.table.folder.rename(draft, name)
-        _log.info("published %s/%s %s", self.table.path, name, marks or "")
+        _log.info("published %s/%s", self.table.path, name)
 
     def replace(self, rows: DataFrame | None, marks: Marks = None) -> None:
         """Publish a version that holds only `rows`."""

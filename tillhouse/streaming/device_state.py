@@ -52,7 +52,7 @@ def start_device_state(warehouse: Warehouse, schedule: Schedule = ONCE) -> Strea
         snapshot = table.snapshot()
         snapshot.replace(_overlaid(snapshot.read(), batch.rows))
 
-    events = warehouse.bronze(IOT.name).stream(schedule.source_options)
+    events = warehouse.bronze(IOT.name).stream(schedule.source_options(warehouse.spark))
     return start_stream(device_state(events), table, upsert, schedule, output_mode="update")
 
 

@@ -37,7 +37,7 @@ def distinct_events_table(warehouse: Warehouse) -> Table:
 def start_distinct_events(warehouse: Warehouse, schedule: Schedule = ONCE) -> StreamingQuery:
     """Keep each event's first delivery, its number of `copies`, and whether they differ."""
     table = distinct_events_table(warehouse)
-    events = warehouse.bronze(IOT.name).stream(schedule.source_options)
+    events = warehouse.bronze(IOT.name).stream(schedule.source_options(warehouse.spark))
     singles = events.where(F.isnotnull("event_id")).withColumns(
         {"copies": F.lit(1), "conflicting": F.lit(False)}
     )

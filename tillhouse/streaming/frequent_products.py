@@ -33,7 +33,7 @@ def start_product_counters(warehouse: Warehouse, schedule: Schedule = ONCE) -> S
             counters = update_counters(snapshot.read(), batch.rows, "product_sku", COUNTERS)
             snapshot.replace(counters, {**batch.marks, _ROWS_SEEN: rows_seen})
 
-    sales = warehouse.bronze(POS.name).stream(schedule.source_options)
+    sales = warehouse.bronze(POS.name).stream(schedule.source_options(warehouse.spark))
     return start_stream(sales.select("product_sku").dropna(), table, count, schedule)
 
 

@@ -20,9 +20,6 @@ from tillhouse.sources.records import is_accepted, is_rejected
 from tillhouse.streaming.runner import ONCE, MicroBatch, Schedule, await_all, start_stream
 from tillhouse.warehouse import DOCUMENTS, Warehouse
 
-# A micro-batch is cached while it is written, so a backlog is taken in pieces of about this size.
-BYTES_PER_CORE = 256 << 20
-
 _ADOPTED = "adopted_files_listed"
 
 
@@ -68,10 +65,8 @@ class Loader:
     def start(self, load: Load, schedule: Schedule = ONCE) -> StreamingQuery:
         """Watch the landing area, the files already there included."""
         self.known_files(load)
-        cores = self.warehouse.spark.sparkContext.defaultParallelism
-        limit = schedule.source_options or {"maxBytesPerTrigger": cores * BYTES_PER_CORE}
         return start_stream(
-            self.landing.watch(load.feed, limit),
+            self.landing.watch(load.feed, schedule.source_options(self.warehouse.spark)),
             self.warehouse.bronze(load.table),
             lambda batch: self._load_batch(load, batch),
             schedule,

@@ -13,9 +13,10 @@ from tillhouse.marts.mart import Mart
 from tillhouse.schemas import Feed
 from tillhouse.silver.merges import merge_backlog, merge_scheduled
 from tillhouse.sources.table import Marks, Snapshot
-from tillhouse.streaming.positions import advance_past
+from tillhouse.streaming.positions import advance_past, bronze_file
 from tillhouse.streaming.runner import (
     EVERY_TWO_MINUTES,
+    IN_ONE_BATCH,
     ONCE,
     MicroBatch,
     Schedule,
@@ -58,7 +59,7 @@ def catch_up(warehouse: Warehouse, feed: Feed) -> None:
 
     This uses the schedule's checkpoint, so when the schedule resumes it finds nothing left to add.
     """
-    await_all([_start(warehouse, feed, merge_backlog, ONCE)])
+    await_all([_start(warehouse, feed, merge_backlog, IN_ONE_BATCH)])
 
 
 def rebuild_silver(warehouse: Warehouse, feed: Feed) -> None:
@@ -89,4 +90,5 @@ def _start(
         advance_past(warehouse, feed, batch.rows)
         afterwards()
 
-    return start_stream(bronze.stream(schedule.source_options), silver, merge_batch, schedule)
+    new_rows = bronze.stream(schedule.source_options(warehouse.spark), bronze_file())
+    return start_stream(new_rows, silver, merge_batch, schedule)

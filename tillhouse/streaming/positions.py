@@ -1,12 +1,14 @@
 """How far each Silver merge has read its Bronze table, for looking at what is still to come.
 
 What a merge takes next is decided by its streaming checkpoint. The position kept here says the same
-in terms of load time, so that anyone can look at the backlog without consuming it.
+in terms of load time, so that anyone can look at the backlog without consuming it. A micro-batch
+can end within a load, so the Bronze files already taken from the last one are listed as well.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import day_of, wall_clock
@@ -15,25 +17,40 @@ from tillhouse.silver.changes import as_inserts
 from tillhouse.warehouse import Warehouse
 
 _CONSUMED_BEFORE = "consumed_before"
+_CONSUMED_FILES = "consumed_files"
 
 
-def position(warehouse: Warehouse, feed: Feed) -> datetime | None:
-    """The instant before which every loaded row has been consumed; None if none has."""
-    stored = warehouse.merge_position(feed).snapshot().marks.get(_CONSUMED_BEFORE)
-    return datetime.fromisoformat(stored) if stored else None
+def bronze_file() -> Column:
+    """The Parquet file that holds a Bronze row."""
+    return F.col("_metadata.file_path").alias("bronze_file")
 
 
-def advance(warehouse: Warehouse, feed: Feed, instant: datetime | None) -> None:
+def position(warehouse: Warehouse, feed: Feed) -> tuple[datetime | None, list[str]]:
+    """The instant before which every loaded row has been consumed, if any has, and the files that
+    have been consumed although they reach that instant."""
+    marks = warehouse.merge_position(feed).snapshot().marks
+    if not marks:
+        return None, []
+    return datetime.fromisoformat(marks[_CONSUMED_BEFORE]), marks[_CONSUMED_FILES]
+
+
+def advance(
+    warehouse: Warehouse, feed: Feed, instant: datetime | None, files: Sequence[str] = ()
+) -> None:
     """Move the position forward to `instant`. It never moves back."""
-    if instant and instant > (position(warehouse, feed) or datetime.min):
-        marks = {_CONSUMED_BEFORE: instant.isoformat()}
+    reached, earlier_files = position(warehouse, feed)
+    if instant and instant >= (reached or instant):
+        consumed = {*files, *earlier_files} if instant == reached else files
+        marks = {_CONSUMED_BEFORE: instant.isoformat(), _CONSUMED_FILES: sorted(consumed)}
         warehouse.merge_position(feed).snapshot().commit(marks=marks)
 
 
 def advance_past(warehouse: Warehouse, feed: Feed, consumed: DataFrame) -> None:
-    """Move the position to just after the latest of some Bronze rows."""
-    if latest := consumed.agg(F.max(feed.load_time)).first()[0]:
-        advance(warehouse, feed, latest + timedelta.resolution)
+    """Move the position past a micro-batch of rows with their `bronze_file`."""
+    # A row per file of the micro-batch: no more than the stream's checkpoint lists.
+    files = consumed.groupBy("bronze_file").agg(F.max(feed.load_time)).collect()
+    latest = max((loaded for _, loaded in files), default=None)
+    advance(warehouse, feed, latest, [file for file, loaded in files if loaded == latest])
 
 
 def days_back(feed: Feed, bronze: DataFrame, days: int) -> datetime | None:
@@ -43,8 +60,10 @@ def days_back(feed: Feed, bronze: DataFrame, days: int) -> datetime | None:
 
 
 def pending_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The Bronze rows at or after the position, with change columns. Looking moves nothing."""
-    rows = warehouse.bronze(feed.name).read()
-    if since := position(warehouse, feed):
-        rows = rows.where(F.col(feed.load_time) >= wall_clock(since))
-    return as_inserts(rows)
+    """The Bronze rows beyond the position, with change columns. Looking moves nothing."""
+    bronze = warehouse.bronze(feed.name).read()
+    since, consumed_files = position(warehouse, feed)
+    if since:
+        is_consumed = bronze_file().isin(consumed_files)
+        bronze = bronze.where((F.col(feed.load_time) >= wall_clock(since)) & ~is_consumed)
+    return as_inserts(bronze)

@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.periods import BATCH_SECONDS
@@ -18,15 +18,21 @@ _PROGRESS = "stream"
 class Schedule:
     """When a stream runs: at an interval, or else once over everything that has arrived.
 
-    `max_files` bounds the size of a micro-batch; further files wait for the next one.
+    A backlog is taken in pieces, which bounds what is cached and what a restart repeats. A piece
+    has `max_files` files if that is set, or else about `bytes_per_core` for each core.
     """
 
     every_seconds: float | None = None
     max_files: int | None = None
+    bytes_per_core: int | None = 256 << 20
 
-    @property
-    def source_options(self) -> dict[str, Any]:
-        return {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
+    def source_options(self, spark: SparkSession) -> dict[str, Any]:
+        if self.max_files:
+            return {"maxFilesPerTrigger": self.max_files}
+        if self.bytes_per_core:
+            cores = spark.sparkContext.defaultParallelism
+            return {"maxBytesPerTrigger": cores * self.bytes_per_core}
+        return {}
 
     @property
     def trigger(self) -> dict[str, Any]:
@@ -36,6 +42,7 @@ class Schedule:
 
 
 ONCE = Schedule()
+IN_ONE_BATCH = Schedule(bytes_per_core=None)
 EVERY_TWO_MINUTES = Schedule(every_seconds=BATCH_SECONDS)
 
 
