@@ -31,21 +31,27 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def rename(self, old_name: str, new_name: str) -> None:
         """Rename a subfolder in one step; an existing one of the new name is an error."""
         is_taken = self.has(new_name)
