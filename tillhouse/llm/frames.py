@@ -47,9 +47,10 @@ def with_value(docs: DataFrame, name: str, per_text: DataFrame, value: Column) -
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
+    """Add each field of a costly struct as a column."""
     name = free_name(rows, "record")
-    packed = rows.withColumn(name, record)
+    # Behind a generator it is computed once. Spark would otherwise repeat it for a later filter.
+    packed = rows.withColumn(name, F.explode_outer(F.array(record)))
     fields = packed.schema[name].dataType.names
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
@@ -68,6 +69,17 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def count_below(ascending: Column, bound: Column) -> Column:
+    """How many elements of a sorted array are less than `bound`, by binary search."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) < bound, further).otherwise(count)
+
+    top_bit = F.log2(F.size(ascending) + 0.5).cast("int")
+    return F.aggregate(F.sequence(F.greatest(top_bit, F.lit(0)), F.lit(0)), F.lit(0), advance)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Materialize `rows` in the shared folder, and free the shuffle files that led to them."""
     with _setting(rows.sparkSession, _DROP_SHUFFLES, "true"):

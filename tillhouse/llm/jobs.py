@@ -7,10 +7,26 @@ The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quali
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import WORD, text_bytes
+from tillhouse.llm.frames import WORD, stored, text_bytes
+from tillhouse.llm.packing import cut_documents, pack
 from tillhouse.llm.phrase_dedup import remove_repeated_passages
+from tillhouse.llm.quality import fit_quality, text_statistics
+from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.simhash import near_copy_groups
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
+from tillhouse.llm.token_store import read_token_store, write_token_store
+from tillhouse.llm.tokenizing import TokenizerFile
+from tillhouse.llm.top_k import quantized, top_inner_products
+from tillhouse.llm.trie_bpe import round_trip
+from tillhouse.runtime import scratch_path
+
+BYTE_BPE = "byte_bpe_50k.json"
+WORD_BPE = "word_bpe_49k.json"
+
+QUALITY_THRESHOLD = 0.7
+
+# What a stored row takes besides its text.
+_ROW_OVERHEAD_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,5 +62,89 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's byte-level BPE ids, and the text that they decode to."""
+    tokenizer = TokenizerFile.open(spark, BYTE_BPE, tokenizer_dir)
+    return round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 greatest inner products of every twentieth embedding, in steps of 1/64."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    return top_inner_products(vectors, is_query=F.col("vec_id") % 20 == 0, k=20)
+
+
+def stored_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents to a token store, by default in scratch space, and read them back."""
+    store_dir = store_dir or f"{scratch_path(spark)}/tokens"
+    tokenizer = TokenizerFile.open(spark, WORD_BPE, tokenizer_dir)
+    write_token_store(read_table(spark, data_dir, "documents"), store_dir, tokenizer, end_id=2)
+    return _with_checksum(read_token_store(spark, store_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    statistics = stored(docs.select("doc_id", text_statistics().alias("statistics")))
+    model = fit_quality(statistics, training_labels(spark, data_dir))
+    scores = statistics.select(
+        "doc_id", _is_held_out().alias("held_out"), model.score(F.col("statistics")).alias("score")
+    )
+    return scores.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among sequences of 1,024 tokens."""
+    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`packed_pieces` of any documents."""
+    tokenizer = TokenizerFile.open(docs.sparkSession, BYTE_BPE, tokenizer_dir)
+    pieces = cut_documents(docs, tokenizer, end_id=0, capacity=1024)
+    return pack(_with_checksum(pieces), capacity=1024).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 40 shards of equal bytes, cut by language, source and size."""
+    described = read_table(spark, data_dir, "documents").select(
+        *("doc_id", "lang", "source"),
+        (F.length(text_bytes()).cast("long") + _ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+    )
+    placed = assign_shards(
+        described, F.col("size"), ["lang", "source", "size"], shards=40, tie=["doc_id", "text_crc32"]
+    )
+    return placed.select(
+        *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda sum, span: sum + span.stop - span.start)

@@ -7,13 +7,13 @@ of a document goes only to the one automaton that can match it, so the work does
 number of shards, and no automaton is ever broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -49,6 +49,28 @@ def remove_repeated_passages(
     return cleaned.drop(name).withColumn("kept", F.col("kept").cast("string"))
 
 
+def drop_repeated_passages(
+    docs: DataFrame,
+    min_words: int = 50,
+    derived: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
+    """Apply `remove_repeated_passages` to `text`, and drop the rows that lose all their words.
+
+    The columns stay the same. Those among `derived` are computed anew from each shortened text.
+    Rows that lose nothing are left exactly as they are, null texts included.
+    """
+    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    is_cut = F.size("removed") > 0
+    loses_all = F.exists("removed", lambda run: run.stop - run.start == F.col("n_words"))
+    row = F.col("row")
+    for name, derive in {"text": lambda kept: kept, **(derived or {})}.items():
+        if name in docs.columns:
+            anew = derive(F.col("kept")).cast(docs.schema[name].dataType)
+            row = row.withField(name, F.when(is_cut, anew).otherwise(F.col("row")[name]))
+    cleaned = remove_repeated_passages(wrapped, min_words).where(~loses_all)
+    return cleaned.select(row.alias("row")).select("row.*")
+
+
 class _PhraseMatcher(Matcher):
     def symbols(self, body: bytes) -> np.ndarray:
         words = body.split()

@@ -1,7 +1,8 @@
 """Running this package's Arrow functions on the executors."""
 
-import functools
 import io
+import threading
+import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -18,16 +19,20 @@ from tillhouse.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_ARCHIVE = "tillhouse-modules.zip"
+_SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_SHIPPING = threading.Lock()
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that `function` makes of each partition's Arrow batches."""
-    _ship_package(rows.sparkSession.sparkContext)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def arrow_column(function: Callable[..., pa.Array], data_type: str, *columns: Column) -> Column:
     """A column that `function` computes from Arrow arrays. Other columns stay in the JVM."""
-    _ship_package(SparkSession.active().sparkContext)
+    ship_package(SparkSession.active())
     return F.arrow_udf(function, data_type)(*columns)
 
 
@@ -47,18 +52,18 @@ def slices_by_size(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         start = stop
 
 
-@functools.cache
-def _ship_package(context: SparkContext) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, wherever the application itself found it."""
     package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # It came as an archive through --py-files, which the executors get as well.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    folder = Folder(spark, scratch_path(spark))
-    folder.write_bytes("tillhouse-modules.zip", content.getvalue())
-    context.addPyFile(f"{folder.path}/tillhouse-modules.zip")
+    with _SHIPPING:
+        # A package that is no folder came through --py-files, which the executors get as well.
+        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, scratch_path(spark))
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
+        _SHIPPED_TO.add(spark.sparkContext)
