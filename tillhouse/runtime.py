@@ -1,13 +1,18 @@
 """Helpers for running jobs: scratch space, intermediate results and side-by-side jobs."""
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import Folder
@@ -15,6 +20,10 @@ from tillhouse.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ARCHIVE = "tillhouse-modules.zip"
+_SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_SHIPPING = threading.Lock()
+
 
 def scratch_path(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -27,11 +36,28 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, wherever the application itself found it."""
+    package = Path(__file__).parents[1]
+    with _SHIPPING:
+        # A package that is no folder came through --py-files, which the executors get as well.
+        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, scratch_path(spark))
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
