@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import stored
-from tillhouse.llm.workers import ship_package
+from tillhouse.runtime import ship_package
 
 _BUCKET_ROWS = 1024
 _BUCKET_LENGTH_RATIO = 0.9

@@ -1,28 +1,17 @@
 """Running this package's Arrow functions on the executors."""
 
-import io
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import scratch_path
-from tillhouse.sources.folders import Folder
+from tillhouse.runtime import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
-_ARCHIVE = "tillhouse-modules.zip"
-_SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-_SHIPPING = threading.Lock()
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that `function` makes of each partition's Arrow batches."""
@@ -50,20 +39,3 @@ def slices_by_size(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield slice(start, stop)
         start = stop
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, wherever the application itself found it."""
-    package = Path(__file__).parents[1]
-    with _SHIPPING:
-        # A package that is no folder came through --py-files, which the executors get as well.
-        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, scratch_path(spark))
-        folder.write_bytes(_ARCHIVE, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
-        _SHIPPED_TO.add(spark.sparkContext)
