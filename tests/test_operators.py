@@ -113,8 +113,7 @@ def test_huge_baskets_count_without_their_billions_of_pairs(spark):
     assert found.count() == len(everything) + len(expected)
 
 
-@pytest.mark.parametrize("values_per_task", [1000, 20])
-def test_sigma_clipping_equals_a_plain_loop(spark, draw, values_per_task):
+def test_sigma_clipping_equals_a_plain_loop(spark, draw):
     series = {
         "spiky": [draw.gauss(4, 1) for _ in range(200)] + [30.0, -500.0, 9000.0],
         "constant": [0.1] * 50,
@@ -135,7 +134,7 @@ def test_sigma_clipping_equals_a_plain_loop(spark, draw, values_per_task):
 
     pairs = [(key, value) for key, values in series.items() for value in values]
     rows = frame(spark, "key string, value double", pairs)
-    result = sigma_clip(rows, ["key"], "value", values_per_task=values_per_task)
+    result = sigma_clip(rows, ["key"], "value")
     assert_same_rows(result, [dict(zip(result.columns, row, strict=True)) for row in expected])
 
 
@@ -161,3 +160,20 @@ def test_history_follows_each_days_majority(spark):
         ("k", 2, "new", day(4), day(9), False),
         ("k", 3, "old", day(9), None, True),
     ]
+
+
+def test_a_stuck_sensor_keeps_its_row_however_long_its_series(spark):
+    stuck = spark.range(1_000_001).select(F.lit("stuck").alias("key"), F.lit(9999999.9).alias("v"))
+    expected = ("stuck", 0, 1_000_001, 0, 9999999.9, 9999999.9, 9999999.9)
+    assert tuples_of(sigma_clip(stuck, ["key"], "v")) == [expected]
+
+
+def test_history_keeps_keys_with_attributes_that_are_never_known(spark):
+    facts = [("k", day(0), None, None), ("k", day(1), "old", None), ("k", day(2), None, None)]
+    facts += [("k", day(3), "new", None), ("k", None, "stray", None), ("undated", None, None, 7)]
+    rows = frame(spark, "key string, day date, name string, size int", facts)
+    assert tuples_of(attribute_history(rows, "key", "day", ["name", "size"])) == [
+        ("k", 1, "old", None, day(0), day(3), False),
+        ("k", 2, "new", None, day(3), None, True),
+        ("undated", 1, None, 7, None, None, True),
+    ]

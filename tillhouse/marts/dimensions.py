@@ -23,7 +23,8 @@ def store_dimension(sales: DataFrame) -> DataFrame:
 
 def product_dimension(sales: DataFrame) -> DataFrame:
     """The periods in which each product kept its name, its categories and its shelf price."""
-    priced = sales.where(F.col("unit_price") > 0)
+    # Cleaning has turned unknown and negative prices into 0.
+    priced = sales.withColumn("unit_price", F.nullif("unit_price", F.lit(0)))
     attributes = ["product_name", "category", "subcategory", "unit_price"]
     return attribute_history(priced, "product_sku", "transaction_date", attributes)
 

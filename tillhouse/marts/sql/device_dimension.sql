@@ -1,9 +1,9 @@
-WITH facts AS (
-    SELECT device_id AS id, events_ts::DATE AS day,
-        struct_pack(
-            event_type, store_id := upper(trim(store_id)), store_floor_sensor, firmware
-        ) AS described
+WITH facts (id, day, a, b, c, d) AS (
+    SELECT device_id, events_ts::DATE,
+        event_type, upper(trim(store_id)), store_floor_sensor, firmware
     FROM {sensor_silver_merge}
-    WHERE events_ts || event_type || store_id || store_floor_sensor || firmware IS NOT NULL
 )
-SELECT * RENAME (id AS device_id) FROM {attribute_history}
+SELECT * RENAME (
+    id AS device_id, a AS event_type, b AS store_id, c AS store_floor_sensor, d AS firmware
+)
+FROM {attribute_history}

@@ -1,7 +1,8 @@
-WITH facts AS (
-    SELECT product_sku AS id, transaction_date AS day,
-        struct_pack(product_name, category, subcategory, unit_price) AS described
+WITH facts (id, day, a, b, c, d) AS (
+    SELECT product_sku, transaction_date, product_name, category, subcategory, nullif(unit_price, 0)
     FROM {pos_silver_merge}
-    WHERE transaction_date || product_name || category || subcategory IS NOT NULL AND unit_price > 0
 )
-SELECT * RENAME (id AS product_sku) FROM {attribute_history}
+SELECT * RENAME (
+    id AS product_sku, a AS product_name, b AS category, c AS subcategory, d AS unit_price
+)
+FROM {attribute_history}

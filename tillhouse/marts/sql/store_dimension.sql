@@ -1,7 +1,6 @@
-WITH facts AS (
-    SELECT upper(trim(store_id)) AS id, transaction_date AS day,
-        struct_pack(store_name, store_city, store_region) AS described
+WITH facts (id, day, a, b, c, d) AS (
+    SELECT upper(trim(store_id)), transaction_date, store_name, store_city, store_region, 0
     FROM {pos_silver_merge}
-    WHERE transaction_date || store_name || store_city || store_region IS NOT NULL
 )
-SELECT * RENAME (id AS store_id) FROM {attribute_history}
+SELECT * EXCLUDE (d) RENAME (id AS store_id, a AS store_name, b AS store_city, c AS store_region)
+FROM {attribute_history}

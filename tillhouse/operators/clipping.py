@@ -1,90 +1,61 @@
 """Iterative sigma clipping of many series at once.
 
 A pass removes all values further from the mean than `sigmas` standard deviations; passes repeat
-until one removes nothing. A series of bounded length does all its passes inside one task. Longer
-ones are never gathered: each pass is an aggregation over the values still within their bounds.
+until one removes nothing. Each pass is one aggregation over distinct values with their counts, so no
+series is gathered in a task. Settled series are retired, and later passes read only the others.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_per_key
 from tillhouse.runtime import materialize
 
-# Added to the reach, so that rounding errors remove nothing from a constant series.
+# Added to the reach, so that rounding errors remove nothing from a nearly constant series.
 SLACK = 1e-6
 
-_RESULT = "rounds int, kept bigint, removed bigint, mean double, lowest double, highest double"
 
-
-def sigma_clip(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    sigmas: float = 3.0,
-    values_per_task: int = 1_000_000,
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3.0) -> DataFrame:
     """Per series of non-null values: the `rounds` that removed something, the numbers `kept` and
     `removed`, and the `mean`, `lowest` and `highest` of the kept values."""
-    values = materialize(rows.select(*keys, F.col(value).alias("value")))
-    lengths = values.groupBy(*keys).agg(F.count("*").alias("length"))
-    long_series = lengths.where(F.col("length") > values_per_task)
-    if long_series.isEmpty():
-        return _clip_in_tasks(values, keys, sigmas)
-    short = join_per_key(values, long_series, keys, "left_anti")
-    return _clip_in_tasks(short, keys, sigmas).unionByName(
-        _clip_by_passes(values, long_series, keys, sigmas)
+    if sigmas <= 1:
+        raise ValueError("with sigmas of 1 or less, a pass could remove a whole series")
+    counted = materialize(rows.groupBy(*keys, F.col(value).alias("value")).count())
+    # Sums are taken around a median, which is one of the values and within a deviation of the mean.
+    centres = counted.groupBy(*keys).agg(
+        F.percentile_approx("value", 0.5, 100).alias("centre"), F.sum("count").alias("length")
     )
-
-
-def _clip_in_tasks(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    def clip(series: pa.Table) -> pa.Table:
-        kept = series["value"].to_numpy()
-        passes = 0
-        while (far := abs(kept - kept.mean()) > sigmas * kept.std() + SLACK).any():
-            kept = kept[~far]
-            passes += 1
-        summary = {
-            "rounds": pa.array([passes], pa.int32()),
-            "kept": [len(kept)],
-            "removed": [len(series) - len(kept)],
-            "mean": [kept.mean()],
-            "lowest": [kept.min()],
-            "highest": [kept.max()],
-        }
-        return pa.table({key: series[key][:1] for key in keys} | summary)
-
-    schema = f"{values.select(*keys).schema.toDDL()}, {_RESULT}"
-    return values.groupBy(*keys).applyInArrow(clip, schema)
-
-
-def _clip_by_passes(
-    values: DataFrame, lengths: DataFrame, keys: Sequence[str], sigmas: float
-) -> DataFrame:
-    """What is kept of a series is always an interval, so two bounds are all the state it needs."""
-    start = {"rounds": 0, "floor": float("-inf"), "ceiling": float("inf")}
-    state = lengths.withColumns({name: F.lit(first) for name, first in start.items()})
-    within_bounds = F.col("value").between(F.col("floor"), F.col("ceiling"))
-    reach = sigmas * F.col("deviation") + SLACK
-    removes = (F.col("floor") > F.col("lowest")) | (F.col("ceiling") < F.col("highest"))
-    while True:
-        state = materialize(
-            join_per_key(values, state, keys, "inner", within_bounds)
-            .groupBy(*keys, "length", "rounds")
-            .agg(
-                F.count("*").alias("kept"),
-                F.avg("value").alias("mean"),
-                F.stddev_pop("value").alias("deviation"),
-                F.min("value").alias("lowest"),
-                F.max("value").alias("highest"),
-            )
-            .withColumn("floor", F.greatest("lowest", F.nanvl(F.col("mean") - reach, "lowest")))
-            .withColumn("ceiling", F.least("highest", F.col("mean") + reach))
-            .withColumn("rounds", F.col("rounds") + removes.cast("int"))
+    remaining = materialize(join_per_key(counted, centres, keys))
+
+    results = []
+    while not results or not remaining.isEmpty():
+        series = materialize(_measured(remaining, keys, sigmas))
+        results.append(series.where("is_settled").withColumn("rounds", F.lit(len(results))))
+        unsettled = series.where("NOT is_settled").select(*keys, "mean", "reach")
+        is_near = F.abs(F.col("value") - F.col("mean")) <= F.col("reach")
+        remaining = materialize(join_per_key(remaining, unsettled, keys, "left_semi", is_near))
+    figures = ("rounds", "kept", "removed", "mean", "lowest", "highest")
+    return reduce(DataFrame.union, results).select(*keys, *figures)
+
+
+def _measured(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """Each series' figures, how far from its mean it may reach, and whether it stays within that."""
+    offset, kept = F.col("value") - F.col("centre"), F.sum("count")
+    shift = F.sum(offset * F.col("count")) / kept
+    variance = F.sum(offset * offset * F.col("count")) / kept - shift * shift
+    furthest = F.greatest(F.col("highest") - F.col("mean"), F.col("mean") - F.col("lowest"))
+    return (
+        values.groupBy(*keys, "centre", "length")
+        .agg(
+            kept.alias("kept"),
+            (F.col("length") - kept).alias("removed"),
+            (F.col("centre") + shift).alias("mean"),
+            (sigmas * F.sqrt(F.abs(variance)) + SLACK).alias("reach"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
         )
-        if state.where(removes).isEmpty():
-            removed = (F.col("length") - F.col("kept")).alias("removed")
-            return state.select(*keys, "rounds", "kept", removed, "mean", "lowest", "highest")
+        .withColumn("is_settled", F.expr("lowest = highest") | (furthest <= F.col("reach")))
+    )

@@ -2,34 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.logic import present
 from tillhouse.functions.periods import day_of
 
 
 def attribute_history(
     facts: DataFrame, key: str, dated_by: str, attributes: Sequence[str]
 ) -> DataFrame:
-    """One row per period in which a key kept its attributes. Incomplete facts have no say.
+    """One row per period in which a key kept its attributes. Every non-null key gets one at least.
 
-    Each day goes by the values on most of its facts, so a stray row starts no period and a window
-    holds one row per day. `valid_to` is the first day of the next period, and null for the last.
+    Each attribute goes by its value on most of a day's facts, so a stray row starts no period and a
+    window holds one row per day. Nulls have no say: an attribute keeps its last known value, and is
+    null only if no fact of the key has it. `valid_to` is the first day of the next period, and null
+    for the last. A key without any dated fact has one period without a start.
     """
-    most_used = F.min(F.struct(-F.col("count"), "described"))["described"]
+    calendar = Window.partitionBy(key).orderBy(F.asc_nulls_last("valid_from"))
+    ever = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def most_used(name: str) -> Column:
+        return F.min(F.when(F.isnotnull(name), F.struct(-F.col("count"), name)))[name].alias(name)
+
+    def known(name: str) -> Column:
+        return F.coalesce(F.last(name, True).over(calendar), F.first(name, True).over(ever))
+
+    day = [key, "valid_from"]
     days = (
-        facts.where(present(key, dated_by, *attributes))
-        .withColumns({"valid_from": day_of(dated_by), "described": F.struct(*attributes)})
-        .groupBy(key, "valid_from", "described")
+        facts.where(F.isnotnull(key))
+        .withColumn("valid_from", day_of(dated_by))
+        .groupingSets([[*day, name] for name in attributes], *day, *attributes)
         .count()
-        .groupBy(key, "valid_from")
-        .agg(most_used.alias("described"))
+        .groupBy(day)
+        .agg(*map(most_used, attributes))
+        .select(*day, F.struct(*(known(name).alias(name) for name in attributes)).alias("described"))
     )
-    calendar = Window.partitionBy(key).orderBy("valid_from")
+    has_changed = F.isnotnull("valid_from") & (F.col("described") != F.col("before"))
     return (
         days.withColumn("before", F.lag("described").over(calendar))
-        .where(~F.col("described").eqNullSafe(F.col("before")))
+        .where(F.isnull("before") | has_changed)
         .select(
             key,
             F.row_number().over(calendar).alias("version_no"),
