@@ -105,3 +105,23 @@ def test_a_file_gives_the_elements_of_its_outer_array_or_its_one_value(spark):
     expected = {"[]": 0, '\n[{"a": 1},\n 2, [3, 4]]': 3, '{"a": 1}': 1, "7": 1, "null": 1}
     expected |= dict.fromkeys(["", " ", '[{"a": 1}, {', "[1] [2]", "[1], [2]", "1, 2", "[NaN]"])
     assert results(spark, count, expected) == expected
+
+
+def test_a_value_reads_the_same_whatever_stands_beside_it(spark):
+    def values(text):
+        parsed = documents.parse_document(text, "a: struct<v: string>, b: array<struct<v: string>>")
+        return F.array_prepend(parsed["b"]["v"], parsed["a"]["v"])
+
+    start = '{"a": {"v": 2.0}, "b": [{"v": 1.50}, {"v": 1e3}, '
+    neighbours = ["null", "7", '"{\\"v\\": 1}"', "[]"]
+    expected = {f"{start}{each}]}}": ["2.0", "1.5", "1000.0", None] for each in neighbours}
+    assert results(spark, values, expected) == expected
+
+
+def test_a_huge_amount_counts_or_fails_but_never_vanishes(spark):
+    def summed(amount: float) -> list[tuple]:
+        return tuples_of(frame(spark, "x double", [(amount,)]).agg(numbers.money_total("x")))
+
+    assert summed(1e30) == [(Decimal(10**30),)]
+    with pytest.raises(Exception, match="too large to be money"):
+        summed(1e40)

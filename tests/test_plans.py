@@ -85,7 +85,7 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, data_sets, explain):
 def test_filters_on_readings_do_not_parse_the_payload_again(spark, data_sets, explain):
     readings = flatten_events(read_bronze(spark, str(data_sets["sample"]), IOT))
     chosen = readings.where("battery_pct < 10 AND firmware IS NOT NULL AND sensor_value > 8")
-    assert explain(chosen).count("from_json(") == 1
+    assert explain(chosen).count("from_json(StructField(pair") == 1
 
 
 @pytest.mark.parametrize("load", ALL_LOADS, ids=lambda load: load.table)

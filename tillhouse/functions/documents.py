@@ -9,8 +9,25 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Variants are built and printed recursively, and a deeper one could overflow an executor's stack.
+MAX_DEPTH = 1500
+
+_UNLIMITED = str(2**31 - 1)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    # The wrapping adds two levels.
+    "maxNestingDepth": str(MAX_DEPTH + 2),
+}
+
+# The next number with an exponent of three digits or more, and before it all that is no such number.
+_HUGE = r"-?\d[\d.]*+[eE][+-]?\d{3,}+"
+_UP_TO_HUGE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_HUGE})[\d-][\w.+-]*+)*+)'
+_VALID_HUGE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++)(?!\s*:)"
 
 
 def allow_repeated_members(spark: SparkSession) -> None:
@@ -44,13 +61,40 @@ def _parse_if_fitting(text: Column, members: str) -> Column:
 
 
 def _parse_forgivingly(text: Column, members: str) -> Column:
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
+    """The same parser, run member by member and element by element, so values read the same."""
 
-    def unseal(pair: Column) -> Column:
-        document = F.try_variant_get(pair, "$[0]", f"struct<{members}>")
-        return F.when(text_at(pair, "$[1]") == _seal(text), document)
+    def member(name: str, data_type: str) -> Column:
+        return F.from_json(text, f"`{name}` {data_type}", _STRICT_JSON)[name]
 
-    return _computed_once(parsed, unseal)
+    def by_itself(field: StructField) -> Column:
+        if not isinstance(field.dataType, ArrayType):
+            return member(field.name, field.dataType.simpleString())
+
+        def element(own_text: Column, value: Column) -> Column:
+            is_object = F.isnotnull(F.try_variant_get(value, "$", "map<string, variant>"))
+            return F.when(is_object, F.from_json(own_text, field.dataType.elementType, _STRICT_JSON))
+
+        forms = (member(field.name, f"array<{form}>") for form in ("string", "variant"))
+        return F.zip_with(*forms, element)
+
+    document = F.struct(*(by_itself(each).alias(each.name) for each in StructType.fromDDL(members)))
+    return F.when(text.rlike(r"\A\s*\{") & is_one_value(text), document)
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether `text` is exactly one valid JSON value, however deep. It is skipped over, not built.
+
+    Only one value is valid both as the inside of an array and after a member's name.
+    """
+    parts = ('{"a":[', text, '],"b":', text, ',"seal":"', _seal(text), '"}')
+    options = _STRICT_JSON | {"maxNestingDepth": _UNLIMITED}
+    return F.from_json(F.concat(*map(F.lit, parts)), "seal string", options).seal == _seal(text)
+
+
+def quote_huge_numbers(text: Column, mark: str = "") -> Column:
+    """Turn numbers that a variant could not hold, such as 1e999, into strings of their own text."""
+    quoted = F.regexp_replace(text, _UP_TO_HUGE + _VALID_HUGE, f'$1"{mark}$2"')
+    return F.when(text.rlike(r"[eE][+-]?\d{3}"), quoted).otherwise(text)
 
 
 def parse_documents(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """Which fields the schemaless sensor documents hold, to notice when devices change their format."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import spread
+from tillhouse.runtime import ship_package, spread
 
 _JSON_TYPES = {
     dict: "object",
@@ -34,48 +35,22 @@ _COLUMNS = (
     "first_seen timestamp_ntz, last_seen timestamp_ntz"
 )
 
+# A string, a run without quotes and brackets, or any one character.
+_PIECE = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[^"\[\]{}]+|.', re.DOTALL)
+
 
 def field_profile(events: DataFrame) -> DataFrame:
     """One row per path and JSON type found at any depth of Bronze events' payloads.
 
+    Payloads that are not JSON have no fields. Half a surrogate pair in a name stays an escape.
+
     No Spark expression recurses, so documents are walked in Python. Most share a few shapes, so a
     task sends on only a row per shape and field.
     """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def values_below(path: str, value: object) -> Iterator[tuple[str, str]]:
-        if isinstance(value, dict):
-            children = [(f"{path}.{name}", child) for name, child in value.items()]
-        else:
-            children = [(f"{path}[]", child) for child in value] if isinstance(value, list) else []
-        for child_path, child in children:
-            yield child_path, _JSON_TYPES[type(child)]
-            if isinstance(child, dict | list):
-                yield from values_below(child_path, child)
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        for batch in batches:
-            load_times: dict[tuple, list[int]] = {}
-            instants = batch["loaded_at"].cast(pa.int64()).to_pylist()
-            for text, instant in zip(batch["raw_payload"].to_pylist(), instants, strict=True):
-                try:
-                    shape = tuple(values_below("$", decoder.decode(text)))
-                except (ValueError, RecursionError):
-                    continue
-                load_times.setdefault(shape, []).append(instant)
-            rows = []
-            for shape, times in load_times.items():
-                seen = (len(times), min(times), max(times))
-                rows += [(*field, n * len(times), *seen) for field, n in Counter(shape).items()]
-            if rows:
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema=_FIELDS)
-
+    ship_package(events.sparkSession)
     return (
         spread(events.select("raw_payload", "loaded_at"))
-        .mapInArrow(profile, _COLUMNS)
+        .mapInArrow(_profile, _COLUMNS)
         .groupBy("field_path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -84,3 +59,71 @@ def field_profile(events: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
+
+
+def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        load_times: dict[tuple, list[int]] = {}
+        instants = batch["loaded_at"].cast(pa.int64()).to_pylist()
+        for text, instant in zip(batch["raw_payload"].to_pylist(), instants, strict=True):
+            try:
+                document = _decode(text or "")
+            except json.JSONDecodeError:
+                continue
+            load_times.setdefault(tuple(_values_in(document)), []).append(instant)
+        rows = []
+        for shape, times in load_times.items():
+            seen = (len(times), min(times), max(times))
+            for (path, kind), count in Counter(shape).items():
+                rows.append((path.encode(errors="backslashreplace"), kind, count * len(times), *seen))
+        if rows:
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_FIELDS)
+
+
+def _values_in(document: object) -> Iterator[tuple[str, str]]:
+    """The path and the type of every value below the top one."""
+    pending = [("$", document)]
+    while pending:
+        path, value = pending.pop()
+        if isinstance(value, dict):
+            pending += [(f"{path}.{name}", child) for name, child in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", child) for child in value]
+        if path != "$":
+            yield path, _JSON_TYPES[type(value)]
+
+
+def _refuse(text: str) -> None:
+    raise json.JSONDecodeError("not JSON", text, 0)
+
+
+_DECODER = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+
+
+def _decode(text: str) -> object:
+    try:
+        return _DECODER.decode(text)
+    except RecursionError:
+        return _decode_inside_out(text)
+
+
+def _decode_inside_out(text: str) -> object:
+    """Decode each container as it closes, and let NaN, which JSON lacks, stand for it outside."""
+    levels: list[tuple[list[str], list[object]]] = [([], [])]
+
+    def close() -> object:
+        pieces, inner = levels.pop()
+        inner.reverse()
+        return json.loads("".join(pieces), parse_int=float, parse_constant=lambda _: inner.pop())
+
+    for piece in _PIECE.findall(text):
+        if piece[0] != '"' and ("NaN" in piece or "Infinity" in piece):
+            _refuse(piece)
+        if piece in ("[", "{"):
+            levels.append(([], []))
+        levels[-1][0].append(piece)
+        if piece in ("]", "}") and len(levels) > 1:
+            container = close()
+            levels[-1][0].append(" NaN ")
+            levels[-1][1].append(container)
+    return close()

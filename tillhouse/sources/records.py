@@ -16,6 +16,11 @@ FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 BAD_JSON = "bad_json"
 TOO_LONG = "too_long"
+BAD_FILE = "bad_file"
+BEYOND_LIMITS = "beyond_limits"
+
+# A column that landed rows may have. Where it is set, the row stands for a file that cannot be read.
+DAMAGE = "damage"
 
 
 def is_accepted() -> Column:
@@ -28,5 +33,8 @@ def is_rejected() -> Column:
 
 def with_outcome(records: DataFrame, outcome: Column, raw_record: Column) -> DataFrame:
     """Add the outcome, and keep the raw content of rejected records only."""
+    if DAMAGE in records.columns:
+        outcome = F.when(F.isnotnull(DAMAGE), BAD_FILE).otherwise(outcome)
+        raw_record = F.coalesce(DAMAGE, raw_record)
     judged = records.withColumn("outcome", outcome)
     return judged.withColumn("raw_record", F.when(is_rejected(), raw_record))

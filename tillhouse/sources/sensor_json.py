@@ -1,29 +1,42 @@
 """Sensor JSON files as records, one per document.
 
 A file that is not one valid JSON value is a single rejected record, number 0. Its readable
-beginning is not loaded, because the sender will deliver the whole file again.
+beginning is not loaded, because the sender will deliver the whole file again. A valid file
+that no variant can hold, because of its depth or a document's size, is rejected as `beyond_limits`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import allow_repeated_members, parse_documents, text_at
+from tillhouse.functions.documents import (
+    allow_repeated_members,
+    is_one_value,
+    parse_documents,
+    quote_huge_numbers,
+    text_at,
+)
 from tillhouse.functions.parsing import to_wall_clock
 from tillhouse.sources import records
 
 _TEXT_MEMBERS = ("event_id", "event_type", "store_id", "store_name", "device_id")
 
+# Begins the strings that stand for huge numbers. Unicode keeps these characters out of any exchange.
+_NUMBER_MARK = "\ufdd0\ufdd1"
 
-def parse_files(files: DataFrame) -> DataFrame:
+
+def parse_files(files: DataFrame, number_mark: str = "") -> DataFrame:
     """Records that hold each document whole, as the variant `raw_col`."""
     allow_repeated_members(files.sparkSession)
-    parsed = files.withColumn("documents", parse_documents(F.col("file_text")))
+    text = F.col("file_text")
+    prepared = files.withColumn("prepared", quote_huge_numbers(text, number_mark))
+    parsed = prepared.withColumn("documents", parse_documents(F.col("prepared")))
+    reason = F.when(is_one_value(text), records.BEYOND_LIMITS).otherwise(records.BAD_JSON)
     outcome = (
-        F.when(F.isnull("documents"), records.BAD_JSON)
+        F.when(F.isnull("documents"), reason)
         .when(F.size("documents") == 0, records.SKIPPED)
         .otherwise(records.ACCEPTED)
     )
-    documents = records.with_outcome(parsed, outcome, F.col("file_text")).select(
+    documents = records.with_outcome(parsed, outcome, text).select(
         "source_file",
         "landed_at",
         "outcome",
@@ -37,7 +50,8 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def parse_events(files: DataFrame) -> DataFrame:
     """Records with the typed event columns, and the whole document as the text `raw_payload`."""
-    columns = {name: text_at("raw_col", f"$.{name}") for name in _TEXT_MEMBERS}
+    mark = F.lit(_NUMBER_MARK)
+    columns = {name: F.replace(text_at("raw_col", f"$.{name}"), mark) for name in _TEXT_MEMBERS}
     columns["events_ts"] = to_wall_clock(text_at("raw_col", "$.timestamp"))
-    columns["raw_payload"] = F.to_json("raw_col")
-    return parse_files(files).withColumns(columns).drop("raw_col")
+    columns["raw_payload"] = F.regexp_replace(F.to_json("raw_col"), f'"{_NUMBER_MARK}(.*?)"', "$1")
+    return parse_files(files, _NUMBER_MARK).withColumns(columns).drop("raw_col")
