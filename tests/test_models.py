@@ -146,6 +146,8 @@ def test_faults_of_three_kinds_are_found_among_later_events(spark):
             power = 50 + warmth + draw.gauss(0, 0.1) + hungrier
             rows.append(reading(hour, sensor="temp_c", sensor_value=usual + warmth + hotter))
             rows.append(reading(hour, sensor="power_kw", sensor_value=power))
+            # An unrelated sensor whose name sorts between the two.
+            rows.append(reading(hour, sensor="pressure", sensor_value=draw.gauss(0, 1)))
         rows.append(reading(hours[0], device_id="rare", sensor="temp_c", sensor_value=1e6))
         return sensor_faults.event_values(frame(spark, READINGS, rows))
 
@@ -157,7 +159,8 @@ def test_faults_of_three_kinds_are_found_among_later_events(spark):
 
     flagged = tuples_of(scored.where("is_fault"), "event_id", "suspect_sensor")
     assert flagged == [("E1", "power_kw"), ("E2", "temp_c"), ("E3", "temp_c")]
-    assert tuples_of(scored.where("device_id = 'rare'"), "fault_score") == [(None,)]
+    unknown = scored.where("device_id = 'rare'")
+    assert tuples_of(unknown, "fault_score", "is_fault") == [(None, None)]
 
 
 def test_only_the_battery_in_use_sets_the_forecast(spark):

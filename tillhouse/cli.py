@@ -88,7 +88,7 @@ def unused(args: Namespace) -> None:
 def check(args: Namespace) -> None:
     """Compare the layers' control totals, and fail if any differ."""
     with cached(control_totals(_warehouse(args))) as totals:
-        totals.orderBy("control").show(truncate=False)
+        totals.orderBy("control").show(totals.count(), truncate=False)
         if unbalanced := totals.where("NOT balanced").count():
             raise SystemExit(f"{unbalanced} control totals differ")
 

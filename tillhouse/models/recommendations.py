@@ -30,8 +30,14 @@ def recommend(sales: DataFrame, offers: int = 10, held_out_days: int = 0) -> Dat
         present("customer_id", "product_sku", "transaction_date") & (F.col("quantity") > 0)
     )
     if held_out_days:
-        last_day = bought.agg(F.max("transaction_date")).first()[0]
-        bought = bought.where(F.datediff(F.lit(last_day), "transaction_date") >= held_out_days)
+        bought = materialize(
+            bought.groupBy("customer_id", "product_sku", "category").agg(
+                F.min("transaction_date").alias("first_day"),
+                F.max("transaction_date").alias("last_day"),
+            )
+        )
+        last_day = bought.agg(F.max("last_day")).scalar()
+        bought = bought.where(F.datediff(last_day, "first_day") >= held_out_days)
     history = materialize(
         bought.groupBy("customer_id", "product_sku").agg(F.min("category").alias("category"))
     )

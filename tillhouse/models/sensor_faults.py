@@ -1,9 +1,9 @@
 """Sensor events that do not fit their device's normal pattern.
 
 For each device and sensor the model learns a level, an effect of the time of day and an effect of
-the weekday, and from these how surprising a value is. It also learns how a sensor's surprises move
-with those of the sensor before it in the event. Two values that are each plausible, but never come
-together, therefore stand out as well. An event's surprises add up to a chi-squared distance.
+the weekday, and from these how surprising a value is. It also learns which other sensor each one moves
+with most closely. Two values that are each plausible, but never come together, therefore stand out
+as well. An event's surprises add up to a chi-squared distance.
 """
 
 from dataclasses import dataclass
@@ -41,7 +41,8 @@ class Patterns:
     """The learned model, as two plain tables that can be stored and used on later events.
 
     `series` has the level, effects and deviation of each device's sensors, and `links` the
-    correlation of each sensor with its neighbour.
+    `neighbour` that each sensor is most correlated with. That is chosen among all sensors with a
+    lesser name, so that a pair is linked once and no surprise explains itself.
     """
 
     series: DataFrame
@@ -74,14 +75,16 @@ def score_events(values: DataFrame, patterns: Patterns, threshold: float = 4.5)
     """One row per event, flagged `is_fault` if its score passes `threshold`.
 
     `fault_score` is on the scale of a standard normal deviate, whatever the number of sensors, and
-    null if none of them has a known pattern. `suspect_sensor` is the one that surprised most.
+    null if none of them has a known pattern; `is_fault` is then null too. `suspect_sensor` is the
+    one that surprised most.
     """
     # What is left of a surprise once the neighbour's is known. A wild neighbour explains nothing.
     rho = or_zero(F.when(F.abs("neighbour_surprise") <= _ORDINARY, F.col("correlation")))
     unexplained = F.col("surprise") - rho * or_zero("neighbour_surprise")
     worst = F.max(F.struct("distance", "sensor", "value", "expected"))
     return (
-        join_per_key(_surprises(values, patterns.series), patterns.links, _LINK)
+        join_per_key(_surprises(values, patterns.series), patterns.links, _SERIES)
+        .withColumn("neighbour_surprise", F.try_element_at("earlier", "neighbour"))
         .withColumn("distance", unexplained**2 / (1 - rho**2))
         .groupBy(*_EVENT)
         .agg(
@@ -90,7 +93,7 @@ def score_events(values: DataFrame, patterns: Patterns, threshold: float = 4.5)
             worst["value"].alias("observed_value"),
             worst["expected"].alias("expected_value"),
         )
-        .withColumn("is_fault", or_zero("fault_score") > threshold)
+        .withColumn("is_fault", F.col("fault_score") > threshold)
     )
 
 
@@ -145,25 +148,30 @@ def _effects_by_level(factor: str) -> Column:
 
 
 def _surprises(values: DataFrame, series: DataFrame) -> DataFrame:
-    """Each value's distance from what was `expected`, in deviations, and that of its neighbour."""
+    """Each value's distance from what was `expected`, in deviations, and those `earlier` by name."""
     effects = sum(F.get(f"{factor}_effects", F.col(factor)) for factor in _FACTORS)
     in_event = Window.partitionBy(*_EVENT).orderBy("sensor")
+    known = F.collect_list(F.when(F.isnotnull("surprise"), F.struct("sensor", "surprise")))
+    earlier = known.over(in_event.rowsBetween(Window.unboundedPreceding, -1))
     return (
         join_per_key(values, series, _SERIES)
         .withColumn("expected", F.col("level") + effects)
         .withColumn("surprise", (F.col("value") - F.col("expected")) / F.col("deviation"))
-        .withColumn("neighbour", F.lag("sensor").over(in_event))
-        .withColumn("neighbour_surprise", F.lag("surprise").over(in_event))
+        .withColumn("earlier", F.map_from_entries(earlier))
     )
 
 
 def _correlations(surprises: DataFrame) -> DataFrame:
     own, other = F.col("surprise"), F.col("neighbour_surprise")
     scale = F.sqrt((F.sum(own**2) + PRIOR_VALUES) * (F.sum(other**2) + PRIOR_VALUES))
+    closest = F.max(F.struct(F.abs("correlation"), "neighbour", "correlation"))
     return (
-        surprises.where((F.abs(own) <= _ORDINARY) & (F.abs(other) <= _ORDINARY))
+        surprises.select("*", F.explode("earlier").alias("neighbour", "neighbour_surprise"))
+        .where((F.abs(own) <= _ORDINARY) & (F.abs(other) <= _ORDINARY))
         .groupBy(*_LINK)
         .agg((F.sum(own * other) / scale).alias("correlation"))
+        .groupBy(*_SERIES)
+        .agg(*(closest[name].alias(name) for name in ("neighbour", "correlation")))
     )
 
 

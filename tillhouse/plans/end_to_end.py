@@ -50,7 +50,7 @@ def warehouse_full_run(
 def layer_control_totals(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Run everything, then check that no layer has lost or gained rows against the one before."""
+    """Run everything, then check that no layer has lost or gained rows or money."""
     pipeline = Pipeline(_replaying_loader(spark, landing_dir, warehouse_dir))
     pipeline.run()
     return control_totals(pipeline.warehouse)

@@ -5,33 +5,44 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
+from tillhouse.functions.numbers import is_finite, total
 from tillhouse.functions.periods import day_of
 from tillhouse.marts.daily_sales import DAILY_SALES
+from tillhouse.marts.gross_margin import GROSS_MARGIN
 from tillhouse.marts.sensor_pivot import SENSOR_PIVOT
-from tillhouse.schemas import FEEDS, IOT, POS, Feed
+from tillhouse.schemas import ERP, FEEDS, IOT, POS, Feed
 from tillhouse.silver.merges import silver_view
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import BRONZE_SCHEMAS, Warehouse
 
 # Per control, what the layer before says and what the stored table holds; one value each.
 Controls = dict[str, tuple[DataFrame, DataFrame]]
 
+_MONEY_COLUMNS = {POS: "total_amount", ERP: "total_cost"}
+
+# Sums of doubles differ by their order: by less than half a cent, or than this share of a huge one.
+_HALF_A_CENT = 0.005
+_ROUNDING_SHARE = 1e-13
+
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """One row per control: the `expected` total, the `stored` one, and whether they are `balanced`.
 
     Silver is expected to hold what the scheduled merges make of Bronze, so a merge that is behind
-    shows here, and so do change feeds and merges by hand.
+    shows here, and so do change feeds and merges by hand. Each mart is held against Silver as it is
+    now. Sums of money leave out amounts that are not finite.
     """
     controls = _mart_controls(warehouse)
+    for table in BRONZE_SCHEMAS:
+        controls |= _load_controls(warehouse, table)
     for feed in FEEDS:
-        controls |= _feed_controls(warehouse, feed)
+        controls |= _merge_controls(warehouse, feed)
     sides = (
         side.toDF("value").withColumns({"control": F.lit(name), "is_stored": F.lit(is_stored)})
         for name, (expected, stored) in controls.items()
         for side, is_stored in ((expected, False), (stored, True))
     )
     value, is_stored = F.col("value"), F.col("is_stored")
+    tolerance = _HALF_A_CENT + _ROUNDING_SHARE * F.abs("expected")
     return (
         reduce(DataFrame.union, sides)
         .groupBy("control")
@@ -39,31 +50,49 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             total(F.when(~is_stored, value)).alias("expected"),
             total(F.when(is_stored, value)).alias("stored"),
         )
-        .withColumn("balanced", F.col("expected") == F.col("stored"))
+        .withColumn("balanced", F.abs(F.col("expected") - F.col("stored")) <= tolerance)
     )
 
 
-def _feed_controls(warehouse: Warehouse, feed: Feed) -> Controls:
-    history = warehouse.load_history(feed.name).read()
-    bronze = warehouse.bronze(feed.name).read()
-    quarantine = warehouse.quarantine(feed.name).read()
-    silver = warehouse.silver(feed).read()
+def _load_controls(warehouse: Warehouse, table: str) -> Controls:
+    history = warehouse.load_history(table).read()
+    bronze, quarantine = warehouse.bronze(table).read(), warehouse.quarantine(table).read()
     return {
-        f"bronze_{feed.name}_rows": (_sum(history, "rows_loaded"), _count(bronze)),
-        f"quarantine_{feed.name}_rows": (_sum(history, "rows_quarantined"), _count(quarantine)),
-        f"silver_{feed.name}_rows": (_count(silver_view(feed, bronze)), _count(silver)),
+        f"bronze_{table}_rows": (_sum(history, "rows_loaded"), _count(bronze)),
+        f"quarantine_{table}_rows": (_sum(history, "rows_quarantined"), _count(quarantine)),
     }
 
 
+def _merge_controls(warehouse: Warehouse, feed: Feed) -> Controls:
+    sides = silver_view(feed, warehouse.bronze(feed.name).read()), warehouse.silver(feed).read()
+    money = {"amount": _MONEY_COLUMNS[feed]} if feed in _MONEY_COLUMNS else {}
+    return _alike(f"silver_{feed.name}", *sides, money)
+
+
 def _mart_controls(warehouse: Warehouse) -> Controls:
     sales, readings = warehouse.silver(POS).read(), warehouse.silver(IOT).read()
     daily = DAILY_SALES.read(warehouse)
     store_days = readings.select(day_of("events_ts"), "store_id", "store_name").distinct()
-    return {
+    controls = {
         "daily_sales_units": (_sum(sales, "quantity"), _sum(daily, "total_units_sold")),
         "daily_sales_ids": (_count(sales, POS.key), _sum(daily, "total_transaction_done")),
+        "daily_sales_revenue": (_sum(sales, "total_amount"), _sum(daily, "total_revenue_generated")),
         "sensor_pivot_rows": (_count(store_days), _count(SENSOR_PIVOT.read(warehouse))),
     }
+    # A warehouse that is only watched keeps the live margin instead of this mart.
+    if GROSS_MARGIN.table(warehouse).snapshot().version:
+        expected = GROSS_MARGIN.build(sales, warehouse.silver(ERP).read())
+        money = {"revenue": "total_revenue_generated", "cost": "total_cost_generated"}
+        controls |= _alike("gross_margin", expected, GROSS_MARGIN.read(warehouse), money)
+    return controls
+
+
+def _alike(name: str, expected: DataFrame, stored: DataFrame, sums: dict[str, str]) -> Controls:
+    """Controls of the rows and of some columns' sums, for two tables that should be the same."""
+    return {f"{name}_rows": (_count(expected), _count(stored))} | {
+        f"{name}_{label}": (_sum(expected, column), _sum(stored, column))
+        for label, column in sums.items()
+    }
 
 
 def _count(rows: DataFrame, column: str = "*") -> DataFrame:
@@ -71,4 +100,4 @@ def _count(rows: DataFrame, column: str = "*") -> DataFrame:
 
 
 def _sum(rows: DataFrame, column: str) -> DataFrame:
-    return rows.agg(F.sum(column))
+    return rows.agg(F.sum(F.when(is_finite(F.col(column).cast("double")), F.col(column))))

@@ -106,8 +106,9 @@ def store_feed_gaps(bronze: DataFrame) -> DataFrame:
 
     A lost file shows up nowhere else. `expected_rows`, the store's daily mean over the gap, tells
     it from a quiet day, and a gap `is_ongoing` if it lasts until the chain's latest sales date.
+    A sale dated after the day of its own load comes from a wrong clock, and does not count.
     """
-    dated = bronze.where(present("store_id", "transaction_date"))
+    dated = bronze.where(present("store_id") & (F.col("transaction_date") <= day_of("load_ts")))
     store = Window.partitionBy("store_id")
     chain_last_day = dated.agg(F.max("transaction_date")).scalar()
     return (

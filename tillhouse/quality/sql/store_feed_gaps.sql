@@ -1,7 +1,7 @@
 WITH days AS (
     SELECT upper(trim(store_id)) AS store_id, transaction_date AS day, count(*) AS loaded
     FROM pos_raw
-    WHERE store_id IS NOT NULL AND transaction_date IS NOT NULL
+    WHERE store_id IS NOT NULL AND transaction_date <= load_ts::DATE
     GROUP BY 1, 2
 ), spells AS (
     SELECT store_id, day, lead(day) OVER (PARTITION BY store_id ORDER BY day) AS next_day,

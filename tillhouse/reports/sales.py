@@ -42,17 +42,19 @@ def sales_rollup(sales: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
     ]
     grain = (
-        F.when(F.grouping("store_city") == 1, "region")
+        F.when(F.grouping("store_region") == 1, "chain")
+        .when(F.grouping("store_city") == 1, "region")
         .when(F.grouping("store_id") == 1, "city")
         .otherwise("store")
     )
-    places = visits.groupingSets([_PLACE, _PLACE[:2], _PLACE[:1]], *_PLACE)
-    # Unlike a grouping set, a plain aggregate has its row even without sales.
-    chain = visits.agg(F.lit("chain").alias("grain"), *figures)
+    # One empty visit gives the chain its row even without sales.
+    nobody = sales.sparkSession.range(0, 1, 1, 1).toDF("sale_rows")
     return (
-        places.agg(grain.alias("grain"), *figures)
-        .unionByName(chain, allowMissingColumns=True)
+        visits.unionByName(nobody, allowMissingColumns=True)
+        .rollup(*_PLACE)
+        .agg(grain.alias("grain"), *figures)
         .select("grain", *_PLACE, "revenue", "units", "sale_rows", "customers")
+        .where("sale_rows > 0 OR grain = 'chain'")
     )
 
 
