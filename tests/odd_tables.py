@@ -8,6 +8,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 from pyspark.sql.types import StructType
@@ -27,6 +28,7 @@ from tillhouse import schemas
 from tillhouse.schemas import ERP, FEEDS, IOT, POS, Feed
 
 SCHEMAS = {
+    "quarantine_repairs": schemas.REPAIRS,
     "pos_files": schemas.PACKED_TEXT_FILE,
     "iot_files": schemas.PACKED_TEXT_FILE,
     "erp_exports": schemas.PACKED_ORDER,
@@ -109,6 +111,7 @@ class OddRows:
             ],
             **{f"{feed.name}_raw": self.bronze(feed, 500) for feed in FEEDS},
             **{f"{feed.name}_changes": self.changes(feed, 250) for feed in FEEDS},
+            "quarantine_repairs": [self._repair(number, exports) for number in range(400)],
         }
 
     def _pick(self, values):
@@ -232,6 +235,22 @@ class OddRows:
         text = json.dumps(documents, indent=self.random.choice([None, 2]), ensure_ascii=False)
         return self.random.choice([text] * 4 + [text[:-9], text * 2, json.dumps(documents[0])])
 
+    def _repair(self, number: int, exports: list[dict]) -> dict:
+        """A good, bad or missing correction of a record that may never have been rejected."""
+        choose, feed = self.random.choice, self.random.choice(["pos"] * 9 + ["erp"] * 6 + ["iot"])
+        line = csv_line(**self._spoiled(_TILL_TEXTS))
+        texts = {"pos": [line] * 6 + [" ", f"{line}\n", line[:30]], "iot": ["[]", "", self._json()]}
+        place = f"{feed}/{self.random.randrange(12)}", self.random.randrange(32) * (feed == "pos")
+        if feed == "erp":
+            place = itemgetter("source_file", "row_no")(choose(exports))
+        return dict(zip(("source_file", "record_no"), place, strict=True)) | {
+            "repair_id": number,
+            "feed": feed,
+            "repaired_at": self._load_time(),
+            "record_text": self._pick(texts.get(feed, [None])),
+            "order_record": self._pick([self._export()]) if feed == "erp" else None,
+        }
+
     def _files(self, folder: str, texts: list[str]) -> list[dict]:
         return [
             {"source_file": f"{folder}/{number}", "landed_at": self._load_time(), "file_text": text}

@@ -19,12 +19,15 @@ from tests.builders import (
     csv_line,
     document,
     exported_order,
+    minute,
+    order,
     write_parquet,
     write_text,
 )
 from tests.comparing import assert_same_rows, defined_rows, tuples_of
-from tillhouse.plans import loads, quality
-from tillhouse.schemas import ORDER_EXPORT, PACKED_ORDER
+from tillhouse.functions.documents import MAX_DEPTH, REPEATED_MEMBERS
+from tillhouse.plans import loads, merges, quality
+from tillhouse.schemas import ORDER_EXPORT, ORDER_FIELDS, PACKED_ORDER, REPAIRS
 from tillhouse.sources.landing import FolderLanding, open_landing
 from tillhouse.streaming.loads import ERP_LOAD, IOT_LOAD, POS_LOAD, Loader
 from tillhouse.streaming.runner import Schedule, await_all
@@ -218,3 +221,117 @@ def test_the_audit_compares_a_real_folder_with_bronze(spark, landing, loader, wa
     audit = quality.landing_load_audit(spark, warehouse.path, str(landing))
     statuses = ["gone", "loaded", "not_loaded", "overwritten"]
     assert tuples_of(audit, "source_file", "status") == [(f"pos/{s}.csv", s) for s in statuses]
+
+
+def test_files_load_under_any_name_but_that_of_an_upload(spark, landing, warehouse):
+    names = ["B.CSV", "[1]{a,b}*.csv", "a.csv", "c.txt", "d", "day=1/e.csv", "f.tmp"]
+    for name in [*names, "g.BUSY"]:
+        write_text(landing / "pos" / name, csv_file(csv_line(name[0])))
+    area = FolderLanding(spark, str(landing), upload_suffixes=[".busy"])
+    Loader(area, warehouse).run([POS_LOAD])
+    expected = [(f"pos/{name}",) for name in names]
+    assert tuples_of(warehouse.bronze("pos").read(), "source_file") == expected
+    assert tuples_of(area.file_names(POS_LOAD.feed)) == expected
+
+
+def test_empty_and_damaged_files_are_quarantined_and_block_nothing(spark, landing, warehouse):
+    write_parquet(landing / "parquet/good", ORDER_EXPORT, [exported_order()])
+    whole = {
+        "pos/good.gz": gzip.compress(csv_file(*map(csv_line, map(str, range(999)))).encode()),
+        "iot/good.gz": gzip.compress(json.dumps(document()).encode()),
+        "parquet/good": (landing / "parquet/good").read_bytes(),
+    }
+    for name, content in whole.items():
+        write_text(landing / name.replace("good", "empty"), "")
+    first = tuples_of(loads.load_rejects(spark, str(landing), warehouse.path))
+    for name, content in whole.items():
+        (landing / name).write_bytes(content)
+        (landing / name.replace("good", "cut")).write_bytes(content[:-30])
+
+    empty = [("erp", "parquet/empty", 0, "bad_file"), ("iot", "iot/empty.gz", 0, "bad_json")]
+    cut = [("erp", "parquet/cut"), ("iot", "iot/cut.gz"), ("pos", "pos/cut.gz")]
+    assert first == empty
+    for _ in range(2):
+        found = tuples_of(loads.load_rejects(spark, str(landing), warehouse.path))
+        assert found == sorted(empty + [(*file, 0, "bad_file") for file in cut])
+    assert [warehouse.bronze(feed).read().count() for feed in ("pos", "iot", "erp")] == [999, 1, 1]
+
+
+def test_order_files_load_from_whatever_types_they_hold(landing, loader, warehouse):
+    native = {name: order()[name] for name in ORDER_FIELDS.names}
+    as_text = StructType.fromDDL(", ".join(f"{name} string" for name in native))
+    texts = {name: None if value is None else str(value) for name, value in native.items()}
+    precise = native | {"order_date": minute(0.00001), "total_cost": 0.1 + 0.2}
+    write_parquet(landing / "parquet/exported.parquet", ORDER_EXPORT, [exported_order()])
+    write_parquet(landing / "parquet/native.parquet", ORDER_FIELDS, [native, precise])
+    write_parquet(landing / "parquet/text.parquet", as_text, [texts, texts | {"unit_cost": "dear"}])
+    loader.run([ERP_LOAD])
+    assert_same_rows(warehouse.bronze("erp").read().select(*native), [precise, *[native] * 3])
+    assert rejects(warehouse, "erp") == [(2, "bad_value")]
+
+
+def test_repacked_order_files_add_no_row(spark, landing, warehouse, stop_before_write):
+    def repack(part: str, *row_numbers: int) -> None:
+        place = {"source_file": "a", "landed_at": minute(0)}
+        rows = [exported_order("O" * 15 * (n % 2 + 1), row_no=n, **place) for n in row_numbers]
+        write_parquet(landing / f"erp_exports.parquet/{part}.parquet", PACKED_ORDER, rows)
+
+    repack("first", 1, 2)
+    loader = Loader(open_landing(spark, str(landing)), warehouse)
+    loader.run([ERP_LOAD])
+    repack("second", 1, 2, 3, 4)
+    with stop_before_write("load_history/erp"):
+        loader.run([ERP_LOAD])
+    loader.run([ERP_LOAD])
+    repack("third", 2, 6)
+    report = loads.landing_backfill(spark, warehouse.path, landing_dir=str(landing))
+
+    assert tuples_of(report) == [("erp", "a", "skipped", 0, 2)]
+    assert rejects(warehouse, "erp") == [(1, "too_long"), (3, "too_long")]
+    history = warehouse.load_history("erp").read()
+    assert tuples_of(history, "rows_loaded", "rows_quarantined") == [(1, 1), (1, 1)]
+
+
+def test_unusual_but_valid_documents_load_and_merge(spark, landing, loader, warehouse, configure):
+    configure({REPEATED_MEMBERS: "false"})
+    extras = {
+        "deep": "[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1),
+        "huge": '[1e999,"1e999",-2.5E-400]',
+        "long": json.dumps("x" * 21_000_000),
+        "too deep": "[" * 50_000 + "]" * 50_000,
+        "twice": '1,"z":2',
+    }
+    for name, extra in extras.items():
+        write_text(landing / f"iot/{name}.json", f'{json.dumps(document(name))[:-1]},"z":{extra}}}')
+    loader.run([IOT_LOAD])
+
+    payloads = dict(tuples_of(warehouse.bronze("iot").read(), "event_id", "raw_payload"))
+    assert all(payloads[name].endswith(f"{extras[name]}}}") for name in ("deep", "huge", "long"))
+    assert json.loads(payloads["twice"])["z"] == 2
+    assert rejects(warehouse, "iot") == [(0, "beyond_limits")]
+    assert merges.sensor_silver_merge(spark, warehouse.path).count() == 4
+    assert spark.conf.get(REPEATED_MEMBERS) == "false"
+
+
+@pytest.mark.parametrize("stopped_at", ["repairs", "bronze", "load_history"])
+def test_a_record_is_repaired_once(spark, landing, warehouse, stop_before_write, stopped_at):
+    def replay() -> list[tuple]:
+        return tuples_of(loads.quarantine_replay(spark, str(landing), warehouse.path).drop("feed"))
+
+    write_text(landing / "pos/a", csv_file(csv_line("T1"), "short", "short", "short"))
+    offers = [(2, csv_line("fine")), (3, " "), (3, csv_line("T2")), (3, csv_line("later"))]
+    offers += [(4, "short"), (4, csv_line(quantity="many")), (4, None)]
+    repairs = [(n, "pos", "pos/a", minute(0), *offer, None) for n, offer in enumerate(offers)]
+    write_parquet(landing / "quarantine_repairs.parquet", REPAIRS, repairs)
+    loads.load_rejects(spark, str(landing), warehouse.path)
+    with stop_before_write(f"{stopped_at}/pos"):
+        replay()
+
+    for _ in range(2):
+        assert replay() == [
+            ("pos/a", 3, "loaded", 2, None, 1, 9.0),
+            ("pos/a", 4, "rejected", 5, "bad_value", 0, 0.0),
+            ("pos/a", 5, "unrepaired", None, "field_count", 0, 0.0),
+        ]
+    assert loaded_ids(warehouse) == ["T1", "T2"]
+    assert tuples_of(warehouse.load_history("pos").read(), "rows_loaded") == [(1,), (1,)]

@@ -14,7 +14,8 @@ from tillhouse.marts.daily_sales import DAILY_SALES, daily_sales
 from tillhouse.marts.gross_margin import gross_margin, gross_margin_at_listed_cost
 from tillhouse.marts.sensor_pivot import SENSOR_PIVOT, sensor_pivot
 from tillhouse.marts.sensor_windows import SENSOR_WINDOWS
-from tillhouse.pipeline import LIVE_MARTS
+from tillhouse.pipeline import LIVE_MARTS, MAIN_MARTS
+from tillhouse.plans.end_to_end import warehouse_next_run
 from tillhouse.plans.marts import daily_sales_ordered_export
 from tillhouse.runtime import side_by_side
 from tillhouse.schemas import ERP, FEEDS, IOT, POS
@@ -138,3 +139,17 @@ def test_export_files_in_name_order_give_the_report_order(spark, data_sets, tmp_
     positions = [each for file in files for each in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 1
     assert positions == list(range(1, export.count() + 1))
+
+
+def test_all_main_marts_are_published_in_order_and_an_idle_run_adds_nothing(
+    spark, data_sets, warehouse
+):
+    for _ in range(2):
+        growth = warehouse_next_run(spark, str(data_sets["odd"]), warehouse.path)
+    assert growth.where("rows_before <> rows_after").isEmpty()
+    for mart in MAIN_MARTS:
+        files = sorted(Path(warehouse.path.removeprefix("file:"), "reports", mart.name).rglob("part-*"))
+        rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+        order = [[(row[name] is None, row[name]) for name in mart.report_order] for row in rows]
+        assert order == sorted(order)
+        assert [row["position"] for row in rows] == [*range(1, mart.read(warehouse).count() + 1)]

@@ -10,6 +10,7 @@ from tillhouse.operators.batches import first_batch_rows
 from tillhouse.operators.merge import Update, merge
 from tillhouse.plans.catalogue import JOBS
 from tillhouse.schemas import ERP, IOT
+from tillhouse.silver.merges import silver_view
 from tillhouse.silver.orders import settle_orders
 from tillhouse.silver.readings import flatten_events
 from tillhouse.sources.extracts import read_bronze
@@ -88,10 +89,20 @@ def test_filters_on_readings_do_not_parse_the_payload_again(spark, data_sets, ex
     assert explain(chosen).count("from_json(StructField(pair") == 1
 
 
+def test_redelivered_events_are_found_without_their_payloads(spark, data_sets, explain):
+    plan = explain(silver_view(IOT, read_bronze(spark, str(data_sets["sample"]), IOT)))
+    assert "ReadSchema: struct<event_id:string,loaded_at:timestamp_ntz>" in plan
+
+
+def test_the_rollup_derives_silver_once(spark, data_sets, explain):
+    assert explain(JOBS["sales_rollup"](spark, str(data_sets["sample"]))).count("ReadSchema") == 2
+
+
 @pytest.mark.parametrize("load", ALL_LOADS, ids=lambda load: load.table)
 def test_parsers_generate_code_that_gets_compiled(spark, data_sets, configure, explain, load):
     configure({"spark.sql.adaptive.enabled": False})
-    landed = open_landing(spark, str(data_sets["sample"])).read(load.feed)
+    landing = open_landing(spark, str(data_sets["sample"]))
+    landed = landing.unpack(load.feed, landing.table(load.feed))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(load.parse(landed), "codegen"))
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 

@@ -4,11 +4,25 @@ import json
 from types import SimpleNamespace
 
 import pytest
-
-from tests.builders import change, change_schema, day, event, frame, minute, order, sale
+from pyspark.sql import functions as F
+
+from tests.builders import (
+    change,
+    change_schema,
+    day,
+    event,
+    frame,
+    minute,
+    order,
+    sale,
+    write_parquet,
+)
 from tests.comparing import rows_of, tuples_of
+from tillhouse.marts.open_orders import OPEN_ORDERS
 from tillhouse.schemas import ERP, IOT, POS
-from tillhouse.silver.merges import merge_changes, merge_scheduled, silver_view
+from tillhouse.silver.merges import LateChangeError, merge_changes, merge_scheduled, silver_view
+from tillhouse.sources import table
+from tillhouse.streaming.distinct_events import start_distinct_events
 from tillhouse.streaming.merges import catch_up, rebuild_silver, run_merges, start_merges
 from tillhouse.streaming.positions import pending_rows
 from tillhouse.streaming.runner import Schedule, await_all
@@ -94,17 +108,64 @@ def test_merging_new_sales_only_appends(warehouse, deliver):
     assert tuples_of(after.read(), "transaction_id", "quantity") == [("T1", 2), ("T2", 2)]
 
 
-def test_an_upsert_rewrites_and_restamps_only_what_it_must(warehouse, deliver):
-    deliver(ERP, order("O1"), order("same week"), order("later", order_date=minute(60 * 1440)))
+def test_an_upsert_writes_and_restamps_only_the_order_it_changes(spark, warehouse, deliver):
+    many = frame(spark, ERP.bronze, [order()]).join(spark.range(100_000))
+    warehouse.bronze(ERP.name).append(many.withColumn("order_id", F.format_string("O%d", "id")))
     run_merges(warehouse, [ERP])
-    before = warehouse.silver(ERP).snapshot()
-    deliver(ERP, order("O1", 2, order_status="shipped"))
+    silver = warehouse.silver(ERP)
+    before = silver.snapshot()
+    deliver(ERP, order("O1", 2, order_status="shipped", order_date=minute(60 * 1440)))
     run_merges(warehouse, [ERP])
-    after = warehouse.silver(ERP).snapshot()
+    after = silver.snapshot()
+
+    assert not before.folders_not_in(after)
+    assert after.stored_rows(after.folders_not_in(before)).count() == 1
+    silver.compact()
+    assert len(silver.snapshot().folders) == 1 and not silver.snapshot().revised
+    for rows in (after.read(), silver.read()):
+        changed = tuples_of(rows.exceptAll(before.read()), "order_id", "order_status", "order_date")
+        assert changed == [("O1", "shipped", minute(0))]
+        assert rows.count() == 100_000
+
+
+def test_a_duplicate_event_writes_one_row(warehouse, deliver):
+    snapshots = []
+    for events in ([event(f"E{number}") for number in range(500)], [event("E1", 90 * 1440, {})]):
+        deliver(IOT, *events)
+        await_all([start_distinct_events(warehouse)])
+        snapshots.append(warehouse.distinct_events().snapshot())
+    before, after = snapshots
+    assert not before.folders_not_in(after)
+    assert after.stored_rows(after.folders_not_in(before)).count() == 1
+    repeated = after.read().where("event_id = 'E1'")
+    assert tuples_of(repeated, "loaded_at", "copies", "conflicting") == [(minute(0), 2, True)]
 
-    assert len(before.folders_not_in(after)) == 1 < len(before.folders)
-    old, new = (tuples_of(each.read(), "order_id", "processing_time") for each in (before, after))
-    assert [key for key, _ in set(new).difference(old)] == ["O1"]
+
+def test_revisions_reach_every_day_of_an_order_and_are_compacted(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(table, "COMPACT_AFTER", 4)
+    deliver(ERP, order(), order(order_date=minute(60 * 1440), row_no=2), order("O2", order_date=None))
+    open_orders = []
+    for number, status in enumerate(["shipped", "delivered", "delayed"], start=1):
+        run_merges(warehouse, [ERP], [OPEN_ORDERS])
+        deliver(ERP, *(order(key, 2 * number, order_status=status) for key in ("O1", "O2")))
+        run_merges(warehouse, [ERP], [OPEN_ORDERS])
+        open_orders.append(tuples_of(OPEN_ORDERS.read(warehouse), "open_orders", "delayed_orders"))
+    assert open_orders == [[(3, 0)], [], [(3, 3)]]
+    assert len(warehouse.silver(ERP).snapshot().folders) == 3 * 2
+
+
+def test_a_late_change_is_applied_unless_it_would_undo_a_later_one(spark, warehouse):
+    silver = warehouse.silver(POS)
+
+    def apply(*changes: dict) -> None:
+        merge_changes(silver, POS, frame(spark, change_schema(POS), changes))
+
+    apply(change(5, "insert", sale("T1")))
+    late = change(3, "insert", sale("T2")), change(4, "delete", sale("T1"))
+    with pytest.raises(LateChangeError, match="1 overtaken"):
+        apply(*late)
+    apply(*late)
+    assert tuples_of(silver.read(), "transaction_id") == [("T1",), ("T2",)]
 
 
 def test_a_change_feed_applies_whole_and_once(spark, warehouse, stop_before_write):
@@ -168,17 +229,24 @@ def test_only_merging_moves_the_position(warehouse, deliver):
     assert pending() == pending() == [("T2", "INSERT", False)]
     run_merges(warehouse, [POS])
     assert pending() == []
-
-
-def test_a_backlog_is_merged_in_pieces_and_the_position_follows_exactly(warehouse, deliver):
-    deliver(POS, sale("T1"), sale("T2"), sale("T3"))
-    deliver(POS, sale("T4", 10))
+    deliver(POS, sale("replayed out of order", -500))
+    assert pending() == [("replayed out of order", "INSERT", False)]
+
+
+def test_a_backlog_is_merged_in_pieces_and_the_position_follows_exactly(
+    warehouse, deliver, tmp_path
+):
+    for key in ("T1", "T2", "T3", "T4"):
+        write_parquet(tmp_path / f"pos_raw.parquet/{key} ü.parquet", POS.bronze, [sale(key)])
+    warehouse.adopt(str(tmp_path), POS)
+    deliver(POS, sale("T5", 10))
+    deliver(POS, sale("T6", 10), sale("T7", 10))
     merged_and_pending = []
 
     def look(_warehouse) -> None:
         tables = (warehouse.silver(POS).read(), pending_rows(warehouse, POS))
         merged_and_pending.append(tuple(table.count() for table in tables))
 
-    file_by_file = Schedule(bytes_per_core=1)
+    file_by_file = Schedule(bytes_per_core=1, max_writes=1)
     await_all(start_merges(warehouse, [POS], file_by_file, [SimpleNamespace(refresh=look)]))
-    assert merged_and_pending == [(1, 3), (2, 2), (3, 1), (4, 0)]
+    assert merged_and_pending == [(1, 6), (3, 4), (6, 1), (7, 0)]

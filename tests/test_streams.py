@@ -15,11 +15,12 @@ from tillhouse.plans.catalogue import JOBS
 from tillhouse.schemas import IOT, POS
 from tillhouse.sources.landing import FolderLanding
 from tillhouse.streaming.device_state import device_state_table, start_device_state
-from tillhouse.streaming.distinct_events import distinct_events_table, start_distinct_events
+from tillhouse.streaming.distinct_events import start_distinct_events
 from tillhouse.streaming.frequent_products import counters_table, start_product_counters
 from tillhouse.streaming.loads import POS_LOAD, Loader
 from tillhouse.streaming.merges import run_merges, start_merges
 from tillhouse.streaming.runner import EVERY_TWO_MINUTES, ONCE, Schedule, await_all, start_all
+from tillhouse.warehouse import Warehouse
 
 STREAMING_JOBS = [
     "pos_silver_merge",
@@ -40,7 +41,7 @@ PIECES = 3
 # How to start a stream, and the table that it fills.
 STREAMS = {
     "merge": (lambda house: start_merges(house, [POS], ONCE)[0], lambda house: house.silver(POS)),
-    "distinct events": (start_distinct_events, distinct_events_table),
+    "distinct events": (start_distinct_events, Warehouse.distinct_events),
     "product counters": (start_product_counters, counters_table),
     "device state": (start_device_state, device_state_table),
 }

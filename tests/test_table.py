@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from tests.builders import day, frame, write_parquet
 from tests.comparing import tuples_of
+from tillhouse.sources.appended import AppendTable
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.table import Table
+from tillhouse.sources.versions import DRAFT, version_in
 
 COLUMNS = StructType().add("id", "integer").add("day", "date")
 
@@ -39,14 +41,14 @@ def days(*dates: date) -> set[int]:
     return {(each - date(1970, 1, 1)).days for each in dates}
 
 
-def test_append_replace_and_truncate(table, rows):
+def test_append_replace_and_empty(table, rows):
     assert ids(table) == []
     table.append(rows((1, None)))
     table.append(rows((2, None)))
     assert ids(table) == [1, 2]
     table.replace(table.read().withColumn("id", F.col("id") * 10))
     assert ids(table) == [10, 20]
-    table.truncate()
+    table.replace(None)
     assert ids(table) == []
     assert table.read().schema == COLUMNS
 
@@ -74,7 +76,7 @@ def test_a_writer_overtaken_at_the_last_moment_fails_too(table, rows, monkeypatc
     has = Folder.has
     with monkeypatch.context() as patch, pytest.raises(FileExistsError):
         # The second writer looks just before the first one's version appears.
-        patch.setattr(Folder, "has", lambda folder, name: "/" in name and has(folder, name))
+        patch.setattr(Folder, "has", lambda folder, name: DRAFT in name and has(folder, name))
         second.commit(rows((2, None)))
     assert ids(table) == [1]
 
@@ -86,14 +88,29 @@ def test_the_latest_version_is_found_however_many_there_are(table):
         snapshot.commit()
 
 
-def test_added_columns_rewrite_nothing(table, rows):
-    table.append(rows((1, None)))
-    files = table.read().inputFiles()
-    for _ in range(2):
-        table.add_columns(StructType().add("note", "string"))
-    assert table.read().inputFiles() == files
-    table.append(rows((2, None)).withColumn("note", F.lit("new")))
-    assert tuples_of(table.read()) == [(1, None, None), (2, None, "new")]
+def test_added_columns_rewrite_nothing(spark, rows, tmp_path):
+    narrow = AppendTable(spark, str(tmp_path), COLUMNS)
+    narrow.append(rows((1, None)))
+    wide = AppendTable(spark, str(tmp_path), StructType([*COLUMNS]).add("note", "string"))
+    assert wide.read().inputFiles() == narrow.read().inputFiles()
+    wide.append(rows((2, None)).withColumn("note", F.lit("new")))
+    assert tuples_of(wide.read()) == [(1, None, None), (2, None, "new")]
+
+
+def test_an_append_notes_nothing_about_earlier_ones(spark, rows, tmp_path):
+    table = AppendTable(spark, str(tmp_path), COLUMNS)
+    for number in range(3):
+        table.append(rows((number, None)))
+    assert table.note(3) | {"published_at": 0} == {"published_at": 0, "marks": {}}
+    assert tuples_of(table.read_writes(1, 2), "id") == [(1,)]
+
+
+def test_a_follower_lists_no_older_thousands_of_writes(spark, table):
+    versions = [1, 8_999, 9_000, 9_500, 10_000, 20_001, 9_000_000]
+    for version in versions:
+        table.publish(table.new_draft(version), version)
+    listed = spark.read.text(table.notes_from(9_400)).inputFiles()
+    assert sorted(map(version_in, listed)) == versions[2:]
 
 
 def test_replacing_days_keeps_the_other_days(weekly, rows):
@@ -119,15 +136,15 @@ def test_compacting_leaves_one_folder_per_period(weekly, rows):
     assert len(weekly.snapshot().folders) == 3
 
 
-def test_adopted_rows_are_read_in_place_and_never_touched(table, rows, tmp_path):
+def test_adopted_rows_are_read_in_place_and_never_touched(spark, rows, tmp_path):
     existing = tmp_path / "existing.parquet"
     write_parquet(existing, COLUMNS, [{"id": 1}])
-    table.create(existing_rows=str(existing))
+    content = existing.read_bytes()
+    table = AppendTable(spark, str(tmp_path / "table"), COLUMNS)
+    table.create(extract=str(existing))
     table.append(rows((2, None)))
     assert ids(table) == [1, 2]
-    table.truncate()
-    assert existing.exists()
-    assert all(path.startswith(table.path) for path in table.unused_folders(datetime.now()))
+    assert existing.read_bytes() == content
 
 
 def test_a_reader_keeps_its_rows_while_they_are_replaced(table, rows):
@@ -149,5 +166,5 @@ def test_a_folder_is_unused_once_no_wanted_version_reads_it(weekly, rows):
 
     with pytest.raises(FileExistsError):
         stale.commit()
-    assert unused(datetime.now()) == ["_draft-v000000000", "period=2025-03-06"]
-    assert "v0000000001/" in weekly.unused_folders(datetime.now())[1]
+    assert unused(datetime.now()) == ["_draft-v0000000-0", "period=2025-03-06"]
+    assert "v0000000/001/" in weekly.unused_folders(datetime.now())[1]

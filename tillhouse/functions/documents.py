@@ -7,12 +7,16 @@ its own hash, and check that the seal comes back as the second element.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 # Variants are built and printed recursively, and a deeper one could overflow an executor's stack.
-MAX_DEPTH = 1500
+MAX_DEPTH = 1000
+
+# Lets the last value count in a variant when a member comes twice. Spark would otherwise refuse such
+# a document, and has only this session-wide switch for it.
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 
 _UNLIMITED = str(2**31 - 1)
 _STRICT_JSON = {
@@ -20,22 +24,17 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
-    # The wrapping adds two levels.
-    "maxNestingDepth": str(MAX_DEPTH + 2),
+    "maxNestingDepth": _UNLIMITED,
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 # The next number with an exponent of three digits or more, and before it all that is no such number.
 _HUGE = r"-?\d[\d.]*+[eE][+-]?\d{3,}+"
-_UP_TO_HUGE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_HUGE})[\d-][\w.+-]*+)*+)'
+_UP_TO_HUGE = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_HUGE})[\d-][\w.+-]*+)*+)'
 _VALID_HUGE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++)(?!\s*:)"
 
 
-def allow_repeated_members(spark: SparkSession) -> None:
-    """Let the last value count when a member comes twice. Spark would call such JSON invalid, and
-    has only this session-wide switch for it."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def parse_document(text: Column, members: str) -> Column:
     """`text` as a struct of `members`, or null unless it is exactly one valid JSON object.
 
@@ -70,12 +69,15 @@ def _parse_forgivingly(text: Column, members: str) -> Column:
         if not isinstance(field.dataType, ArrayType):
             return member(field.name, field.dataType.simpleString())
 
-        def element(own_text: Column, value: Column) -> Column:
-            is_object = F.isnotnull(F.try_variant_get(value, "$", "map<string, variant>"))
-            return F.when(is_object, F.from_json(own_text, field.dataType.elementType, _STRICT_JSON))
+        def element(own_text: Column, outline: Column) -> Column:
+            parsed = F.from_json(own_text, field.dataType.elementType, _STRICT_JSON)
+            return F.when(outline.startswith("{"), parsed)
 
-        forms = (member(field.name, f"array<{form}>") for form in ("string", "variant"))
-        return F.zip_with(*forms, element)
+        # With all strings blanked, only a real object begins with a brace.
+        blanked = F.regexp_replace(member(field.name, "string"), _STRING, '""')
+        outlines = F.from_json(blanked, "array<string>", _STRICT_JSON)
+        elements = member(field.name, "array<string>")
+        return F.when(elements.isNotNull(), F.zip_with(elements, outlines, element))
 
     document = F.struct(*(by_itself(each).alias(each.name) for each in StructType.fromDDL(members)))
     return F.when(text.rlike(r"\A\s*\{") & is_one_value(text), document)
@@ -87,8 +89,7 @@ def is_one_value(text: Column) -> Column:
     Only one value is valid both as the inside of an array and after a member's name.
     """
     parts = ('{"a":[', text, '],"b":', text, ',"seal":"', _seal(text), '"}')
-    options = _STRICT_JSON | {"maxNestingDepth": _UNLIMITED}
-    return F.from_json(F.concat(*map(F.lit, parts)), "seal string", options).seal == _seal(text)
+    return F.from_json(F.concat(*map(F.lit, parts)), "seal string", _STRICT_JSON).seal == _seal(text)
 
 
 def quote_huge_numbers(text: Column, mark: str = "") -> Column:
@@ -101,7 +102,7 @@ def parse_documents(text: Column) -> Column:
     """The documents of a JSON file: the elements of an outer array, or else its one value.
 
     Null unless the file is exactly one valid JSON value. Each document is a variant of its own,
-    so the size limit of variants applies to a document and not to the file.
+    so `MAX_DEPTH` and the size limit of variants apply to a document and not to the file.
     """
     seal = _seal(text)
     is_array = text.rlike(r"\A\s*\[")
@@ -109,7 +110,8 @@ def parse_documents(text: Column) -> Column:
     sealed = F.from_json(
         F.concat(F.lit("["), array_text, F.lit(',["'), seal, F.lit('"]]')),
         "array<array<variant>>",
-        _STRICT_JSON,
+        # The wrapping adds two levels.
+        _STRICT_JSON | {"maxNestingDepth": str(MAX_DEPTH + 2)},
     )
 
     def unseal(pair: Column) -> Column:

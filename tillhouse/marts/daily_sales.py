@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.marts.mart import Mart
-from tillhouse.operators.sequences import Sequences
 
 _STORE = ("store_region", "store_city", "store_name", "store_id")
-_REPORT_ORDER = ("report_date", "store_id", "category", "store_name", "store_city", "store_region")
 
 
 def daily_sales(sales: DataFrame, run_date: date | None = None) -> DataFrame:
@@ -39,15 +37,5 @@ DAILY_SALES = Mart(
     dated_by="report_date",
     period_days=1,
     grouped_by=("store_id", "category"),
+    report_order=("report_date", "store_id", "category", "store_name", "store_city", "store_region"),
 )
-
-
-def export_in_report_order(mart: DataFrame, path: str) -> DataFrame:
-    """Number the mart's rows by date and store, and write them to a new folder in that order.
-
-    Read in name order, the files give the rows by `position`. Returns the export.
-    """
-    report = Sequences(keys=(), order=[F.asc_nulls_last(name) for name in _REPORT_ORDER])
-    rows = report.numbered(mart, "position").select("position", *mart.columns)
-    rows.orderBy("position").write.parquet(path)
-    return mart.sparkSession.read.schema(rows.schema).parquet(path)

@@ -43,7 +43,11 @@ def gross_margin_at_listed_cost(sales: DataFrame, orders: DataFrame) -> DataFram
 
 
 GROSS_MARGIN = Mart(
-    "gross_margin", (schemas.POS, schemas.ERP), gross_margin, schemas.GOLD_GROSS_MARGIN
+    "gross_margin",
+    (schemas.POS, schemas.ERP),
+    gross_margin,
+    schemas.GOLD_GROSS_MARGIN,
+    report_order=("store_id", "category", "store_name"),
 )
 
 

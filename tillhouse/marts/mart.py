@@ -13,7 +13,8 @@ from tillhouse.operators.differences import GROUP, GROUP_DAY, changed_groups, da
 from tillhouse.operators.joins import join_per_key
 from tillhouse.runtime import cached
 from tillhouse.schemas import Feed
-from tillhouse.sources.table import Day, Marks, Snapshot, Table
+from tillhouse.sources.table import Day, Snapshot, Table
+from tillhouse.sources.versions import Marks
 from tillhouse.warehouse import WEEK, Warehouse
 
 _INPUT_VERSIONS = "input_versions"
@@ -42,6 +43,7 @@ class Mart:
     reach_days: int = 0
     combine: Callable[[DataFrame], DataFrame] | None = None
     grouped_by: tuple[str, ...] = ()
+    report_order: tuple[str, ...] = ()
 
     @property
     def feeds(self) -> set[Feed]:
@@ -78,7 +80,7 @@ class Mart:
 
         before = [new.table.snapshot(old) for new, old in zip(inputs, reflected, strict=True)]
         if self.combine and not before[0].folders_not_in(inputs[0]):
-            self._fold_in(stored, inputs[0].read(inputs[0].folders_not_in(before[0])), marks)
+            self._fold_in(stored, inputs[0].stored_rows(inputs[0].folders_not_in(before[0])), marks)
             return
         changes = map(partial(changed_groups, grouped_by=self.grouped_by), before, inputs)
         redo = self._redo_groups if self.grouped_by else self._redo_days

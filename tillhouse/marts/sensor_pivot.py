@@ -30,4 +30,5 @@ SENSOR_PIVOT = Mart(
     schemas.GOLD_SENSOR_PIVOT,
     dated_by="event_date",
     grouped_by=("store_id",),
+    report_order=("event_date", "store_id", "store_name"),
 )

@@ -34,8 +34,8 @@ def changed_groups(old: Snapshot, new: Snapshot, grouped_by: Sequence[str] = ())
     """
     added, dropped = new.folders_not_in(old), old.folders_not_in(new)
     if not dropped:
-        return with_group(new, new.read(added), grouped_by).select(GROUP).distinct()
-    signed = _hashed(new.read(dropped), -1).union(_hashed(new.read(added), 1))
+        return with_group(new, new.stored_rows(added), grouped_by).select(GROUP).distinct()
+    signed = _hashed(new.stored_rows(dropped), -1).union(_hashed(new.stored_rows(added), 1))
     return (
         with_group(new, signed, grouped_by)
         .groupBy(GROUP)

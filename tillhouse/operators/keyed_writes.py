@@ -1,20 +1,23 @@
 """Writing a batch into a large stored table by key, at a cost that follows the batch.
 
 Only the key column of the table is scanned, and only within the batch's key range, which Parquet
-statistics turn into skipped row groups. Nothing but folder names comes back from the executors,
-and only folders that hold an affected key are written again.
+statistics turn into skipped row groups. Nothing but folder names comes back from the executors.
+Inserts and upserts only append, unless rows come out of order.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.periods import day_of
 from tillhouse.operators.batches import batch_spans, redelivered, without_later_batches
 from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.merge import unmatched
 from tillhouse.runtime import cached
-from tillhouse.sources.table import Marks, Snapshot
+from tillhouse.sources.table import Snapshot
+from tillhouse.sources.versions import Marks
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -49,27 +52,56 @@ def insert_first_batches(
             written = without_later_batches(rows, spans.unionByName(stored_spans), key)
             overtaken = known.where(F.col("first_batch") < F.col("batch_no"))
             if folders := _folders(overtaken):
-                written = written.unionByName(unmatched(snapshot.read(folders), overtaken, [key]))
+                written = written.unionByName(unmatched(snapshot.stored_rows(folders), overtaken, [key]))
             snapshot.commit(written, dropping=folders, marks=marks)
 
 
-def rewrite_keys(
-    snapshot: Snapshot, batch: DataFrame, key: str, rewrite: Rewrite, marks: Marks = None
-) -> None:
-    """Replace the stored rows that share a key with `batch` by `rewrite(those rows)`.
+@dataclass(frozen=True)
+class Upsert:
+    """Merges rows into a table that can `revise`, where a key's rows of least `rank` found it.
 
-    For rewrites that aggregate: the other rows of the same folders are copied past the shuffle.
+    `settle` makes the table's rows from all rows of their keys, and `condense` makes one revision
+    per key from later rows. A revision is appended under the date of the rows that it amends, so any
+    day can be read by itself. Only a row that is not later than the stored ones has them rewritten.
     """
-    if not snapshot.folders:
-        snapshot.commit(rewrite(snapshot.read()), marks=marks)
-        return
-    with cached(_distinct_keys(batch, key)) as keys:
-        folders = _folders(_stored_matches(snapshot, keys, key))
-        stored = snapshot.read(folders)
-        rewritten = rewrite(join_per_key(stored, keys, [key], "left_semi"))
-        bystanders = join_per_key(stored, keys, [key], "left_anti")
-        written = bystanders.unionByName(rewritten.select(stored.columns))
-        snapshot.commit(written, dropping=folders, marks=marks)
+
+    key: str
+    rank: str
+    settle: Rewrite
+    condense: Rewrite
+
+    def apply(self, snapshot: Snapshot, rows: DataFrame, marks: Marks = None) -> None:
+        if not snapshot.folders:
+            snapshot.commit(self.settle(rows), marks=marks)
+            return
+        key, dated_by = [self.key], snapshot.table.dated_by
+        offers = rows.dropna(subset=key).groupBy(key).agg(F.min(self.rank).alias("offered"))
+        with cached(offers), cached(self._places(snapshot, offers)) as places:
+            touched = places.select("folder", "is_later").distinct().collect()
+            days = places.where("is_later").select(*key, "day").distinct()
+            revisions = join_per_key(days, self.condense(rows), key, "inner")
+            written = revisions.withColumn(dated_by, F.col("day").cast("timestamp_ntz")).drop("day")
+            fresh = unmatched(rows, days, key)
+            if rewritten := [folder for folder, is_later in touched if not is_later]:
+                stored, redone = snapshot.stored_rows(rewritten), places.where("NOT is_later")
+                fresh = fresh.unionByName(join_per_key(stored, redone.select(key), key, "left_semi"))
+                written = written.unionByName(unmatched(stored, redone, key))
+            snapshot.commit(
+                written.unionByName(self.settle(fresh)),
+                dropping=rewritten,
+                revising=[folder for folder, is_later in touched if is_later],
+                marks=marks,
+            )
+
+    def _places(self, snapshot: Snapshot, offers: DataFrame) -> DataFrame:
+        """Each `folder` and `day` that holds an offered key, and whether the offer `is_later`."""
+        founded = F.min("held").over(Window.partitionBy(self.key))
+        return (
+            _stored_matches(snapshot, offers, self.key)
+            .groupBy(self.key, "offered", "folder", day_of(snapshot.table.dated_by).alias("day"))
+            .agg(F.min(self.rank).alias("held"))
+            .withColumn("is_later", F.col("offered") > founded)
+        )
 
 
 def rewrite_folders(
@@ -77,14 +109,14 @@ def rewrite_folders(
 ) -> None:
     """Replace the folders that share a key with `batch` by `rewrite(all their rows)`.
 
-    For rewrites that join, and leave other rows alone anyway. Picking out the matches first would
+    The rewrite is a join that leaves other rows alone anyway. Picking out the matches first would
     put a second join on the same key in front, and Spark could split a hot key in neither.
     """
     folders = []
     if snapshot.folders:
         with cached(_distinct_keys(batch, key)) as keys:
             folders = _folders(_stored_matches(snapshot, keys, key))
-    snapshot.commit(rewrite(snapshot.read(folders)), dropping=folders, marks=marks)
+    snapshot.commit(rewrite(snapshot.stored_rows(folders)), dropping=folders, marks=marks)
 
 
 def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -97,7 +129,7 @@ def _stored_matches(snapshot: Snapshot, per_key: DataFrame, key: str) -> DataFra
     Finding the key range fills the cache, so Spark plans the join knowing the batch's real size.
     """
     lowest, highest = per_key.agg(F.min(key), F.max(key)).first()
-    in_range = snapshot.read_with_folder().where(F.col(key).between(lowest, highest))
+    in_range = snapshot.stored_rows_with_folder().where(F.col(key).between(lowest, highest))
     return join_per_key(in_range, per_key, [key], "inner")
 
 

@@ -1,7 +1,7 @@
 """The whole way from landed files to the marts: run once, or kept running on a schedule."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from tillhouse.marts.sensor_pivot import SENSOR_PIVOT
 from tillhouse.marts.sensor_windows import SENSOR_WINDOWS
 from tillhouse.runtime import side_by_side
 from tillhouse.schemas import Feed
+from tillhouse.sources.appended import AppendTable
 from tillhouse.sources.table import Table
 from tillhouse.streaming.loads import ALL_LOADS, Load, Loader
 from tillhouse.streaming.merges import run_merges, start_merges
@@ -59,12 +60,12 @@ class Pipeline:
     def feeds(self) -> list[Feed]:
         return list(dict.fromkeys(load.feed for load in self.loads))
 
-    def run(self) -> None:
-        """Load and merge what has landed, feeds side by side, then replace the marts in full."""
+    def run(self, in_full: bool = True) -> None:
+        """Load and merge what has landed, feeds side by side, then replace or refresh the marts."""
         spark = self.warehouse.spark
         self._create_tables()
         side_by_side(spark, self._run_feed, self.feeds)
-        side_by_side(spark, lambda mart: mart.refresh(self.warehouse, in_full=True), self.marts)
+        side_by_side(spark, lambda mart: mart.refresh(self.warehouse, in_full), self.marts)
 
     def start(self, schedule: Schedule = EVERY_TWO_MINUTES) -> list[StreamingQuery]:
         """Start the loads and merges as streams; the marts follow each merged micro-batch."""
@@ -72,9 +73,7 @@ class Pipeline:
         def starting() -> Iterator[StreamingQuery]:
             for load in self.loads:
                 yield self.loader.start(load, schedule)
-            # One landed file can become many Bronze files, so a merge must not go by their number.
-            by_size = replace(schedule, max_files=None)
-            yield from start_merges(self.warehouse, self.feeds, by_size, self.marts)
+            yield from start_merges(self.warehouse, self.feeds, schedule, self.marts)
 
         self._create_tables()
         return start_all(starting())
@@ -87,21 +86,23 @@ class Pipeline:
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
             )
-            for (layer, name), table in self._tables().items()
+            for (layer, name), table in self.tables().items()
         )
         return reduce(DataFrame.union, counts)
 
-    def _run_feed(self, feed: Feed) -> None:
-        self.loader.run(load for load in self.loads if load.feed == feed)
-        run_merges(self.warehouse, [feed])
-
-    def _create_tables(self) -> None:
-        side_by_side(self.warehouse.spark, Table.create, self._tables().values())
-
-    def _tables(self) -> dict[tuple[str, str], Table]:
+    def tables(self) -> dict[tuple[str, str], Table | AppendTable]:
+        """The tables that the pipeline fills, by layer and name."""
         warehouse = self.warehouse
         return {
             **{("bronze", load.table): warehouse.bronze(load.table) for load in self.loads},
             **{("silver", feed.name): warehouse.silver(feed) for feed in self.feeds},
             **{("gold", mart.name): mart.table(warehouse) for mart in self.marts},
         }
+
+    def _run_feed(self, feed: Feed) -> None:
+        self.loader.run(load for load in self.loads if load.feed == feed)
+        run_merges(self.warehouse, [feed])
+
+    def _create_tables(self) -> None:
+        for table in self.tables().values():
+            table.create()

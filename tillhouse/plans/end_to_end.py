@@ -7,14 +7,18 @@ of loads and merges that were never behind, whenever and however often the job i
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.daily_sales import DAILY_SALES
+from tillhouse.marts.export import publish_report
 from tillhouse.marts.gross_margin import GROSS_MARGIN
 from tillhouse.marts.mart import Mart
 from tillhouse.marts.sensor_pivot import SENSOR_PIVOT
-from tillhouse.pipeline import Pipeline
-from tillhouse.plans.inputs import open_warehouse
-from tillhouse.quality.layers import control_totals
+from tillhouse.pipeline import MAIN_MARTS, Pipeline
+from tillhouse.plans.inputs import open_warehouse, warehouse_over
+from tillhouse.quality.layers import control_totals, table_growth
+from tillhouse.runtime import side_by_side
+from tillhouse.schemas import FEEDS
 from tillhouse.sources.landing import open_landing
 from tillhouse.streaming.loads import FEED_LOADS, Loader
+from tillhouse.streaming.merges import run_merges
 
 
 def pos_files_to_daily_sales(
@@ -47,6 +51,25 @@ def warehouse_full_run(
     return pipeline.row_counts()
 
 
+def warehouse_next_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Take new files into a filled warehouse, publish the marts in order, and report the growth."""
+    warehouse = warehouse_over(spark, data_dir, warehouse_dir, *FEEDS)
+    run_merges(warehouse, FEEDS)
+    side_by_side(spark, lambda mart: mart.refresh(warehouse), MAIN_MARTS)
+
+    loader = Loader(open_landing(spark, landing_dir or data_dir), warehouse, replay=True)
+    pipeline = Pipeline(loader, MAIN_MARTS, list(FEED_LOADS.values()))
+    before = {key: table.read() for key, table in pipeline.tables().items()}
+    pipeline.run(in_full=False)
+    side_by_side(spark, lambda mart: publish_report(warehouse, mart), MAIN_MARTS)
+    return table_growth(before, {key: table.read() for key, table in pipeline.tables().items()})
+
+
 def layer_control_totals(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

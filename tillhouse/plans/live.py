@@ -14,7 +14,7 @@ from tillhouse.marts.open_orders import OPEN_ORDERS
 from tillhouse.marts.sensor_windows import SENSOR_WINDOWS
 from tillhouse.plans.inputs import warehouse_over
 from tillhouse.schemas import IOT, POS
-from tillhouse.streaming.device_state import device_state_table, start_device_state
+from tillhouse.streaming.device_state import device_state, start_device_state
 from tillhouse.streaming.frequent_products import frequent_products, start_product_counters
 from tillhouse.streaming.merges import run_merges
 from tillhouse.streaming.runner import await_all
@@ -61,7 +61,7 @@ def stream_device_state(
     """Keep each device's latest store, firmware and battery level current."""
     warehouse = warehouse_over(spark, data_dir, warehouse_dir, IOT)
     await_all([start_device_state(warehouse)])
-    return device_state_table(warehouse).read()
+    return device_state(warehouse)
 
 
 def approx_frequent_products(

@@ -8,6 +8,7 @@ from tillhouse.plans.inputs import open_warehouse, per_feed, warehouse_over
 from tillhouse.quality.loads import backfill_report, till_load_report
 from tillhouse.runtime import side_by_side
 from tillhouse.schemas import ERP, FEEDS, IOT, POS
+from tillhouse.sources.extracts import read_repairs
 from tillhouse.sources.landing import open_landing
 from tillhouse.streaming.loads import (
     DOCUMENTS_LOAD,
@@ -18,6 +19,7 @@ from tillhouse.streaming.loads import (
     Load,
     Loader,
 )
+from tillhouse.streaming.repairs import replay_repairs
 from tillhouse.warehouse import DOCUMENTS, Warehouse
 
 
@@ -81,6 +83,19 @@ def load_rejects(
     return rejects.select("feed", "source_file", F.col("record_no").cast("int"), "reason")
 
 
+def quarantine_replay(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    repairs_dir: str | None = None,
+) -> DataFrame:
+    """Load repaired versions of quarantined records, each once, and report what is still open."""
+    warehouse = _load(spark, landing_dir, warehouse_dir, *FEED_LOADS.values())
+    repairs = read_repairs(spark, repairs_dir or landing_dir)
+    reports = side_by_side(spark, lambda feed: replay_repairs(warehouse, feed, repairs), FEEDS)
+    return per_feed(dict(zip(FEEDS, reports, strict=True)))
+
+
 def landing_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -89,13 +104,15 @@ def landing_backfill(
 ) -> DataFrame:
     """Add to existing Bronze tables the landed files whose names they lack, and report per file."""
     warehouse = warehouse_over(spark, data_dir, warehouse_dir, *FEEDS)
-    loader = Loader(open_landing(spark, landing_dir or data_dir), warehouse)
+    loader = Loader(open_landing(spark, landing_dir or data_dir), warehouse, whole_files=True)
 
     def backfill(load: Load) -> DataFrame:
-        known_before = loader.known_files(load)
+        bronze = warehouse.bronze(load.table)
+        known_before, before = loader.known_files(load), bronze.snapshot()
         loader.run([load])
+        added = bronze.read_writes(before.version, bronze.latest_version())
         waiting = loader.landing.file_names(load.feed)
-        return backfill_report(waiting, known_before, warehouse.bronze(load.table).read())
+        return backfill_report(waiting, known_before, before.read(), added)
 
     reports = side_by_side(spark, backfill, FEED_LOADS.values())
     return per_feed(dict(zip(FEED_LOADS, reports, strict=True)))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.customer_sketches import CUSTOMER_SKETCHES, unique_customers
-from tillhouse.marts.daily_sales import DAILY_SALES, daily_sales, export_in_report_order
+from tillhouse.marts.daily_sales import DAILY_SALES, daily_sales
 from tillhouse.marts.dimensions import DEVICE_DIMENSION, PRODUCT_DIMENSION, STORE_DIMENSION
+from tillhouse.marts.export import export_in_report_order
 from tillhouse.marts.gross_margin import GROSS_MARGIN, gross_margin_at_listed_cost
 from tillhouse.marts.mart import Mart
 from tillhouse.marts.sensor_pivot import SENSOR_PIVOT
@@ -68,7 +69,8 @@ def daily_sales_ordered_export(
 ) -> DataFrame:
     """Export the daily sales in report order to `export_dir`, which must not exist yet."""
     mart = daily_sales(silver(spark, data_dir, POS)).drop("date_update")
-    return export_in_report_order(mart, export_dir or f"{scratch_path(spark)}/daily_sales")
+    export_dir = export_dir or f"{scratch_path(spark)}/daily_sales"
+    return export_in_report_order(mart, DAILY_SALES.report_order, export_dir)
 
 
 def daily_sales_incremental_refresh(

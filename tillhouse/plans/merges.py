@@ -10,7 +10,7 @@ from tillhouse.silver.merges import merge_changes
 from tillhouse.silver.sales import latest_deliveries
 from tillhouse.sources.extracts import read_changes
 from tillhouse.streaming import positions
-from tillhouse.streaming.distinct_events import distinct_events_table, start_distinct_events
+from tillhouse.streaming.distinct_events import start_distinct_events
 from tillhouse.streaming.merges import rebuild_silver, run_merges
 from tillhouse.streaming.runner import await_all
 from tillhouse.warehouse import Warehouse
@@ -87,10 +87,8 @@ def pending_changes(
     warehouse = warehouse_over(spark, data_dir, warehouse_dir, *FEEDS)
 
     def pending(feed: Feed) -> DataFrame:
-        consumed_before, _ = positions.position(warehouse, feed)
-        if is_extract and consumed_before is None:
-            rows = warehouse.bronze(feed.name).read()
-            positions.advance(warehouse, feed, positions.days_back(feed, rows, backlog_days))
+        if is_extract:
+            positions.assume_backlog(warehouse, feed, backlog_days)
         return positions.pending_rows(warehouse, feed).select(
             F.col(feed.key).alias("record_id"),
             "source_file",
@@ -121,7 +119,7 @@ def sensor_event_dedup(
     """Bring the table of distinct sensor events up to date, and return it."""
     warehouse = warehouse_over(spark, data_dir, warehouse_dir, IOT)
     await_all([start_distinct_events(warehouse)])
-    return distinct_events_table(warehouse).read()
+    return warehouse.distinct_events().read().drop("first_loaded")
 
 
 def _merged(spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed) -> Warehouse:

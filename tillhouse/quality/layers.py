@@ -1,6 +1,7 @@
 """Control totals that must agree between the stored layers once a run has finished."""
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,22 @@ from tillhouse.functions.periods import day_of
 from tillhouse.marts.daily_sales import DAILY_SALES
 from tillhouse.marts.gross_margin import GROSS_MARGIN
 from tillhouse.marts.sensor_pivot import SENSOR_PIVOT
-from tillhouse.schemas import ERP, FEEDS, IOT, POS, Feed
+from tillhouse.schemas import ERP, FEEDS, IOT, MONEY_COLUMNS, POS, Feed
 from tillhouse.silver.merges import silver_view
 from tillhouse.warehouse import BRONZE_SCHEMAS, Warehouse
 
 # Per control, what the layer before says and what the stored table holds; one value each.
 Controls = dict[str, tuple[DataFrame, DataFrame]]
 
-_MONEY_COLUMNS = {POS: "total_amount", ERP: "total_cost"}
+# By table name, the column whose total says most about a table, in the layers that have it.
+_MAIN_FIGURES = {
+    POS.name: "total_amount",
+    IOT.name: "sensor_value",
+    ERP.name: "quantity_received",
+    DAILY_SALES.name: "total_revenue_generated",
+    GROSS_MARGIN.name: "total_cost_generated",
+    SENSOR_PIVOT.name: "avg_power",
+}
 
 # Sums of doubles differ by their order: by less than half a cent, or than this share of a huge one.
 _HALF_A_CENT = 0.005
@@ -54,6 +63,30 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def table_growth(
+    before: Mapping[tuple[str, str], DataFrame], after: Mapping[tuple[str, str], DataFrame]
+) -> DataFrame:
+    """By layer and name, each table's rows before and after a run, and its main figure's total."""
+
+    def counted(layer: str, name: str, rows: DataFrame, when: str) -> DataFrame:
+        has_figure = when == "after" and _MAIN_FIGURES[name] in rows.columns
+        figure = (F.col(_MAIN_FIGURES[name]) if has_figure else F.lit(0)).cast("double")
+        return rows.agg(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias(f"rows_{when}"),
+            F.sum(F.when(is_finite(figure), figure)).alias("total_after"),
+        )
+
+    moments = {"before": before, "after": after}
+    counts = (counted(*key, rows, when) for when in moments for key, rows in moments[when].items())
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+        .groupBy("layer", "table_name")
+        .agg(*(total(name).alias(name) for name in ("rows_before", "rows_after", "total_after")))
+    )
+
+
 def _load_controls(warehouse: Warehouse, table: str) -> Controls:
     history = warehouse.load_history(table).read()
     bronze, quarantine = warehouse.bronze(table).read(), warehouse.quarantine(table).read()
@@ -65,7 +98,7 @@ def _load_controls(warehouse: Warehouse, table: str) -> Controls:
 
 def _merge_controls(warehouse: Warehouse, feed: Feed) -> Controls:
     sides = silver_view(feed, warehouse.bronze(feed.name).read()), warehouse.silver(feed).read()
-    money = {"amount": _MONEY_COLUMNS[feed]} if feed in _MONEY_COLUMNS else {}
+    money = {"amount": MONEY_COLUMNS[feed]} if feed in MONEY_COLUMNS else {}
     return _alike(f"silver_{feed.name}", *sides, money)
 
 

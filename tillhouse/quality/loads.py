@@ -31,20 +31,23 @@ def till_load_report(files: DataFrame, bronze: DataFrame, quarantine: DataFrame)
     )
 
 
-def backfill_report(waiting: DataFrame, known_before: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Whether a refresh loaded or skipped each waiting file, and its Bronze rows afterwards."""
+def backfill_report(
+    waiting: DataFrame, known_before: DataFrame, held_before: DataFrame, added: DataFrame
+) -> DataFrame:
+    """Whether a refresh loaded or skipped each waiting file, and its Bronze rows new and in all."""
     known = known_before.select("source_file", F.lit(True).alias("was_known")).distinct()
-    counts = bronze.groupBy("source_file").agg(F.count("*").alias("bronze_rows"))
+    old, new = (rows.select("source_file") for rows in (held_before, added))
+    counts = (
+        old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        .groupBy("source_file")
+        .agg(F.count("is_new").alias("rows_added"), F.count("*").alias("bronze_rows"))
+    )
+    outcome = F.when(F.col("was_known"), "skipped").otherwise("loaded").alias("outcome")
     return (
         waiting.join(known, "source_file", "left")
         .join(counts, "source_file", "left")
-        .fillna(0, ["bronze_rows"])
-        .select(
-            "source_file",
-            F.when(F.col("was_known"), "skipped").otherwise("loaded").alias("outcome"),
-            F.when(F.col("was_known"), 0).otherwise(F.col("bronze_rows")).alias("rows_added"),
-            "bronze_rows",
-        )
+        .select("source_file", outcome, "rows_added", "bronze_rows")
+        .fillna(0)
     )
 
 

@@ -24,6 +24,10 @@ _ARCHIVE = "tillhouse-modules.zip"
 _SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _SHIPPING = threading.Lock()
 
+# Per session and setting: how many blocks want it on, and what it was before the first.
+_SWITCHED: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_SWITCHING = threading.Lock()
+
 
 def scratch_path(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -89,6 +93,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Turn a session setting on for one block. The last of any overlapping blocks restores it."""
+    key = (spark, name)
+    with _SWITCHING:
+        users, before = _SWITCHED.get(key, (0, spark.conf.get(name)))
+        _SWITCHED[key] = users + 1, before
+        spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        with _SWITCHING:
+            users, before = _SWITCHED.pop(key)
+            if users > 1:
+                _SWITCHED[key] = users - 1, before
+            else:
+                spark.conf.set(name, before)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

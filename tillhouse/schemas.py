@@ -129,6 +129,17 @@ LOAD_HISTORY = _schema(
     rows_quarantined=_BIGINT,
 )
 
+# Corrected records for the quarantine: a till line, a whole sensor file, or an order.
+REPAIRS = _schema(
+    repair_id=_BIGINT,
+    feed=_STRING,
+    source_file=_STRING,
+    repaired_at=_TIMESTAMP,
+    record_no=_INT,
+    record_text=_STRING,
+    order_record=ORDER_EXPORT,
+)
+
 # What a change feed puts in front of each row image.
 CHANGE_COLUMNS = _schema(change_id=_BIGINT, change_action=_STRING, is_update=_BOOLEAN)
 
@@ -154,6 +165,7 @@ _MERGE_COLUMNS = _schema(processing_time=_TIMESTAMP, batch_no=_BIGINT)
 SILVER_POS = _schema(SALES, _MERGE_COLUMNS)
 SILVER_IOT = _schema(READINGS, _MERGE_COLUMNS)
 SILVER_ERP = _schema(ORDERS, _MERGE_COLUMNS, version=ORDER_VERSION)
+DISTINCT_EVENTS = _schema(BRONZE_IOT, copies=_BIGINT, conflicting=_BOOLEAN, first_loaded=_TIMESTAMP)
 
 GOLD_DAILY_SALES = _schema(
     report_date=_DATE,
@@ -213,3 +225,6 @@ POS = Feed("pos", "transaction_id", "load_ts", "transaction_date", BRONZE_POS, S
 IOT = Feed("iot", "event_id", "loaded_at", "events_ts", BRONZE_IOT, SILVER_IOT)
 ERP = Feed("erp", "order_id", "load_time", "order_date", BRONZE_ERP, SILVER_ERP)
 FEEDS = (POS, IOT, ERP)
+
+# What each row of a feed is worth, where the feed is about money.
+MONEY_COLUMNS = {POS: "total_amount", ERP: "total_cost"}

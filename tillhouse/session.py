@@ -4,10 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillhouse.functions.documents import REPEATED_MEMBERS
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_MEMBERS: "true",
     # Hot join keys are split, and small join sides found, from sizes measured at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,7 +1,6 @@
 """The merges that fill the Silver tables: scheduled, by hand, and from a change feed."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,52 +9,62 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.periods import MANUAL_BATCH, batch_number
+from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.keyed_writes import (
+    Upsert,
     insert_absent,
     insert_first_batches,
     rewrite_folders,
-    rewrite_keys,
 )
 from tillhouse.runtime import cached, spread
 from tillhouse.schemas import ERP, IOT, POS, Feed
 from tillhouse.silver import orders, readings, sales
 from tillhouse.silver.changes import as_inserts
-from tillhouse.sources.table import Marks, Snapshot, Table
+from tillhouse.sources.appended import Appended, AppendTable
+from tillhouse.sources.table import Snapshot, Table
+from tillhouse.sources.versions import Marks
 
-_LAST_CHANGE = "last_change_id"
+_CHANGE_BATCHES = "change_batches"
+
+
+class LateChangeError(ValueError):
+    """A change came after a later change of the same key had been applied."""
 
 
 @dataclass(frozen=True)
 class Rules:
     """How a feed's Bronze rows become Silver rows with `columns`.
 
-    `prepare` works row by row, `settle` decides among the deliveries of one key, and
-    `apply_changes` takes Silver rows and prepared changes.
+    `prepare` works row by row, `merge_all` also decides among the deliveries of one key, and
+    `apply_changes` takes Silver rows and prepared changes. Without `upsert`, a redelivery is ignored.
     """
 
     columns: StructType
     prepare: Callable[[DataFrame], DataFrame]
-    settle: Callable[[DataFrame], DataFrame]
+    merge_all: Callable[[DataFrame], DataFrame]
     apply_changes: Callable[[DataFrame, DataFrame], DataFrame]
-    redelivery_updates: bool = False
-    costly_to_prepare: bool = False
+    upsert: Upsert | None = None
 
 
 RULES = {
-    POS: Rules(schemas.SALES, sales.clean_sales, sales.settle_sales, sales.apply_sale_changes),
+    POS: Rules(
+        schemas.SALES,
+        sales.clean_sales,
+        lambda bronze: sales.settle_sales(sales.clean_sales(bronze)),
+        sales.apply_sale_changes,
+    ),
     IOT: Rules(
         schemas.READINGS,
         lambda events: readings.flatten_events(spread(events)),
-        readings.settle_readings,
+        readings.first_readings,
         readings.apply_reading_changes,
-        costly_to_prepare=True,
     ),
     ERP: Rules(
         schemas.ORDERS,
         orders.with_version,
-        orders.settle_orders,
+        lambda bronze: orders.settle_orders(orders.with_version(bronze)),
         orders.apply_order_changes,
-        redelivery_updates=True,
+        Upsert(ERP.key, "batch_no", settle=orders.settle_orders, condense=orders.latest_versions),
     ),
 }
 
@@ -67,7 +76,8 @@ def source_rows(feed: Feed, bronze: DataFrame) -> DataFrame:
 
 def silver_view(feed: Feed, bronze: DataFrame) -> DataFrame:
     """The rows that the scheduled merges make of `bronze`, without storing anything."""
-    return business_columns(feed, RULES[feed].settle(source_rows(feed, bronze)))
+    batches = _stamped(bronze, batch_number(feed.load_time))
+    return business_columns(feed, RULES[feed].merge_all(batches))
 
 
 def business_columns(feed: Feed, silver: DataFrame) -> DataFrame:
@@ -80,35 +90,60 @@ def merge_scheduled(silver: Snapshot, feed: Feed, bronze: DataFrame, marks: Mark
 
     The result does not depend on how Bronze is cut into calls, nor on the order of the calls.
     """
-    rules = RULES[feed]
-    rows = source_rows(feed, bronze).select(feed.silver.names)
-    # A merge reads its rows twice: once for their keys, and once to write them.
-    with cached(rows) if rules.costly_to_prepare else nullcontext():
-        if rules.redelivery_updates:
-            rewrite_keys(silver, rows, feed.key, lambda old: rules.settle(old.union(rows)), marks)
+    # The keys are needed before the rows are written, and Bronze is to be read only once.
+    with cached(source_rows(feed, bronze).select(feed.silver.names)) as rows:
+        if upsert := RULES[feed].upsert:
+            upsert.apply(silver, rows, marks)
         else:
             insert_first_batches(silver, rows, feed.key, marks)
 
 
 def merge_backlog(silver: Snapshot, feed: Feed, bronze: DataFrame, marks: Marks = None) -> None:
     """Merge Bronze rows as one single batch, so a new key delivered twice goes in twice."""
-    if RULES[feed].redelivery_updates:
+    if RULES[feed].upsert:
         _apply_changes(silver, feed, as_inserts(bronze).withColumn("change_id", F.lit(0)), marks)
     else:
         insert_absent(silver, _prepare(feed, bronze, F.lit(MANUAL_BATCH)), feed.key, marks)
 
 
+def refill(silver: Snapshot, feed: Feed, bronze: DataFrame, marks: Marks = None) -> None:
+    """Replace all Silver rows by one merge of `bronze`. No change counts as applied any more."""
+    merge_backlog(silver.emptied(), feed, bronze, {**(marks or {}), _CHANGE_BATCHES: 0})
+
+
+def received_changes(silver: Table, feed: Feed) -> AppendTable:
+    """Every change ever handed in for a table, one write per batch, and whether it `is_overtaken`."""
+    columns = StructType([*schemas.CHANGE_COLUMNS, *feed.bronze]).add("is_overtaken", "boolean")
+    return AppendTable(silver.spark, f"{silver.path}/changes", columns)
+
+
 def merge_changes(silver: Table, feed: Feed, changes: DataFrame) -> None:
-    """Apply, as one batch, the changes that are later than any applied before.
+    """Apply, as one batch, the changes whose ids are new, in whatever order they come.
+
+    A batch is stored first, and its number is published with the Silver rows. So running again
+    changes nothing, and after a `refill` all earlier batches are applied once more.
 
-    The greatest `change_id` is published with the rows, so running again changes nothing.
+    A change that a later one of its key has overtaken would undo that. It is stored but not applied,
+    and LateChangeError is raised, once, after the other changes are in.
     """
-    snapshot = silver.snapshot()
-    if _LAST_CHANGE in snapshot.marks:
-        changes = changes.where(F.col("change_id") > snapshot.marks[_LAST_CHANGE])
-    last_change = changes.agg(F.max("change_id")).first()[0]
-    if last_change is not None:
-        _apply_changes(snapshot, feed, changes, {_LAST_CHANGE: last_change})
+    received = received_changes(silver, feed)
+    before = received.snapshot()
+    with cached(_new_changes(before, feed, changes)) as new:
+        count, overtaken = new.agg(F.count("*"), F.count_if("is_overtaken")).first()
+        if count:
+            before.commit(new)
+    for applied in range(silver.snapshot().marks.get(_CHANGE_BATCHES, 0), received.latest_version()):
+        batch = received.read_writes(applied, applied + 1).where("NOT is_overtaken")
+        _apply_changes(silver.snapshot(), feed, batch, {_CHANGE_BATCHES: applied + 1})
+    if overtaken:
+        raise LateChangeError(f"{overtaken} overtaken changes were not applied; see {received.path}")
+
+
+def _new_changes(received: Appended, feed: Feed, changes: DataFrame) -> DataFrame:
+    known = received.read()
+    latest = known.dropna(subset=feed.key).groupBy(feed.key).agg(F.max("change_id").alias("latest"))
+    new = join_per_key(changes.join(known, "change_id", "left_anti"), latest, [feed.key])
+    return new.withColumn("is_overtaken", (F.col("change_id") < F.col("latest")).eqNullSafe(True))
 
 
 def _apply_changes(silver: Snapshot, feed: Feed, changes: DataFrame, marks: Marks) -> None:
@@ -117,5 +152,9 @@ def _apply_changes(silver: Snapshot, feed: Feed, changes: DataFrame, marks: Mark
 
 
 def _prepare(feed: Feed, bronze: DataFrame, batch_no: Column) -> DataFrame:
+    return RULES[feed].prepare(_stamped(bronze, batch_no))
+
+
+def _stamped(bronze: DataFrame, batch_no: Column) -> DataFrame:
     stamps = {"batch_no": batch_no.cast("bigint"), "processing_time": F.localtimestamp()}
-    return RULES[feed].prepare(bronze.withColumns(stamps))
+    return bronze.withColumns(stamps)

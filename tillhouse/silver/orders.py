@@ -35,12 +35,31 @@ def settle_orders(versions: DataFrame) -> DataFrame:
     An updated row remembers the `version` that updated it. Settling settled rows together with more
     versions therefore gives the same as settling everything at once, in any order of arrival.
     """
+    return _updated(versions, batch_number("latest.version.load_time"))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Each order's last version, which is all that is needed to update a known one."""
+    latest = F.max_by(F.struct("*"), "version").alias("latest")
+    return versions.groupBy("order_id").agg(latest).select("latest.*")
+
+
+def revise_orders(stored: DataFrame) -> DataFrame:
+    """Apply the later versions among stored rows, leaving orders without any exactly as they are."""
+    return _updated(stored, F.col("last_batch"))
+
+
+def _updated(versions: DataFrame, last_batch: Column) -> DataFrame:
     revised = ("version", *_UPDATED)
     updates = (
         versions.where(F.isnotnull("order_id"))
         .groupBy("order_id")
-        .agg(F.min("batch_no").alias("first_batch"), F.max(F.struct(*revised)).alias("latest"))
-        .where(batch_number("latest.version.load_time") > F.col("first_batch"))
+        .agg(
+            F.min("batch_no").alias("first_batch"),
+            F.max("batch_no").alias("last_batch"),
+            F.max(F.struct(*revised)).alias("latest"),
+        )
+        .where(last_batch > F.col("first_batch"))
     )
     updated = F.isnotnull("first_batch")
     new_values = {

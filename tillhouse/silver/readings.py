@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import allow_repeated_members, parse_document
+from tillhouse.functions.documents import parse_document
 from tillhouse.functions.numbers import round_to_integer
 from tillhouse.functions.parsing import to_number
-from tillhouse.operators.batches import first_batch_rows
+from tillhouse.operators.batches import batch_spans, redelivered, without_later_batches
+from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.merge import Delete, Update, apply_matched, unmatched
+from tillhouse.runtime import spread
 from tillhouse.silver.changes import is_new_image, is_plain_delete, is_plain_insert
 
 # The parts of a payload that Silver uses. Numbers can come as text, so all are read as text.
@@ -19,7 +21,6 @@ _MEMBERS = """
 
 def with_document(events: DataFrame) -> DataFrame:
     """Add `document`, the parsed payload; null unless the payload is a valid JSON object."""
-    allow_repeated_members(events.sparkSession)
     document = parse_document(F.col("raw_payload"), _MEMBERS)
     # Spark would copy a plain column's expression into every later filter, and parse for each.
     return events.withColumn("document", F.explode_outer(F.array(document)))
@@ -55,9 +56,15 @@ def flatten_events(events: DataFrame) -> DataFrame:
     )
 
 
-def settle_readings(readings: DataFrame) -> DataFrame:
-    """Drop redeliveries: all readings of a new event go in, none of a known one."""
-    return first_batch_rows(readings, "event_id")
+def first_readings(events: DataFrame) -> DataFrame:
+    """The readings of each event's lowest `batch_no` that has any, and of all events without an id.
+
+    Redelivered ids are found without reading a payload. Only theirs are parsed a second time.
+    """
+    key = "event_id"
+    contested = join_per_key(events, redelivered(batch_spans(events, key)), [key], "left_semi")
+    spans = batch_spans(flatten_events(contested), key)
+    return without_later_batches(flatten_events(spread(events)), spans, key)
 
 
 def apply_reading_changes(readings: DataFrame, changes: DataFrame) -> DataFrame:

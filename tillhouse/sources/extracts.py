@@ -7,7 +7,7 @@ and `erp`. Each is a file or a folder of files, and none is ever written to.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import CHANGE_COLUMNS, Feed
+from tillhouse.schemas import CHANGE_COLUMNS, REPAIRS, Feed
 
 
 def bronze_path(extract_dir: str, feed: Feed) -> str:
@@ -23,3 +23,8 @@ def read_changes(spark: SparkSession, extract_dir: str, feed: Feed) -> DataFrame
     """Row images of later corrections. An update is a DELETE and an INSERT with `is_update` set."""
     schema = StructType([*CHANGE_COLUMNS, *feed.bronze])
     return spark.read.schema(schema).parquet(f"{extract_dir}/{feed.name}_changes.parquet")
+
+
+def read_repairs(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The corrected records that staff have handed in for quarantined ones."""
+    return spark.read.schema(REPAIRS).parquet(f"{extract_dir}/quarantine_repairs.parquet")

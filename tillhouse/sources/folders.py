@@ -2,7 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Spark's file streams silently pass over files a week older than the newest one unless told not to.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
+SCHEME_AND_HOST = r"^[^:]+:(?://[^/]*)?"
+
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+def literally(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def bare_path(uri: str) -> Column:
+    """The unescaped path within a column of file URIs."""
+    path = F.regexp_replace(uri, SCHEME_AND_HOST, "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def watch_files(spark: SparkSession, pattern: str, options: Mapping[str, Any]) -> DataFrame:
+    """A stream of the files below a pattern. None is opened unless its `content` is selected."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    return reader.load(pattern, recursiveFileLookup=True, **options)
 
 
 class Folder:
@@ -22,6 +51,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def make(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -54,6 +86,7 @@ class Folder:
 
     def rename(self, old_name: str, new_name: str) -> None:
         """Rename a subfolder in one step; an existing one of the new name is an error."""
+        self._fs.mkdirs(self._child(new_name).getParent())
         is_taken = self.has(new_name)
         if not is_taken and not self._fs.rename(self._child(old_name), self._child(new_name)):
             raise OSError(f"could not rename {self.path}/{old_name} to {new_name}")

@@ -9,27 +9,36 @@ Either way a feed is read as rows with `source_file` (the path below the landing
 * till feed: `record_no` and `line`, one row per line of text;
 * sensor feed: `file_text`, one row per file, since JSON can only be judged whole;
 * order feed: `row_no` and the exporter's fields, one row per record.
+
+A file that cannot be read is one row, number 0, that names the `damage`.
 """
 
+import bz2
+import gzip
+import io
 import re
+import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse import schemas
 from tillhouse.operators.joins import join_per_key
-from tillhouse.runtime import spread
+from tillhouse.runtime import ship_package, spread
 from tillhouse.schemas import ERP, IOT, POS, Feed
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.table import EVERY_FILE
+from tillhouse.sources import folders, order_exports
+from tillhouse.sources.folders import EVERY_FILE, Folder, literally
+from tillhouse.sources.records import DAMAGE
 
-Reader = DataFrameReader | DataStreamReader
+# Endings of files that are still being uploaded.
+UPLOAD_SUFFIXES = (".tmp", ".part", ".partial", ".upload", ".inprogress")
 
-_SCHEME_AND_HOST = r"^[^:]+:(?://[^/]*)?"
+_DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open}
 
 
 class Landing(ABC):
@@ -42,17 +51,13 @@ class Landing(ABC):
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no landing area at {self.path}")
 
-    def read(self, feed: Feed) -> DataFrame:
-        """Everything that has landed for a feed so far."""
-        return self.unpack(feed, self._open(feed, self.spark.read))
-
+    @abstractmethod
     def watch(self, feed: Feed, options: Mapping[str, Any]) -> DataFrame:
         """A stream of what has landed and will land. Pass its micro-batches through `unpack`."""
-        return self._open(feed, self.spark.readStream.options(**EVERY_FILE, **options))
 
-    def unpack(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        """Stored rows in the form that the feed's parser takes."""
-        return self._number_lines(rows) if feed == POS else spread(rows)
+    @abstractmethod
+    def unpack(self, feed: Feed, rows: DataFrame, files: Callable[[], DataFrame]) -> DataFrame:
+        """A micro-batch, given by its rows and its files, in the form that the feed's parser takes."""
 
     def splits_files(self, feed: Feed) -> bool:
         """Whether the rows of one file can arrive in more than one micro-batch."""
@@ -63,84 +68,113 @@ class Landing(ABC):
         """One `source_file` per file of a feed, empty files included."""
 
     @abstractmethod
-    def listing(self) -> DataFrame:
-        """Path, size and modification time of the objects in the area, loadable or not."""
+    def landing_times(self, feed: Feed) -> DataFrame:
+        """Each `landed_at` of a feed's content, once or more."""
 
     @abstractmethod
-    def _open(self, feed: Feed, reader: Reader) -> DataFrame:
-        """The feed's rows as stored, through a batch or a stream reader."""
+    def listing(self) -> DataFrame:
+        """Path, size and modification time of the objects in the area, loadable or not."""
 
-    @abstractmethod
-    def _number_lines(self, rows: DataFrame) -> DataFrame:
-        """Turn stored till rows into lines, numbered from 1 within each file."""
+    def _pattern(self, entry: str) -> str:
+        """Unless its path is a pattern, a stream refuses a single file or a folder yet to come."""
+        return f"{literally(self.path)}/{{{entry}}}"
 
-    def _load(self, reader: Reader, entry: str) -> DataFrame:
-        if isinstance(reader, DataFrameReader) and not self.folder.has(entry):
-            return reader.load([])
-        # Unless its path is a pattern, a stream refuses a single file or a folder yet to come.
-        return reader.load(f"{self.path}/{{{entry}}}")
+    def _read(self, reader: DataFrameReader, entry: str) -> DataFrame:
+        return reader.load([self._pattern(entry)] if self.folder.has(entry) else [])
 
 
 class FolderLanding(Landing):
-    """Files under `pos/`, `iot/` and `parquet/`.
+    """All files under `pos/`, `iot/` and `parquet/`, whatever they are called.
 
-    Files must appear whole: upload under another extension, then rename. Spark's readers pass over
-    files of zero bytes, so only `file_names` shows those.
+    Files must appear whole: upload under one of the `upload_suffixes`, or under a name that Spark
+    takes as hidden (beginning with a dot or an underscore), then rename.
     """
 
     _SUBFOLDERS = {POS.name: "pos", IOT.name: "iot", ERP.name: "parquet"}
-    _PATTERNS = {POS.name: "*.{csv,csv.gz}", IOT.name: "*.{json,json.gz}", ERP.name: "*.parquet"}
 
-    def file_names(self, feed: Feed) -> DataFrame:
-        paths = [(path,) for path in self._open(feed, self.spark.read).inputFiles()]
-        names = self.spark.createDataFrame(paths, "path string")
-        return names.select(self._relative("path").alias("source_file"))
+    def __init__(
+        self, spark: SparkSession, path: str, upload_suffixes: Sequence[str] = UPLOAD_SUFFIXES
+    ):
+        super().__init__(spark, path)
+        endings = F.lit([suffix.lower() for suffix in upload_suffixes]).cast("array<string>")
+        self._is_whole = ~F.exists(endings, lambda end: F.lower("source_file").endswith(end))
 
-    def listing(self) -> DataFrame:
-        objects = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
-        return objects.select(
-            self._relative("_metadata.file_path").alias("source_file"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    def watch(self, feed: Feed, options: Mapping[str, Any]) -> DataFrame:
+        pattern = self._pattern(self._SUBFOLDERS[feed.name])
+        files = folders.watch_files(self.spark, pattern, {**EVERY_FILE, **options})
+        return files.select("path", *self._provenance())
+
+    def unpack(self, feed: Feed, rows: DataFrame, files: Callable[[], DataFrame]) -> DataFrame:
+        spark = rows.sparkSession
+        # A row per file of one micro-batch: no more than the stream's checkpoint lists.
+        paths = [file.path for file in rows.where(self._is_whole).select("path").collect()]
+        empty = (
+            files()
+            .select(self._provenance("path", F.timestamp_millis("timestamp")))
+            .where(self._is_whole)
+            .join(rows, "source_file", "left_anti")
+        )
+        if feed == ERP:
+            contents = self._contents(spark, paths).drop("path")
+            return order_exports.unpack_files(contents.union(empty.withColumn("content", F.lit(b""))))
+
+        damaged = self._damaged_archives(spark, paths)
+        readable = [literally(path) for path in paths if path not in damaged]
+        texts = spark.read.text(readable, wholetext=feed == IOT, recursiveFileLookup=True).select(
+            *self._provenance(), F.col("_metadata.file_block_start").alias("split"), "value"
         )
+        unread = empty.withColumn(DAMAGE, F.lit(None).cast("string"))
+        if damaged:
+            reasons = spark.createDataFrame(list(damaged.items()), ["path", DAMAGE])
+            explained = self._contents(spark, damaged).join(reasons, "path")
+            unread = unread.union(explained.select(unread.columns))
+        unread = unread.withColumns({"record_no": F.lit(0), "value": F.lit("")})
+        landed = _number_lines(texts) if feed == POS else spread(texts)
+        both = landed.unionByName(unread, allowMissingColumns=True)
+        return both.withColumnRenamed("value", "line" if feed == POS else "file_text")
 
-    def _open(self, feed: Feed, reader: Reader) -> DataFrame:
-        subfolder = self._SUBFOLDERS[feed.name]
-        reader = reader.options(pathGlobFilter=self._PATTERNS[feed.name], recursiveFileLookup=True)
-        provenance = [
-            self._relative("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        ]
-        if feed == POS:
-            split = F.col("_metadata.file_block_start").alias("split")
-            lines = self._load(reader.format("text"), subfolder)
-            return lines.select(*provenance, split, F.col("value").alias("line"))
-        if feed == IOT:
-            files = self._load(reader.format("text").option("wholetext", True), subfolder)
-            return files.select(*provenance, F.col("value").alias("file_text"))
-        row_no = (F.col("_metadata.row_index") + 1).cast("int").alias("row_no")
-        orders = self._load(reader.format("parquet").schema(schemas.ORDER_EXPORT), subfolder)
-        return orders.select(*provenance, row_no, "*")
-
-    def _number_lines(self, rows: DataFrame) -> DataFrame:
-        # A large file is read in splits by many tasks. Within a split the ids are consecutive, so
-        # a line's number is its id shifted by the number of lines in the splits before.
-        lines = rows.withColumn("line_id", F.monotonically_increasing_id())
-        splits = lines.groupBy("source_file", "split").agg(
-            F.count("*").alias("lines"), F.max("line_id").alias("last_id")
+    def file_names(self, feed: Feed) -> DataFrame:
+        # A scan has no row for an empty file. Its list of files has, and stays within the JVM.
+        scan = self._read(_binary_files(self.spark), self._SUBFOLDERS[feed.name])
+        java = self.spark._jvm
+        paths = self.spark._jsparkSession.createDataset(
+            java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+            java.org.apache.spark.sql.Encoders.STRING(),
         )
-        last_line_no = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split"))
-        shift = (last_line_no - F.col("last_id")).alias("shift")
-        shifts = splits.select("source_file", "split", shift)
-        record_no = (F.col("line_id") + F.col("shift")).alias("record_no")
-        numbered = join_per_key(lines, shifts, ["source_file", "split"])
-        return numbered.select("source_file", "landed_at", record_no, "line")
+        return DataFrame(paths.toDF(), self.spark).select(self._name("value")).where(self._is_whole)
 
-    def _relative(self, uri: str) -> Column:
-        root = re.sub(_SCHEME_AND_HOST, "", self.path).rstrip("/")
-        path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(root) + 2))
+    def landing_times(self, feed: Feed) -> DataFrame:
+        files = self._read(_binary_files(self.spark), self._SUBFOLDERS[feed.name])
+        return files.select(self._provenance()).select("landed_at")
+
+    def listing(self) -> DataFrame:
+        name, modified = self._provenance()
+        objects = _binary_files(self.spark).load(literally(self.path))
+        return objects.select(name, F.col("length").alias("size_bytes"), modified.alias("modified_at"))
+
+    def _contents(self, spark: SparkSession, paths: Collection[str]) -> DataFrame:
+        files = _binary_files(spark).load([literally(path) for path in paths])
+        return files.select("path", *self._provenance(), "content")
+
+    def _damaged_archives(self, spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+        """What is wrong with each compressed file that would fail Spark's reader."""
+        archives = [path for path in paths if path.endswith(tuple(_DECOMPRESSORS))]
+        if not archives:
+            return {}
+        ship_package(spark)
+        damage = F.arrow_udf(_archive_damage, "string")("path", "content")
+        checked = self._contents(spark, archives).select("path", damage).collect()
+        return {path: reason for path, reason in checked if reason}
+
+    def _provenance(
+        self, uri: str = "_metadata.file_path", modified: Column | None = None
+    ) -> list[Column]:
+        modified = F.col("_metadata.file_modification_time") if modified is None else modified
+        return [self._name(uri), modified.cast("timestamp_ntz").alias("landed_at")]
+
+    def _name(self, uri: str) -> Column:
+        root = re.sub(folders.SCHEME_AND_HOST, "", self.path).rstrip("/")
+        return F.substr(folders.bare_path(uri), F.lit(len(root) + 2)).alias("source_file")
 
 
 class PackedLanding(Landing):
@@ -149,27 +183,37 @@ class PackedLanding(Landing):
 
     TABLES = {POS.name: "pos_files", IOT.name: "iot_files", ERP.name: "erp_exports"}
 
+    def watch(self, feed: Feed, options: Mapping[str, Any]) -> DataFrame:
+        reader = _packed(feed, self.spark.readStream).options(**EVERY_FILE, **options)
+        return reader.load(self._pattern(f"{self.TABLES[feed.name]}.parquet"))
+
+    def unpack(
+        self, feed: Feed, rows: DataFrame, files: Callable[[], DataFrame] | None = None
+    ) -> DataFrame:
+        if feed != POS:
+            return spread(rows)
+        lines = F.posexplode(F.split("file_text", r"\r\n|\r|\n")).alias("index", "line")
+        return rows.select("source_file", "landed_at", lines).select(
+            "source_file", "landed_at", (F.col("index") + 1).alias("record_no"), "line"
+        )
+
     def splits_files(self, feed: Feed) -> bool:
         return feed == ERP
 
+    def table(self, feed: Feed) -> DataFrame:
+        """Everything that has landed for a feed so far, as stored."""
+        return self._read(_packed(feed, self.spark.read), f"{self.TABLES[feed.name]}.parquet")
+
     def file_names(self, feed: Feed) -> DataFrame:
-        return self._open(feed, self.spark.read).select("source_file").distinct()
+        return self.table(feed).select("source_file").distinct()
+
+    def landing_times(self, feed: Feed) -> DataFrame:
+        return self.table(feed).select("landed_at")
 
     def listing(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.LANDING_LISTING)
         return reader.parquet(f"{self.path}/landing_listing.parquet")
 
-    def _open(self, feed: Feed, reader: Reader) -> DataFrame:
-        schema = schemas.PACKED_ORDER if feed == ERP else schemas.PACKED_TEXT_FILE
-        table = f"{self.TABLES[feed.name]}.parquet"
-        return self._load(reader.format("parquet").schema(schema), table)
-
-    def _number_lines(self, rows: DataFrame) -> DataFrame:
-        lines = F.posexplode(F.split("file_text", r"\r\n|\r|\n")).alias("index", "line")
-        return rows.select("source_file", "landed_at", lines).select(
-            "source_file", "landed_at", (F.col("index") + 1).alias("record_no"), "line"
-        )
-
 
 def open_landing(spark: SparkSession, path: str) -> Landing:
     """The landing area at `path`, in whichever form it has."""
@@ -177,3 +221,44 @@ def open_landing(spark: SparkSession, path: str) -> Landing:
     tables = [*PackedLanding.TABLES.values(), "landing_listing"]
     packed = any(folder.has(f"{table}.parquet") for table in tables)
     return PackedLanding(spark, path) if packed else FolderLanding(spark, path)
+
+
+def _packed(
+    feed: Feed, reader: DataFrameReader | DataStreamReader
+) -> DataFrameReader | DataStreamReader:
+    columns = schemas.PACKED_ORDER if feed == ERP else schemas.PACKED_TEXT_FILE
+    return reader.format("parquet").schema(columns)
+
+
+def _binary_files(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True)
+
+
+def _number_lines(texts: DataFrame) -> DataFrame:
+    """Number lines from 1 within each file.
+
+    A large file is read in splits by many tasks. Within a split the ids are consecutive, so a line's
+    number is its id shifted by the number of lines in the splits before.
+    """
+    lines = texts.withColumn("line_id", F.monotonically_increasing_id())
+    splits = lines.groupBy("source_file", "split").agg(
+        F.count("*").alias("lines"), F.max("line_id").alias("last_id")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split"))
+    shifts = splits.select("source_file", "split", (last_line_no - F.col("last_id")).alias("shift"))
+    record_no = (F.col("line_id") + F.col("shift")).alias("record_no")
+    numbered = join_per_key(lines, shifts, ["source_file", "split"])
+    return numbered.select("source_file", "landed_at", record_no, "value")
+
+
+def _archive_damage(paths: pa.Array, contents: pa.Array) -> pa.Array:
+    def damage(path: str, content: pa.Scalar) -> str | None:
+        try:
+            with _DECOMPRESSORS[path[path.rindex(".") :]](io.BytesIO(content.as_py())) as text:
+                while text.read(1 << 20):
+                    pass
+        except (EOFError, OSError, zlib.error) as error:
+            return repr(error)
+        return None
+
+    return pa.array(list(map(damage, paths.tolist(), contents)), pa.string())

@@ -1,22 +1,54 @@
 """Exported purchase orders as typed records. Fields bind by name; unknown ones are dropped."""
 
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.functions import parsing
 from tillhouse.functions.logic import any_of
 from tillhouse.functions.numbers import round_to_integer
+from tillhouse.runtime import ship_package
 from tillhouse.schemas import ORDER_FIELDS, ORDER_TEXT_LIMITS
 from tillhouse.sources import records
 
 _CONVERTER_OF_TYPE = {
     T.TimestampNTZType(): parsing.to_timestamp,
     T.DateType(): parsing.to_date,
-    T.IntegerType(): round_to_integer,
-    T.DoubleType(): lambda number: number.cast("double"),
+    T.IntegerType(): lambda number: round_to_integer(number.try_cast("double")),
+    T.DoubleType(): lambda number: number.try_cast("double"),
+    T.BooleanType(): lambda flag: flag.try_cast("boolean"),
 }
 
+# Set where `order_date` was a real timestamp in its file, and so may have a fraction of a second.
+_WAS_TIMESTAMP = "was_timestamp"
+
+_UNPACKED = pa.schema(
+    {
+        "source_file": pa.string(),
+        "landed_at": pa.timestamp("us"),
+        "row_no": pa.int32(),
+        records.DAMAGE: pa.string(),
+        _WAS_TIMESTAMP: pa.bool_(),
+        **dict.fromkeys(ORDER_FIELDS.names, pa.string()),
+    }
+)
+
+
+def unpack_files(files: DataFrame) -> DataFrame:
+    """The records in the `content` of Parquet files, with every field as text that loses nothing.
+
+    Spark's reader needs one type per column in all files, and fails on a damaged one. Here each file
+    is read in its own types. One that cannot be read to its end gives a single row with the damage.
+    """
+    ship_package(files.sparkSession)
+    return files.mapInArrow(_unpack, from_arrow_schema(_UNPACKED, prefer_timestamp_ntz=True))
+
 
 def parse_orders(exports: DataFrame) -> DataFrame:
     """One record per exported row. A value that does not fit rejects the row; none is shortened."""
@@ -25,6 +57,9 @@ def parse_orders(exports: DataFrame) -> DataFrame:
         for field in ORDER_FIELDS
         if field.dataType in _CONVERTER_OF_TYPE
     }
+    if _WAS_TIMESTAMP in exports.columns:
+        exact = F.when(F.col(_WAS_TIMESTAMP), F.col("order_date").try_cast("timestamp_ntz"))
+        converted["order_date"] = exact.otherwise(converted["order_date"])
     typed = exports.withColumns({"exported": F.struct(*ORDER_FIELDS.names), **converted})
 
     too_long = any_of(F.length(name) > limit for name, limit in ORDER_TEXT_LIMITS.items())
@@ -36,3 +71,41 @@ def parse_orders(exports: DataFrame) -> DataFrame:
     )
     judged = records.with_outcome(typed, outcome, F.to_json("exported"))
     return judged.withColumn("record_no", F.col("row_no")).drop("exported")
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, landed_at, content in zip(batch["source_file"], batch["landed_at"], batch["content"]):
+            row_no = 0
+            try:
+                deque(_as_text(content.as_buffer()), maxlen=0)
+                parts, row_no = _as_text(content.as_buffer()), 1
+            except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, UnicodeError) as damage:
+                parts = [(1, {records.DAMAGE: pa.array([repr(damage)])})]
+            for size, fields in parts:
+                fields |= {
+                    "source_file": pa.repeat(name, size),
+                    "landed_at": pa.repeat(landed_at, size),
+                    "row_no": pa.array(range(row_no, row_no + size), pa.int32()),
+                }
+                row_no += size
+                columns = [fields.get(each.name, pa.nulls(size, each.type)) for each in _UNPACKED]
+                yield pa.record_batch(columns, schema=_UNPACKED)
+
+
+def _as_text(content: pa.Buffer) -> Iterator[tuple[int, dict[str, pa.Array]]]:
+    """A file's rows, a batch at a time: their number, and those order fields that the file has."""
+    file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
+    present = [name for name in file.schema_arrow.names if name.lower() in ORDER_FIELDS.names]
+    for batch in file.iter_batches(columns=present, use_threads=False):
+        fields = {}
+        for name, values in zip(map(str.lower, batch.schema.names), batch.columns, strict=True):
+            if pa.types.is_timestamp(values.type) or pa.types.is_date(values.type):
+                # An instant counts as the time in UTC, whatever the session's zone.
+                values = values.cast(pa.timestamp("us"), safe=False)
+                if ORDER_FIELDS[name].dataType == T.DateType():
+                    values = values.cast(pa.date32())
+                elif name == "order_date":
+                    fields[_WAS_TIMESTAMP] = values.is_valid()
+            fields[name] = values.cast(pa.string())
+        yield batch.num_rows, fields

@@ -8,13 +8,7 @@ that no variant can hold, because of its depth or a document's size, is rejected
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import (
-    allow_repeated_members,
-    is_one_value,
-    parse_documents,
-    quote_huge_numbers,
-    text_at,
-)
+from tillhouse.functions.documents import is_one_value, parse_documents, quote_huge_numbers, text_at
 from tillhouse.functions.parsing import to_wall_clock
 from tillhouse.sources import records
 
@@ -25,8 +19,10 @@ _NUMBER_MARK = "\ufdd0\ufdd1"
 
 
 def parse_files(files: DataFrame, number_mark: str = "") -> DataFrame:
-    """Records that hold each document whole, as the variant `raw_col`."""
-    allow_repeated_members(files.sparkSession)
+    """Records that hold each document whole, as the variant `raw_col`.
+
+    A member may come twice only in a session with `documents.REPEATED_MEMBERS`, as loads have.
+    """
     text = F.col("file_text")
     prepared = files.withColumn("prepared", quote_huge_numbers(text, number_mark))
     parsed = prepared.withColumn("documents", parse_documents(F.col("prepared")))

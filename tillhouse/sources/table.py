@@ -1,28 +1,18 @@
-"""Parquet tables that a stopped job never leaves half written.
+"""Tables whose rows can be replaced, such as those of Silver and Gold.
 
-Spark cannot change a Parquet table atomically, so no write here touches existing files. Each one
-goes to a hidden folder and is then renamed to the table's next version::
-
-    silver/pos/v0000000007/period=2025-03-06/part-....parquet
-    silver/pos/v0000000007/_version.json
-
-The note lists the folders that make up the table from then on, and carries the writer's progress
-marks, so rows and progress are published together. Like Spark's streaming checkpoints, this needs
-a file system with atomic renames. Nothing is ever deleted; `unused_folders` says what can be.
+No write touches existing files. Its note names the folders that make up the table from then on: one
+per period, and one per write since that period was last compacted. Nothing is ever deleted;
+`unused_folders` says what can be.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import json
-import logging
-import time
-import uuid
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -31,30 +21,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.periods import day_of
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, literally
+from tillhouse.sources.versions import DRAFT, Marks, Versioned, version_in, version_name
 
-_log = logging.getLogger(__name__)
+# Streams compact a period once it has this many writes: a day's worth on the two-minute schedule.
+COMPACT_AFTER = 720
 
-_NOTE = "_version.json"
-_DRAFT = "_draft-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Filters that Spark pushes down to Parquet never match the days that the calendar reform left out.
 _SKIPPED_IN_1582 = range(-141_437, -141_427)
 
-# Spark's file streams silently pass over files a week older than the newest one unless told not to.
-EVERY_FILE = {"maxFileAge": "36500d"}
-
-# How far a writer has got, as JSON values by name. A mark stays until it is written again.
-Marks = Mapping[str, Any] | None
-
 # A day, counted from 1970-01-01, or None for undated rows. Python's dates would overflow next to
 # the first and last day of the calendar, which unset clocks like to report.
 Day = int | None
 
 
-class Table:
-    """A stored table. With `dated_by`, rows are partitioned into periods of `period_days` days."""
+class Table(Versioned):
+    """A stored table. With `dated_by`, rows are partitioned into periods of `period_days` days.
+
+    A table that can `revise` also takes small rows that amend stored ones of the same day. Readers
+    apply them with that function until the period is compacted. Without a `schema`, a table has the
+    columns of what was last written to it.
+    """
 
     def __init__(
         self,
@@ -63,174 +52,134 @@ class Table:
         schema: StructType | None = None,
         dated_by: str | None = None,
         period_days: int = 1,
+        revise: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.path = self.folder.path
-        self.declared_schema = schema
+        super().__init__(spark, path, schema)
         self.dated_by = dated_by
         self.period_days = period_days
+        self.revise = revise
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The table as of a version, by default the latest. Version 0 is before the first write."""
-        if version is None:
-            version = self._latest_version()
-        if version == 0:
-            return Snapshot(self, 0, self.declared_schema, (), {})
-        note = self._note(version)
-        schema = StructType.fromJson(note["schema"])
-        return Snapshot(self, version, schema, tuple(note["folders"]), note["marks"])
-
-    def create(self, existing_rows: str | None = None) -> None:
-        """Create the table unless it exists, optionally on top of a Parquet table left in place.
-
-        A table without a declared schema is only created by its first write.
-        """
-        snapshot = self.snapshot()
-        if snapshot.version == 0 and snapshot.schema is not None:
-            adopted = (Folder(self.spark, existing_rows).path,) if existing_rows else ()
-            dataclasses.replace(snapshot, folders=adopted).commit()
+        version = self.latest_version() if version is None else version
+        note = self.note(version)
+        folders, revised = (tuple(note.get(name, ())) for name in ("folders", "revised"))
+        return Snapshot(self, version, folders, revised, note["marks"])
+
+    def create(self) -> None:
+        self.folder.make()
 
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
-    def stream(self, options: Mapping[str, Any], *file_metadata: Column) -> DataFrame:
-        """Every row ever appended, once, with any columns made from its file's `_metadata`.
-
-        Only meaningful for tables that are never rewritten.
-        """
-        self.create()
-        snapshot = self.snapshot()
-        reader = self.spark.readStream.schema(snapshot.schema).options(
-            recursiveFileLookup=True, **EVERY_FILE, **options
-        )
-        # A stream takes a single file only if its path is a pattern.
-        adopted = ["{}/{{{}}}".format(*path.rsplit("/", 1)) for path in snapshot.adopted_folders]
-        streams = map(reader.parquet, [*adopted, self.path])
-        return reduce(DataFrame.union, (each.select("*", *file_metadata) for each in streams))
-
     def append(self, rows: DataFrame) -> None:
         self.snapshot().commit(rows)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame | None) -> None:
         self.snapshot().replace(rows)
 
-    def truncate(self) -> None:
-        """Empty the table, keeping its columns."""
-        self.snapshot().replace(None)
-
-    def add_columns(self, columns: StructType) -> None:
-        """Add the columns that the table lacks. No row is rewritten; old rows read as null."""
+    def compact(self, least_writes: int = 2) -> None:
+        """Rewrite as one each period that is scattered over that many writes."""
         snapshot = self.snapshot()
-        missing = [field for field in columns if field.name not in snapshot.schema.names]
-        if missing:
-            dataclasses.replace(snapshot, schema=StructType([*snapshot.schema, *missing])).commit()
-
-    def compact(self) -> None:
-        """Rewrite as one each period that is scattered over several writes.
+        writes = Counter([*map(_period_of, snapshot.folders), *snapshot.revised])
+        if due := [each for each in snapshot.folders if writes[_period_of(each)] >= least_writes]:
+            left = tuple(period for period in snapshot.revised if writes[period] < least_writes)
+            dataclasses.replace(snapshot, revised=left).commit(snapshot.revised_rows(due), dropping=due)
 
-        Not for tables that a stream reads, which would take the rewritten rows for new ones.
-        """
-        snapshot = self.snapshot()
-        writes = Counter(map(_period_of, snapshot.folders))
-        if scattered := [each for each in snapshot.folders if writes[_period_of(each)] > 1]:
-            snapshot.commit(snapshot.read(scattered), dropping=scattered)
+    def compact_if_due(self) -> None:
+        self.compact(COMPACT_AFTER)
 
     def unused_folders(self, since: datetime) -> list[str]:
         """The paths of replaced rows and abandoned writes that no version `since` then reads."""
-        versions = range(1, self._latest_version() + 1)
+        versions = range(1, self.latest_version() + 1)
         current_then = bisect_right(
-            versions, since.timestamp(), key=lambda version: self._note(version)["published_at"]
+            versions, since.timestamp(), key=lambda version: self.note(version)["published_at"]
         )
-        needed, newer = set(self.snapshot(current_then).folders), _version_name(current_then + 1)
+        needed = set(self.snapshot(current_then).folders)
         return sorted(
             f"{self.path}/{folder}"
-            for folder in (*self.folder.glob("v*/[^_.]*"), *self.folder.glob(f"{_DRAFT}*"))
-            if folder.removeprefix(_DRAFT) < newer and folder not in needed
+            for folder in (*self.folder.glob("v*/*/{rows,period=*}"), *self.folder.glob(f"{DRAFT}*"))
+            if version_in(folder) <= current_then and folder not in needed
         )
 
-    def _latest_version(self) -> int:
-        """Versions are numbered without gaps, so years of them need not be listed."""
-
-        def is_missing(version: int) -> bool:
-            return not self.folder.has(_version_name(version))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-
-    def _note(self, version: int) -> dict[str, Any]:
-        return json.loads(self.folder.read_text(f"{_version_name(version)}/{_NOTE}"))
-
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: what it holds, and the base on which the next one is written."""
+    """One version of a table: its `folders`, its `revised` periods and its writers' `marks`."""
 
     table: Table
     version: int
-    schema: StructType | None
     folders: tuple[str, ...]
+    revised: tuple[str, ...]
     marks: Mapping[str, Any]
 
-    @property
-    def adopted_folders(self) -> list[str]:
-        """The Parquet tables, stored elsewhere, on top of which this one was created."""
-        return [folder for folder in self.folders if _is_absolute(folder)]
+    @cached_property
+    def schema(self) -> StructType:
+        table = self.table
+        if table.schema is None and not self.folders:
+            raise FileNotFoundError(f"{table.path} has not been built yet")
+        if table.schema is None:
+            return table.spark.read.parquet(literally(f"{table.path}/{self.folders[-1]}")).schema
+        return table.schema
 
     def folders_not_in(self, other: Snapshot) -> set[str]:
         return set(self.folders).difference(other.folders)
 
     def emptied(self) -> Snapshot:
         """This version without its rows: whatever is committed on it replaces the whole table."""
-        return dataclasses.replace(self, folders=())
-
-    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those in some of the folders."""
-        if self.schema is None:
-            raise FileNotFoundError(f"{self.table.path} has not been built yet")
-        paths = [
-            folder if _is_absolute(folder) else f"{self.table.path}/{folder}"
-            for folder in (self.folders if folders is None else folders)
-        ]
-        spark = self.table.spark
-        if not paths:
-            return spark.range(0).select().to(self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
-
-    def read_with_folder(self) -> DataFrame:
-        """All rows of a table that has some, each with the `folder` that holds it."""
-        folder = F.regexp_extract("_metadata.file_path", r"/(v\d+/[^/]+)/[^/]+$", 1)
-        return self.read().withColumn("folder", folder)
+        return dataclasses.replace(self, folders=(), revised=())
+
+    def read(self) -> DataFrame:
+        return self.revised_rows(self.folders)
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
         """The rows of some days. No other period is opened."""
-        return self.read(self._folders_of(days)).where(self._falls_on(days))
+        return self.revised_rows(self._folders_of(days), self._falls_on(days))
+
+    def revised_rows(self, folders: Collection[str], condition: Column | str = "true") -> DataFrame:
+        """The rows of whole periods or days. Only periods that hold revisions pay for them."""
+        revised = {each for each in folders if _period_of(each) in self.revised}
+        rows = self.stored_rows(each for each in folders if each not in revised).where(condition)
+        if not revised:
+            return rows
+        return rows.union(self.table.revise(self.stored_rows(revised).where(condition)))
+
+    def stored_rows(self, folders: Iterable[str]) -> DataFrame:
+        """What some folders hold, with any revisions as rows of their own."""
+        return self.table.read_paths((f"{self.table.path}/{each}" for each in folders), self.schema)
+
+    def stored_rows_with_folder(self) -> DataFrame:
+        """The `stored_rows` of a table that has some, each with the `folder` that holds it."""
+        folder = F.regexp_extract("_metadata.file_path", r"/(v\d+/\d+/[^/]+)/[^/]+$", 1)
+        return self.stored_rows(self.folders).withColumn("folder", folder)
 
     def commit(
-        self, rows: DataFrame | None = None, *, dropping: Collection[str] = (), marks: Marks = None
+        self,
+        rows: DataFrame | None = None,
+        *,
+        dropping: Collection[str] = (),
+        revising: Collection[str] = (),
+        marks: Marks = None,
     ) -> None:
         """Publish the next version: this one plus `rows`, less the folders in `dropping`.
 
-        Fails, changing nothing, if another writer has published a version in the meantime.
+        `revising` names the folders whose rows some of the new ones amend.
         """
-        schema = rows.schema.toNullable() if self.schema is None else self.schema
-        name = _version_name(self.version + 1)
-        draft = f"{_DRAFT}{name}-{uuid.uuid4().hex}"
+        table, version = self.table, self.version + 1
+        draft = table.new_draft(version)
         folders = set(self.folders).difference(dropping)
         if rows is not None:
-            parts = self._write(rows.select(schema.names).to(schema), f"{self.table.path}/{draft}")
-            folders.update(f"{name}/{part}" for part in parts)
-        note = {
-            "published_at": time.time(),
-            "schema": schema.jsonValue(),
-            "folders": sorted(folders),
-            "marks": {**self.marks, **(marks or {})},
-        }
-        self.table.folder.write_text(f"{draft}/{_NOTE}", json.dumps(note))
-        self.table.folder.rename(draft, name)
-        _log.info("published %s/%s", self.table.path, name)
+            if table.schema is not None:
+                rows = rows.select(table.schema.names).to(table.schema)
+            parts = self._write(rows, f"{table.path}/{draft}", is_all=not folders)
+            folders.update(f"{version_name(version)}/{part}" for part in parts)
+        table.publish(
+            draft,
+            version,
+            folders=sorted(folders),
+            revised=sorted({*self.revised, *map(_period_of, revising)}),
+            marks={**self.marks, **(marks or {})},
+        )
 
     def replace(self, rows: DataFrame | None, marks: Marks = None) -> None:
         """Publish a version that holds only `rows`."""
@@ -242,22 +191,25 @@ class Snapshot:
         chosen = self._falls_on(days)
         rows = rows.where(chosen)
         if self.table.period_days > 1:
-            rows = rows.unionByName(self.read(folders).where(~F.coalesce(chosen, F.lit(False))))
+            rows = rows.unionByName(self.revised_rows(folders, ~F.coalesce(chosen, F.lit(False))))
         self.commit(rows, dropping=folders, marks=marks)
 
-    def _write(self, rows: DataFrame, path: str) -> list[str]:
+    def _write(self, rows: DataFrame, path: str, is_all: bool) -> list[str]:
         """Write rows below `path` and name the subfolders that they went to."""
         table = self.table
-        if not table.dated_by:
-            rows.write.parquet(f"{path}/rows")
-            return ["rows"]
-        day = day_of(table.dated_by)
-        period = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(table.period_days)))
-        # Rebalancing gives few files per period, and splits a busy period over many tasks.
-        # The sort lets a reader of single days skip the other days' row groups.
-        by_period = rows.withColumn("period", period).hint("rebalance", "period")
-        by_period.sortWithinPartitions("period", day).write.partitionBy("period").parquet(path)
-        return Folder(table.spark, path).glob("period=*")
+        if table.dated_by:
+            day = day_of(table.dated_by)
+            period = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(table.period_days)))
+            # Rebalancing gives few files per period, and splits a busy period over many tasks.
+            # The sort lets a reader of single days skip the other days' row groups.
+            by_period = rows.withColumn("period", period).hint("rebalance", "period")
+            by_period.sortWithinPartitions("period", day).write.partitionBy("period").parquet(path)
+            if (periods := Folder(table.spark, path).glob("period=*")) or not is_all:
+                return periods
+            # An empty file keeps the columns of a table without rows.
+            rows = rows.limit(0)
+        rows.write.parquet(f"{path}/rows")
+        return ["rows"]
 
     def _falls_on(self, days: Collection[Day]) -> Column:
         """A condition on the date itself, so that Parquet skips the other days' row groups."""
@@ -273,17 +225,9 @@ class Snapshot:
         return [folder for folder in self.folders if _period_of(folder) in periods]
 
 
-def _version_name(version: int) -> str:
-    return f"v{version:010d}"
-
-
 def _period_name(day: Day, period_days: int) -> str:
     return _NULL_PARTITION if day is None else str(np.datetime64(day - day % period_days, "D"))
 
 
 def _period_of(folder: str) -> str:
     return folder.partition("/period=")[2]
-
-
-def _is_absolute(folder: str) -> bool:
-    return ":/" in folder

@@ -8,56 +8,44 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.logic import present
 from tillhouse.schemas import IOT
 from tillhouse.silver.readings import device_metadata, with_document
-from tillhouse.sources.table import Table
-from tillhouse.streaming.runner import ONCE, MicroBatch, Schedule, start_stream
+from tillhouse.sources.table import Snapshot, Table
+from tillhouse.sources.versions import Marks
+from tillhouse.streaming.following import follow
+from tillhouse.streaming.runner import ONCE, Schedule
 from tillhouse.warehouse import Warehouse
 
 _COLUMNS = (
-    "device_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
-    "store_id string, firmware string, battery_pct int"
+    "device_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, store_id string, "
+    "firmware string, battery_pct int, loaded_at timestamp_ntz, raw_payload string"
 )
 
-
-def device_state(events: DataFrame) -> DataFrame:
-    """One row per device, from Bronze events in a batch or a stream.
-
-    The latest event is chosen by event time, so an old one that arrives late replaces nothing. As a
-    stream, the state is one event per device, and only that event's payload is ever parsed.
-    """
-    latest = F.max(F.struct("events_ts", "loaded_at", "raw_payload", "store_id"))
-    devices = (
-        events.where(present("device_id", "events_ts"))
-        .groupBy("device_id")
-        .agg(F.min("events_ts").alias("first_seen"), latest.alias("latest"))
-        .select("device_id", "first_seen", "latest.*")
-        .withColumnRenamed("events_ts", "last_seen")
-    )
-    return (
-        with_document(devices)
-        .withColumns(device_metadata())
-        .select("device_id", "first_seen", "last_seen", "store_id", "firmware", "battery_pct")
-    )
+# The latest event is the greatest by these columns, so an old one that arrives late replaces nothing.
+_EVENT_ORDER = ("last_seen", "loaded_at", "raw_payload", "store_id")
 
 
 def device_state_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "device_state", StructType.fromDDL(_COLUMNS))
 
 
-def start_device_state(warehouse: Warehouse, schedule: Schedule = ONCE) -> StreamingQuery:
-    """Keep the device table current with the devices that each micro-batch has heard from."""
-    table = device_state_table(warehouse)
-
-    def upsert(batch: MicroBatch) -> None:
-        # Done again on a replay: it is harmless, and Spark commits its state only if it is read.
-        snapshot = table.snapshot()
-        snapshot.replace(_overlaid(snapshot.read(), batch.rows))
-
-    events = warehouse.bronze(IOT.name).stream(schedule.source_options(warehouse.spark))
-    return start_stream(device_state(events), table, upsert, schedule, output_mode="update")
+def device_state(warehouse: Warehouse) -> DataFrame:
+    """One row per device: when it was first and last heard from, and what it last reported."""
+    return device_state_table(warehouse).read().drop("loaded_at", "raw_payload")
 
 
-def _overlaid(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    """Updated rows in place of stored ones. Reads `updated` once, as a stateful batch needs."""
-    both = stored.withColumn("age", F.lit(1)).unionByName(updated.withColumn("age", F.lit(0)))
-    newest = F.min_by(F.struct(*stored.columns), "age").alias("newest")
-    return both.groupBy("device_id").agg(newest).select("newest.*")
+def start_device_state(warehouse: Warehouse, schedule: Schedule = ONCE) -> StreamingQuery:
+    """Keep the device table current. It holds one event per device, and only that one is parsed."""
+
+    def update(snapshot: Snapshot, events: DataFrame, marks: Marks) -> None:
+        heard = events.where(present("device_id", "events_ts")).withColumns(
+            dict.fromkeys(["first_seen", "last_seen"], F.col("events_ts"))
+        )
+        devices = (
+            snapshot.read()
+            .unionByName(heard, allowMissingColumns=True)
+            .groupBy("device_id")
+            .agg(F.min("first_seen").alias("first_seen"), F.max(F.struct(*_EVENT_ORDER)).alias("last"))
+            .select("device_id", "first_seen", "last.*")
+        )
+        snapshot.replace(with_document(devices).withColumns(device_metadata()), marks)
+
+    return follow(warehouse.bronze(IOT.name), device_state_table(warehouse), update, schedule)

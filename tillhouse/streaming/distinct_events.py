@@ -5,67 +5,24 @@ state store for ever. The stored table serves as the state instead.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tillhouse.operators.keyed_writes import rewrite_keys
-from tillhouse.schemas import BRONZE_IOT, IOT
-from tillhouse.sources.table import Table
-from tillhouse.streaming.runner import ONCE, MicroBatch, Schedule, start_stream
-from tillhouse.warehouse import WEEK, Warehouse
+from tillhouse.operators.keyed_writes import Upsert
+from tillhouse.schemas import IOT
+from tillhouse.silver.events import combine_deliveries, single_deliveries
+from tillhouse.sources.table import Snapshot
+from tillhouse.sources.versions import Marks
+from tillhouse.streaming.following import follow
+from tillhouse.streaming.runner import ONCE, Schedule
+from tillhouse.warehouse import Warehouse
 
-_SCHEMA = StructType(list(BRONZE_IOT)).add("copies", "long").add("conflicting", "boolean")
-
-# The first delivery is the least by these columns; the later ones only break ties.
-_DELIVERY_ORDER = (
-    "loaded_at",
-    "source_file",
-    "raw_payload",
-    "event_type",
-    "store_id",
-    "store_name",
-    "events_ts",
-    "device_id",
-)
-
-
-def distinct_events_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("silver", "distinct_events", _SCHEMA, "loaded_at", WEEK)
+_UPSERT = Upsert(IOT.key, IOT.load_time, settle=combine_deliveries, condense=combine_deliveries)
 
 
 def start_distinct_events(warehouse: Warehouse, schedule: Schedule = ONCE) -> StreamingQuery:
     """Keep each event's first delivery, its number of `copies`, and whether they differ."""
-    table = distinct_events_table(warehouse)
-    events = warehouse.bronze(IOT.name).stream(schedule.source_options(warehouse.spark))
-    singles = events.where(F.isnotnull("event_id")).withColumns(
-        {"copies": F.lit(1), "conflicting": F.lit(False)}
-    )
-
-    def fold_in(batch: MicroBatch) -> None:
-        snapshot = table.snapshot()
-        if not batch.is_in(snapshot):
-            rewrite_keys(
-                snapshot,
-                batch.rows,
-                "event_id",
-                lambda stored: _combine(stored.unionByName(batch.rows)),
-                batch.marks,
-            )
-
-    return start_stream(singles, table, fold_in, schedule)
 
+    def count_in(snapshot: Snapshot, events: DataFrame, marks: Marks) -> None:
+        _UPSERT.apply(snapshot, single_deliveries(events), marks)
 
-def _combine(events: DataFrame) -> DataFrame:
-    """One row per event, from rows that may each stand for several copies already."""
-    digest = F.unhex(F.sha2("raw_payload", 256))
-    return (
-        events.withColumn("digest", digest)
-        .groupBy("event_id")
-        .agg(
-            F.min(F.struct(*_DELIVERY_ORDER)).alias("first"),
-            F.sum("copies").alias("copies"),
-            (F.bool_or("conflicting") | (F.min("digest") != F.max("digest"))).alias("conflicting"),
-        )
-        .select("event_id", "first.*", "copies", "conflicting")
-    )
+    return follow(warehouse.bronze(IOT.name), warehouse.distinct_events(), count_in, schedule)

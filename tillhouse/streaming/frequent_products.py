@@ -7,8 +7,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frequent_items import update_counters
 from tillhouse.schemas import POS
-from tillhouse.sources.table import Table
-from tillhouse.streaming.runner import ONCE, MicroBatch, Schedule, start_stream
+from tillhouse.sources.table import Snapshot, Table
+from tillhouse.sources.versions import Marks
+from tillhouse.streaming.following import follow
+from tillhouse.streaming.runner import ONCE, Schedule
 from tillhouse.warehouse import Warehouse
 
 # With this many counters, a count is at most 0.05% of all rows too low.
@@ -24,17 +26,14 @@ def counters_table(warehouse: Warehouse) -> Table:
 
 def start_product_counters(warehouse: Warehouse, schedule: Schedule = ONCE) -> StreamingQuery:
     """Count every Bronze sale that names a product, redeliveries included."""
-    table = counters_table(warehouse)
 
-    def count(batch: MicroBatch) -> None:
-        snapshot = table.snapshot()
-        if not batch.is_in(snapshot):
-            rows_seen = snapshot.marks.get(_ROWS_SEEN, 0) + batch.rows.count()
-            counters = update_counters(snapshot.read(), batch.rows, "product_sku", COUNTERS)
-            snapshot.replace(counters, {**batch.marks, _ROWS_SEEN: rows_seen})
+    def count(snapshot: Snapshot, sales: DataFrame, marks: Marks) -> None:
+        products = sales.select("product_sku").dropna()
+        rows_seen = snapshot.marks.get(_ROWS_SEEN, 0) + products.count()
+        counters = update_counters(snapshot.read(), products, "product_sku", COUNTERS)
+        snapshot.replace(counters, {**marks, _ROWS_SEEN: rows_seen})
 
-    sales = warehouse.bronze(POS.name).stream(schedule.source_options(warehouse.spark))
-    return start_stream(sales.select("product_sku").dropna(), table, count, schedule)
+    return follow(warehouse.bronze(POS.name), counters_table(warehouse), count, schedule)
 
 
 def frequent_products(warehouse: Warehouse, share: float = 0.005) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.documents import REPEATED_MEMBERS
+from tillhouse.functions.periods import BATCH_SECONDS, batch_number
 from tillhouse.runtime import cached
 from tillhouse.schemas import ERP, IOT, POS, Feed
 from tillhouse.sources import order_exports, sensor_json, till_csv
@@ -50,13 +52,18 @@ class Loader:
 
     Rows are stamped with the time of the load, or with `replay` with the time their file landed,
     which makes a run over old files reproduce the batches of a load that was never behind.
+    Should files have landed before an adopted extract ends, all times are put off by whole batches.
     A `strict` loader fails at a bad record, before writing, instead of quarantining it.
+
+    More rows of a packed order file are normally its rest, and are loaded unless their row number
+    is known. With `whole_files`, a name that was known at the start is skipped like any other.
     """
 
     landing: Landing
     warehouse: Warehouse
     replay: bool = False
     strict: bool = False
+    whole_files: bool = False
 
     def run(self, loads: Iterable[Load]) -> None:
         """Load everything that has landed and is not known yet, then return."""
@@ -64,11 +71,14 @@ class Loader:
 
     def start(self, load: Load, schedule: Schedule = ONCE) -> StreamingQuery:
         """Watch the landing area, the files already there included."""
-        self.known_files(load)
+        known = self.known_files(load)
+        # Files adopted with an extract have no landing time, and are always complete.
+        complete = known if self.whole_files else known.where(F.isnull("landed_at"))
+        load_time = self._load_time(load)
         return start_stream(
             self.landing.watch(load.feed, schedule.source_options(self.warehouse.spark)),
             self.warehouse.bronze(load.table),
-            lambda batch: self._load_batch(load, batch),
+            lambda batch: self._load_batch(load, batch, complete, load_time),
             schedule,
         )
 
@@ -77,9 +87,9 @@ class Loader:
         bronze = self.warehouse.bronze(load.table).snapshot()
         history = self.warehouse.load_history(load.table)
         snapshot = history.snapshot()
-        if bronze.adopted_folders and _ADOPTED not in snapshot.marks:
+        if bronze.extract and _ADOPTED not in snapshot.marks:
             files = (
-                bronze.read(bronze.adopted_folders)
+                bronze.read_extract()
                 .groupBy("source_file")
                 .agg(
                     F.max(load.feed.load_time).alias("loaded_at"),
@@ -89,12 +99,16 @@ class Loader:
             snapshot.commit(files.to(snapshot.schema), marks={_ADOPTED: True})
         return history.read()
 
-    def _load_batch(self, load: Load, batch: MicroBatch) -> None:
+    def _load_batch(
+        self, load: Load, batch: MicroBatch, complete: DataFrame, load_time: Column
+    ) -> None:
         history = self.warehouse.load_history(load.table)
         if batch.is_in(history.snapshot()):
             return
-        landed = self.landing.unpack(load.feed, batch.rows)
-        records = load.parse(self._unseen(load, landed)).withColumn("loaded_at", self._load_time())
+        # A stream has a session of its own, so the caller's is left as it is.
+        batch.rows.sparkSession.conf.set(REPEATED_MEMBERS, "true")
+        unseen = self._unseen(load, batch, complete)
+        records = load.parse(unseen).withColumn("loaded_at", load_time)
         with cached(records):
             rejected = records.where(is_rejected()).withColumnRenamed("outcome", "reason")
             if self.strict:
@@ -107,17 +121,33 @@ class Loader:
             batch.append_once(self.warehouse.quarantine(load.table), rejected.hint("rebalance"))
             # Last, because a file in the history is never looked at again.
             batch.append_once(history, _history_entries(records))
-
-    def _load_time(self) -> Column:
-        return F.col("landed_at") if self.replay else F.localtimestamp()
-
-    def _unseen(self, load: Load, landed: DataFrame) -> DataFrame:
-        """Leave out files whose name is known, whatever they hold now."""
-        known = self.known_files(load)
-        if self.landing.splits_files(load.feed):
-            # More rows of a file from this stream are its rest. Only adopted files are complete.
-            known = known.where(F.isnull("landed_at"))
-        return landed.join(known.select("source_file"), "source_file", "left_anti")
+        history.compact_if_due()
+
+    def _load_time(self, load: Load) -> Column:
+        if not self.replay:
+            return F.localtimestamp()
+        bronze, overlap = self.warehouse.bronze(load.table).snapshot(), 0
+        if bronze.extract:
+            last = bronze.read_extract().agg(F.max(batch_number(load.feed.load_time))).scalar()
+            first = self.landing.landing_times(load.feed).agg(F.min(batch_number("landed_at")))
+            overlap = first.select(F.greatest(last + 1 - first[0], F.lit(0))).first()[0]
+        return F.col("landed_at") + F.expr(f"INTERVAL '{overlap * BATCH_SECONDS}' SECOND")
+
+    def _unseen(self, load: Load, batch: MicroBatch, complete: DataFrame) -> DataFrame:
+        """Leave out files whose name is known, whatever they hold now, or else their known rows."""
+        landed = self.landing.unpack(load.feed, batch.rows, batch.files)
+        known = self.known_files(load).select("source_file")
+        if not self.landing.splits_files(load.feed):
+            return landed.join(known, "source_file", "left_anti")
+        landed = landed.join(complete.select("source_file"), "source_file", "left_anti")
+        continued = known.join(landed, "source_file", "left_semi")
+        if continued.isEmpty():
+            return landed
+        place = ["source_file", "row_no"]
+        loaded = batch.rows_before(self.warehouse.bronze(load.table)).select(place)
+        rejected = batch.rows_before(self.warehouse.quarantine(load.table))
+        seen = loaded.union(rejected.select("source_file", "record_no"))
+        return landed.join(seen.join(continued, "source_file", "left_semi"), place, "left_anti")
 
 
 def _history_entries(records: DataFrame) -> DataFrame:

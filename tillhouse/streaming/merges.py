@@ -11,18 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.marts.mart import Mart
 from tillhouse.schemas import Feed
-from tillhouse.silver.merges import merge_backlog, merge_scheduled
-from tillhouse.sources.table import Marks, Snapshot
-from tillhouse.streaming.positions import advance_past, bronze_file
+from tillhouse.silver.merges import merge_backlog, merge_scheduled, refill
+from tillhouse.sources.table import Snapshot
+from tillhouse.sources.versions import Marks
+from tillhouse.streaming.following import follow
 from tillhouse.streaming.runner import (
     EVERY_TWO_MINUTES,
     IN_ONE_BATCH,
     ONCE,
-    MicroBatch,
     Schedule,
     await_all,
     start_all,
-    start_stream,
 )
 from tillhouse.warehouse import Warehouse
 
@@ -68,10 +67,17 @@ def rebuild_silver(warehouse: Warehouse, feed: Feed) -> None:
     Nothing matches an empty table, so redeliveries go in too. Readers see the old rows until the
     new ones are complete. The feed's load must not run meanwhile.
     """
-    # Rows that the schedule has not consumed yet would otherwise be merged a second time.
-    catch_up(warehouse, feed)
-    emptied = warehouse.silver(feed).snapshot().emptied()
-    merge_backlog(emptied, feed, warehouse.bronze(feed.name).read())
+    bronze, silver = warehouse.bronze(feed.name), warehouse.silver(feed)
+
+    def refill_instead(snapshot: Snapshot, _feed: Feed, _backlog: DataFrame, marks: Marks) -> None:
+        refill(snapshot, feed, bronze.read(), marks)
+        refilled.set()
+
+    # A backlog must count as consumed, or the schedule would merge it a second time.
+    refilled = threading.Event()
+    await_all([_start(warehouse, feed, refill_instead, IN_ONE_BATCH)])
+    if not refilled.is_set():
+        refill(silver.snapshot(), feed, bronze.read())
 
 
 def _start(
@@ -81,14 +87,8 @@ def _start(
     schedule: Schedule,
     afterwards: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
-    bronze, silver = warehouse.bronze(feed.name), warehouse.silver(feed)
-
-    def merge_batch(batch: MicroBatch) -> None:
-        snapshot = silver.snapshot()
-        if not batch.is_in(snapshot):
-            merge(snapshot, feed, batch.rows, batch.marks)
-        advance_past(warehouse, feed, batch.rows)
-        afterwards()
+    def merge_batch(snapshot: Snapshot, rows: DataFrame, marks: Marks) -> None:
+        merge(snapshot, feed, rows, marks)
 
-    new_rows = bronze.stream(schedule.source_options(warehouse.spark), bronze_file())
-    return start_stream(new_rows, silver, merge_batch, schedule)
+    bronze, silver = warehouse.bronze(feed.name), warehouse.silver(feed)
+    return follow(bronze, silver, merge_batch, schedule, afterwards)

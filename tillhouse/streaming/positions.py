@@ -1,56 +1,22 @@
-"""How far each Silver merge has read its Bronze table, for looking at what is still to come.
+"""Looking at the Bronze rows that a Silver merge has not consumed yet.
 
-What a merge takes next is decided by its streaming checkpoint. The position kept here says the same
-in terms of load time, so that anyone can look at the backlog without consuming it. A micro-batch
-can end within a load, so the Bronze files already taken from the last one are listed as well.
+A merge's position is published with its Silver rows. An extract from another system comes without
+one, so it can be given a cutoff by load time, which holds until a merge first runs here.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import day_of, wall_clock
 from tillhouse.schemas import Feed
 from tillhouse.silver.changes import as_inserts
+from tillhouse.streaming.following import not_yet_taken
+from tillhouse.streaming.runner import has_streamed
 from tillhouse.warehouse import Warehouse
 
-_CONSUMED_BEFORE = "consumed_before"
-_CONSUMED_FILES = "consumed_files"
-
-
-def bronze_file() -> Column:
-    """The Parquet file that holds a Bronze row."""
-    return F.col("_metadata.file_path").alias("bronze_file")
-
-
-def position(warehouse: Warehouse, feed: Feed) -> tuple[datetime | None, list[str]]:
-    """The instant before which every loaded row has been consumed, if any has, and the files that
-    have been consumed although they reach that instant."""
-    marks = warehouse.merge_position(feed).snapshot().marks
-    if not marks:
-        return None, []
-    return datetime.fromisoformat(marks[_CONSUMED_BEFORE]), marks[_CONSUMED_FILES]
-
-
-def advance(
-    warehouse: Warehouse, feed: Feed, instant: datetime | None, files: Sequence[str] = ()
-) -> None:
-    """Move the position forward to `instant`. It never moves back."""
-    reached, earlier_files = position(warehouse, feed)
-    if instant and instant >= (reached or instant):
-        consumed = {*files, *earlier_files} if instant == reached else files
-        marks = {_CONSUMED_BEFORE: instant.isoformat(), _CONSUMED_FILES: sorted(consumed)}
-        warehouse.merge_position(feed).snapshot().commit(marks=marks)
-
-
-def advance_past(warehouse: Warehouse, feed: Feed, consumed: DataFrame) -> None:
-    """Move the position past a micro-batch of rows with their `bronze_file`."""
-    # A row per file of the micro-batch: no more than the stream's checkpoint lists.
-    files = consumed.groupBy("bronze_file").agg(F.max(feed.load_time)).collect()
-    latest = max((loaded for _, loaded in files), default=None)
-    advance(warehouse, feed, latest, [file for file, loaded in files if loaded == latest])
+_CUTOFF = "consumed_before"
 
 
 def days_back(feed: Feed, bronze: DataFrame, days: int) -> datetime | None:
@@ -59,11 +25,19 @@ def days_back(feed: Feed, bronze: DataFrame, days: int) -> datetime | None:
     return bronze.agg(day.cast("timestamp_ntz")).first()[0]
 
 
+def assume_backlog(warehouse: Warehouse, feed: Feed, days: int) -> None:
+    """Unless the merge has a position, store that all but the last `days` were consumed."""
+    silver = warehouse.silver(feed).snapshot()
+    if not has_streamed(silver) and _CUTOFF not in silver.marks:
+        if cutoff := days_back(feed, warehouse.bronze(feed.name).read(), days):
+            silver.commit(marks={_CUTOFF: cutoff.isoformat()})
+
+
 def pending_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The Bronze rows beyond the position, with change columns. Looking moves nothing."""
-    bronze = warehouse.bronze(feed.name).read()
-    since, consumed_files = position(warehouse, feed)
-    if since:
-        is_consumed = bronze_file().isin(consumed_files)
-        bronze = bronze.where((F.col(feed.load_time) >= wall_clock(since)) & ~is_consumed)
-    return as_inserts(bronze)
+    silver = warehouse.silver(feed).snapshot()
+    rows = not_yet_taken(warehouse.bronze(feed.name), silver.table)
+    if not has_streamed(silver) and _CUTOFF in silver.marks:
+        cutoff = wall_clock(datetime.fromisoformat(silver.marks[_CUTOFF]))
+        rows = rows.where(F.col(feed.load_time) >= cutoff)
+    return as_inserts(rows)

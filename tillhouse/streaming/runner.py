@@ -1,17 +1,27 @@
 """Starting, stopping and safely repeating the micro-batches of a stream."""
 
+import json
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.periods import BATCH_SECONDS
+from tillhouse.sources.appended import Appended, AppendTable
+from tillhouse.sources.folders import literally
 from tillhouse.sources.table import Snapshot, Table
+from tillhouse.sources.versions import Versioned
 
 _PROGRESS = "stream"
+_WRITES_BEFORE = "writes_before"
+_CHECKPOINT = "_checkpoint"
+
+# What a file stream notes in its checkpoint about each file that it has taken.
+_TAKEN_FILE = "path string, timestamp long, batchId long"
 
 
 @dataclass(frozen=True)
@@ -19,12 +29,17 @@ class Schedule:
     """When a stream runs: at an interval, or else once over everything that has arrived.
 
     A backlog is taken in pieces, which bounds what is cached and what a restart repeats. A piece
-    has `max_files` files if that is set, or else about `bytes_per_core` for each core.
+    has `max_files` files if that is set, or else about `bytes_per_core` for each core. A stream that
+    follows Bronze takes whole writes, which the load has sized: `max_writes` of them at a time.
     """
 
     every_seconds: float | None = None
     max_files: int | None = None
     bytes_per_core: int | None = 256 << 20
+    max_writes: int | None = 30
+
+    def note_options(self) -> dict[str, Any]:
+        return {"maxFilesPerTrigger": self.max_writes} if self.max_writes else {}
 
     def source_options(self, spark: SparkSession) -> dict[str, Any]:
         if self.max_files:
@@ -42,7 +57,7 @@ class Schedule:
 
 
 ONCE = Schedule()
-IN_ONE_BATCH = Schedule(bytes_per_core=None)
+IN_ONE_BATCH = Schedule(bytes_per_core=None, max_writes=None)
 EVERY_TWO_MINUTES = Schedule(every_seconds=BATCH_SECONDS)
 
 
@@ -53,13 +68,18 @@ class MicroBatch:
     rows: DataFrame
     stream_id: str
     number: int
+    target: Versioned
+
+    def files(self) -> DataFrame:
+        """The `path` and `timestamp` of this batch's files, even of empty ones, which give no row."""
+        return _logged_files(self.target, 0, self.number - 1, self.number)
 
     @property
     def marks(self) -> dict[str, Any]:
         """What to publish with a write, so that `is_in` recognises it afterwards."""
         return {_PROGRESS: [self.stream_id, self.number]}
 
-    def is_in(self, snapshot: Snapshot) -> bool:
+    def is_in(self, snapshot: Snapshot | Appended) -> bool:
         """Whether the table has taken this micro-batch already."""
         stream_id, number = snapshot.marks.get(_PROGRESS, (self.stream_id, -1))
         if stream_id != self.stream_id:
@@ -69,15 +89,22 @@ class MicroBatch:
             )
         return number >= self.number
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
+    def append_once(self, table: Table | AppendTable, rows: DataFrame) -> None:
         snapshot = table.snapshot()
         if not self.is_in(snapshot):
-            snapshot.commit(rows, marks=self.marks)
+            snapshot.commit(rows, marks=self.marks | {_WRITES_BEFORE: snapshot.version})
+
+    def rows_before(self, table: AppendTable) -> DataFrame:
+        """What a table held before this micro-batch, even if an earlier attempt has added to it."""
+        snapshot = table.snapshot()
+        if self.is_in(snapshot):
+            snapshot = replace(snapshot, version=snapshot.marks[_WRITES_BEFORE])
+        return snapshot.read()
 
 
 def start_stream(
     source: DataFrame,
-    target: Table,
+    target: Versioned,
     handle: Callable[[MicroBatch], None],
     schedule: Schedule,
     output_mode: str = "append",
@@ -87,17 +114,43 @@ def start_stream(
     context = source.sparkSession.sparkContext
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(MicroBatch(rows, context.getLocalProperty("sql.streaming.queryId"), number))
+        handle(MicroBatch(rows, context.getLocalProperty("sql.streaming.queryId"), number, target))
 
     return (
         source.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{target.path}/_checkpoint")
+        .option("checkpointLocation", f"{target.path}/{_CHECKPOINT}")
         .trigger(**schedule.trigger)
         .start()
     )
 
 
+def has_streamed(snapshot: Snapshot) -> bool:
+    return _PROGRESS in snapshot.marks
+
+
+def files_taken(snapshot: Snapshot, source: int) -> DataFrame:
+    """The `path` of every file of one source of its stream that a table has taken."""
+    _, number = snapshot.marks.get(_PROGRESS, (None, -1))
+    return _logged_files(snapshot.table, source, -1, number)
+
+
+def _logged_files(target: Versioned, source: int, after: int, up_to: int) -> DataFrame:
+    """The files of a range of micro-batches, as Spark's checkpoint lists them."""
+
+    def offset(number: int) -> int:
+        if number < 0:
+            return -1
+        _, _, *sources = target.folder.read_text(f"{_CHECKPOINT}/offsets/{number}").splitlines()
+        return -1 if sources[source] == "-" else json.loads(sources[source])["logOffset"]
+
+    first, last = offset(after) + 1, offset(up_to)
+    names = f"{{{','.join(f'{n},{n}.compact' for n in range(first, last + 1))}}}" if first else "*"
+    logs = [f"{literally(target.path)}/{_CHECKPOINT}/sources/{source}/{names}"] * (first <= last)
+    listed = target.spark.read.schema(_TAKEN_FILE).json(logs)
+    return listed.where(F.col("batchId").between(first, last)).distinct()
+
+
 def start_all(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
     """Take the streams that a generator starts. If one fails to start, stop those before it."""
     with ExitStack() as on_failure:

@@ -6,7 +6,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.schemas import FEEDS, Feed
+from tillhouse.schemas import ERP, FEEDS, Feed
+from tillhouse.silver.events import combine_deliveries
+from tillhouse.silver.orders import revise_orders
+from tillhouse.sources.appended import AppendTable
 from tillhouse.sources.extracts import bronze_path
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.table import Table
@@ -22,7 +25,7 @@ WEEK = 7
 # How long replaced rows are kept for running readers, and for marts that have yet to catch up.
 RETENTION = timedelta(days=10)
 
-_AREAS = ("bronze", "quarantine", "load_history", "silver", "gold")
+_AREAS = ("bronze", "quarantine", "load_history", "silver", "gold", "reports")
 
 
 class Warehouse:
@@ -39,14 +42,14 @@ class Warehouse:
     def adopt(self, extract_dir: str, *feeds: Feed) -> None:
         """Begin the feeds' Bronze tables with the rows of extracts, which are not copied."""
         for feed in feeds:
-            self.bronze(feed.name).create(existing_rows=bronze_path(extract_dir, feed))
+            self.bronze(feed.name).create(extract=bronze_path(extract_dir, feed))
 
     def create_views(self) -> list[str]:
         """Make every table, as it is now, available to SQL under a name like `gold_daily_sales`."""
         views = []
         for name, table in self._stored_tables().items():
             snapshot = table.snapshot()
-            if snapshot.version:
+            if snapshot.version or table.schema:
                 snapshot.read().createOrReplaceTempView(name)
                 views.append(name)
         return views
@@ -57,28 +60,32 @@ class Warehouse:
         A mart that has not been refreshed for longer must be rebuilt in full afterwards.
         """
         since = datetime.now().astimezone() - retention
-        tables = self._stored_tables().values()
-        return [path for table in tables for path in table.unused_folders(since)]
+        return [path for table in self._rewritten_tables() for path in table.unused_folders(since)]
 
     def compact(self) -> None:
         """Fold together the many small writes of micro-batches. Suspend the streams first."""
-        for table in (*map(self.silver, FEEDS), *map(self.load_history, BRONZE_SCHEMAS)):
+        for table in self._rewritten_tables():
             table.compact()
 
-    def bronze(self, name: str) -> Table:
-        return self.table("bronze", name, BRONZE_SCHEMAS[name])
+    def bronze(self, name: str) -> AppendTable:
+        return self.append_table("bronze", name, BRONZE_SCHEMAS[name])
 
-    def quarantine(self, name: str) -> Table:
-        return self.table("quarantine", name, schemas.QUARANTINE)
+    def quarantine(self, name: str) -> AppendTable:
+        return self.append_table("quarantine", name, schemas.QUARANTINE)
 
     def load_history(self, name: str) -> Table:
         return self.table("load_history", name, schemas.LOAD_HISTORY)
 
     def silver(self, feed: Feed) -> Table:
-        return self.table("silver", feed.name, feed.silver, feed.business_time, WEEK)
+        path, revise = f"{self.path}/silver/{feed.name}", revise_orders if feed == ERP else None
+        return Table(self.spark, path, feed.silver, feed.business_time, WEEK, revise)
 
-    def merge_position(self, feed: Feed) -> Table:
-        return self.table("positions", feed.name, StructType())
+    def distinct_events(self) -> Table:
+        path, columns = f"{self.path}/silver/distinct_events", schemas.DISTINCT_EVENTS
+        return Table(self.spark, path, columns, "first_loaded", WEEK, combine_deliveries)
+
+    def append_table(self, area: str, name: str, schema: StructType) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/{area}/{name}", schema)
 
     def table(
         self,
@@ -90,6 +97,18 @@ class Warehouse:
     ) -> Table:
         return Table(self.spark, f"{self.path}/{area}/{name}", schema, dated_by, period_days)
 
-    def _stored_tables(self) -> dict[str, Table]:
+    def _stored_tables(self) -> dict[str, Table | AppendTable]:
+        declared = {
+            table.path: table
+            for table in (
+                *(kind(name) for kind in (self.bronze, self.quarantine) for name in BRONZE_SCHEMAS),
+                *map(self.silver, FEEDS),
+                self.distinct_events(),
+            )
+        }
         found = (path.split("/") for area in _AREAS for path in self.folder.glob(f"{area}/*"))
-        return {f"{area}_{name}": self.table(area, name) for area, name in found}
+        plain = {f"{area}_{name}": self.table(area, name) for area, name in found}
+        return {name: declared.get(table.path, table) for name, table in plain.items()}
+
+    def _rewritten_tables(self) -> list[Table]:
+        return [table for table in self._stored_tables().values() if isinstance(table, Table)]
