@@ -1,14 +1,13 @@
 """DataFrame helpers that keep the operators safe from odd rows and odd column names."""
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sequences import Sequences
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, switched_on
 
 # A word is a run of anything but ASCII white space. `bytes.split()` cuts in the same places.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,7 +81,7 @@ def count_below(ascending: Column, bound: Column) -> Column:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Materialize `rows` in the shared folder, and free the shuffle files that led to them."""
-    with _setting(rows.sparkSession, _DROP_SHUFFLES, "true"):
+    with switched_on(rows.sparkSession, _DROP_SHUFFLES):
         return materialize(rows)
 
 
@@ -94,16 +93,3 @@ def numbered(rows: DataFrame, name: str, group: Column, order: Sequence[Column])
     number = free_name(rows, "number")
     counted = Sequences(["group"], keys).numbered(wrapped, number).select("row.*", number)
     return counted.withColumn(name, F.col(number) - 1).drop(number)
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    if before == value:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
