@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -50,7 +50,7 @@ _WEIGHT = ["copies", "owner"]
 
 
 class Repeats(NamedTuple):
-    """Spans of a shard's stretches, each with the least document id known to hold its content."""
+    """Spans of a shard's stretches, each with the least id of its documents, or 0 if all count."""
 
     stretch: np.ndarray
     start: np.ndarray
@@ -104,13 +104,26 @@ def _search(
     found = _matched(distinct.where(~is_crowded), matcher)
     crowded = distinct.where(is_crowded).select(*_STRETCH, *_WEIGHT, "body").toDF(*texts.columns)
     if not crowded.isEmpty():
-        found = found.union(_search(crowded, matcher, longer, max_group))
+        found = found.union(_joined_up(_search(crowded, matcher, longer, max_group)))
     everywhere = places.select(*KEY, *_STRETCH, F.col("start").alias("origin"))
     return everywhere.join(stored(found), _STRETCH).select(
         *KEY, *((F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop")), "owner"
     )
 
 
+def _joined_up(spans: DataFrame) -> DataFrame:
+    """Merge a stretch's overlapping spans of one owner, before all its places get a copy of them."""
+    in_order = Window.partitionBy(*KEY, "owner").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*KEY, "owner", "run")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .select(spans.columns)
+    )
+
+
 def _stretches(texts: DataFrame, matcher: Matcher, anchor_length: int) -> DataFrame:
     """The place, the anchor and a digest of every stretch."""
     carried, made = [*KEY, *_WEIGHT], ["start", "stop", *_STRETCH, "anchor_count"]

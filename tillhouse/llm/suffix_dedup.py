@@ -113,7 +113,8 @@ class _BwtMatcher(Matcher):
         starts, stops = spans.true_runs(is_repeated)
         stretch = np.searchsorted(ends, starts, side="right")
         origins = (ends - sizes)[stretch]
-        return Repeats(stretch, starts - origins, stops - origins + self.window - 1, owners[stretch])
+        stops = stops + self.window - 1
+        return Repeats(stretch, starts - origins, stops - origins, np.zeros_like(stretch))
 
 
 def _sorted_order(keys: np.ndarray) -> np.ndarray:
