@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm import spans
 from tillhouse.llm.frames import free_name, text_bytes, with_fields
-from tillhouse.llm.stretches import MAX_GROUP, Matcher, Repeats, repeated_spans
+from tillhouse.llm.stretches import MAX_GROUP, Matcher, Repeats, Shard, repeated_spans
 from tillhouse.llm.workers import arrow_column, each_value
 
 # The automata read one character per word. There are a million from here on, and no surrogates.
@@ -80,7 +80,8 @@ class _PhraseMatcher(Matcher):
         words = body.split()
         return [b" ".join(words[start:stop]) for start, stop in wanted]
 
-    def repeats(self, bodies: Sequence[bytes], copies: np.ndarray, owners: np.ndarray) -> Repeats:
+    def repeats(self, shard: Shard) -> Repeats:
+        bodies, _, copies, owners = shard
         # The added space ends each stretch with an empty word, which no passage holds.
         words = pc.split_pattern(pa.array([body + b" " for body in bodies], pa.large_binary()), " ")
         sizes = words.value_lengths().to_numpy().astype(np.int64)

@@ -49,6 +49,15 @@ _STRETCH = ["anchor", "digest"]
 _WEIGHT = ["copies", "owner"]
 
 
+class Shard(NamedTuple):
+    """Distinct stretches, each with its anchor, how often it occurs and its least document id."""
+
+    bodies: Sequence[bytes]
+    anchors: np.ndarray
+    copies: np.ndarray
+    owners: np.ndarray
+
+
 class Repeats(NamedTuple):
     """Spans of a shard's stretches, each with the least id of its documents, or 0 if all count."""
 
@@ -77,8 +86,8 @@ class Matcher(ABC):
         """Some ranges of a text's symbols, as texts."""
 
     @abstractmethod
-    def repeats(self, bodies: Sequence[bytes], copies: np.ndarray, owners: np.ndarray) -> Repeats:
-        """Search distinct stretches, given how often each occurs and its least document id."""
+    def repeats(self, shard: Shard) -> Repeats:
+        """The spans of a shard that repeated windows cover."""
 
 
 def repeated_spans(docs: DataFrame, matcher: Matcher, max_group: int = MAX_GROUP) -> DataFrame:
@@ -218,7 +227,7 @@ def _matched(stretches: DataFrame, matcher: Matcher) -> DataFrame:
         for shard in _shards(batches):
             *numbers, bodies = zip(*shard, strict=True)
             anchors, digests, copies, owners = np.array(numbers, np.int64)
-            stretch, *found = matcher.repeats(bodies, copies, owners)
+            stretch, *found = matcher.repeats(Shard(bodies, anchors, copies, owners))
             yield pa.record_batch([anchors[stretch], digests[stretch], *found], names=names)
 
     by_anchor = stretches.select(*_STRETCH, *_WEIGHT, "body").repartition("anchor")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import spans
 from tillhouse.llm.frames import free_name, text_bytes, with_fields
-from tillhouse.llm.stretches import MAX_GROUP, Matcher, Repeats, repeated_spans
+from tillhouse.llm.stretches import MAX_GROUP, Matcher, Repeats, Shard, repeated_spans
 from tillhouse.llm.workers import arrow_column, each_value
 
 # Ends each text of a shard, and is no byte.
@@ -45,15 +45,18 @@ def remove_repeated_bytes(
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions of a cyclic text, sorted by at least the `depth` symbols from each."""
-    order, ranks, covered = _sorted_order(text), text, 1
-    while covered < depth:
-        keys = ranks * (ranks.max() + 1) + np.roll(ranks, -covered)
-        order = _sorted_order(keys)
+    ranks, covered = text, 1
+    while True:
+        bits = max(1, int(ranks.max()).bit_length())
+        keys, parts = ranks, max(2, (63 - len(text).bit_length()) // bits)
+        for part in range(1, parts):
+            keys = keys << bits | np.roll(ranks, -part * covered)
+        order, covered = _sorted_order(keys), covered * parts
+        if covered >= depth:
+            return order
         in_order = keys[order]
         ranks = np.empty_like(keys)
         ranks[order] = np.cumsum(in_order != np.roll(in_order, 1))
-        covered *= 2
-    return order
 
 
 def bounded_common_prefixes(bwt: np.ndarray, limit: int) -> np.ndarray:
@@ -97,17 +100,17 @@ class _BwtMatcher(Matcher):
     def excerpts(self, body: bytes, wanted: Sequence[spans.Span]) -> list[bytes]:
         return [body[start:stop] for start, stop in wanted]
 
-    def repeats(self, bodies: Sequence[bytes], copies: np.ndarray, owners: np.ndarray) -> Repeats:
-        sizes = np.array([len(body) + 1 for body in bodies])
+    def repeats(self, shard: Shard) -> Repeats:
+        sizes = np.array([len(body) + 1 for body in shard.bodies])
         ends = np.cumsum(sizes)
-        text = self.symbols(b" ".join([*bodies, b""])).astype(np.int64)
+        text = self.symbols(b" ".join([*shard.bodies, b""])).astype(np.int64)
         text[ends - 1] = _SEPARATOR
 
-        order = suffix_array(text, self.window)
-        bwt = text[order - 1].astype(np.uint16)
-        undivided = bounded_common_prefixes(bwt, self.window) == self.window
-        is_repeated = np.repeat(copies > 1, sizes)
-        is_repeated[order[undivided[:-1] | undivided[1:]]] = True
+        # A stretch with copies is repeated as a whole. It is indexed for the sake of those without.
+        is_repeated = np.repeat(shard.copies > 1, sizes)
+        is_indexed = np.repeat(np.isin(shard.anchors, shard.anchors[shard.copies == 1]), sizes)
+        if is_indexed.any():
+            is_repeated[np.flatnonzero(is_indexed)[self._repeat_starts(text[is_indexed])]] = True
         is_repeated &= np.arange(len(text)) + self.window < np.repeat(ends, sizes)
 
         starts, stops = spans.true_runs(is_repeated)
@@ -116,6 +119,12 @@ class _BwtMatcher(Matcher):
         stops = stops + self.window - 1
         return Repeats(stretch, starts - origins, stops - origins, np.zeros_like(stretch))
 
+    def _repeat_starts(self, text: np.ndarray) -> np.ndarray:
+        order = suffix_array(text, self.window)
+        bwt = text[order - 1].astype(np.uint16)
+        undivided = bounded_common_prefixes(bwt, self.window) == self.window
+        return order[undivided[:-1] | undivided[1:]]
+
 
 def _sorted_order(keys: np.ndarray) -> np.ndarray:
     """An argsort. Sorting values is several times faster, so positions ride along if they fit."""
