@@ -147,8 +147,9 @@ def test_all_main_marts_are_published_in_order_and_an_idle_run_adds_nothing(
     for _ in range(2):
         growth = warehouse_next_run(spark, str(data_sets["odd"]), warehouse.path)
     assert growth.where("rows_before <> rows_after").isEmpty()
+    reports = Path(warehouse.path.removeprefix("file:"), "reports")
     for mart in MAIN_MARTS:
-        files = sorted(Path(warehouse.path.removeprefix("file:"), "reports", mart.name).rglob("part-*"))
+        files = sorted((reports / mart.name).rglob("part-*"))
         rows = [row for file in files for row in pq.read_table(file).to_pylist()]
         order = [[(row[name] is None, row[name]) for name in mart.report_order] for row in rows]
         assert order == sorted(order)

@@ -1,4 +1,4 @@
-"""Reports and checks against rows worked out by hand: ties, null groups, zero divisors and edges."""
+"""Reports and checks against hand-worked rows: ties, null groups, zero divisors and edges."""
 
 import json
 from datetime import date
@@ -40,12 +40,16 @@ def result(spark, tmp_path):
     return run
 
 
+def named(names: str, rows: tuple[tuple, ...]) -> list[dict]:
+    return [dict(zip(names.split(), row, strict=True)) for row in rows]
+
+
 def sales(names: str, *rows: tuple) -> list[dict]:
-    return [sale(f"T{n}", **dict(zip(names.split(), row, strict=True))) for n, row in enumerate(rows)]
+    return [sale(f"T{n}", **fields) for n, fields in enumerate(named(names, rows))]
 
 
 def orders(names: str, *rows: tuple) -> list[dict]:
-    return [order(row_no=n, **dict(zip(names.split(), row, strict=True))) for n, row in enumerate(rows)]
+    return [order(row_no=n, **fields) for n, fields in enumerate(named(names, rows))]
 
 
 def test_equal_customers_get_equal_scores(result):
@@ -114,9 +118,11 @@ def test_a_status_that_returns_starts_a_new_period(result):
 
 
 def test_an_outage_is_more_than_three_median_gaps(result):
-    # Gaps of 1, 1, 1, 3, 6 and 7 minutes have the median 2, so exactly three times that is no outage.
+    # Gaps of 1, 1, 1, 3, 6 and 7 minutes have the median 2, so exactly three times that is no
+    # outage.
     bronze = [event(readings={}, events_ts=minute(at)) for at in (0, 1, 1, 2, 3, 6, 12, 19)]
-    assert result("device_outages", iot_raw=bronze) == [("D1", minute(12), minute(19), 420.0, 120.0)]
+    outages = result("device_outages", iot_raw=bronze)
+    assert outages == [("D1", minute(12), minute(19), 420.0, 120.0)]
 
 
 def test_an_excursion_runs_while_the_warmest_reading_is_above_the_limit(result):

@@ -143,7 +143,8 @@ def test_a_duplicate_event_writes_one_row(warehouse, deliver):
 
 def test_revisions_reach_every_day_of_an_order_and_are_compacted(warehouse, deliver, monkeypatch):
     monkeypatch.setattr(table, "COMPACT_AFTER", 4)
-    deliver(ERP, order(), order(order_date=minute(60 * 1440), row_no=2), order("O2", order_date=None))
+    much_later = order(order_date=minute(60 * 1440), row_no=2)
+    deliver(ERP, order(), much_later, order("O2", order_date=None))
     open_orders = []
     for number, status in enumerate(["shipped", "delivered", "delayed"], start=1):
         run_merges(warehouse, [ERP], [OPEN_ORDERS])

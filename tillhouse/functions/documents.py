@@ -14,8 +14,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 # Variants are built and printed recursively, and a deeper one could overflow an executor's stack.
 MAX_DEPTH = 1000
 
-# Lets the last value count in a variant when a member comes twice. Spark would otherwise refuse such
-# a document, and has only this session-wide switch for it.
+# Lets the last value count in a variant when a member comes twice. Spark would otherwise refuse
+# such a document, and has only this session-wide switch for it.
 REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 
 _UNLIMITED = str(2**31 - 1)
@@ -29,7 +29,8 @@ _STRICT_JSON = {
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# The next number with an exponent of three digits or more, and before it all that is no such number.
+# The next number with an exponent of three digits or more, and before it all that is no such
+# number.
 _HUGE = r"-?\d[\d.]*+[eE][+-]?\d{3,}+"
 _UP_TO_HUGE = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_HUGE})[\d-][\w.+-]*+)*+)'
 _VALID_HUGE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++)(?!\s*:)"
@@ -89,7 +90,8 @@ def is_one_value(text: Column) -> Column:
     Only one value is valid both as the inside of an array and after a member's name.
     """
     parts = ('{"a":[', text, '],"b":', text, ',"seal":"', _seal(text), '"}')
-    return F.from_json(F.concat(*map(F.lit, parts)), "seal string", _STRICT_JSON).seal == _seal(text)
+    parsed = F.from_json(F.concat(*map(F.lit, parts)), "seal string", _STRICT_JSON)
+    return parsed["seal"] == _seal(text)
 
 
 def quote_huge_numbers(text: Column, mark: str = "") -> Column:

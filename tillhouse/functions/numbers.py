@@ -36,8 +36,9 @@ def money_total(amount: str) -> Column:
     A sum of doubles depends on the order of the rows, so it cannot be used to rank or to find ties.
     A finite amount of 1e36 or more has no exact type, and fails the job.
     """
-    too_large = F.when(is_finite(F.col(amount)), F.raise_error(f"{amount} is too large to be money"))
-    return total(F.coalesce(F.col(amount).try_cast("decimal(38,2)"), too_large))
+    value = F.col(amount)
+    too_large = F.when(is_finite(value), F.raise_error(f"{amount} is too large to be money"))
+    return total(F.coalesce(value.try_cast("decimal(38,2)"), too_large))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

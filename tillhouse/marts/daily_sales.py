@@ -9,6 +9,7 @@ from tillhouse import schemas
 from tillhouse.marts.mart import Mart
 
 _STORE = ("store_region", "store_city", "store_name", "store_id")
+_REPORT_ORDER = ("report_date", "store_id", "category", "store_name", "store_city", "store_region")
 
 
 def daily_sales(sales: DataFrame, run_date: date | None = None) -> DataFrame:
@@ -37,5 +38,5 @@ DAILY_SALES = Mart(
     dated_by="report_date",
     period_days=1,
     grouped_by=("store_id", "category"),
-    report_order=("report_date", "store_id", "category", "store_name", "store_city", "store_region"),
+    report_order=_REPORT_ORDER,
 )

@@ -30,7 +30,8 @@ def export_in_report_order(rows: DataFrame, order: Sequence[str], path: str) ->
 
 def publish_report(warehouse: Warehouse, mart: Mart) -> None:
     """Keep a copy of a stored mart in its report order, under `reports`."""
-    stored, report = mart.table(warehouse).snapshot(), warehouse.table("reports", mart.name).snapshot()
+    stored = mart.table(warehouse).snapshot()
+    report = warehouse.table("reports", mart.name).snapshot()
     if report.marks.get(_MART_VERSION) != stored.version:
         rows = in_report_order(stored.read(), mart.report_order)
         report.replace(rows, {_MART_VERSION: stored.version})

@@ -1,9 +1,9 @@
 """Sensor events that do not fit their device's normal pattern.
 
 For each device and sensor the model learns a level, an effect of the time of day and an effect of
-the weekday, and from these how surprising a value is. It also learns which other sensor each one moves
-with most closely. Two values that are each plausible, but never come together, therefore stand out
-as well. An event's surprises add up to a chi-squared distance.
+the weekday, and from these how surprising a value is. It also learns which other sensor each one
+moves with most closely. Two values that are each plausible, but never come together, therefore
+stand out as well. An event's surprises add up to a chi-squared distance.
 """
 
 from dataclasses import dataclass
@@ -148,7 +148,7 @@ def _effects_by_level(factor: str) -> Column:
 
 
 def _surprises(values: DataFrame, series: DataFrame) -> DataFrame:
-    """Each value's distance from what was `expected`, in deviations, and those `earlier` by name."""
+    """Each value's deviations from what was `expected`, and those of sensors `earlier` by name."""
     effects = sum(F.get(f"{factor}_effects", F.col(factor)) for factor in _FACTORS)
     in_event = Window.partitionBy(*_EVENT).orderBy("sensor")
     known = F.collect_list(F.when(F.isnotnull("surprise"), F.struct("sensor", "surprise")))

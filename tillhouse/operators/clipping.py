@@ -1,8 +1,8 @@
 """Iterative sigma clipping of many series at once.
 
 A pass removes all values further from the mean than `sigmas` standard deviations; passes repeat
-until one removes nothing. Each pass is one aggregation over distinct values with their counts, so no
-series is gathered in a task. Settled series are retired, and later passes read only the others.
+until one removes nothing. Each pass is one aggregation over distinct values with their counts, so
+no series is gathered in a task. Settled series are retired, and later passes read only the others.
 """
 
 from collections.abc import Sequence
@@ -42,7 +42,7 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float =
 
 
 def _measured(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """Each series' figures, how far from its mean it may reach, and whether it stays within that."""
+    """Each series' figures, how far from its mean it may reach, and whether it keeps to that."""
     offset, kept = F.col("value") - F.col("centre"), F.sum("count")
     shift = F.sum(offset * F.col("count")) / kept
     variance = F.sum(offset * offset * F.col("count")) / kept - shift * shift

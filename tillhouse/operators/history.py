@@ -25,7 +25,8 @@ def attribute_history(
         return F.min(F.when(F.isnotnull(name), F.struct(-F.col("count"), name)))[name].alias(name)
 
     def known(name: str) -> Column:
-        return F.coalesce(F.last(name, True).over(calendar), F.first(name, True).over(ever))
+        latest, earliest = F.last(name, True).over(calendar), F.first(name, True).over(ever)
+        return F.coalesce(latest, earliest).alias(name)
 
     day = [key, "valid_from"]
     days = (
@@ -35,7 +36,7 @@ def attribute_history(
         .count()
         .groupBy(day)
         .agg(*map(most_used, attributes))
-        .select(*day, F.struct(*(known(name).alias(name) for name in attributes)).alias("described"))
+        .select(*day, F.struct(*map(known, attributes)).alias("described"))
     )
     has_changed = F.isnotnull("valid_from") & (F.col("described") != F.col("before"))
     return (

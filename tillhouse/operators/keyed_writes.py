@@ -52,7 +52,8 @@ def insert_first_batches(
             written = without_later_batches(rows, spans.unionByName(stored_spans), key)
             overtaken = known.where(F.col("first_batch") < F.col("batch_no"))
             if folders := _folders(overtaken):
-                written = written.unionByName(unmatched(snapshot.stored_rows(folders), overtaken, [key]))
+                bystanders = unmatched(snapshot.stored_rows(folders), overtaken, [key])
+                written = written.unionByName(bystanders)
             snapshot.commit(written, dropping=folders, marks=marks)
 
 
@@ -61,8 +62,9 @@ class Upsert:
     """Merges rows into a table that can `revise`, where a key's rows of least `rank` found it.
 
     `settle` makes the table's rows from all rows of their keys, and `condense` makes one revision
-    per key from later rows. A revision is appended under the date of the rows that it amends, so any
-    day can be read by itself. Only a row that is not later than the stored ones has them rewritten.
+    per key from later rows. A revision is appended under the date of the rows that it amends, so
+    any day can be read by itself. Only a row that is not later than the stored ones has them
+    rewritten.
     """
 
     key: str
@@ -83,8 +85,9 @@ class Upsert:
             written = revisions.withColumn(dated_by, F.col("day").cast("timestamp_ntz")).drop("day")
             fresh = unmatched(rows, days, key)
             if rewritten := [folder for folder, is_later in touched if not is_later]:
-                stored, redone = snapshot.stored_rows(rewritten), places.where("NOT is_later")
-                fresh = fresh.unionByName(join_per_key(stored, redone.select(key), key, "left_semi"))
+                stored = snapshot.stored_rows(rewritten)
+                redone = places.where("NOT is_later").select(key)
+                fresh = fresh.unionByName(join_per_key(stored, redone, key, "left_semi"))
                 written = written.unionByName(unmatched(stored, redone, key))
             snapshot.commit(
                 written.unionByName(self.settle(fresh)),

@@ -104,18 +104,18 @@ def _merge_controls(warehouse: Warehouse, feed: Feed) -> Controls:
 
 def _mart_controls(warehouse: Warehouse) -> Controls:
     sales, readings = warehouse.silver(POS).read(), warehouse.silver(IOT).read()
-    daily = DAILY_SALES.read(warehouse)
+    daily, revenue = DAILY_SALES.read(warehouse), "total_revenue_generated"
     store_days = readings.select(day_of("events_ts"), "store_id", "store_name").distinct()
     controls = {
         "daily_sales_units": (_sum(sales, "quantity"), _sum(daily, "total_units_sold")),
         "daily_sales_ids": (_count(sales, POS.key), _sum(daily, "total_transaction_done")),
-        "daily_sales_revenue": (_sum(sales, "total_amount"), _sum(daily, "total_revenue_generated")),
+        "daily_sales_revenue": (_sum(sales, "total_amount"), _sum(daily, revenue)),
         "sensor_pivot_rows": (_count(store_days), _count(SENSOR_PIVOT.read(warehouse))),
     }
     # A warehouse that is only watched keeps the live margin instead of this mart.
     if GROSS_MARGIN.table(warehouse).snapshot().version:
         expected = GROSS_MARGIN.build(sales, warehouse.silver(ERP).read())
-        money = {"revenue": "total_revenue_generated", "cost": "total_cost_generated"}
+        money = {"revenue": revenue, "cost": "total_cost_generated"}
         controls |= _alike("gross_margin", expected, GROSS_MARGIN.read(warehouse), money)
     return controls
 

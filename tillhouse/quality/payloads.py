@@ -75,7 +75,8 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shape, times in load_times.items():
             seen = (len(times), min(times), max(times))
             for (path, kind), count in Counter(shape).items():
-                rows.append((path.encode(errors="backslashreplace"), kind, count * len(times), *seen))
+                encodable = path.encode(errors="backslashreplace")
+                rows.append((encodable, kind, count * len(times), *seen))
         if rows:
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=_FIELDS)
 

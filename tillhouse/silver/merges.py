@@ -36,7 +36,8 @@ class Rules:
     """How a feed's Bronze rows become Silver rows with `columns`.
 
     `prepare` works row by row, `merge_all` also decides among the deliveries of one key, and
-    `apply_changes` takes Silver rows and prepared changes. Without `upsert`, a redelivery is ignored.
+    `apply_changes` takes Silver rows and prepared changes. Without `upsert`, a redelivery is
+    ignored.
     """
 
     columns: StructType
@@ -112,7 +113,7 @@ def refill(silver: Snapshot, feed: Feed, bronze: DataFrame, marks: Marks = None)
 
 
 def received_changes(silver: Table, feed: Feed) -> AppendTable:
-    """Every change ever handed in for a table, one write per batch, and whether it `is_overtaken`."""
+    """Every change handed in for a table, a write per batch, and whether it `is_overtaken`."""
     columns = StructType([*schemas.CHANGE_COLUMNS, *feed.bronze]).add("is_overtaken", "boolean")
     return AppendTable(silver.spark, f"{silver.path}/changes", columns)
 
@@ -123,8 +124,8 @@ def merge_changes(silver: Table, feed: Feed, changes: DataFrame) -> None:
     A batch is stored first, and its number is published with the Silver rows. So running again
     changes nothing, and after a `refill` all earlier batches are applied once more.
 
-    A change that a later one of its key has overtaken would undo that. It is stored but not applied,
-    and LateChangeError is raised, once, after the other changes are in.
+    A change that a later one of its key has overtaken would undo that. It is stored but not
+    applied, and LateChangeError is raised, once, after the other changes are in.
     """
     received = received_changes(silver, feed)
     before = received.snapshot()
@@ -132,11 +133,12 @@ def merge_changes(silver: Table, feed: Feed, changes: DataFrame) -> None:
         count, overtaken = new.agg(F.count("*"), F.count_if("is_overtaken")).first()
         if count:
             before.commit(new)
-    for applied in range(silver.snapshot().marks.get(_CHANGE_BATCHES, 0), received.latest_version()):
+    applied_before = silver.snapshot().marks.get(_CHANGE_BATCHES, 0)
+    for applied in range(applied_before, received.latest_version()):
         batch = received.read_writes(applied, applied + 1).where("NOT is_overtaken")
         _apply_changes(silver.snapshot(), feed, batch, {_CHANGE_BATCHES: applied + 1})
     if overtaken:
-        raise LateChangeError(f"{overtaken} overtaken changes were not applied; see {received.path}")
+        raise LateChangeError(f"{overtaken} overtaken changes were left out; see {received.path}")
 
 
 def _new_changes(received: Appended, feed: Feed, changes: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def revise_orders(stored: DataFrame) -> DataFrame:
-    """Apply the later versions among stored rows, leaving orders without any exactly as they are."""
+    """Apply the later versions among stored rows, leaving orders without any as they are."""
     return _updated(stored, F.col("last_batch"))
 
 

@@ -57,7 +57,7 @@ class Landing(ABC):
 
     @abstractmethod
     def unpack(self, feed: Feed, rows: DataFrame, files: Callable[[], DataFrame]) -> DataFrame:
-        """A micro-batch, given by its rows and its files, in the form that the feed's parser takes."""
+        """A micro-batch, given by its rows and its files, as the feed's parser takes it."""
 
     def splits_files(self, feed: Feed) -> bool:
         """Whether the rows of one file can arrive in more than one micro-batch."""
@@ -116,7 +116,8 @@ class FolderLanding(Landing):
         )
         if feed == ERP:
             contents = self._contents(spark, paths).drop("path")
-            return order_exports.unpack_files(contents.union(empty.withColumn("content", F.lit(b""))))
+            blanks = empty.withColumn("content", F.lit(b""))
+            return order_exports.unpack_files(contents.union(blanks))
 
         damaged = self._damaged_archives(spark, paths)
         readable = [literally(path) for path in paths if path not in damaged]
@@ -150,7 +151,7 @@ class FolderLanding(Landing):
     def listing(self) -> DataFrame:
         name, modified = self._provenance()
         objects = _binary_files(self.spark).load(literally(self.path))
-        return objects.select(name, F.col("length").alias("size_bytes"), modified.alias("modified_at"))
+        return objects.select(name, "length", modified).toDF(*schemas.LANDING_LISTING.names)
 
     def _contents(self, spark: SparkSession, paths: Collection[str]) -> DataFrame:
         files = _binary_files(spark).load([literally(path) for path in paths])
@@ -237,8 +238,8 @@ def _binary_files(spark: SparkSession) -> DataFrameReader:
 def _number_lines(texts: DataFrame) -> DataFrame:
     """Number lines from 1 within each file.
 
-    A large file is read in splits by many tasks. Within a split the ids are consecutive, so a line's
-    number is its id shifted by the number of lines in the splits before.
+    A large file is read in splits by many tasks. Within a split the ids are consecutive, so a
+    line's number is its id shifted by the number of lines in the splits before.
     """
     lines = texts.withColumn("line_id", F.monotonically_increasing_id())
     splits = lines.groupBy("source_file", "split").agg(

@@ -43,8 +43,9 @@ _UNPACKED = pa.schema(
 def unpack_files(files: DataFrame) -> DataFrame:
     """The records in the `content` of Parquet files, with every field as text that loses nothing.
 
-    Spark's reader needs one type per column in all files, and fails on a damaged one. Here each file
-    is read in its own types. One that cannot be read to its end gives a single row with the damage.
+    Spark's reader needs one type per column in all files, and fails on a damaged one. Here each
+    file is read in its own types. One that cannot be read to its end gives a single row with the
+    damage.
     """
     ship_package(files.sparkSession)
     return files.mapInArrow(_unpack, from_arrow_schema(_UNPACKED, prefer_timestamp_ntz=True))
@@ -75,9 +76,11 @@ def parse_orders(exports: DataFrame) -> DataFrame:
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, landed_at, content in zip(batch["source_file"], batch["landed_at"], batch["content"]):
+        files = batch.select(["source_file", "landed_at", "content"])
+        for name, landed_at, content in zip(*files.columns, strict=True):
             row_no = 0
             try:
+                # Read to the end first, so that a file gives either all its rows or none.
                 deque(_as_text(content.as_buffer()), maxlen=0)
                 parts, row_no = _as_text(content.as_buffer()), 1
             except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, UnicodeError) as damage:

@@ -19,7 +19,8 @@ TOO_LONG = "too_long"
 BAD_FILE = "bad_file"
 BEYOND_LIMITS = "beyond_limits"
 
-# A column that landed rows may have. Where it is set, the row stands for a file that cannot be read.
+# A column that landed rows may have. Where it is set, the row stands for a file that cannot be
+# read.
 DAMAGE = "damage"
 
 

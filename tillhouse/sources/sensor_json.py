@@ -14,7 +14,8 @@ from tillhouse.sources import records
 
 _TEXT_MEMBERS = ("event_id", "event_type", "store_id", "store_name", "device_id")
 
-# Begins the strings that stand for huge numbers. Unicode keeps these characters out of any exchange.
+# Begins the strings that stand for huge numbers. Unicode keeps these characters out of any
+# exchange.
 _NUMBER_MARK = "\ufdd0\ufdd1"
 
 

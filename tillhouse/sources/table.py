@@ -84,7 +84,8 @@ class Table(Versioned):
         writes = Counter([*map(_period_of, snapshot.folders), *snapshot.revised])
         if due := [each for each in snapshot.folders if writes[_period_of(each)] >= least_writes]:
             left = tuple(period for period in snapshot.revised if writes[period] < least_writes)
-            dataclasses.replace(snapshot, revised=left).commit(snapshot.revised_rows(due), dropping=due)
+            rows = snapshot.revised_rows(due)
+            dataclasses.replace(snapshot, revised=left).commit(rows, dropping=due)
 
     def compact_if_due(self) -> None:
         self.compact(COMPACT_AFTER)
@@ -96,9 +97,10 @@ class Table(Versioned):
             versions, since.timestamp(), key=lambda version: self.note(version)["published_at"]
         )
         needed = set(self.snapshot(current_then).folders)
+        written = self.folder.glob("v*/*/{rows,period=*}")
         return sorted(
             f"{self.path}/{folder}"
-            for folder in (*self.folder.glob("v*/*/{rows,period=*}"), *self.folder.glob(f"{DRAFT}*"))
+            for folder in (*written, *self.folder.glob(f"{DRAFT}*"))
             if version_in(folder) <= current_then and folder not in needed
         )
 

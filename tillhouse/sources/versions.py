@@ -71,7 +71,8 @@ class Versioned:
 
     def publish(self, draft: str, version: int, **note: Any) -> None:
         """Fails, changing nothing, if another writer has published that version in the meantime."""
-        self.folder.write_text(f"{draft}/{_NOTE}", json.dumps({"published_at": time.time(), **note}))
+        note["published_at"] = time.time()
+        self.folder.write_text(f"{draft}/{_NOTE}", json.dumps(note))
         self.folder.rename(draft, version_name(version))
         _log.info("published %s/%s", self.path, version_name(version))
 

@@ -19,7 +19,8 @@ _COLUMNS = (
     "firmware string, battery_pct int, loaded_at timestamp_ntz, raw_payload string"
 )
 
-# The latest event is the greatest by these columns, so an old one that arrives late replaces nothing.
+# The latest event is the greatest by these columns, so an old one that arrives late replaces
+# nothing.
 _EVENT_ORDER = ("last_seen", "loaded_at", "raw_payload", "store_id")
 
 
@@ -39,12 +40,13 @@ def start_device_state(warehouse: Warehouse, schedule: Schedule = ONCE) -> Strea
         heard = events.where(present("device_id", "events_ts")).withColumns(
             dict.fromkeys(["first_seen", "last_seen"], F.col("events_ts"))
         )
+        latest = F.max(F.struct(*_EVENT_ORDER)).alias("latest")
         devices = (
             snapshot.read()
             .unionByName(heard, allowMissingColumns=True)
             .groupBy("device_id")
-            .agg(F.min("first_seen").alias("first_seen"), F.max(F.struct(*_EVENT_ORDER)).alias("last"))
-            .select("device_id", "first_seen", "last.*")
+            .agg(F.min("first_seen").alias("first_seen"), latest)
+            .select("device_id", "first_seen", "latest.*")
         )
         snapshot.replace(with_document(devices).withColumns(device_metadata()), marks)
 

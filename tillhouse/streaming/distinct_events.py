@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.keyed_writes import Upsert
+from tillhouse.runtime import cached
 from tillhouse.schemas import IOT
 from tillhouse.silver.events import combine_deliveries, single_deliveries
 from tillhouse.sources.table import Snapshot
@@ -23,6 +24,7 @@ def start_distinct_events(warehouse: Warehouse, schedule: Schedule = ONCE) -> St
     """Keep each event's first delivery, its number of `copies`, and whether they differ."""
 
     def count_in(snapshot: Snapshot, events: DataFrame, marks: Marks) -> None:
-        _UPSERT.apply(snapshot, single_deliveries(events), marks)
+        with cached(single_deliveries(events)) as deliveries:
+            _UPSERT.apply(snapshot, deliveries, marks)
 
     return follow(warehouse.bronze(IOT.name), warehouse.distinct_events(), count_in, schedule)

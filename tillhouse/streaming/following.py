@@ -1,8 +1,8 @@
 """Streams that take each Bronze row once, and what they have yet to take.
 
 A stream does not watch Bronze's data files, only the notes of its recent writes. The number of the
-last write taken is published with the rows made of it. So a trigger never lists all of Bronze, and a
-micro-batch is an ordinary Parquet scan, from which Spark reads only the columns in use.
+last write taken is published with the rows made of it. So a trigger never lists all of Bronze, and
+a micro-batch is an ordinary Parquet scan, from which Spark reads only the columns in use.
 """
 
 from collections.abc import Callable

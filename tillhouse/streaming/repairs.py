@@ -61,15 +61,17 @@ def _judged(feed: Feed, repairs: DataFrame) -> DataFrame:
     if feed == ERP:
         content = [F.col("record_no").alias("row_no"), "order_record.*"]
     elif feed == POS:
-        # A load would skip a blank line and split several. Here both count as having too few fields.
+        # A load would skip a blank line and split several. Here both count as having too few
+        # fields.
         line = F.when(text.rlike(r"[\r\n]") | (F.trim(text) == ""), ",").otherwise(text)
         content = [F.lit(0).alias("record_no"), line.alias("line")]
     else:
         content = [text.alias("file_text")]
     name = F.col("repair_id").cast("string").alias("source_file")
     files = repairs.select(name, F.col("repaired_at").alias("landed_at"), *content)
-    parsed = FEED_LOADS[feed].parse(files).withColumn("repair_id", F.col("source_file").cast("long"))
-    return parsed.drop(*_RECORD).join(repairs.select("repair_id", *_RECORD), "repair_id")
+    parsed = FEED_LOADS[feed].parse(files)
+    named = parsed.withColumn("repair_id", F.col("source_file").cast("long"))
+    return named.drop(*_RECORD).join(repairs.select("repair_id", *_RECORD), "repair_id")
 
 
 def _take_over(
@@ -89,7 +91,9 @@ def _history(feed: Feed, resolved: DataFrame) -> DataFrame:
     )
 
 
-def _report(feed: Feed, quarantined: DataFrame, resolved: DataFrame, failed: DataFrame) -> DataFrame:
+def _report(
+    feed: Feed, quarantined: DataFrame, resolved: DataFrame, failed: DataFrame
+) -> DataFrame:
     loaded = resolved.groupBy(_RECORD).agg(
         F.min("repair_id").alias("loaded_id"),
         F.count_if("is_row").alias("rows_added"),

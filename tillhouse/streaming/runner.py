@@ -29,8 +29,9 @@ class Schedule:
     """When a stream runs: at an interval, or else once over everything that has arrived.
 
     A backlog is taken in pieces, which bounds what is cached and what a restart repeats. A piece
-    has `max_files` files if that is set, or else about `bytes_per_core` for each core. A stream that
-    follows Bronze takes whole writes, which the load has sized: `max_writes` of them at a time.
+    has `max_files` files if that is set, or else about `bytes_per_core` for each core. A stream
+    that follows Bronze takes whole writes, which the load has sized: `max_writes` of them at a
+    time.
     """
 
     every_seconds: float | None = None
@@ -71,7 +72,7 @@ class MicroBatch:
     target: Versioned
 
     def files(self) -> DataFrame:
-        """The `path` and `timestamp` of this batch's files, even of empty ones, which give no row."""
+        """The `path` and `timestamp` of this batch's files, even of those that give no row."""
         return _logged_files(self.target, 0, self.number - 1, self.number)
 
     @property
