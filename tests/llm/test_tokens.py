@@ -22,7 +22,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
-from tillhouse.llm import jobs, trie_bpe
+from tillhouse.llm import jobs, tokenizing, trie_bpe
 from tillhouse.llm.jobs import BYTE_BPE, WORD_BPE
 from tillhouse.llm.packing import closest_fill, cut_documents, pack, patterns, sequences
 from tillhouse.llm.token_store import read_token_store, write_token_store
@@ -194,3 +194,12 @@ def test_the_round_trip_report_digests_ids_and_texts(spark, ids_of, sample_dir):
     docs = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     found = jobs.bpe_round_trip(spark, sample_dir).collect()
     assert in_any_order(found) == in_any_order(digests(*doc) for doc in docs)
+
+
+def test_forgetting_words_changes_no_id(tokenizer_files, ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 2000)
+    monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 1000)
+    monkeypatch.setattr(tokenizing, "_NEW_WORDS_AT_ONCE", 7)
+    texts = [prose(seed, 10 * seed) for seed in range(30)]
+    found = library_encoder(tokenizer_files[BYTE_BPE]).each(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [ids_of(BYTE_BPE, text) for text in texts]

@@ -14,6 +14,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,12 @@ from tillhouse.llm.workers import slices_by_size
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker holds about 130 bytes per remembered word, and 15 times a slice while it encodes one.
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_CHARS = 40
+# What a worker keeps of words and their ids: about one and a half million words.
+_CACHE_BYTES = 64 << 20
+
+# Encoding takes about 15 times the memory of the text, and far more for each new word.
 _SLICE_BYTES = 1 << 22
+_NEW_WORDS_AT_ONCE = 4096
 
 # The split pattern of lower-casing BPE tokenizers with word-end marks, as their files state it.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -73,7 +76,8 @@ class BatchEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], by_word: bool):
         self._encode = encode
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_binary())
 
     def each(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each of some non-null texts."""
@@ -88,23 +92,28 @@ class BatchEncoder:
         cuts = _word_bounds(data, offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         coded = words.dictionary_encode()
-        distinct = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_offsets, ids = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        id_offsets, ids = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
         text_starts = id_offsets[np.searchsorted(cuts, offsets[1:-1])] // ID_TYPE.itemsize
         return np.split(ids.view(ID_TYPE), text_starts)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        encodings = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(encodings) if ids is None]
-        if len(self._known) + len(missing) > _CACHED_WORDS:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. New ones are encoded in sorted order, and remembered."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new = new[pc.sort_indices(words.take(new)).to_numpy()]
+        parts = np.split(new, range(_NEW_WORDS_AT_ONCE, len(new), _NEW_WORDS_AT_ONCE))
+        strings = (words.take(part).to_numpy(zero_copy_only=False).tolist() for part in parts)
+        new_ids = [pa.array(self._encode(part), pa.large_binary()) for part in strings]
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *new_ids])
+
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             # Frequent words are met first, so the later half is the one to forget.
-            while len(self._known) > _CACHED_WORDS // 2:
-                self._known.popitem()
-        for at, ids in zip(missing, self._encode([words[at] for at in missing]), strict=True):
-            encodings[at] = ids
-            if len(words[at]) <= _CACHED_WORD_CHARS:
-                self._known[words[at]] = ids
-        return encodings
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
 
 def encodable_text() -> Column:

@@ -12,6 +12,8 @@ from tillhouse.runtime import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+_SLICE_BYTES = 3 << 20
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that `function` makes of each partition's Arrow batches."""
@@ -20,9 +22,22 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def arrow_column(function: Callable[..., pa.Array], data_type: str, *columns: Column) -> Column:
-    """A column that `function` computes from Arrow arrays. Other columns stay in the JVM."""
+    """A column that `function` computes from Arrow arrays. Other columns stay in the JVM.
+
+    Spark sizes its batches for short rows, so they are handed over a few MB at a time.
+    """
+
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            rows, size = len(arrays[0]), sum(array.nbytes for array in arrays)
+            step = rows // (size // _SLICE_BYTES + 1) + 1
+            for start in range(0, rows, step):
+                yield function(*(array[start : start + step] for array in arrays))
+
+    in_slices.__name__ = function.__name__
     ship_package(SparkSession.active())
-    return F.arrow_udf(function, data_type)(*columns)
+    return F.arrow_udf(in_slices, data_type)(*columns)
 
 
 def each_value(array: pa.Array) -> Iterator:
