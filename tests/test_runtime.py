@@ -1,8 +1,14 @@
 """Scratch space and side-by-side jobs."""
 
+import os
+import subprocess
+import sys
+from contextlib import ExitStack
+
 import pytest
+from pyspark import SparkFiles
 
-from tillhouse.runtime import materialize, scratch_path, side_by_side
+from tillhouse.runtime import materialize, scratch_path, ship_package, side_by_side, switched_on
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
@@ -25,3 +31,20 @@ def test_side_by_side_keeps_the_order_and_passes_failures_on(spark):
     assert side_by_side(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_the_shipped_archive_is_enough_to_import_the_package(spark, tmp_path):
+    ship_package(spark)
+    only_the_archive = {"PYTHONPATH": SparkFiles.get("tillhouse-modules.zip")}
+    command = [sys.executable, "-c", "import tillhouse.quality.payloads"]
+    subprocess.run(command, cwd=tmp_path, env=os.environ | only_the_archive, check=True)
+
+
+def test_a_setting_stays_on_until_its_last_user_is_done(spark, configure):
+    name = "spark.sql.caseSensitive"
+    configure({name: False})
+    with ExitStack() as later:
+        with switched_on(spark, name):
+            later.enter_context(switched_on(spark, name))
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"

@@ -47,7 +47,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, wherever the application itself found it."""
-    package = Path(__file__).parents[1]
+    package = Path(__file__).parent
     with _SHIPPING:
         # A package that is no folder came through --py-files, which the executors get as well.
         if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
