@@ -115,5 +115,6 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segments):
         values.add(rng.choice(sorted(values)) ^ 1 << rng.choice([0, 1, 2, 3, 30, 31, 61, 62, 63]))
     signed = sorted(value - (value >> 63 << 64) for value in values)
     prints = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
-    expected = [p for p in combinations(signed, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= distance]
+    pairs = combinations(signed, 2)
+    expected = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     assert sorted(map(tuple, close_pairs(prints, distance, segments).collect())) == expected

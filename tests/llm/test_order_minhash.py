@@ -6,7 +6,13 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    documents,
+    keeps_clashing_columns,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tillhouse.llm.order_minhash import CHARACTER, as_hex, likeness, with_order_minhash
 
 

@@ -19,7 +19,8 @@ def write_tables(spark, folder, rows) -> str:
         f"{folder}/documents.parquet"
     )
     labels = [(n, 1) for n, _ in ARTICLES[:25]] + [(n, 0) for n, _ in JUNK[:7]]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

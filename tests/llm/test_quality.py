@@ -29,7 +29,8 @@ def labels_of(spark, rows):
 def test_scores_are_the_posteriors_of_two_shrunk_gaussians(spark):
     size, is_good = len(STATISTICS), np.arange(90) % 3 > 0
     points = np.random.default_rng(0).normal(size=(90, size)) * np.where(is_good, 1, 1.4)[:, None]
-    rows = spark.createDataFrame(enumerate(points.tolist()), "doc_id long, statistics array<double>")
+    columns = "doc_id long, statistics array<double>"
+    rows = spark.createDataFrame(enumerate(points.tolist()), columns)
     labels = [*enumerate(is_good.astype(int).tolist())] * 2 + [(0, 1), (None, 1), (1, None), (2, 7)]
     model = QualityModel.from_json(fit_quality(rows, labels_of(spark, labels), 0.3, 0.1).to_json())
 
@@ -38,7 +39,8 @@ def test_scores_are_the_posteriors_of_two_shrunk_gaussians(spark):
     densities = []
     for own in classes:
         mixed = 0.7 * np.cov(own.T, bias=True) + 0.3 * pooled
-        spread, offsets = 0.9 * mixed + 0.1 * mixed.trace() / size * np.eye(size), points - own.mean(0)
+        spread = 0.9 * mixed + 0.1 * mixed.trace() / size * np.eye(size)
+        offsets = points - own.mean(0)
         distances = (offsets @ np.linalg.inv(spread) * offsets).sum(1)
         densities.append(len(own) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(spread)))
     scores = [row[0] for row in rows.select(model.score(F.col("statistics"))).collect()]
@@ -67,7 +69,10 @@ def test_odd_texts_get_a_score_however_few_the_labels(spark, labels, constant):
 
 def test_the_filter_drops_junk_and_nothing_else(spark):
     good = [(n, prose(n, 60 + 9 * n)) for n in range(40)] + [(None, prose(50, 200))] * 2
-    junk = [(100 + n, prose(n, 90).replace(" ", "#$% ") if n % 2 else "BUY " * n * 9) for n in range(9, 29)]
+    junk = [
+        (100 + n, prose(n, 90).replace(" ", "#$% ") if n % 2 else "BUY " * n * 9)
+        for n in range(9, 29)
+    ]
     labels = labels_of(spark, [(n, 1) for n in range(30)] + [(n, 0) for n, _ in junk[:12]])
     docs = with_clashing_columns(documents(spark, good + junk))
     kept = keep_good_documents(docs, labels).collect()

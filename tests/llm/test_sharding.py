@@ -13,7 +13,8 @@ from tillhouse.llm.sharding import assign_shards, shards_for
 
 def sharded(spark, rows, dimensions: list[str], shards: int) -> dict[int, list]:
     table = spark.createDataFrame(rows, "doc_id long, source string, age double, bytes long")
-    placed = assign_shards(with_clashing_columns(table), F.col("bytes"), dimensions, shards, ["doc_id"])
+    table = with_clashing_columns(table)
+    placed = assign_shards(table, F.col("bytes"), dimensions, shards, ["doc_id"])
     found = defaultdict(list)
     for row in placed.orderBy("slot").collect():
         assert row.slot == len(found[row.shard]) and 0 <= row.shard < shards
@@ -40,7 +41,10 @@ def test_bytes_are_even_to_within_one_row_despite_a_hot_value(spark):
 
 def test_shards_are_boxes_cut_along_both_dimensions(spark):
     shards = sharded(spark, skewed_rows(2000)[1::2], ["age", "bytes"], 4).values()
-    boxes = [[(min(r[at] for r in own), max(r[at] for r in own)) for at in (2, 3)] for own in shards]
+    boxes = [
+        [(min(row[at] for row in own), max(row[at] for row in own)) for at in ("age", "bytes")]
+        for own in shards
+    ]
     for one, other in combinations(boxes, 2):
         assert any(a[1] <= b[0] or b[1] <= a[0] for a, b in zip(one, other, strict=True))
     assert all(age[1] - age[0] < 0.6 and size[1] - size[0] < 160 for age, size in boxes)

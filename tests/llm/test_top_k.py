@@ -22,7 +22,8 @@ def brute_force(rows: list[tuple[int, list[int]]], every: int, k: int) -> list[t
 def clustered(count: int) -> list[tuple[int, list[int]]]:
     """Vectors of very different lengths around a few directions, so that both prunings apply."""
     rng = np.random.default_rng(0)
-    directions = rng.normal(size=(9, 8))[rng.integers(9, size=count)] + rng.normal(0, 0.1, (count, 8))
+    directions = rng.normal(size=(9, 8))[rng.integers(9, size=count)]
+    directions += rng.normal(0, 0.1, (count, 8))
     return list(enumerate((directions * rng.lognormal(3, 0.7, (count, 1))).astype(int).tolist()))
 
 
@@ -58,7 +59,12 @@ def test_lengths_and_coordinates_both_spare_products(monkeypatch):
 
     def pairs_verified() -> int:
         decisions = []
-        monkeypatch.setattr(top_k, "_prune", lambda *a: decisions.append(prune(*a)) or decisions[-1])
+
+        def recorded(*arguments):
+            decisions.append(prune(*arguments))
+            return decisions[-1]
+
+        monkeypatch.setattr(top_k, "_prune", recorded)
         top_k.search_tile(table[:50], table, 40)
         return sum(allowed.sum() for _, allowed in decisions)
 

@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
 Unless its docstring says more, an operator on documents takes a DataFrame with the columns `text`
-and an integer `doc_id`. A null text counts as empty. Ids may be null or repeated. Other columns pass
-through under any name, except that one named like a result column is replaced by it.
+and an integer `doc_id`. A null text counts as empty. Ids may be null or repeated. Other columns
+pass through under any name, except that one named like a result column is replaced by it.
 """

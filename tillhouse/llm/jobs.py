@@ -1,4 +1,4 @@
-"""Ready-made reports: each runs one operator over a folder of Parquet tables and digests its output.
+"""Ready-made reports: each runs one operator over Parquet tables and digests its output.
 
 The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality) and `embeddings`
 (vec_id, embedding). Digests stand for texts and token ids, so that runs are cheap to compare.
@@ -62,7 +62,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's byte-level BPE ids, and the text that they decode to."""
     tokenizer = TokenizerFile.open(spark, BYTE_BPE, tokenizer_dir)
     return round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
@@ -108,7 +110,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~_is_held_out())
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -129,9 +133,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(text_bytes()).cast("long") + _ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
     )
-    placed = assign_shards(
-        described, F.col("size"), ["lang", "source", "size"], shards=40, tie=["doc_id", "text_crc32"]
-    )
+    dimensions, tie = ["lang", "source", "size"], ["doc_id", "text_crc32"]
+    placed = assign_shards(described, F.col("size"), dimensions, shards=40, tie=tie)
     return placed.select(
         *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"),
         F.lit(None).cast("int").alias("grown_shard"),
@@ -147,4 +150,4 @@ def _with_checksum(rows: DataFrame) -> DataFrame:
 
 
 def _total_length(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda sum, span: sum + span.stop - span.start)
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)

@@ -1,9 +1,9 @@
 """Order MinHash: fingerprints that agree less the more edits lie between two texts.
 
-See Marçais et al., "Locality-sensitive hashing for the edit distance" (2019). Each k-mer is numbered
-by how often it has occurred before, so repeats count. Under each of several hash functions the few
-least of these are selected, put back in text order, and hashed as a tuple. Two texts then agree in a
-position only if they select the same k-mers and hold them in the same order.
+See Marçais et al., "Locality-sensitive hashing for the edit distance" (2019). Each k-mer is
+numbered by how often it has occurred before, so repeats count. Under each of several hash functions
+the few least of these are selected, put back in text order, and hashed as a tuple. Two texts then
+agree in a position only if they select the same k-mers and hold them in the same order.
 
 The hash functions are rotations of one 32-bit hash, as in densified one-permutation hashing. One
 sort thus serves all of them: the least values under a rotation are those that follow its origin.
@@ -14,7 +14,7 @@ Everything is a column expression on one row: no Python, no shuffle, and O(n log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import WORD, count_below, free_name, whole_text
+from tillhouse.llm.frames import WORD, constant, count_below, free_name, whole_text
 
 # A token pattern for k-mers of characters, for scripts that are written without spaces.
 CHARACTER = "(?s)."
@@ -34,8 +34,9 @@ def with_order_minhash(
 ) -> DataFrame:
     """Add each text's signature of `hashes` integers, over k-mers of the matches of `token`.
 
-    It depends on the tokens alone, so equal texts have equal signatures. A text of fewer than `kmer`
-    tokens is one k-mer, and null, empty and blank texts share the signature of the empty one.
+    It depends on the tokens alone, so equal texts have equal signatures. A text of fewer than
+    `kmer` tokens is one k-mer, and null, empty and blank texts share the signature of the empty
+    one.
     """
     if min(kmer, tuple_size, hashes) < 1:
         raise ValueError("kmer, tuple_size and hashes must be positive")
@@ -95,7 +96,7 @@ def _signature(kmers: Column, ranked: Column, tuple_size: int, hashes: int) -> C
         return F.hash(F.transform(in_text_order, lambda each: each % (1 << _HASH_BITS)))
 
     spacing = (1 << _HASH_BITS) // hashes
-    origins = F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)), lambda n: n.cast("long") * spacing)
+    origins = constant([number * spacing for number in range(hashes)], "array<long>")
     firsts = F.transform(origins, lambda at: count_below(ranked, F.shiftleft(at, _INDEX_BITS)))
     return F.transform(firsts, tuple_hash)
 

@@ -4,8 +4,9 @@ A document is cut only where it exceeds a sequence. Each sequence then takes the
 and a subset sum over the other remaining lengths fills it as closely as any choice can.
 
 Pieces of equal length are interchangeable, so the plan is made on the histogram of all lengths in
-the corpus. That has at most `capacity` rows however large the corpus is, and a pattern found once is
-used as often as its lengths last. The pieces then find their places by their rank within their length.
+the corpus. That has at most `capacity` rows however large the corpus is, and a pattern found once
+is used as often as its lengths last. The pieces then find their places by their rank within their
+length.
 """
 
 from collections import Counter

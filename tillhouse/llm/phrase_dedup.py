@@ -1,10 +1,10 @@
 """Removing long passages that an earlier document already holds.
 
 The corpus is dealt into shards in which equal windows of words meet (see `stretches`). In each, the
-recurring windows are confirmed word by word, chained into passages and compiled into an Aho-Corasick
-automaton. The documents are streamed through the automata to locate every occurrence. Each stretch
-of a document goes only to the one automaton that can match it, so the work does not grow with the
-number of shards, and no automaton is ever broadcast.
+recurring windows are confirmed word by word, chained into passages and compiled into an
+Aho-Corasick automaton. The documents are streamed through the automata to locate every occurrence.
+Each stretch of a document goes only to the one automaton that can match it, so the work does not
+grow with the number of shards, and no automaton is ever broadcast.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -59,16 +59,17 @@ def drop_repeated_passages(
     The columns stay the same. Those among `derived` are computed anew from each shortened text.
     Rows that lose nothing are left exactly as they are, null texts included.
     """
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
     is_cut = F.size("removed") > 0
     loses_all = F.exists("removed", lambda run: run.stop - run.start == F.col("n_words"))
     row = F.col("row")
     for name, derive in {"text": lambda kept: kept, **(derived or {})}.items():
         if name in docs.columns:
             anew = derive(F.col("kept")).cast(docs.schema[name].dataType)
-            row = row.withField(name, F.when(is_cut, anew).otherwise(F.col("row")[name]))
-    cleaned = remove_repeated_passages(wrapped, min_words).where(~loses_all)
-    return cleaned.select(row.alias("row")).select("row.*")
+            as_it_was = F.col("text") if name == "text" else F.col("row")[name]
+            row = row.withField(name, F.when(is_cut, anew).otherwise(as_it_was))
+    cleaned = remove_repeated_passages(docs.select("doc_id", "text", others), min_words)
+    return cleaned.where(~loses_all).select(row.alias("row")).select("row.*")
 
 
 class _PhraseMatcher(Matcher):

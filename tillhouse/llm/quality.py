@@ -89,7 +89,7 @@ class QualityModel:
         return arrow_column(quality_scores, "double", source)
 
     def to_json(self) -> str:
-        classes = [each and [each.prior, each.mean, each.covariance] for each in vars(self).values()]
+        classes = [one and [one.prior, one.mean, one.covariance] for one in (self.bad, self.good)]
         return json.dumps(classes, default=np.ndarray.tolist)
 
     @classmethod
@@ -98,7 +98,7 @@ class QualityModel:
 
 
 def text_statistics() -> Column:
-    """The `STATISTICS` of each whole text. Null counts as empty, and all are finite for any text."""
+    """The `STATISTICS` of each whole text. Null counts as empty, and all are always finite."""
 
     def statistics(bodies: pa.Array) -> pa.Array:
         return pa.array([_statistics(body) for body in each_value(bodies)], pa.list_(pa.float64()))
@@ -161,7 +161,9 @@ def _statistics(body: bytes) -> np.ndarray:
     return np.arcsin(np.sqrt(np.concatenate(shares)))
 
 
-def _class_moments(rows: DataFrame, label: Column) -> dict[bool, tuple[int, np.ndarray, np.ndarray]]:
+def _class_moments(
+    rows: DataFrame, label: Column
+) -> dict[bool, tuple[int, np.ndarray, np.ndarray]]:
     """The size, the mean and the covariance of each class that has rows."""
     size = len(STATISTICS)
     values = [F.col("statistics")[at] for at in range(size)]

@@ -5,8 +5,8 @@ bytes, until each leaf holds one shard's share. A node with an odd number of sha
 just off the median, in proportion.
 
 The medians are exact and no row is shuffled for them: weighted histograms close in on each median,
-a thousandfold per pass over a narrow table. A row's key along a dimension ends in a hash, so a value
-that holds a third of all rows is split like any other. What comes back is one row per node.
+a thousandfold per pass over a narrow table. A row's key along a dimension ends in a hash, so a
+value that holds a third of all rows is split like any other. What comes back is one row per node.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ _TIE_BITS = 32
 
 @dataclass(frozen=True)
 class _Search:
-    """Where a node's cut may still lie: `weight` more bytes from the key `low` on go to the left."""
+    """Where a node's cut may still lie: `weight` more bytes from the key `low` on go left."""
 
     dimension: int
     left_shards: int
@@ -105,8 +105,8 @@ def _widest_dimensions(points: DataFrame, to_fill: dict[int, int], rank: int) ->
     for node, total, lows, highs in boxes.collect():
         if count := to_fill.get(node):
             widest = max(range(rank), key=lambda at: highs[at] - lows[at])
-            left = count // 2
-            searches[node] = _Search(widest, left, lows[widest], highs[widest], total * left / count)
+            left, low, high = count // 2, lows[widest], highs[widest]
+            searches[node] = _Search(widest, left, low, high, total * left / count)
     return searches
 
 
@@ -125,7 +125,7 @@ def _medians(points: DataFrame, searches: dict[int, _Search]) -> dict[int, _Sear
 
 
 def _median_buckets(points: DataFrame, searches: dict[int, _Search]) -> DataFrame:
-    """Per node, the bucket that holds its cut: its keys, its bytes, and those that are to go left."""
+    """Per node, the bucket that holds its cut: its keys, its bytes, and those to go left."""
     search = F.col("search")
     key = F.col("keys")[search.dimension]
     width = F.call_function("div", search.high - search.low, F.lit(_BUCKETS)) + 1

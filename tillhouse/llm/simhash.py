@@ -2,8 +2,8 @@
 
 A fingerprint is cut into segments, and the bit counts of these are its place on an integer grid. A
 flipped bit moves it by one step, so the Manhattan distance of two places is a lower bound on the
-Hamming distance. Two places within the bound both reach some cell in half as many steps, which turns
-the range join into an equi-join on cells. The bits themselves then decide.
+Hamming distance. Two places within the bound both reach some cell in half as many steps, which
+turns the range join into an equi-join on cells. The bits themselves then decide.
 
 Only distinct fingerprints take part, so copies add no work, and the links of one fingerprint are
 bounded by the size of its Hamming ball (2,080 for two bits), however large its group is.
@@ -66,7 +66,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, segments: int =
     lows = _cells_within(fingerprints, near, width).toDF("low", "cell")
     highs = _cells_within(fingerprints, max_distance - near, width).toDF("high", "cell")
     distance = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
-    # A small table of fingerprints explodes into many cells, so its size must not invite a broadcast.
+    # A small table of fingerprints explodes into many cells, so its size must not invite a
+    # broadcast.
     candidates = lows.hint("merge").join(highs, "cell").where(F.col("low") < F.col("high"))
     return candidates.where(distance <= max_distance).select("low", "high").distinct()
 

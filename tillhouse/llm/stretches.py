@@ -121,7 +121,7 @@ def _search(
 
 
 def _joined_up(spans: DataFrame) -> DataFrame:
-    """Merge a stretch's overlapping spans of one owner, before all its places get a copy of them."""
+    """Merge a stretch's overlapping spans of one owner, before all its places get a copy."""
     in_order = Window.partitionBy(*KEY, "owner").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -1,12 +1,14 @@
 """Removing every long byte string that occurs more than once in a corpus.
 
 The corpus is dealt into shards in which equal strings meet (see `stretches`). Each shard gets a
-suffix array and its Burrows-Wheeler transform. The common prefixes of neighbouring suffixes are then
-found in increasing order, by extending intervals backwards breadth first, and the search stops at
-the minimum length. Neighbours that it has not told apart by then start with the same long string.
+suffix array and its Burrows-Wheeler transform. The common prefixes of neighbouring suffixes are
+then found in increasing order, by extending intervals backwards breadth first, and the search stops
+at the minimum length. Neighbours that it has not told apart by then start with the same long
+string.
 
 See Beller et al., "Computing the Longest Common Prefix Array Based on the Burrows-Wheeler
-Transform" (2013), and Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022).
+Transform" (2013), and Lee et al., "Deduplicating Training Data Makes Language Models Better"
+(2022).
 """
 
 from collections.abc import Sequence

@@ -1,8 +1,8 @@
 """Token ids on disk, compressed document by document with one shared zstandard dictionary.
 
-A short document compresses badly by itself, and one inside a large block is slow to fetch. Here each
-is a frame of its own, but all frames draw on a dictionary trained on serialized id arrays, so any
-document costs one small read. A store is a folder::
+A short document compresses badly by itself, and one inside a large block is slow to fetch. Here
+each is a frame of its own, but all frames draw on a dictionary trained on serialized id arrays, so
+any document costs one small read. A store is a folder::
 
     dictionary.zstd   the dictionary; empty if there was too little to train on
     frames/*.bin      one zstandard frame per document, in ascending doc_id order
@@ -97,7 +97,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
         unpack = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
         frames = _read_frames(root, zip(files.tolist(), offsets.tolist(), sizes.tolist()))
         ids = (np.frombuffer(unpack(frame), manifest["id_type"]) for frame in frames)
-        return pa.array((own.astype(ID_TYPE).tobytes() for own in ids), pa.binary(), size=len(files))
+        packed = (own.astype(ID_TYPE).tobytes() for own in ids)
+        return pa.array(packed, pa.binary(), size=len(files))
 
     ids = arrow_column(read_ids, "binary", *map(F.col, ("file", "offset", "size")))
     index = spark.read.schema(_INDEX).parquet(f"{root}/index")

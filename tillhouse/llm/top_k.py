@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, with candidates bucketed by length.
 
-See Teflioudi et al., "LEMP: Fast Retrieval of Large Entries in a Matrix Product" (2015). Buckets are
-visited from the longest vectors down. A query's k-th best score so far, divided by its length and
-the bucket's, is the least cosine that could still count: its local threshold. Above 1 the bucket is
-skipped. A high one confines each coordinate of a candidate's direction to a narrow interval, and
-coordinates prune. Otherwise lengths do. What is left is verified by exact integer products.
+See Teflioudi et al., "LEMP: Fast Retrieval of Large Entries in a Matrix Product" (2015). Buckets
+are visited from the longest vectors down. A query's k-th best score so far, divided by its length
+and the bucket's, is the least cosine that could still count: its local threshold. Above 1 the
+bucket is skipped. A high one confines each coordinate of a candidate's direction to a narrow
+interval, and coordinates prune. Otherwise lengths do. What is left is verified by exact integer
+products.
 
 Queries go in blocks and candidates in shards, both of bounded size and dealt by hash. A task meets
 one block with one shard and hands on k rows per query, so nothing is broadcast or collected.
@@ -106,7 +107,8 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         scores = np.where(allowed, _products(asked, active, offered, bucket), _NO_SCORE)
         best.update(active, scores, offered.ids[bucket])
     query, place = np.nonzero(best.scores != _NO_SCORE)
-    columns = [asked.rows[query], asked.ids[query], best.ids[query, place], best.scores[query, place]]
+    found = [best.ids[query, place], best.scores[query, place]]
+    columns = [asked.rows[query], asked.ids[query], *found]
     return pa.table(columns, names=["row", "query_id", "vec_id", "score"])
 
 
