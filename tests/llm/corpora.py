@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING = [
     *"anchor body count fingerprint group key_hash key_id owner row slice value".split(),
-    *"_number _record _repeats _words __repeats_found".split(),
+    *"_number _record _repeats _row_id _words __repeats_found".split(),
     "odd.name",
 ]
 

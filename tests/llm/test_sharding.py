@@ -4,19 +4,21 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import keeps_clashing_columns, with_clashing_columns
-from tillhouse.llm.sharding import assign_shards, shards_for
+from tillhouse.llm.sharding import assign_shards, with_slots, write_shards
 
 
-def sharded(spark, rows, dimensions: list[str], shards: int) -> dict[int, list]:
+def sharded(spark, rows, dimensions: list[str], shards: int, **target) -> dict[int, list]:
     table = spark.createDataFrame(rows, "doc_id long, source string, age double, bytes long")
     table = with_clashing_columns(table)
-    placed = assign_shards(table, F.col("bytes"), dimensions, shards, ["doc_id"])
+    target = target or {"shards": shards}
+    placed = assign_shards(table, F.col("bytes"), dimensions, ["doc_id"], **target)
     found = defaultdict(list)
-    for row in placed.orderBy("slot").collect():
+    for row in with_slots(placed, ["doc_id"]).orderBy("slot").collect():
         assert row.slot == len(found[row.shard]) and 0 <= row.shard < shards
         found[row.shard].append(row)
     assert sum(map(len, found.values())) == len(rows)
@@ -34,7 +36,7 @@ def skewed_rows(count: int) -> list[tuple]:
 def test_bytes_are_even_to_within_one_row_despite_a_hot_value(spark):
     rows = skewed_rows(5000)
     total = sum(row[-1] for row in rows)
-    shards = sharded(spark, rows, ["source", "age", "bytes"], shards_for(total, total // 7 + 1))
+    shards = sharded(spark, rows, ["source", "age", "bytes"], 7, target_bytes=total // 7 + 1)
     assert len(shards) == 7
     assert all(abs(sum(row.bytes for row in own) - total / 7) <= 200 for own in shards.values())
 
@@ -59,3 +61,13 @@ def test_odd_rows_all_get_a_place(spark, shards):
 
 def test_no_rows_give_no_shards(spark):
     assert sharded(spark, [], ["source", "age"], 3) == {}
+
+
+def test_each_shard_is_written_as_one_sorted_file(spark, tmp_path):
+    placed = assign_shards(spark.range(99, -1, -1), F.lit(1), ["id"], ["id"], target_bytes=50)
+    write_shards(placed, ["id"], str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    assert [pq.read_table(file)["id"].to_pylist() for file in files] == [
+        list(range(50)),
+        list(range(50, 100)),
+    ]

@@ -86,10 +86,14 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def numbered(rows: DataFrame, name: str, group: Column, order: Sequence[Column]) -> DataFrame:
-    """Number the rows of each group from 0. Groups and ties of any size are spread over tasks."""
-    keys = [f"order_{place}" for place in range(len(order) + 1)]
-    unique_order = map(Column.alias, [*order, F.monotonically_increasing_id()], keys)
-    wrapped = stored(rows.select(F.struct("*").alias("row"), group.alias("group"), *unique_order))
-    number = free_name(rows, "number")
-    counted = Sequences(["group"], keys).numbered(wrapped, number).select("row.*", number)
-    return counted.withColumn(name, F.col(number) - 1).drop(number)
+    """Number the rows of each group from 0. Groups and ties of any size are spread over tasks.
+
+    `rows` are computed once and stored. Only their keys are sorted.
+    """
+    row_id, number = free_name(rows, "row_id"), free_name(rows, "number")
+    rows = stored(rows.withColumn(row_id, F.monotonically_increasing_id()))
+    keys = [f"order_{place}" for place in range(len(order))]
+    narrow = rows.select(group.alias("group"), *map(Column.alias, order, keys), row_id)
+    numbers = Sequences(["group"], [*keys, row_id]).numbered(narrow, number)
+    counted = rows.join(stored(numbers.select(row_id, number)), row_id)
+    return counted.withColumn(name, F.col(number) - 1).drop(row_id, number)

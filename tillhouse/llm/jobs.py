@@ -11,7 +11,7 @@ from tillhouse.llm.frames import WORD, stored, text_bytes
 from tillhouse.llm.packing import cut_documents, pack
 from tillhouse.llm.phrase_dedup import remove_repeated_passages
 from tillhouse.llm.quality import fit_quality, text_statistics
-from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.sharding import assign_shards, with_slots
 from tillhouse.llm.simhash import near_copy_groups
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
 from tillhouse.llm.token_store import read_token_store, write_token_store
@@ -134,8 +134,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text_bytes()).alias("text_crc32"),
     )
     dimensions, tie = ["lang", "source", "size"], ["doc_id", "text_crc32"]
-    placed = assign_shards(described, F.col("size"), dimensions, shards=40, tie=tie)
-    return placed.select(
+    placed = assign_shards(stored(described), F.col("size"), dimensions, tie, shards=40)
+    return with_slots(placed, tie).select(
         *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )

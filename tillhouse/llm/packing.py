@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import constant, free_name, numbered, stored
+from tillhouse.llm.frames import constant, free_name, numbered
 from tillhouse.llm.tokenizing import ID_TYPE, TokenizerFile, encodable_text, library_encoder
 from tillhouse.llm.workers import Batches, map_batches, slices_by_size
 
@@ -61,24 +61,24 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Pieces of one `length` are dealt in the order of `doc_id` and `start`; ties take their places
     in any order. Raises ValueError for a length that is not from 1 to `capacity`.
     """
-    pieces = stored(pieces)
+    rank_name, slot_name = free_name(pieces, "rank"), free_name(pieces, "slot")
+    ranked = numbered(pieces, rank_name, F.col("length"), [F.col("doc_id"), F.col("start")])
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(fitting).count().collect())
+    histogram = dict(ranked.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    rank_name, slot_name = free_name(pieces, "rank"), free_name(pieces, "slot")
     rank, slot = F.col(rank_name), F.col(slot_name)
     slot_type = f"array<struct<{', '.join(f'{name}: long' for name in _SLOT_FIELDS)}>>"
     plan = constant(list(_slots(histogram, capacity)), slot_type)
     slots = pieces.sparkSession.range(0, 1, 1, 1).select(F.explode(plan).alias(slot_name))
-    ranked = numbered(pieces, rank_name, F.col("length"), [F.col("doc_id"), F.col("start")])
     belongs = [F.col("length") == slot["length"], rank >= slot.first_rank, rank < slot.end_rank]
     turn = rank - slot.first_rank
     places = {
         "sequence_id": slot.first_sequence + F.call_function("div", turn, slot.per_sequence),
         "offset": slot.offset + turn % slot.per_sequence * slot["length"],
     }
+    # The number of slots is bounded by the capacity alone; see `patterns`.
     return ranked.join(F.broadcast(slots), belongs).withColumns(places).drop(rank_name, slot_name)
 
 

@@ -1,7 +1,7 @@
 """Sharding by a k-d tree over metadata: shards of nearly equal bytes, each a box of similar rows.
 
 The tree grows a level at a time. Every node is split along its widest dimension, at the median by
-bytes, until each leaf holds one shard's share. A node with an odd number of shards to fill is split
+bytes, until the leaves reach the target bytes. A node with an odd number of shards to fill is split
 just off the median, in proportion.
 
 The medians are exact and no row is shuffled for them: weighted histograms close in on each median,
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillhouse.functions.numbers import total
 from tillhouse.llm.frames import constant, numbered, stored
 
 _BUCKETS = 1024
@@ -34,15 +35,16 @@ class _Search:
     weight: float
 
 
-def shards_for(total_bytes: int, target_bytes: int) -> int:
-    """The number of leaves at which they come down to `target_bytes`."""
-    return max(1, -(-total_bytes // target_bytes))
-
-
 def assign_shards(
-    rows: DataFrame, size: Column, dimensions: Sequence[str], shards: int, tie: Sequence[str]
+    rows: DataFrame,
+    size: Column,
+    dimensions: Sequence[str],
+    tie: Sequence[str],
+    *,
+    target_bytes: int = 1 << 30,
+    shards: int | None = None,
 ) -> DataFrame:
-    """Add each row's `shard`, from 0, and its `slot` there, gapless from 0 in the order of `tie`.
+    """Add each row's `shard`, from 0. With `shards`, the target is that share of all bytes.
 
     Numeric `dimensions` are scaled to their range, with null and non-finite values at the low end.
     Other types are categories, placed by a hash. Rows that are level along a dimension are parted
@@ -51,26 +53,39 @@ def assign_shards(
     A null or negative `size` counts as 0. Every cut misses its aim by at most half of one row, so a
     shard can stay empty if rows are few or one is larger than a shard. No rows give no rows.
     """
-    if shards < 1 or not dimensions or not tie:
-        raise ValueError("at least one shard, one dimension and one tie column are needed")
-    rows = stored(rows)
+    if target_bytes < 1 or (shards is not None and shards < 1) or not dimensions or not tie:
+        raise ValueError("a positive target, a dimension and a tie column are needed")
     keys = _keys(rows, dimensions, tie)
     weight = F.greatest(size.cast("long"), F.lit(0))
-    points = rows.select(keys.alias("keys"), weight.alias("weight"), F.lit(0).alias("node"))
+    points = stored(rows.select(keys.alias("keys"), weight.alias("weight"), F.lit(0).alias("node")))
+    if shards is None:
+        shards = -(-points.agg(total("weight")).first()[0] // target_bytes)
 
     # A node is named by its first shard.
     to_fill, levels = {0: shards}, []
     while to_fill := {node: count for node, count in to_fill.items() if count > 1}:
-        points = stored(points)
+        if levels:
+            lower = _child(F.col("node"), levels[-1], F.col("keys"))
+            points = stored(points.withColumn("node", lower))
         cuts = _medians(points, _widest_dimensions(points, to_fill, len(dimensions)))
         levels.append(_by_node(cuts))
-        points = points.withColumn("node", _child(F.col("node"), levels[-1], F.col("keys")))
         halves = {node: cut.left_shards for node, cut in cuts.items()}
         to_fill = halves | {node + left: to_fill[node] - left for node, left in halves.items()}
 
     tree = F.array(*(levels or [_by_node({})]))
     leaf = F.aggregate(tree, F.lit(0), lambda node, level: _child(node, level, keys))
-    return numbered(rows.withColumn("shard", leaf), "slot", F.col("shard"), [*map(F.col, tie)])
+    return rows.withColumn("shard", leaf)
+
+
+def with_slots(placed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's `slot` in its shard, gapless from 0. Nulls come first, ties in any order."""
+    return numbered(placed, "slot", F.col("shard"), [F.col(name) for name in order])
+
+
+def write_shards(placed: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write each shard as one sorted Parquet file, in `shard=<number>` below a new folder."""
+    by_shard = placed.repartition("shard").sortWithinPartitions("shard", *order)
+    by_shard.write.partitionBy("shard").parquet(path)
 
 
 def _keys(rows: DataFrame, dimensions: Sequence[str], tie: Sequence[str]) -> Column:
@@ -102,11 +117,11 @@ def _widest_dimensions(points: DataFrame, to_fill: dict[int, int], rank: int) ->
         F.sum("weight"), F.array(*map(F.min, keys)), F.array(*map(F.max, keys))
     )
     searches = {}
-    for node, total, lows, highs in boxes.collect():
+    for node, weight, lows, highs in boxes.collect():
         if count := to_fill.get(node):
             widest = max(range(rank), key=lambda at: highs[at] - lows[at])
             left, low, high = count // 2, lows[widest], highs[widest]
-            searches[node] = _Search(widest, left, low, high, total * left / count)
+            searches[node] = _Search(widest, left, low, high, weight * left / count)
     return searches
 
 
