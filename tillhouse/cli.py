@@ -15,7 +15,7 @@ from tillhouse.quality.layers import control_totals
 from tillhouse.runtime import cached
 from tillhouse.schemas import FEEDS
 from tillhouse.session import build_session
-from tillhouse.silver.merges import merge_changes
+from tillhouse.silver.merges import LateChangeError, merge_changes
 from tillhouse.sources.extracts import read_changes
 from tillhouse.sources.landing import open_landing
 from tillhouse.streaming.loads import Loader
@@ -147,8 +147,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.command(args)
-    except FileNotFoundError as missing:
-        raise SystemExit(str(missing)) from missing
+    except (FileNotFoundError, LateChangeError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _session(args: Namespace) -> SparkSession:

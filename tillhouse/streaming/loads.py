@@ -71,14 +71,11 @@ class Loader:
 
     def start(self, load: Load, schedule: Schedule = ONCE) -> StreamingQuery:
         """Watch the landing area, the files already there included."""
-        known = self.known_files(load)
-        # Files adopted with an extract have no landing time, and are always complete.
-        complete = known if self.whole_files else known.where(F.isnull("landed_at"))
-        load_time = self._load_time(load)
+        known_at_start, load_time = self.known_files(load), self._load_time(load)
         return start_stream(
             self.landing.watch(load.feed, schedule.source_options(self.warehouse.spark)),
             self.warehouse.bronze(load.table),
-            lambda batch: self._load_batch(load, batch, complete, load_time),
+            lambda batch: self._load_batch(load, batch, known_at_start, load_time),
             schedule,
         )
 
@@ -100,14 +97,14 @@ class Loader:
         return history.read()
 
     def _load_batch(
-        self, load: Load, batch: MicroBatch, complete: DataFrame, load_time: Column
+        self, load: Load, batch: MicroBatch, known_at_start: DataFrame, load_time: Column
     ) -> None:
         history = self.warehouse.load_history(load.table)
         if batch.is_in(history.snapshot()):
             return
         # A stream has a session of its own, so the caller's is left as it is.
         batch.rows.sparkSession.conf.set(REPEATED_MEMBERS, "true")
-        unseen = self._unseen(load, batch, complete)
+        unseen = self._unseen(load, batch, known_at_start)
         records = load.parse(unseen).withColumn("loaded_at", load_time)
         with cached(records):
             rejected = records.where(is_rejected()).withColumnRenamed("outcome", "reason")
@@ -133,13 +130,15 @@ class Loader:
             overlap = first.select(F.greatest(last + 1 - first[0], F.lit(0))).first()[0]
         return F.col("landed_at") + F.expr(f"INTERVAL '{overlap * BATCH_SECONDS}' SECOND")
 
-    def _unseen(self, load: Load, batch: MicroBatch, complete: DataFrame) -> DataFrame:
+    def _unseen(self, load: Load, batch: MicroBatch, known_at_start: DataFrame) -> DataFrame:
         """Leave out files whose name is known, whatever they hold now, or else their known rows."""
         landed = self.landing.unpack(load.feed, batch.rows, batch.files)
-        known = self.known_files(load).select("source_file")
+        known = self.known_files(load)
         if not self.landing.splits_files(load.feed):
             return landed.join(known, "source_file", "left_anti")
-        landed = landed.join(complete.select("source_file"), "source_file", "left_anti")
+        # Files adopted with an extract have no landing time, and are always complete.
+        complete = known_at_start if self.whole_files else known.where(F.isnull("landed_at"))
+        landed = landed.join(complete, "source_file", "left_anti")
         continued = known.join(landed, "source_file", "left_semi")
         if continued.isEmpty():
             return landed

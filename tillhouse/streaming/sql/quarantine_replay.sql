@@ -2,7 +2,7 @@ WITH rejects AS MATERIALIZED {load_rejects},
 offered AS MATERIALIZED (
     FROM quarantine_repairs SEMI JOIN rejects USING (feed, source_file, record_no)
     WHERE if(feed = 'erp', order_record IS NOT NULL, record_text IS NOT NULL)
-), verdicts AS (
+), outcomes AS (
     WITH files AS (
         SELECT repair_id::VARCHAR AS source_file, repaired_at AS landed_at, * EXCLUDE (source_file)
         FROM offered
@@ -26,7 +26,7 @@ offered AS MATERIALIZED (
     UNION ALL
     SELECT source_file::BIGINT, reason, 1, total_cost FROM {order_records}
 ), deciding AS (
-    FROM offered JOIN verdicts USING (repair_id)
+    FROM offered JOIN outcomes USING (repair_id)
     QUALIFY 1 = row_number() OVER (
         PARTITION BY feed, source_file, record_no
         ORDER BY if(reason IS NULL, repair_id, NULL), repair_id DESC
