@@ -43,7 +43,7 @@ def remove_repeated_passages(
     """
     found = repeated_spans(docs.where(F.isnotnull("doc_id")), _PhraseMatcher(min_words), max_group)
     name = free_name(docs, "repeats")
-    marked = spans.with_spans(docs, name, found.where(F.col("owner") < F.col("key_id")))
+    marked = spans.with_spans(docs, name, found)
     result = f"n_words long, removed {spans.SPANS}, kept binary"
     cleaned = with_fields(marked, arrow_column(_cut_out, result, text_bytes(), F.col(name)))
     return cleaned.drop(name).withColumn("kept", F.col("kept").cast("string"))
@@ -73,6 +73,8 @@ def drop_repeated_passages(
 
 
 class _PhraseMatcher(Matcher):
+    spares_owner = True
+
     def symbols(self, body: bytes) -> np.ndarray:
         words = body.split()
         return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))

@@ -21,11 +21,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -73,6 +73,9 @@ class Matcher(ABC):
 
     window: int
 
+    # Whether a repeat stays in the document with the least id.
+    spares_owner: ClassVar[bool] = False
+
     def __post_init__(self):
         if self.window < 1:
             raise ValueError("a window needs at least one symbol")
@@ -91,7 +94,7 @@ class Matcher(ABC):
 
 
 def repeated_spans(docs: DataFrame, matcher: Matcher, max_group: int = MAX_GROUP) -> DataFrame:
-    """All that `matcher` finds in any document: its `KEY`, `start`, `stop` and `owner`."""
+    """The spans to remove, at most one per stretch: a document's `KEY`, `start` and `stop`."""
     texts = docs.select(
         *text_key(),
         F.lit(1).cast("long").alias("copies"),
@@ -100,12 +103,18 @@ def repeated_spans(docs: DataFrame, matcher: Matcher, max_group: int = MAX_GROUP
     )
     window = matcher.window
     lengths = {max(1, window // 4), max(1, window - math.isqrt(window)), window}
-    return _search(texts, matcher, sorted(lengths), max_group)
+    spans = F.col("spans")
+    if matcher.spares_owner:
+        spans = F.filter(spans, lambda span: span.owner < F.col("key_id"))
+    span = _from_origin(F.array_min(spans.start), F.array_max(spans.stop))
+    places = _search(texts, matcher, sorted(lengths), max_group)
+    return places.where(F.size(spans) > 0).select(*KEY, *span)
 
 
 def _search(
     texts: DataFrame, matcher: Matcher, anchor_lengths: Sequence[int], max_group: int
 ) -> DataFrame:
+    """Each place of a stretch with repeats: the text's `KEY`, its `origin` there, and `spans`."""
     anchor_length, *longer = anchor_lengths
     places = stored(_sharing_an_anchor(stored(_stretches(texts, matcher, anchor_length))))
     distinct = stored(_with_bodies(_distinct(places, max_group), texts, matcher))
@@ -113,26 +122,27 @@ def _search(
     found = _matched(distinct.where(~is_crowded), matcher)
     crowded = distinct.where(is_crowded).select(*_STRETCH, *_WEIGHT, "body").toDF(*texts.columns)
     if not crowded.isEmpty():
-        found = found.union(_joined_up(_search(crowded, matcher, longer, max_group)))
+        within = _search(crowded, matcher, longer, max_group).select("*", F.inline("spans"))
+        span = _from_origin(F.col("start"), F.col("stop"))
+        found = found.union(within.select(*KEY, *span, "owner"))
     everywhere = places.select(*KEY, *_STRETCH, F.col("start").alias("origin"))
-    return everywhere.join(stored(found), _STRETCH).select(
-        *KEY, *((F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop")), "owner"
-    )
+    return everywhere.join(stored(_gathered(found)), _STRETCH).drop(*_STRETCH)
 
 
-def _joined_up(spans: DataFrame) -> DataFrame:
-    """Merge a stretch's overlapping spans of one owner, before all its places get a copy."""
-    in_order = Window.partitionBy(*KEY, "owner").orderBy("start", "stop")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _gathered(spans: DataFrame) -> DataFrame:
+    """One row per stretch, with one span per owner. All windows of a stretch overlap each other."""
     return (
-        spans.withColumn("after_gap", F.col("start") > reached)
-        .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy(*KEY, "owner", "run")
+        spans.groupBy(*_STRETCH, "owner")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .select(spans.columns)
+        .groupBy(_STRETCH)
+        .agg(F.collect_list(F.struct("start", "stop", "owner")).alias("spans"))
     )
 
 
+def _from_origin(start: Column, stop: Column) -> list[Column]:
+    return [(F.col("origin") + start).alias("start"), (F.col("origin") + stop).alias("stop")]
+
+
 def _stretches(texts: DataFrame, matcher: Matcher, anchor_length: int) -> DataFrame:
     """The place, the anchor and a digest of every stretch."""
     carried, made = [*KEY, *_WEIGHT], ["start", "stop", *_STRETCH, "anchor_count"]
