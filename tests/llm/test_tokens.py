@@ -203,3 +203,10 @@ def test_forgetting_words_changes_no_id(tokenizer_files, ids_of, monkeypatch):
     texts = [prose(seed, 10 * seed) for seed in range(30)]
     found = library_encoder(tokenizer_files[BYTE_BPE]).each(pa.array(texts))
     assert [ids.tolist() for ids in found] == [ids_of(BYTE_BPE, text) for text in texts]
+
+
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_every_early_character_encodes_within_a_word(tokenizer_files, ids_of, name):
+    texts = [f"{letter}An d{letter} {letter}" for letter in map(chr, range(0x300))]
+    found = library_encoder(tokenizer_files[name]).each(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [ids_of(name, text) for text in texts]

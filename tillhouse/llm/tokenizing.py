@@ -7,6 +7,8 @@ moves that without touching each id, and `numpy.frombuffer(ids, ID_TYPE)` reads
 import functools
 import json
 import os
+import re
+import struct
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -32,6 +34,16 @@ _CACHE_BYTES = 64 << 20
 _SLICE_BYTES = 1 << 22
 _NEW_WORDS_AT_ONCE = 4096
 
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the rest from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
+    chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))
+}
+_LETTER_OF = {byte: letter for letter, byte in BYTE_OF.items()}
+
+# Latin-1 letters after at most one space. No known splitter cuts such a word, and NFC leaves it be.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 # The split pattern of lower-casing BPE tokenizers with word-end marks, as their files state it.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -130,16 +142,23 @@ def library_encoder(file: TokenizerFile) -> BatchEncoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-    def encode(texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for start in range(0, len(texts), 1024)
-            for encoding in tokenizer.encode_batch_fast(
-                texts[start : start + 1024], add_special_tokens=False
-            )
-        ]
+    definition, model = file.definition(), tokenizer.model
+    by_word = keeps_words_apart(definition)
+    lower_cases = {"type": "Lowercase"} in _steps(definition["normalizer"], "normalizers")
+    drops_spaces = by_word and not tokenizer.pre_tokenizer.pre_tokenize_str(" ")
+
+    def encode(text: str) -> bytes:
+        if by_word and _PLAIN_WORD.fullmatch(text):
+            # Most of the library's time goes into normalizing and splitting, which this can skip.
+            word = text.lower() if lower_cases else text
+            word = word.lstrip() if drops_spaces else word
+            spelled = word.encode().decode("latin-1").translate(_LETTER_OF)
+            ids = [token.id for token in model.tokenize(spelled)]
+        else:
+            ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return BatchEncoder(encode, keeps_words_apart(file.definition()))
+    return BatchEncoder(lambda texts: list(map(encode, texts)), by_word)
 
 
 def keeps_words_apart(definition: dict) -> bool:
@@ -177,7 +196,8 @@ def _steps(step: dict | None, members: str) -> list[dict]:
 def _stays_in_one_word(token: dict) -> bool:
     content = np.frombuffer(token["content"].encode(), np.uint8)
     looks_around = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-    return not looks_around and not len(_word_bounds(content, np.empty(0, int)))
+    is_plain = _PLAIN_WORD.fullmatch(token["content"] + "a")
+    return not (looks_around or is_plain or len(_word_bounds(content, np.empty(0, int))))
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.frames import with_fields
 from tillhouse.llm.tokenizing import (
+    BYTE_OF,
     BatchEncoder,
     TokenizerFile,
     encodable_text,
@@ -32,12 +33,6 @@ from tillhouse.llm.workers import arrow_column
 
 _NO_TOKEN = -1
 
-# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the rest from U+0100 on.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
-    chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))
-}
-
 
 def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add `ids`, as the tokenizers library gives them without added special tokens.
@@ -103,7 +98,7 @@ class TrieBpe:
     def __init__(self, definition: dict):
         _check_supported(definition)
         vocabulary = definition["model"]["vocab"]
-        numbers = dict(zip(_BYTE_OF, range(256), strict=True))
+        numbers = dict(zip(BYTE_OF, range(256), strict=True))
         self._letters = dict(numbers)
         self._right_half = [_NO_TOKEN] * 256
         self._merges_by_right: dict[int, dict[int, int]] = {}
@@ -209,7 +204,7 @@ def _model(tokenizer: TokenizerFile) -> TrieBpe:
 
 
 def _bytes_of(token: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
+    return bytes(map(BYTE_OF.get, token)) if BYTE_OF.keys() >= set(token) else token.encode()
 
 
 def _check_supported(definition: dict) -> None:
