@@ -81,7 +81,8 @@ def test_the_trie_walk_gives_the_ids_of_merging(trie_model, ids_of, texts):
 def test_documents_are_encoded_and_decoded(spark, tokenizer_files, ids_of, rows):
     docs, file = with_clashing_columns(documents(spark, rows)), tokenizer_files[BYTE_BPE]
     expected = in_any_order((i, ids_of(BYTE_BPE, text), text or "") for i, text in rows)
-    for both in (trie_bpe.round_trip(docs, file), trie_bpe.decode(trie_bpe.encode(docs, file), file)):
+    in_two_steps = trie_bpe.decode(trie_bpe.encode(docs, file), file)
+    for both in (trie_bpe.round_trip(docs, file), in_two_steps):
         result = both.collect()
         assert in_any_order((row.doc_id, row.ids, row.decoded) for row in result) == expected
         assert keeps_clashing_columns(result)
@@ -175,7 +176,7 @@ def test_every_id_lies_once_in_a_sequence(spark, tokenizer_files, ids_of, rows):
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
-    pieces = spark.createDataFrame([(1, 0, 9), (2, 0, None)], "doc_id long, start long, length long")
+    pieces = spark.createDataFrame([(1, 0, 9), (2, 0, None)], "doc_id int, start int, length int")
     with pytest.raises(ValueError, match="2 pieces"):
         pack(pieces, capacity=8)
 

@@ -97,7 +97,8 @@ class BatchEncoder:
             if self._by_word:
                 yield from self._word_by_word(texts[rows].cast(pa.large_string()))
             else:
-                yield from (np.frombuffer(ids, ID_TYPE) for ids in self._encode(texts[rows].tolist()))
+                packed = self._encode(texts[rows].tolist())
+                yield from (np.frombuffer(ids, ID_TYPE) for ids in packed)
 
     def _word_by_word(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
         offsets, data = flat_bytes(texts)
@@ -109,7 +110,7 @@ class BatchEncoder:
         return np.split(ids.view(ID_TYPE), text_starts)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words. New ones are encoded in sorted order, and remembered."""
+        """The packed ids of distinct words. New ones are encoded in sorted order, and kept."""
         places = pc.index_in(self._words, words)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
@@ -195,7 +196,7 @@ def _steps(step: dict | None, members: str) -> list[dict]:
 
 def _stays_in_one_word(token: dict) -> bool:
     content = np.frombuffer(token["content"].encode(), np.uint8)
-    looks_around = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
+    looks_around = any(token[name] for name in ("single_word", "lstrip", "rstrip", "normalized"))
     is_plain = _PLAIN_WORD.fullmatch(token["content"] + "a")
     return not (looks_around or is_plain or len(_word_bounds(content, np.empty(0, int))))
 
@@ -214,7 +215,7 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 @functools.cache
 def _cuts_between() -> np.ndarray:
-    """By pair of bytes: whether white space begins there, or a letter meets a comma or full stop."""
+    """By pair of bytes: whether white space begins there, or a letter meets a comma or dot."""
     is_space, is_letter, is_stop = (
         np.array([test(bytes([byte])) for byte in range(256)])
         for test in (bytes.isspace, bytes.isalpha, b",.".__contains__)

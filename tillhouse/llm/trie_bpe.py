@@ -41,8 +41,11 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     nothing is truncated. Every row is encoded by itself, so repeated rows stay repeated.
     """
     _model(tokenizer)
-    ids = arrow_column(lambda texts: _model(tokenizer).encode(texts), "array<int>", encodable_text())
-    return docs.withColumn("ids", ids)
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        return _model(tokenizer).encode(texts)
+
+    return docs.withColumn("ids", arrow_column(encode_texts, "array<int>", encodable_text()))
 
 
 def decode(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -51,8 +54,11 @@ def decode(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     Null and unknown ids are skipped, a null list is empty, and broken characters become U+FFFD.
     """
     _model(tokenizer)
-    text = arrow_column(lambda ids: _model(tokenizer).decode(ids), "string", F.col("ids"))
-    return rows.withColumn("decoded", text)
+
+    def decode_ids(id_lists: pa.Array) -> pa.Array:
+        return _model(tokenizer).decode(id_lists)
+
+    return rows.withColumn("decoded", arrow_column(decode_ids, "string", F.col("ids")))
 
 
 def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -174,8 +180,8 @@ class TrieBpe:
         of right halves of that prefix's last token. It joins the earliest of these whose merge with
         it comes before the merge that uses that half up.
         """
-        lengths, right_half, merges_by_right = self._lengths, self._right_half, self._merges_by_right
-        never = len(lengths)
+        lengths, right_half = self._lengths, self._right_half
+        merges_by_right, never = self._merges_by_right, len(lengths)
         for depth, letter in enumerate(letters, len(last_tokens)):
             token, grown = _NO_TOKEN, self._letters[letter]
             while grown != token:
