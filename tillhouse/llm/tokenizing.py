@@ -27,11 +27,11 @@ from tillhouse.llm.workers import slices_by_size
 
 ID_TYPE = np.dtype("<u4")
 
-# What a worker keeps of words and their ids: about one and a half million words.
-_CACHE_BYTES = 64 << 20
+# What a worker keeps of words and their ids: about three quarters of a million words.
+_CACHE_BYTES = 32 << 20
 
 # Encoding takes about 15 times the memory of the text, and far more for each new word.
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 _NEW_WORDS_AT_ONCE = 4096
 
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the rest from U+0100 on.
@@ -99,6 +99,8 @@ class BatchEncoder:
             else:
                 packed = self._encode(texts[rows].tolist())
                 yield from (np.frombuffer(ids, ID_TYPE) for ids in packed)
+        # The worker lives on, and should not hold this memory while it does other work.
+        pa.default_memory_pool().release_unused()
 
     def _word_by_word(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
         offsets, data = flat_bytes(texts)
