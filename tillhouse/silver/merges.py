@@ -1,6 +1,7 @@
 """The merges that fill the Silver tables: scheduled, by hand, and from a change feed."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,7 @@ class Rules:
     merge_all: Callable[[DataFrame], DataFrame]
     apply_changes: Callable[[DataFrame, DataFrame], DataFrame]
     upsert: Upsert | None = None
+    costly_to_prepare: bool = False
 
 
 RULES = {
@@ -59,6 +61,7 @@ RULES = {
         lambda events: readings.flatten_events(spread(events)),
         readings.first_readings,
         readings.apply_reading_changes,
+        costly_to_prepare=True,
     ),
     ERP: Rules(
         schemas.ORDERS,
@@ -91,10 +94,12 @@ def merge_scheduled(silver: Snapshot, feed: Feed, bronze: DataFrame, marks: Mark
 
     The result does not depend on how Bronze is cut into calls, nor on the order of the calls.
     """
-    # The keys are needed before the rows are written, and Bronze is to be read only once.
-    with cached(source_rows(feed, bronze).select(feed.silver.names)) as rows:
-        if upsert := RULES[feed].upsert:
-            upsert.apply(silver, rows, marks)
+    rules, rows = RULES[feed], source_rows(feed, bronze).select(feed.silver.names)
+    # Keys are needed before rows are written. A first fill gets them from a narrow scan of its own,
+    # which costs less than caching so many rows. Any later batch reads Bronze once.
+    with cached(rows) if silver.folders or rules.costly_to_prepare else nullcontext():
+        if rules.upsert:
+            rules.upsert.apply(silver, rows, marks)
         else:
             insert_first_batches(silver, rows, feed.key, marks)
 
