@@ -155,6 +155,36 @@ def test_revisions_reach_every_day_of_an_order_and_are_compacted(warehouse, deli
     assert len(warehouse.silver(ERP).snapshot().folders) == 3 * 2
 
 
+def test_a_change_rewrites_only_the_day_it_touches(spark, warehouse):
+    silver = warehouse.silver(POS)
+    fortnight = [sale(f"T{number}", transaction_date=day(number // 2)) for number in range(28)]
+    merge_scheduled(silver.snapshot(), POS, frame(spark, POS.bronze, fortnight))
+    before = silver.snapshot()
+    merge_changes(silver, POS, frame(spark, change_schema(POS), [change(1, "delete", sale("T14"))]))
+    after = silver.snapshot()
+    written = after.stored_rows(after.folders_not_in(before))
+    assert tuples_of(written, "transaction_id") == [("T15",)]
+    assert after.read().count() == 27
+
+
+@pytest.mark.parametrize(
+    ("feed", "row"), [(POS, sale), (IOT, event), (ERP, order)], ids=["pos", "iot", "erp"]
+)
+def test_a_merge_into_a_filled_table_reads_its_batch_once(spark, warehouse, feed, row):
+    silver, rows_read = warehouse.silver(feed), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    merge_scheduled(silver.snapshot(), feed, frame(spark, feed.bronze, [row("known")]))
+    bronze = frame(spark, feed.bronze, [row("known", 10), row("new", 10), row(None, 10)])
+    merge_scheduled(silver.snapshot(), feed, bronze.mapInArrow(counting, bronze.schema))
+    assert rows_read.value == 3
+    assert tuples_of(silver.read(), feed.key) == [(None,), ("known",), ("new",)]
+
+
 def test_a_late_change_is_applied_unless_it_would_undo_a_later_one(spark, warehouse):
     silver = warehouse.silver(POS)
 

@@ -128,6 +128,16 @@ def test_unlikely_days_are_found_again(weekly, rows):
         assert tuples_of(weekly.snapshot().read_days(days(each)), "day") == [(each,)]
 
 
+def test_a_period_that_has_gone_quiet_is_compacted_in_time(weekly, rows):
+    folders = []
+    for number, days_on in enumerate([0, 0, 30, 60, 90, 120]):
+        weekly.append(rows((number, day(days_on))))
+        weekly.compact(least_writes=3)
+        folders.append(len(weekly.snapshot().folders))
+    assert folders == [1, 2, 3, 4, 4, 5]
+    assert ids(weekly) == [0, 1, 2, 3, 4, 5]
+
+
 def test_compacting_leaves_one_folder_per_period(weekly, rows):
     weekly.append(rows((1, day(0)), (2, day(30))))
     weekly.append(rows((3, day(1)), (4, None)))

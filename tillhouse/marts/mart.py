@@ -15,7 +15,10 @@ from tillhouse.runtime import cached
 from tillhouse.schemas import Feed
 from tillhouse.sources.table import Day, Snapshot, Table
 from tillhouse.sources.versions import Marks
-from tillhouse.warehouse import WEEK, Warehouse
+from tillhouse.warehouse import Warehouse
+
+# Most marts hold few rows per day, so shorter periods would add files and save little.
+_WEEK = 7
 
 _INPUT_VERSIONS = "input_versions"
 
@@ -39,7 +42,7 @@ class Mart:
     build: Callable[..., DataFrame]
     schema: StructType | None = None
     dated_by: str | None = None
-    period_days: int = WEEK
+    period_days: int = _WEEK
     reach_days: int = 0
     combine: Callable[[DataFrame], DataFrame] | None = None
     grouped_by: tuple[str, ...] = ()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 from bisect import bisect_right
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import datetime
 from functools import cached_property
@@ -24,7 +24,7 @@ from tillhouse.functions.periods import day_of
 from tillhouse.sources.folders import Folder, literally
 from tillhouse.sources.versions import DRAFT, Marks, Versioned, version_in, version_name
 
-# Streams compact a period once it has this many writes: a day's worth on the two-minute schedule.
+# Streams leave a period scattered for this many writes: a day's worth on the two-minute schedule.
 COMPACT_AFTER = 720
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -79,11 +79,14 @@ class Table(Versioned):
         self.snapshot().replace(rows)
 
     def compact(self, least_writes: int = 2) -> None:
-        """Rewrite as one each period that is scattered over that many writes."""
+        """Rewrite as one each period that is scattered over that many writes, or for that long.
+
+        So periods that have gone quiet are folded too, and old ones keep a single folder each.
+        """
         snapshot = self.snapshot()
-        writes = Counter([*map(_period_of, snapshot.folders), *snapshot.revised])
-        if due := [each for each in snapshot.folders if writes[_period_of(each)] >= least_writes]:
-            left = tuple(period for period in snapshot.revised if writes[period] < least_writes)
+        periods = snapshot.scattered_periods(least_writes)
+        if due := [each for each in snapshot.folders if _period_of(each) in periods]:
+            left = tuple(period for period in snapshot.revised if period not in periods)
             rows = snapshot.revised_rows(due)
             dataclasses.replace(snapshot, revised=left).commit(rows, dropping=due)
 
@@ -127,6 +130,18 @@ class Snapshot:
     def folders_not_in(self, other: Snapshot) -> set[str]:
         return set(self.folders).difference(other.folders)
 
+    def scattered_periods(self, writes: int) -> set[str]:
+        """The periods with that many writes, or with a second one that lies that far back."""
+        versions = defaultdict(list)
+        for folder in self.folders:
+            versions[_period_of(folder)].append(version_in(folder))
+        return {
+            period
+            for period, own in versions.items()
+            if len(own) + (period in self.revised) >= writes
+            or (len(own) > 1 and self.version - own[1] >= writes)
+        }
+
     def emptied(self) -> Snapshot:
         """This version without its rows: whatever is committed on it replaces the whole table."""
         return dataclasses.replace(self, folders=(), revised=())

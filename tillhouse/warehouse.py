@@ -19,9 +19,6 @@ DOCUMENTS = "iot_documents"
 
 BRONZE_SCHEMAS = {feed.name: feed.bronze for feed in FEEDS} | {DOCUMENTS: schemas.BRONZE_DOCUMENTS}
 
-# Corrections and late rows reach back weeks, so shorter periods would add files and save little.
-WEEK = 7
-
 # How long replaced rows are kept for running readers, and for marts that have yet to catch up.
 RETENTION = timedelta(days=10)
 
@@ -78,11 +75,11 @@ class Warehouse:
 
     def silver(self, feed: Feed) -> Table:
         path, revise = f"{self.path}/silver/{feed.name}", revise_orders if feed == ERP else None
-        return Table(self.spark, path, feed.silver, feed.business_time, WEEK, revise)
+        return Table(self.spark, path, feed.silver, feed.business_time, revise=revise)
 
     def distinct_events(self) -> Table:
         path, columns = f"{self.path}/silver/distinct_events", schemas.DISTINCT_EVENTS
-        return Table(self.spark, path, columns, "first_loaded", WEEK, combine_deliveries)
+        return Table(self.spark, path, columns, "first_loaded", revise=combine_deliveries)
 
     def append_table(self, area: str, name: str, schema: StructType) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/{area}/{name}", schema)
