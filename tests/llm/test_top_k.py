@@ -38,6 +38,29 @@ def test_blocks_and_shards_lose_no_result(spark):
     assert search(spark, rows, 20, 5) == brute_force(rows, 20, 5)
 
 
+@pytest.mark.parametrize("k", [1, 7])
+def test_floors_lose_no_ties_zeros_or_negative_scores(spark, k):
+    rng = np.random.default_rng(1)
+    rows = list(enumerate(rng.integers(0, 4, (200, 2)).tolist()))
+    rows += [(200, [-1, -2]), (205, [0, 0]), (210, [3 * 10**9, 0]), (215, [3 * 10**9, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_k.top_inner_products(vectors, F.col("vec_id") % 5 == 0, k, 16, 5)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, 5, k)
+
+
+def test_vectors_too_short_to_matter_reach_no_task(spark, monkeypatch):
+    rows = [(n, [1000 + n, 900] if n < 30 else [n % 7, 1]) for n in range(3000)]
+    offered, search_tile = spark.sparkContext.accumulator(0), top_k.search_tile
+
+    def counted(queries, candidates, *arguments):
+        offered.add(candidates.num_rows)
+        return search_tile(queries, candidates, *arguments)
+
+    monkeypatch.setattr(top_k, "search_tile", counted)
+    assert search(spark, rows, 100, 3) == brute_force(rows, 100, 3)
+    assert 30 <= offered.value < 600
+
+
 @pytest.mark.parametrize("k", [2, 50])
 def test_odd_vectors(spark, k):
     big = 2 * 10**9 + 1

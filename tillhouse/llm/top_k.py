@@ -7,16 +7,21 @@ bucket is skipped. A high one confines each coordinate of a candidate's directio
 interval, and coordinates prune. Otherwise lengths do. What is left is verified by exact integer
 products.
 
-Queries go in blocks and candidates in shards, both of bounded size and dealt by hash. A task meets
-one block with one shard and hands on k rows per query, so nothing is broadcast or collected.
+The same order holds across the cluster. Candidates are dealt into shards by length, and these are
+searched in ever larger waves. A query's k-th best score of the earlier waves is its *floor*: it is
+sent only to shards that are long enough to reach that, and only scores that do come back. A task
+meets one bounded block of queries with one bounded shard, and only counts are ever collected.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import stored
+from tillhouse.llm.frames import constant, stored
 from tillhouse.runtime import ship_package
 
 _BUCKET_ROWS = 1024
@@ -32,7 +37,15 @@ _SLACK = 1e-6
 # With both squared lengths below this, no partial sum of a product overflows 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**63 * (1 - _SLACK)
 
+# Lengths fall into this many bands, each as wide as a bucket.
+_BANDS = math.ceil(math.log(_MAX_SQUARED_LENGTH, 1 / _BUCKET_LENGTH_RATIO) / 2) + 1
+
+# Each wave multiplies the shards searched by this. Ties aside, it then finds about this many times
+# k scores above a query's floor, however many shards it has.
+_WAVE_GROWTH = 8
+
 _NO_SCORE = -np.iinfo(np.int64).max
+_FOUND = "row long, query_id long, vec_id long, score long"
 
 
 def quantized(embedding: Column, scale: int = 64) -> Column:
@@ -69,44 +82,101 @@ def top_inner_products(
             F.monotonically_increasing_id().alias("row"),
             F.col("vec_id").cast("long"),
             F.col("vector").cast("array<long>"),
+            F.sqrt(square).alias("length"),
             is_query.alias("is_query"),
         )
     )
-    n_candidates, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    parts = {"shard": n_candidates // shard_rows + 1, "block": n_queries // block_rows + 1}
-
-    def tiles(side: DataFrame, own: str, other: str):
-        return side.select(
-            # Spark confuses the sides of a cogroup unless each has columns of its own.
-            *(F.col(name).alias(name) for name in ("row", "vec_id", "vector")),
-            F.pmod(F.xxhash64("row"), F.lit(parts[own])).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))).alias(other),
-        ).groupBy("block", "shard")
-
-    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return search_tile(queries, candidates, k)
-
-    ship_package(vectors.sparkSession)
-    met = tiles(rows.where("is_query"), "block", "shard").cogroup(tiles(rows, "shard", "block"))
-    found = met.applyInArrow(search, "row long, query_id long, vec_id long, score long")
+    shards = _Parts(rows.withColumn("band", _band(F.col("length"))), shard_rows, descending=True)
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = vectors.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0)
+    for wave in _waves(shards.count):
+        blocks = _Parts(_with_floors(rows.where("is_query"), best, k), block_rows, descending=False)
+        found = best.drop("rank").union(_search_wave(blocks, shards, wave, k))
+        best = stored(found.withColumn("rank", rank).where(F.col("rank") <= k))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+class _Parts:
+    """Rows dealt into parts of about `size`, in the order of their `band` and then by a hash."""
+
+    def __init__(self, rows: DataFrame, size: int, descending: bool):
+        counts = np.zeros(_BANDS, np.int64)
+        for band, count in rows.groupBy("band").count().collect():
+            counts[band] = count
+        ends = np.cumsum(counts[::-1])[::-1] if descending else np.cumsum(counts)
+        place = _of_band(ends - counts) + F.pmod(F.xxhash64("row"), _of_band(counts.clip(min=1)))
+        self.rows, self.count = rows, -(-int(counts.sum()) // size)
+        self.own = F.call_function("div", place, F.lit(size))
+        self._last = _of_band((ends - 1) // size)
+
+    def each_up_to_band(self, among: range) -> Column:
+        """For a row of the other side, each of some parts that holds its band or an earlier one."""
+        last = F.least(self._last, F.lit(among.stop - 1))
+        return F.explode(F.when(last >= among.start, F.sequence(F.lit(among.start), last)))
+
+
+def _band(length: Column) -> Column:
+    return F.ceil(F.log(1 / _BUCKET_LENGTH_RATIO, F.greatest(length, F.lit(1.0)))).cast("int")
+
+
+def _of_band(values: np.ndarray) -> Column:
+    return constant(values.tolist(), "array<long>")[F.col("band")]
+
+
+def _waves(shards: int) -> Iterator[range]:
+    start, stop = 0, 1
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _with_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add each query's `floor`, and the `band` of the shortest candidates that could reach it."""
+    floors = best.where(F.col("rank") == k).select("row", F.col("score").alias("floor"))
+    shortest = F.try_divide("floor", "length") * (1 - _SLACK)
+    return queries.join(floors, "row", "left").withColumns(
+        {"band": _band(shortest), "floor": F.coalesce("floor", F.lit(_NO_SCORE))}
+    )
+
+
+def _search_wave(blocks: _Parts, shards: _Parts, wave: range, k: int) -> DataFrame:
+    """Meet the shards of a wave with the blocks of queries to which they can still matter."""
+    queries = blocks.rows.withColumns({"block": blocks.own, "shard": shards.each_up_to_band(wave)})
+    candidates = (
+        shards.rows.withColumn("shard", shards.own)
+        .where(F.col("shard").between(wave.start, wave.stop - 1))
+        .withColumn("block", blocks.each_up_to_band(range(blocks.count)))
+    )
+
+    def tiles(side: DataFrame, *more: str) -> GroupedData:
+        # Spark confuses the sides of a cogroup unless each has columns of its own.
+        names = ("block", "shard", "row", "vec_id", "vector", *more)
+        return side.select(*(F.col(name).alias(name) for name in names)).groupBy("block", "shard")
+
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return search_tile(block, shard, k, block["floor"].to_numpy())
+
+    ship_package(queries.sparkSession)
+    return tiles(queries, "floor").cogroup(tiles(candidates)).applyInArrow(search, _FOUND)
 
 
-def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The best `k` of one shard for each query of one block."""
+def search_tile(
+    queries: pa.Table, candidates: pa.Table, k: int, floors: np.ndarray | int = _NO_SCORE
+) -> pa.Table:
+    """The best `k` of one shard for each query of one block, as far as they reach its floor."""
     sizes = [table["vector"].combine_chunks().value_lengths() for table in (queries, candidates)]
     width = int(np.concatenate(sizes).max(initial=1))
     asked, offered = _Vectors(queries, width), _Vectors(candidates, width)
     best = _Best(queries.num_rows, k)
     for bucket in _length_buckets(offered.lengths):
-        active, allowed = _prune(asked, offered, bucket, best.scores[:, -1])
+        active, allowed = _prune(asked, offered, bucket, np.maximum(best.scores[:, -1], floors))
         needed = allowed.any(axis=0)
         bucket, allowed = bucket[needed], allowed[:, needed]
         allowed &= asked.rows[active, None] != offered.rows[bucket]
         scores = np.where(allowed, _products(asked, active, offered, bucket), _NO_SCORE)
         best.update(active, scores, offered.ids[bucket])
-    query, place = np.nonzero(best.scores != _NO_SCORE)
+    reaches_floor = best.scores >= np.reshape(floors, (-1, 1))
+    query, place = np.nonzero(reaches_floor & (best.scores != _NO_SCORE))
     found = [best.ids[query, place], best.scores[query, place]]
     columns = [asked.rows[query], asked.ids[query], *found]
     return pa.table(columns, names=["row", "query_id", "vec_id", "score"])
