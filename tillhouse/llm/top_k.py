@@ -169,14 +169,15 @@ def search_tile(
     asked, offered = _Vectors(queries, width), _Vectors(candidates, width)
     best = _Best(queries.num_rows, k)
     for bucket in _length_buckets(offered.lengths):
-        active, allowed = _prune(asked, offered, bucket, np.maximum(best.scores[:, -1], floors))
+        to_beat = np.maximum(best.scores[:, -1], floors)
+        active, allowed = _prune(asked, offered, bucket, to_beat)
         needed = allowed.any(axis=0)
         bucket, allowed = bucket[needed], allowed[:, needed]
         allowed &= asked.rows[active, None] != offered.rows[bucket]
         scores = np.where(allowed, _products(asked, active, offered, bucket), _NO_SCORE)
-        best.update(active, scores, offered.ids[bucket])
-    reaches_floor = best.scores >= np.reshape(floors, (-1, 1))
-    query, place = np.nonzero(reaches_floor & (best.scores != _NO_SCORE))
+        row, column = _contenders(scores, to_beat[active], k)
+        best.update(active[row], scores[row, column], offered.ids[bucket[column]])
+    query, place = np.nonzero(best.scores != _NO_SCORE)
     found = [best.ids[query, place], best.scores[query, place]]
     columns = [asked.rows[query], asked.ids[query], *found]
     return pa.table(columns, names=["row", "query_id", "vec_id", "score"])
@@ -201,14 +202,22 @@ class _Best:
         self.ids = np.zeros((queries, k), np.int64)
 
     def update(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        scores = np.hstack([self.scores[queries], scores])
-        ids = np.hstack([self.ids[queries], np.broadcast_to(ids, (len(queries), len(ids)))])
-        kth = np.partition(scores, -self.k, axis=1)[:, -self.k]
-        row, column = np.nonzero(scores >= kth[:, None])
-        scores, ids = scores[row, column], ids[row, column]
-        firsts = np.searchsorted(row, np.arange(len(queries)))
-        chosen = np.lexsort((ids, -scores, row))[firsts[:, None] + np.arange(self.k)]
-        self.scores[queries], self.ids[queries] = scores[chosen], ids[chosen]
+        """Take in single scores, each with its query and its candidate's id."""
+        touched = np.unique(queries)
+        queries = np.append(np.repeat(touched, self.k), queries)
+        scores, ids = np.append(self.scores[touched], scores), np.append(self.ids[touched], ids)
+        order = np.lexsort((ids, -scores, queries))
+        chosen = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(self.k)]
+        self.scores[touched], self.ids[touched] = scores[chosen], ids[chosen]
+
+
+def _contenders(scores: np.ndarray, to_beat: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each row's `k` best scores and their ties, as far as they reach `to_beat`."""
+    reaching = scores >= to_beat[:, None]
+    if (crowded := np.count_nonzero(reaching, axis=1) > k).any():
+        many = scores[crowded]
+        reaching[crowded] = many >= np.partition(many, -k, axis=1)[:, [-k]]
+    return np.unravel_index(np.flatnonzero(reaching), scores.shape)
 
 
 def _length_buckets(lengths: np.ndarray) -> list[np.ndarray]:
