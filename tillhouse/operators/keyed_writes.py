@@ -1,8 +1,8 @@
 """Writing a batch into a large stored table by key, at a cost that follows the batch.
 
 Only the key column of the table is scanned, and only within the batch's key range, which Parquet
-statistics turn into skipped row groups. Nothing but folder names comes back from the executors.
-Inserts and upserts only append, unless rows come out of order.
+statistics turn into skipped row groups. Nothing but folder names and key filters of bounded size
+comes back from the executors. Inserts and upserts only append, unless rows come out of order.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from tillhouse.functions.periods import day_of
 from tillhouse.operators.batches import batch_spans, redelivered, without_later_batches
 from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.merge import unmatched
+from tillhouse.operators.sieve import sift
 from tillhouse.runtime import cached
 from tillhouse.sources.table import Snapshot
 from tillhouse.sources.versions import Marks
@@ -41,9 +42,9 @@ def insert_first_batches(
     """
     if not snapshot.folders:
         with cached(redelivered(batch_spans(rows, key))) as spans:
-            # Once Spark knows how few these are, it need not shuffle whole rows to join them.
+            # Once Spark knows how few these are, it need not shuffle any rows to join them.
             spans.count()
-            snapshot.commit(without_later_batches(rows, spans, key), marks=marks)
+            snapshot.commit(_first_deliveries(rows, spans, key), marks=marks)
         return
     with cached(batch_spans(rows, key)) as spans:
         matches = _stored_matches(snapshot, spans, key).select(*spans.columns, "batch_no", "folder")
@@ -110,16 +111,24 @@ class Upsert:
 def rewrite_folders(
     snapshot: Snapshot, batch: DataFrame, key: str, rewrite: Rewrite, marks: Marks = None
 ) -> None:
-    """Replace the folders that share a key with `batch` by `rewrite(all their rows)`.
+    """Replace the folders that share a key with `batch` by `rewrite(their rows)`.
 
-    The rewrite is a join that leaves other rows alone anyway. Picking out the matches first would
-    put a second join on the same key in front, and Spark could split a hot key in neither.
+    The rewrite must leave the rows of other keys alone, and most of those never pass through it.
+    They are sifted out, since with a second join on the same key Spark could not split a hot one.
     """
-    folders = []
-    if snapshot.folders:
-        with cached(_distinct_keys(batch, key)) as keys:
-            folders = _folders(_stored_matches(snapshot, keys, key))
-    snapshot.commit(rewrite(snapshot.stored_rows(folders)), dropping=folders, marks=marks)
+    if not snapshot.folders:
+        snapshot.commit(rewrite(snapshot.stored_rows([])), marks=marks)
+        return
+    with cached(_distinct_keys(batch, key)) as keys:
+        folders = _folders(_stored_matches(snapshot, keys, key))
+        touched, bystanders = sift(snapshot.stored_rows(folders), keys, key)
+        snapshot.commit(rewrite(touched), dropping=folders, keeping=bystanders, marks=marks)
+
+
+def _first_deliveries(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """`without_later_batches` for cached `spans`, joining only rows that may be redelivered."""
+    contested, others = sift(rows, redelivered(spans), key)
+    return others.unionByName(without_later_batches(contested, spans, key))
 
 
 def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
