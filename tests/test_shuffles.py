@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import change, change_schema, day, event, order, sale, write_parquet
+from tests.builders import change, change_schema, day, event, frame, order, sale, write_parquet
 from tests.comparing import tuples_of
 from tillhouse.plans.catalogue import JOBS
 from tillhouse.schemas import ERP, IOT, POS
+from tillhouse.silver.merges import merge_changes, merge_scheduled
+from tillhouse.sources.extracts import read_bronze, read_changes
 
 SALES = 4000
 REDELIVERED = 40
@@ -66,3 +68,25 @@ def test_a_refresh_after_changes_shuffles_the_sales_once(spark, extracts, shuffl
         mart = JOBS["daily_sales_incremental_refresh"](spark, extracts)
     expected = [(day(0), SALES // 2 - 1), (day(1), SALES // 2 - 1), (day(2), 1)]
     assert tuples_of(mart, "report_date", "total_transaction_done") == expected
+
+
+def test_changes_copy_untouched_sales_and_pile_up_no_files(
+    spark, warehouse, extracts, shuffling_sales, stop_before_write
+):
+    silver, changes = warehouse.silver(POS), read_changes(spark, extracts, POS)
+    merge_scheduled(silver.snapshot(), POS, read_bronze(spark, extracts, POS))
+    before = silver.read()
+    with stop_before_write("silver/pos"):
+        merge_changes(silver, POS, changes)
+    assert silver.read().count() == SALES
+    with shuffling_sales(times=0):
+        merge_changes(silver, POS, changes)
+    for number in (4, 6):
+        update = change(number, "new", sale(f"T{number}", quantity=7))
+        merge_changes(silver, POS, frame(spark, change_schema(POS), [update]))
+
+    after = silver.read()
+    assert tuples_of(before.exceptAll(after), POS.key) == [("T0",), ("T1",), ("T4",), ("T6",)]
+    written = tuples_of(after.exceptAll(before), POS.key, "transaction_date", "quantity")
+    assert written == [("T1", day(2), 2), ("T4", day(0), 7), ("T6", day(0), 7)]
+    assert sum(f"period={day(0)}" in file for file in after.inputFiles()) == 2
