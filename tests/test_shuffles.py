@@ -90,3 +90,15 @@ def test_changes_copy_untouched_sales_and_pile_up_no_files(
     written = tuples_of(after.exceptAll(before), POS.key, "transaction_date", "quantity")
     assert written == [("T1", day(2), 2), ("T4", day(0), 7), ("T6", day(0), 7)]
     assert sum(f"period={day(0)}" in file for file in after.inputFiles()) == 2
+
+
+def test_a_merge_into_a_filled_table_shuffles_its_batch_once(
+    spark, warehouse, extracts, shuffling_sales
+):
+    silver = warehouse.silver(POS)
+    earlier_and_later = [sale("T100", -10, quantity=5), sale("T101", 20, quantity=6)]
+    merge_scheduled(silver.snapshot(), POS, frame(spark, POS.bronze, earlier_and_later))
+    with shuffling_sales(times=1):
+        merge_scheduled(silver.snapshot(), POS, read_bronze(spark, extracts, POS))
+    counts = silver.read().groupBy("quantity").count()
+    assert tuples_of(counts, "quantity", "count") == [(2, SALES - 1), (5, 1)]

@@ -50,7 +50,7 @@ def insert_first_batches(
         matches = _stored_matches(snapshot, spans, key).select(*spans.columns, "batch_no", "folder")
         with cached(matches.distinct()) as known:
             stored_spans = known.select(key, F.col("batch_no").alias("first_batch"), "last_batch")
-            written = without_later_batches(rows, spans.unionByName(stored_spans), key)
+            written = _first_deliveries(rows, spans.unionByName(stored_spans), key)
             overtaken = known.where(F.col("first_batch") < F.col("batch_no"))
             if folders := _folders(overtaken):
                 bystanders = unmatched(snapshot.stored_rows(folders), overtaken, [key])
@@ -142,7 +142,8 @@ def _stored_matches(snapshot: Snapshot, per_key: DataFrame, key: str) -> DataFra
     """
     lowest, highest = per_key.agg(F.min(key), F.max(key)).first()
     in_range = snapshot.stored_rows_with_folder().where(F.col(key).between(lowest, highest))
-    return join_per_key(in_range, per_key, [key], "inner")
+    likely, _ = sift(in_range, per_key, key)
+    return join_per_key(likely, per_key, [key], "inner")
 
 
 def _folders(matches: DataFrame) -> list[str]:
