@@ -102,3 +102,9 @@ def test_a_merge_into_a_filled_table_shuffles_its_batch_once(
         merge_scheduled(silver.snapshot(), POS, read_bronze(spark, extracts, POS))
     counts = silver.read().groupBy("quantity").count()
     assert tuples_of(counts, "quantity", "count") == [(2, SALES - 1), (5, 1)]
+
+
+def test_ignored_sales_are_listed_without_shuffling_the_others(spark, extracts, shuffling_sales):
+    with shuffling_sales(times=0):
+        ignored = tuples_of(JOBS["pos_ignored_redeliveries"](spark, extracts), "loss_kind")
+    assert ignored == [("correction",)] * REDELIVERED

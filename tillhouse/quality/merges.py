@@ -7,6 +7,7 @@ from tillhouse.functions.logic import present
 from tillhouse.functions.numbers import total
 from tillhouse.functions.periods import batch_number, batch_start
 from tillhouse.operators.joins import join_per_key
+from tillhouse.operators.sieve import sift
 from tillhouse.runtime import materialize
 from tillhouse.schemas import POS_FIELDS, Feed
 from tillhouse.silver.changes import is_new_image, is_old_image, is_plain_delete, is_plain_insert
@@ -66,14 +67,15 @@ def ignored_sales(bronze: DataFrame) -> DataFrame:
     `new_line` has a product that the kept transaction lacks.
     """
     first_batch = batch_number("kept_load_ts")
-    redelivered = (
+    redelivered = materialize(
         bronze.where(present("transaction_id"))
         .groupBy("transaction_id")
         .agg(F.min("load_ts").alias("kept_load_ts"), F.max("load_ts").alias("last_load_ts"))
         .where(batch_number("last_load_ts") > first_batch)
     )
+    contested, _ = sift(bronze, redelivered, "transaction_id")
     rows = materialize(
-        join_per_key(bronze, redelivered, ["transaction_id"], "inner").withColumn(
+        join_per_key(contested, redelivered, ["transaction_id"], "inner").withColumn(
             "is_kept", batch_number("load_ts") == first_batch
         )
     )
