@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import present
-from tillhouse.functions.numbers import money_total, total
+from tillhouse.functions.numbers import money_total, single_bit, total
 from tillhouse.functions.periods import month_of
 from tillhouse.operators.joins import join_per_key
 from tillhouse.operators.sequences import standings
@@ -15,27 +15,38 @@ SCORE_LEVELS = 5
 
 def customer_summary(sales: DataFrame) -> DataFrame:
     """Spend, activity, loyalty points and the most often bought category of each customer."""
-    # One pass gives a row per customer and category, day or store. Only the first kind is summed.
-    facets = ["category", "transaction_date", "store_id"]
+    # One pass gives a row per customer and category, span of 64 days or store. Only the first kind
+    # is summed, and the second has a bit for each day with a sale.
+    facets = ["category", "day_span", "store_id"]
+    day = F.unix_date("transaction_date")
     sums = {
         "sale_rows": F.count("*"),
         "spend": F.sum("total_amount"),
         "units": F.sum("quantity"),
         "loyalty_points": F.sum("loyalty_points"),
     }
-    is_category = F.grouping("category") == 0
+    is_category, is_span = F.grouping("category") == 0, F.grouping("day_span") == 0
     by_facet = (
         sales.where(present("customer_id"))
+        # A task that saw a little of every customer would hold three groups for nearly each sale.
+        # Rebalancing brings a customer's sales together first, and still splits a very busy one.
+        .hint("rebalance", "customer_id")
+        .withColumn("day_span", F.shiftright(day, 6))
         .groupingSets([["customer_id", facet] for facet in facets], "customer_id", *facets)
-        .agg(*(F.when(is_category, value).alias(name) for name, value in sums.items()))
+        .agg(
+            *(F.when(is_category, value).alias(name) for name, value in sums.items()),
+            F.when(is_span, F.bit_count(F.bit_or(single_bit(day)))).alias("days"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+        )
     )
     most_bought_first = F.when(present("category"), F.struct(-F.col("sale_rows"), "category"))
     return by_facet.groupBy("customer_id").agg(
         *(total(name).alias(name) for name in sums),
-        F.count("transaction_date").alias("shopping_days"),
+        total("days").alias("shopping_days"),
         F.count("store_id").alias("stores"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
         F.min(most_bought_first)["category"].alias("favourite_category"),
     )
 
