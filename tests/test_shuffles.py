@@ -108,3 +108,9 @@ def test_ignored_sales_are_listed_without_shuffling_the_others(spark, extracts,
     with shuffling_sales(times=0):
         ignored = tuples_of(JOBS["pos_ignored_redeliveries"](spark, extracts), "loss_kind")
     assert ignored == [("correction",)] * REDELIVERED
+
+
+def test_a_first_fill_shuffles_the_sales_once(spark, extracts, shuffling_sales):
+    with shuffling_sales(times=1):
+        silver = JOBS["pos_silver_merge"](spark, extracts)
+    assert tuples_of(silver, "quantity") == [(2,)] * SALES
