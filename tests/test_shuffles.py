@@ -104,6 +104,12 @@ def test_a_merge_into_a_filled_table_shuffles_its_batch_once(
     assert tuples_of(counts, "quantity", "count") == [(2, SALES - 1), (5, 1)]
 
 
+def test_the_current_margin_shuffles_the_sales_once(spark, extracts, shuffling_sales):
+    with shuffling_sales(times=1):
+        margin = JOBS["stream_gross_margin"](spark, extracts)
+    assert tuples_of(margin, "units", "margin") == [(2 * SALES, 5.0 * SALES)]
+
+
 def test_ignored_sales_are_listed_without_shuffling_the_others(spark, extracts, shuffling_sales):
     with shuffling_sales(times=0):
         ignored = tuples_of(JOBS["pos_ignored_redeliveries"](spark, extracts), "loss_kind")
