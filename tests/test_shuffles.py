@@ -116,6 +116,12 @@ def test_ignored_sales_are_listed_without_shuffling_the_others(spark, extracts,
     assert ignored == [("correction",)] * REDELIVERED
 
 
+def test_a_fill_and_a_rebuild_shuffle_the_sales_once_each(spark, extracts, shuffling_sales):
+    with shuffling_sales(times=2):
+        rebuilt = JOBS["pos_silver_rebuild"](spark, extracts)
+    assert rebuilt.count() == SALES + REDELIVERED
+
+
 def test_a_first_fill_shuffles_the_sales_once(spark, extracts, shuffling_sales):
     with shuffling_sales(times=1):
         silver = JOBS["pos_silver_merge"](spark, extracts)
