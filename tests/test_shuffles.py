@@ -126,3 +126,9 @@ def test_a_first_fill_shuffles_the_sales_once(spark, extracts, shuffling_sales):
     with shuffling_sales(times=1):
         silver = JOBS["pos_silver_merge"](spark, extracts)
     assert tuples_of(silver, "quantity") == [(2,)] * SALES
+
+
+def test_current_daily_sales_shuffle_the_sales_once(spark, extracts, shuffling_sales):
+    with shuffling_sales(times=1):
+        mart = JOBS["stream_daily_sales"](spark, extracts)
+    assert tuples_of(mart, "report_date", "total_units_sold") == [(day(0), SALES), (day(1), SALES)]
