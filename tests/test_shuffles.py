@@ -132,3 +132,9 @@ def test_current_daily_sales_shuffle_the_sales_once(spark, extracts, shuffling_s
     with shuffling_sales(times=1):
         mart = JOBS["stream_daily_sales"](spark, extracts)
     assert tuples_of(mart, "report_date", "total_units_sold") == [(day(0), SALES), (day(1), SALES)]
+
+
+def test_footfall_conversion_shuffles_the_sales_once(spark, extracts, shuffling_sales):
+    with shuffling_sales(times=1):
+        mart = JOBS["stream_footfall_conversion"](spark, extracts)
+    assert tuples_of(mart, "report_date", "conversion") == [(day(0), 0.5)]
